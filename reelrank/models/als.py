@@ -1,0 +1,287 @@
+"""The ALS model: users and items as vectors whose dot product predicts interest.
+
+The fit minimises, over *all* user-item pairs::
+
+    fit_loss = Σ (1 + weight) · (p − user · item)²      p = 1 for a positive weight, else 0
+    penalty  = regularization · (Σ |user|² + Σ |item|²)
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.models import search
+from reelrank.models.arrays import to_matrix
+from reelrank.models.base import DEFAULT_K, audience
+from reelrank.models.factorization import (
+    USER_FACTORS,
+    AlsSettings,
+    Factorization,
+    factors_of,
+    sum_arrays,
+)
+from reelrank.models.least_squares import partial_gram
+from reelrank.models.search import pick_best
+from reelrank.operators.ordering import with_position
+from reelrank.scratch import materialize, materialize_counted, materialize_measured
+from reelrank.session import concurrently, shard_count
+from reelrank.sources.table_set import TableSet
+
+ITEM_FACTORS = "item_id string, factors array<float>"
+SEEN = "user_id string, item_id string"
+
+ITERATIONS_PER_CHECKPOINT = 5
+BLOCK_WIDTH = 16_384
+ROWS_PER_TILE = 1_000_000
+SCORES_PER_STEP = 500_000
+
+# The shortlist holds this share of the exact lists of so many users. Its share of everybody's lists
+# then has a standard error under 1%, which leaves more than five of them above 90%.
+SHORTLIST_RECALL = 0.96
+CALIBRATION_USERS = 500
+
+_NORM = "sqrt(aggregate(factors, 0D, (total, value) -> total + double(value) * value))"
+
+
+@dataclass(frozen=True)
+class AlsModel:
+    """``users`` and ``items`` have an id and ``factors``; ``seen`` has the training pairs."""
+
+    name: ClassVar[str] = "als"
+    users: DataFrame
+    items: DataFrame
+    seen: DataFrame
+    settings: AlsSettings
+
+    @classmethod
+    def fit(cls, history: DataFrame, settings: AlsSettings = AlsSettings()) -> AlsModel:
+        problem = Factorization(history, settings)
+        state = problem.start()
+        for remaining in reversed(range(settings.iterations - 1)):
+            state = problem.iterate(state)
+            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                state = materialize(state)
+        sides = [problem.user_factors(state), factors_of(problem.iterate(state), "item_id")]
+        users, items = concurrently(history.sparkSession, [partial(materialize, s) for s in sides])
+        return cls(users, items, history, settings)
+
+    @classmethod
+    def load(cls, saved: TableSet) -> AlsModel:
+        return cls(
+            saved.read("users", f"{USER_FACTORS}, entity_index bigint"),
+            saved.read("items", f"{ITEM_FACTORS}, entity_index bigint"),
+            saved.read("seen", SEEN),
+            AlsSettings(**saved.metadata["parameters"]),
+        )
+
+    def parameters(self) -> dict:
+        return asdict(self.settings)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The factor tables double as id tables: ``entity_index`` numbers the ids in order."""
+        users, items = concurrently(
+            self.users.sparkSession,
+            [
+                partial(with_entity_index, self.users, "user_id"),
+                partial(with_entity_index, self.items, "item_id"),
+            ],
+        )
+        return {"users": users, "items": items, "seen": self.seen.select("user_id", "item_id")}
+
+    def entities(self) -> DataFrame:
+        """Users and items in one table, told apart by ``side`` and named by ``entity_id``."""
+        users, items = (
+            factors.select(F.lit(side).alias("side"), "*").withColumnRenamed(f"{side}_id", "entity_id")
+            for side, factors in (("user", self.users), ("item", self.items))
+        )
+        return users.unionByName(items)
+
+    def objective(self, history: DataFrame) -> float:
+        """``fit_loss + penalty`` on a history. Users and items without factors count as 0."""
+        rank = self.settings.num_factors
+        user_gram, item_gram = _gram_matrix(self.users, rank), _gram_matrix(self.items, rank)
+        score = " + ".join(f"double(x[{factor}]) * y[{factor}]" for factor in range(rank))
+        observed = (
+            history.where("weight > 0")
+            .join(self.users.selectExpr("user_id", "factors AS x"), "user_id", "left")
+            .join(self.items.selectExpr("item_id", "factors AS y"), "item_id", "left")
+            .selectExpr("weight", f"coalesce({score}, 0) AS score")
+            .selectExpr("coalesce(sum((1 + weight) * pow(1 - score, 2) - pow(score, 2)), 0)")
+        )
+        # The Gram matrices give the sum of squared scores over all pairs without forming them.
+        fit_loss = np.vdot(user_gram, item_gram) + observed.first()[0]
+        return float(fit_loss + self.settings.regularization * np.trace(user_gram + item_gram))
+
+    def fold_in(self, new_history: DataFrame) -> AlsModel:
+        """A model of just the newcomers: unknown users with positive weight on known items.
+
+        Their factors minimise the objective with the item factors left as they are.
+        """
+        strangers = new_history.join(self.users, "user_id", "anti")
+        pairs = materialize(strangers.join(self.items, "item_id", "semi"))
+        problem = Factorization(pairs.where("weight > 0"), self.settings)
+        state = problem.start(self.items.select("item_id", "factors"))
+        users = materialize(problem.user_factors(state))
+        return replace(self, users=users, seen=pairs.join(users, "user_id", "semi"))
+
+    def recommend(
+        self, history: DataFrame, k: int = DEFAULT_K, users: DataFrame | None = None
+    ) -> DataFrame:
+        """The exact best items of known users, outside their history and their training items.
+
+        Items are searched longest vector first. No score exceeds the product of the two lengths,
+        so a user's search ends where the items get too short to matter.
+        """
+        rank = self.settings.num_factors
+        catalog, items = self._longest_first()
+        catalog = catalog.withColumn("block", F.expr(f"int(position div {BLOCK_WIDTH})"))
+        tier_starts = [BLOCK_WIDTH << tier for tier in range(search.tier_count(items, BLOCK_WIDTH))]
+        longest = catalog.where(F.col("position").isin(tier_starts)).select("norm").collect()
+        tier_norms = np.array(sorted((row["norm"] for row in longest), reverse=True))
+
+        vectors = self.users.select("user_id", "factors")
+        seen = self.seen.select("user_id", "item_id")
+        if history is not self.seen:
+            seen = seen.unionByName(history.select("user_id", "item_id"))
+        if history is self.seen and users is None:
+            vectors, size = vectors.withColumn("k", F.lit(k)), seen.count()
+        else:
+            vectors = materialize(vectors.join(audience(history, k, users), "user_id"))
+            seen, size = materialize_counted(seen.join(vectors, "user_id", "semi"))
+        seen = seen.join(catalog.select("item_id", "block"), "item_id")
+
+        def score(tiles: DataFrame, keys: DataFrame, shards: int | None = None) -> DataFrame:
+            block_items = keys.join(catalog.select("block", "item_id", "factors"), "block")
+            return search.score_tiles(
+                tiles, block_items, lambda a, b: _score_tile(a, b, rank, tier_norms), shards
+            )
+
+        def search_tail(open_tiers: DataFrame) -> DataFrame:
+            block = "explode(sequence(shiftleft(1, tier), shiftleft(2, tier) - 1)) AS block"
+            wanted = open_tiers.selectExpr("user_id", block)
+            rows = wanted.join(vectors, "user_id").unionByName(
+                seen.join(wanted, ["user_id", "block"], "semi"), allowMissingColumns=True
+            )
+            tiles = search.spread_over_tiles(rows, ROWS_PER_TILE)
+            return score(tiles, tiles.select("block", "shard").distinct())
+
+        spark = history.sparkSession
+        shards = shard_count(spark, size, ROWS_PER_TILE // 100, ROWS_PER_TILE)
+        head = vectors.unionByName(seen.where("block = 0"), allowMissingColumns=True).withColumns(
+            {"block": F.lit(0), "shard": F.pmod(F.hash("user_id"), F.lit(shards))}
+        )
+        keys = spark.range(shards).selectExpr("0 AS block", "int(id) AS shard")
+        return search.complete_lists(score(head, keys, shards), search_tail, seen, catalog)
+
+    def recommend_from_shortlist(
+        self, history: DataFrame, k: int = DEFAULT_K, recall: float = SHORTLIST_RECALL
+    ) -> DataFrame:
+        """Near-best lists for everyone, scoring only the items with the longest vectors.
+
+        How many items that takes is measured, on the exact lists of a random sample of users.
+        Whoever has too few unseen items on the shortlist gets an exact list.
+        """
+        everyone = self.users.select("user_id")
+        sample = everyone.orderBy(F.xxhash64("user_id"), "user_id").limit(CALIBRATION_USERS)
+        catalog, _ = self._longest_first()
+        listed = self.recommend(history, k, sample).join(catalog, "item_id")
+        depth = listed.agg(F.percentile("position", recall)).first()[0] or 0
+        shortlist = catalog.where(F.col("position") <= math.ceil(depth))
+        lists = replace(self, items=shortlist).recommend(history, k)
+        short, users = materialize_counted(
+            everyone.join(lists.where(F.col("rank") == k), "user_id", "anti")
+        )
+        if not users:
+            return lists
+        return lists.join(short, "user_id", "anti").unionByName(self.recommend(history, k, short))
+
+    def _longest_first(self) -> tuple[DataFrame, int]:
+        items = self.items.selectExpr("item_id", "factors", f"{_NORM} AS norm")
+        return with_position(items, [F.desc("norm"), "item_id"], "position", start=0)
+
+
+@dataclass(frozen=True)
+class Iteration:
+    """The objective and the item factors after one update of all factors.
+
+    Calling ``model`` computes the user factors too, which the next iteration does not need.
+    """
+
+    fit_loss: float
+    penalty: float
+    items: DataFrame
+    model: Callable[[], AlsModel]
+
+    @property
+    def objective(self) -> float:
+        return self.fit_loss + self.penalty
+
+
+def iterate_als(
+    history: DataFrame, settings: AlsSettings, known_items: DataFrame | None = None
+) -> Iterator[Iteration]:
+    """Fit one iteration at a time, from scratch or from item factors, for as long as asked.
+
+    An iteration solves the users first, so their earlier factors do not matter to it.
+    """
+    problem = Factorization(history, settings)
+    state = problem.start(None if known_items is None else known_items.select("item_id", "factors"))
+
+    def model(before: DataFrame, items: DataFrame) -> AlsModel:
+        return AlsModel(materialize(problem.user_factors(before)), items, history, settings)
+
+    while True:
+        before = state
+        state, parts = materialize_measured(
+            problem.iterate(state),
+            fit_loss=F.greatest(F.sum("fit_loss"), F.lit(0.0)),
+            penalty=F.zeroifnull(F.sum("penalty")),
+        )
+        items = factors_of(state, "item_id")
+        yield Iteration(parts["fit_loss"], parts["penalty"], items, partial(model, before, items))
+
+
+def with_entity_index(factors: DataFrame, id_column: str, first: int = 0) -> DataFrame:
+    """Number the ids of a factor table in ascending order."""
+    return with_position(factors.select(id_column, "factors"), [id_column], "entity_index", first)[0]
+
+
+def _gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
+    kernel = partial(partial_gram, rank=rank)
+    parts = factors.select("factors").mapInArrow(kernel, "gram array<double>")
+    return np.reshape(sum_arrays(parts, "gram").first()[0] or np.zeros(rank * rank), (rank, rank))
+
+
+def _score_tile(rows: pa.Table, items: pa.Table, rank: int, tier_norms: np.ndarray) -> pa.Table:
+    """Inside a task: score a block of items for the users in ``rows``, which also lists seen pairs.
+
+    A user whose vector is 0 scores 0 everywhere, and needs no search.
+    """
+    users = rows.filter(pc.field("k").is_valid()).combine_chunks()
+    seen = rows.filter(pc.field("k").is_null() & pc.field("user_id").isin(users["user_id"]))
+    items = items.sort_by("item_id")
+    item_ids, item_factors = items["item_id"].combine_chunks(), to_matrix(items["factors"], rank)
+    seen_row = pc.index_in(seen["user_id"], users["user_id"]).to_numpy().astype(np.int64)
+    seen_cells = np.sort(seen_row * len(items) + pc.index_in(seen["item_id"], item_ids).to_numpy())
+
+    step, lists = max(1, SCORES_PER_STEP // len(items)), []
+    for first in range(0, len(users), step):
+        batch = users.slice(first, step)
+        factors = to_matrix(batch["factors"], rank)
+        norms = np.linalg.norm(factors, axis=1)
+        scores, bounds = factors @ item_factors.T, np.outer(norms, tier_norms)
+        scores[norms == 0] = bounds[norms == 0] = -np.inf
+        low, high = np.searchsorted(seen_cells, np.array([first, first + step]) * len(items))
+        scores.reshape(-1)[seen_cells[low:high] - first * len(items)] = -np.inf
+        lists.append(pick_best(batch, item_ids, scores, bounds, norms == 0))
+    return pa.concat_tables(lists).combine_chunks()

@@ -1,0 +1,143 @@
+"""Item co-occurrence as a distributed sparse matrix product.
+
+The result is stored in *stripes*: one row holds an item's non-zero similarities to one block of the
+catalog. This is the stripes pattern with in-mapper combining of Lin and Dyer, "Data-Intensive Text
+Processing with MapReduce" (2010). A user's item pairs never become rows. Each task sums them for its
+own users and shuffles one partial stripe per item and block, so a title that everybody watches
+weighs no more on the shuffle than the tasks that there are.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.models.arrays import encode, pack, unpack
+from reelrank.scratch import materialize_measured
+from reelrank.session import shard_count
+
+STRIPES = "item int, block int, slots array<int>, similarities array<double>, peak double"
+
+PRODUCTS_PER_STEP = 2_000_000
+PRODUCTS_PER_TASK = 32_000_000
+VALUES_PER_MERGE = 4_000_000
+
+# Holding an input row in a task is costed like this many multiplications.
+_ROW_COST = 16
+
+
+def sum_of_products(
+    entries: DataFrame, items: int, block_width: int, step: int = PRODUCTS_PER_STEP
+) -> DataFrame:
+    """Stripes of ``Σ over owners of left(owner, i) · right(owner, j)``, for items ``i ≠ j``.
+
+    ``entries`` has ``owner, item, left, right``, with ``item`` below ``items``. An owner who alone
+    needs more than ``step`` multiplications is split by ``i`` over as many tasks as that takes.
+    """
+    spark = entries.sparkSession
+    products = F.count_if(F.col("left") != 0) * F.count_if(F.col("right") != 0)
+    owners, work = materialize_measured(
+        entries.groupBy("owner").agg(products.alias("products"), F.count("*").alias("rows")),
+        total=F.zeroifnull(F.sum(F.col("products") + _ROW_COST * F.col("rows"))),
+        busy_owners=F.count_if(F.col("products") > step),
+    )
+    if work["busy_owners"]:
+        entries = _split_busy_owners(entries, owners, step)
+
+    tasks = shard_count(spark, work["total"], PRODUCTS_PER_STEP // 2, PRODUCTS_PER_TASK)
+    partial_stripes = entries.repartition(tasks, "owner").mapInArrow(
+        partial(_multiply, items=items, block_width=block_width, step=step), STRIPES
+    )
+    return add_stripes(partial_stripes, min(work["total"], tasks * items**2), items, block_width)
+
+
+def add_stripes(stripes: DataFrame, values: int, items: int, block_width: int) -> DataFrame:
+    """Add up the stripes of the same item and block. They hold at most ``values`` numbers."""
+
+    def add(shard: pa.Table) -> pa.Table:
+        lengths, slots = unpack(shard["slots"])
+        first_cells = shard["item"].to_numpy() * np.int64(items) + (
+            shard["block"].to_numpy() * block_width
+        )
+        cells = np.repeat(first_cells, lengths) + slots
+        return _to_stripes(cells, unpack(shard["similarities"])[1], items, block_width)
+
+    shards = shard_count(stripes.sparkSession, values, VALUES_PER_MERGE // 16, VALUES_PER_MERGE)
+    sharded = stripes.withColumn("shard", F.pmod(F.hash("item", "block"), F.lit(shards)))
+    return sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(add, STRIPES)
+
+
+def _split_busy_owners(entries: DataFrame, owners: DataFrame, step: int) -> DataFrame:
+    """Replace a busy owner by several, each with all right entries and a share of the left."""
+    busy = owners.where(F.col("products") > step).select(
+        "owner", F.ceil(F.col("products") / step).alias("slices")
+    )
+    sliced = (
+        entries.join(busy, "owner", "left")
+        .fillna(1, "slices")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    )
+    in_slice = F.pmod(F.hash("item"), F.col("slices")) == F.col("slice")
+    return sliced.select(
+        F.concat_ws(":", "slice", "owner").alias("owner"),
+        "item",
+        F.when(in_slice, F.col("left")).otherwise(0).alias("left"),
+        "right",
+    )
+
+
+def _multiply(
+    batches: Iterator[pa.RecordBatch], items: int, block_width: int, step: int
+) -> Iterator[pa.RecordBatch]:
+    """Partial stripes of one task's owners, a few rows of the matrix at a time."""
+    if not (batches := list(batches)):
+        return
+    entries = pa.Table.from_batches(batches)
+    owner, owners = encode(entries["owner"])
+    item = entries["item"].to_numpy().astype(np.int64)
+    left, right = (entries[side].to_numpy().astype(np.float64) for side in ("left", "right"))
+
+    lefts, rights = np.flatnonzero(left), np.flatnonzero(right)
+    lefts, rights = lefts[np.argsort(item[lefts])], rights[np.argsort(owner[rights])]
+    sizes = np.bincount(owner[rights], minlength=len(owners))
+    ends = np.cumsum(sizes)
+    right_items, right_values = item[rights], right[rights]
+
+    steps_done = np.cumsum(sizes[owner[lefts]]) // step
+    for chunk in np.split(lefts, np.flatnonzero(np.diff(steps_done)) + 1):
+        fan = sizes[owner[chunk]]
+        if fan.any():
+            partners = np.repeat(ends[owner[chunk]] - np.cumsum(fan), fan) + np.arange(fan.sum())
+            cells = np.repeat(item[chunk] * items, fan) + right_items[partners]
+            values = np.repeat(left[chunk], fan) * right_values[partners]
+            yield from _to_stripes(cells, values, items, block_width).to_batches()
+
+
+def _to_stripes(cells: np.ndarray, values: np.ndarray, items: int, block_width: int) -> pa.Table:
+    """Sum positive values by their cell, ``i · items + j``, and leave out the diagonal."""
+    first = cells.min()
+    if cells.max() - first < 8 * len(cells):
+        dense = np.bincount(cells - first, values)
+        filled = np.flatnonzero(dense)
+        cells, sums = filled + first, dense[filled]
+    else:
+        cells, places = np.unique(cells, return_inverse=True)
+        sums = np.bincount(places, values)
+    item, other = np.divmod(cells, items)
+    item, other, sums = (column[item != other] for column in (item, other, sums))
+    block, slot = np.divmod(other.astype(np.int32), block_width)
+    starts = np.flatnonzero(np.diff(item, prepend=-1) | np.diff(block, prepend=-1))
+    lengths = np.diff(starts, append=len(item))
+    return pa.table(
+        {
+            "item": item[starts].astype(np.int32),
+            "block": block[starts],
+            "slots": pack(lengths, slot),
+            "similarities": pack(lengths, sums),
+            "peak": np.maximum.reduceat(sums, starts),
+        }
+    )

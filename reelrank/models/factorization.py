@@ -1,0 +1,186 @@
+"""Alternating least squares as a chain of shuffles.
+
+MLlib's ALS cannot start from saved factors, stop early or report its objective. It also needs ids
+that fit 32 bits, and it gathers the factors of all of an item's users in a single task. So the
+iterations are laid out here instead:
+
+1. Users are hashed into shards of bounded size. A shard receives the factors of its own items,
+   solves its users, and emits one fixed-size partial equation per item.
+2. These are shuffled by item, added up and solved, and the factors go back to the shards that asked.
+
+User factors are never shuffled, and the most watched title costs one row per shard. A user with too
+many items for one shard is spread over several and solved from partial equations, like an item.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from reelrank.models.arrays import no_rows
+from reelrank.models.least_squares import (
+    PACKED_USERS,
+    SOLVED,
+    TERMS,
+    item_terms,
+    pack_users,
+    pair_terms,
+    partial_gram,
+    solve_terms,
+    solve_users,
+)
+from reelrank.scratch import materialize, materialize_counted
+from reelrank.session import shard_count
+
+USER_FACTORS = "user_id string, factors array<float>"
+
+PAIRS_PER_SHARD = 500_000
+FEWEST_PAIRS_PER_SHARD = 20_000
+
+# Up to this many shards, each sends its part of the Gram matrix straight to all the others.
+DIRECT_GRAM_SHARDS = 64
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    num_factors: int = 32
+    regularization: float = 0.05
+    iterations: int = 15
+    seed: int = 42
+
+    def __post_init__(self):
+        if min(self.num_factors, self.regularization, self.iterations) <= 0:
+            raise ValueError(f"Factors, regularization and iterations must be positive: {self}")
+
+
+class Factorization:
+    """A history laid out for ALS.
+
+    The whole state between iterations is the item factors, as ``SOLVED`` rows.
+    """
+
+    def __init__(
+        self, history: DataFrame, settings: AlsSettings, pairs_per_shard: int = PAIRS_PER_SHARD
+    ):
+        self.settings = settings
+        size = history.count()
+        self.shards = shard_count(
+            history.sparkSession, size, FEWEST_PAIRS_PER_SHARD, pairs_per_shard
+        )
+        pairs = history.select("user_id", "item_id", "weight")
+        self._spread_pairs = self._pairs_of_busy_users(pairs, size, pairs_per_shard)
+        if self._spread_pairs is not None:
+            pairs = pairs.join(self._spread_pairs.select("user_id").distinct(), "user_id", "anti")
+        pairs = pairs.withColumn("shard", self._shard_of("user_id"))
+        self._users = materialize(self._by_shard(pairs).applyInArrow(pack_users, PACKED_USERS))
+        if self._spread_pairs is not None:
+            pairs = pairs.unionByName(self._spread_pairs)
+        self._routes = pairs.groupBy("item_id").agg(F.collect_set("shard").alias("shards"))
+
+    def start(self, known: DataFrame | None = None) -> DataFrame:
+        """The first state: the ``known`` item factors, and seeded random ones for other items.
+
+        New items next to known ones start small, so that they do not disturb what was learned.
+        """
+        rank, seed = self.settings.num_factors, self.settings.seed
+        scale = (3 / rank) ** 0.5 / 2**63 * (1 if known is None else 0.01)
+        factors = F.expr(f"transform(sequence(1, {rank}), f -> xxhash64(item_id, f, {seed}))")
+        factors = F.transform(factors, lambda draw: (draw * scale).cast("float"))
+        items = self._routes
+        if known is not None:
+            items, factors = items.join(known, "item_id", "full"), F.coalesce("factors", factors)
+        items = items.select(F.col("item_id").alias("id"), factors.alias("factors"), "shards")
+        gram = items.select("factors").mapInArrow(
+            partial(partial_gram, rank=rank), "gram array<double>"
+        )
+        return self._settle(items.unionByName(gram, allowMissingColumns=True))
+
+    def iterate(self, state: DataFrame) -> DataFrame:
+        """Update all user factors and then all item factors, and return the next state."""
+        rank, ridge = self.settings.num_factors, self.settings.regularization
+        terms = self._meet(
+            self._users.drop("user_id"), state, partial(item_terms, rank=rank, ridge=ridge), TERMS
+        )
+        if self._spread_pairs is not None:
+            terms = terms.unionByName(self._spread_terms("item_id", self._busy_users(state)))
+        return self._solve(terms)
+
+    def user_factors(self, state: DataFrame) -> DataFrame:
+        """The best ``user_id, factors`` for the item factors of a state."""
+        rank, ridge = self.settings.num_factors, self.settings.regularization
+        factors = self._meet(
+            self._users, state, lambda _, *rows: solve_users(*rows, rank, ridge), USER_FACTORS
+        )
+        if self._spread_pairs is None:
+            return factors
+        return factors.unionByName(factors_of(self._busy_users(state), "user_id"))
+
+    def _pairs_of_busy_users(self, pairs: DataFrame, size: int, limit: int) -> DataFrame | None:
+        """The pairs of users with more than ``limit`` items, sharded by item; if there are any."""
+        if size <= limit:
+            return None
+        busy, users = materialize_counted(pairs.groupBy("user_id").count().where(f"count > {limit}"))
+        if not users:
+            return None
+        spread = pairs.join(busy, "user_id", "semi")
+        return materialize(spread.withColumn("shard", self._shard_of("item_id")))
+
+    def _busy_users(self, state: DataFrame) -> DataFrame:
+        return self._solve(self._spread_terms("user_id", state))
+
+    def _spread_terms(self, side: str, partners: DataFrame) -> DataFrame:
+        """The terms of one side of the spread pairs, and the Gram matrix of the other."""
+        other = "item_id" if side == "user_id" else "user_id"
+        pairs = self._spread_pairs.selectExpr("shard", f"{side} id", f"{other} partner", "weight")
+        kernel = partial(pair_terms, rank=self.settings.num_factors)
+        gram = partners.where("id IS NULL").select("gram")
+        return self._meet(pairs, partners, kernel, TERMS).unionByName(gram, True)
+
+    def _meet(self, rows: DataFrame, solved: DataFrame, kernel, schema: str) -> DataFrame:
+        """Run ``kernel(shard, rows, factors)`` on each shard that has rows."""
+        empty = no_rows(schema)
+
+        def run(key, own, partners):
+            return kernel(key[0].as_py(), own, partners) if len(own) else empty
+
+        partners = self._send(solved, "array_distinct(shards)", "id", "factors", "gram")
+        return self._by_shard(rows).cogroup(partners).applyInArrow(run, schema)
+
+    def _solve(self, terms: DataFrame) -> DataFrame:
+        rank, ridge = self.settings.num_factors, self.settings.regularization
+        grouped = self._send(self._settle(terms), f"array(pmod(hash(id), {self.shards}))", "*")
+        solved = grouped.applyInArrow(
+            lambda key, rows: solve_terms(key[0].as_py(), rows, rank, ridge), SOLVED
+        )
+        return self._settle(solved)
+
+    def _send(self, rows: DataFrame, shards: str, *columns: str) -> GroupedData:
+        """Shuffle each row to its ``shards``, and the Gram matrix to all."""
+        shard = f"explode(if(id IS NULL, sequence(0, {self.shards - 1}), {shards})) AS shard"
+        return self._by_shard(rows.selectExpr(shard, *columns))
+
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        """In a large layout, store a step's output and sum the parts of its Gram matrix once."""
+        if self.shards <= DIRECT_GRAM_SHARDS and self._spread_pairs is None:
+            return rows
+        rows = materialize(rows)
+        gram = sum_arrays(rows.where("id IS NULL"), "gram")
+        return rows.where("id IS NOT NULL").unionByName(gram, allowMissingColumns=True)
+
+    def _shard_of(self, column: str) -> Column:
+        return F.pmod(F.hash(column), F.lit(self.shards))
+
+    def _by_shard(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self.shards, "shard").groupBy("shard")
+
+
+def factors_of(solved: DataFrame, id_column: str) -> DataFrame:
+    """The ids and factors among ``SOLVED`` rows."""
+    return solved.where("id IS NOT NULL").selectExpr(f"id AS {id_column}", "factors")
+
+
+def sum_arrays(rows: DataFrame, column: str) -> DataFrame:
+    """One row with the element-wise sum of an array column."""
+    cells = rows.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("total"))
+    return cells.agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias(column))

@@ -1,0 +1,182 @@
+"""The linear algebra that ALS tasks run on one shard.
+
+A user or item with weights ``w`` against partners ``v`` has the factors ``x`` that solve::
+
+    (G + λI + Σ w·v·vᵀ) x = Σ (1 + w)·v
+
+where the sums run over partners of positive weight and ``G`` is the Gram matrix of *all* partners
+(Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets", 2008). Both sums
+can be taken in parts on different machines. A part is a row of ``TERMS``: ``target`` is its share
+of the right side, and ``spread`` a matrix ``Z`` whose ``ZᵀZ`` is its share of the left.
+
+Rows with a null ``id`` carry a part of a Gram matrix.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelrank.models.arrays import encode, equal_groups, pack, to_float_lists, to_matrix, unpack
+
+PACKED_USERS = "shard int, user_id string, columns array<int>, weights array<double>"
+TERMS = (
+    "id string, source int, confidence double, target array<float>, spread array<float>, "
+    "gram array<double>"
+)
+SOLVED = (
+    "id string, factors array<float>, shards array<int>, fit_loss double, penalty double, "
+    "gram array<double>"
+)
+
+_BATCH = 4096
+
+
+def pack_users(pairs: pa.Table) -> pa.Table:
+    """One row per user, whose ``columns`` point into the shard's items in id order."""
+    user, user_ids = encode(pairs["user_id"])
+    order, lengths = np.argsort(user, kind="stable"), np.bincount(user)
+    return pa.table(
+        {
+            "shard": pairs["shard"][: len(user_ids)],
+            "user_id": user_ids,
+            "columns": pack(lengths, encode(pairs["item_id"])[0][order]),
+            "weights": pack(lengths, pairs["weight"].to_numpy()[order]),
+        }
+    )
+
+
+def solve_users(users: pa.Table, items: pa.Table, rank: int, ridge: float) -> pa.Table:
+    """``user_id, factors`` of a shard's packed users, given the ``SOLVED`` rows of their items."""
+    factors = _user_factors(users, items, rank, ridge)
+    return pa.table({"user_id": users["user_id"], "factors": to_float_lists(factors)})
+
+
+def item_terms(shard: int, users: pa.Table, items: pa.Table, rank: int, ridge: float) -> pa.Table:
+    """Solve a shard's packed users, and return what they add to their items' equations."""
+    factors = _user_factors(users, items, rank, ridge)
+    user, item, weights = _pairs(users)
+    item_ids = items["id"].drop_null().sort()
+    return _terms(shard, item_ids, item, user, weights, factors, factors.T @ factors)
+
+
+def pair_terms(shard: int, pairs: pa.Table, partners: pa.Table, rank: int) -> pa.Table:
+    """What pairs of ``id, partner, weight`` add to their equations, given solved partners."""
+    partners = partners.filter(pc.field("id").is_valid())
+    owner, ids = encode(pairs["id"])
+    partner = pc.index_in(pairs["partner"], partners["id"]).to_numpy()
+    factors, no_gram = to_matrix(partners["factors"], rank), np.zeros((rank, rank))
+    return _terms(shard, ids, owner, partner, pairs["weight"].to_numpy(), factors, no_gram)
+
+
+def solve_terms(shard: int, terms: pa.Table, rank: int, ridge: float) -> pa.Table:
+    """Add up the ``TERMS`` of each id and solve. ``shards`` says where the factors are needed.
+
+    Over all shards, ``fit_loss`` and ``penalty`` sum to the two parts of the objective.
+    """
+    gram = _gram(terms, rank)
+    terms = terms.filter(pc.field("id").is_valid()).sort_by([("id", "ascending"), ("source", "ascending")])
+    owner, ids = encode(terms["id"])
+    lengths = pc.list_value_length(terms["spread"]).to_numpy() // rank
+    target = np.zeros((len(ids), rank))
+    np.add.at(target, owner, to_matrix(terms["target"], rank))
+
+    basis = _whitening(gram, ridge)
+    spread, factors = to_matrix(terms["spread"], rank) @ basis, np.empty_like(target)
+    for batch, rows in equal_groups(np.repeat(owner, lengths), len(ids), _BATCH):
+        factors[batch] = _solve(spread[rows], target[batch] @ basis) @ basis.T
+
+    penalty = ridge * np.square(factors).sum(axis=1)
+    confidence = np.bincount(owner, terms["confidence"].to_numpy())
+    solved = {
+        "id": ids,
+        "factors": to_float_lists(factors),
+        "shards": pack(np.bincount(owner), terms["source"].to_numpy()),
+        "fit_loss": confidence - (target * factors).sum(axis=1) - penalty,
+        "penalty": penalty,
+    }
+    partner_penalty = ridge * np.trace(gram) if shard == 0 else 0.0
+    summary = {"penalty": [partner_penalty], "gram": [(factors.T @ factors).ravel()]}
+    return _stack([solved, summary])
+
+
+def partial_gram(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """The Gram matrix of one task's ``factors``."""
+    gram = np.zeros((rank, rank))
+    for batch in batches:
+        factors = to_matrix(batch["factors"], rank)
+        gram += factors.T @ factors
+    yield pa.record_batch({"gram": [gram.ravel()]})
+
+
+def _user_factors(users: pa.Table, items: pa.Table, rank: int, ridge: float) -> np.ndarray:
+    basis = _whitening(_gram(items, rank), ridge)
+    partners = to_matrix(items.sort_by("id")["factors"], rank) @ basis
+    factors = np.empty((len(users), rank))
+    for batch, spread, target, _ in _equations(len(users), *_pairs(users), partners):
+        factors[batch] = _solve(spread, target)
+    return factors @ basis.T
+
+
+def _pairs(users: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lengths, columns = unpack(users["columns"])
+    return np.repeat(np.arange(len(users)), lengths), columns, unpack(users["weights"])[1]
+
+
+def _equations(
+    owners: int, owner: np.ndarray, partner: np.ndarray, weights: np.ndarray, factors: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of owners, with the spread, target and summed confidence of each."""
+    owner, partner, weights = (column[weights > 0] for column in (owner, partner, weights))
+    for batch, pairs in equal_groups(owner, owners, _BATCH):
+        vectors, confidence = factors[partner[pairs]], 1 + weights[pairs]
+        target = (confidence[:, None, :] @ vectors)[:, 0]
+        vectors *= np.sqrt(weights[pairs])[:, :, None]
+        yield batch, vectors, target, confidence.sum(axis=1)
+
+
+def _terms(shard: int, ids, owner, partner, weights, factors, gram: np.ndarray) -> pa.Table:
+    """``TERMS`` of some owners. However many partners one has, its spread is at most square."""
+    rank, parts = len(gram), []
+    for batch, spread, target, confidence in _equations(len(ids), owner, partner, weights, factors):
+        if spread.shape[1] > rank:
+            square = spread.mT @ spread
+            jitter = 1e-12 * (1 + np.linalg.trace(square))[:, None, None] * np.eye(rank)
+            spread = np.linalg.cholesky(square + jitter).mT
+        lengths = np.full(len(batch), spread[0].size)
+        parts.append((batch, confidence, target, lengths, spread.astype(np.float32).ravel()))
+    batch, confidence, target, lengths, spread = map(np.concatenate, zip(*parts))
+    terms = {
+        "id": ids.take(batch),
+        "source": np.full(len(batch), shard, np.int32),
+        "confidence": confidence,
+        "target": to_float_lists(target),
+        "spread": pack(lengths, spread),
+    }
+    return _stack([terms, {"gram": [gram.ravel()]}])
+
+
+def _gram(rows: pa.Table, rank: int) -> np.ndarray:
+    return to_matrix(rows["gram"], rank * rank).sum(axis=0).reshape(rank, rank)
+
+
+def _whitening(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """A basis in which ``G + λI``, the part that all equations share, is the identity."""
+    return np.linalg.inv(np.linalg.cholesky(gram + ridge * np.eye(len(gram)))).T
+
+
+def _solve(spread: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve ``(I + ZᵀZ) x = b`` for a batch.
+
+    Most users have fewer items than factors. The Woodbury identity then gives a smaller system.
+    """
+    (_, partners, rank), target = spread.shape, target[:, :, None]
+    if partners >= rank:
+        return np.linalg.solve(np.eye(rank) + spread.mT @ spread, target)[:, :, 0]
+    small = np.linalg.solve(np.eye(partners) + spread @ spread.mT, spread @ target)
+    return (target - spread.mT @ small)[:, :, 0]
+
+
+def _stack(parts: list[dict]) -> pa.Table:
+    return pa.concat_tables(map(pa.table, parts), promote_options="default")
