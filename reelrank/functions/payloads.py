@@ -1,6 +1,6 @@
 """Strict decoding of JSON payloads, and their encoding."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
@@ -8,24 +8,19 @@ _DECIMAL_TEXT = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
 _JAVA_EXPONENT = r"\A-?\d\.\d+E(?:-4|\d|1[0-5])\z"
 
 
-def json_object(payload: Column, fields: str) -> Column:
-    """A struct of ``fields`` if the payload is exactly one UTF-8 JSON object, else null.
+def with_json_body(rows: DataFrame, payload: Column, fields: str) -> DataFrame:
+    """Add ``body``: a struct of ``fields`` if the payload is exactly one UTF-8 JSON object, or null.
 
     Declare fields as ``string``, which takes any value as its JSON text, or as ``variant`` where
     the JSON type matters. ``from_json`` alone ignores whatever follows the first value, so the
     payload is parsed inside a wrapper that only comes out whole if nothing does.
     """
     text = payload.cast("string")
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"body":['), text, F.lit('],"end":1}')))
-    parsed = F.from_json(
-        wrapped, f"body array<struct<{fields}>>, end int, broken string", _PARSER_OPTIONS
-    )
-
-    def unwrap(wrapper: Column) -> Column:
-        whole = wrapper["broken"].isNull() & (wrapper["end"] == 1) & (F.size(wrapper["body"]) == 1)
-        return F.when(whole, F.get(wrapper["body"], 0))
-
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"all":['), text, F.lit('],"end":1}')))
+    schema = f"all array<struct<{fields}>>, end int, broken string"
+    parsed = rows.withColumn("body", computed_once(F.from_json(wrapped, schema, _PARSER_OPTIONS)))
+    is_whole = "body.broken IS NULL AND body.end = 1 AND size(body.all) = 1"
+    return parsed.withColumn("body", F.expr(f"if({is_whole}, get(body.all, 0), NULL)"))
 
 
 def computed_once(expression: Column) -> Column:
@@ -35,7 +30,8 @@ def computed_once(expression: Column) -> Column:
 
 def as_text(value: Column, payload: Column) -> Column:
     """A ``string`` field as it was sent: the parser respells 1744605047.5 as 1.7446050475E9."""
-    respelled = value.rlike(_JAVA_EXPONENT) & ~F.contains(payload.cast("string"), value)
+    has_exponent = value.contains("E") & value.rlike(_JAVA_EXPONENT)
+    respelled = has_exponent & ~F.contains(payload.cast("string"), value)
     digits = value.try_cast("decimal(38,21)").cast("string")
     return F.when(respelled, F.regexp_replace(digits, r"(?<=\d)0+\z", "")).otherwise(value)
 

@@ -5,25 +5,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import schemas
+from reelrank.functions.labels import DEFAULT_ACTIVE_MODEL
 from reelrank.jobs.prepare import read_interactions
 from reelrank.models.store import load_available_models
 from reelrank.operators.interactions import to_history
+from reelrank.operators.routing import Build, stamp_provenance
 from reelrank.operators.serving import answer_requests, refused_requests
 from reelrank.session import concurrently
 from reelrank.sources.tables import overwrite_table
 
 
 def serve_table(
-    spark: SparkSession, requests_path: str, model_dir: str, interactions_path: str, output_dir: str
+    spark: SparkSession,
+    requests_path: str,
+    model_dir: str,
+    interactions_path: str,
+    output_dir: str,
+    active_model: str = DEFAULT_ACTIVE_MODEL,
+    build: Build = Build(),
 ) -> DataFrame:
     """Answer a table of requests into ``<output_dir>/responses``, and return that table.
 
     Refused requests go to ``<output_dir>/refused`` with a reason. A model that is missing or
     damaged is passed over, and a missing interactions table means that nobody has a history.
+
+    Responses are stamped with their arm, assigned model and build. The assignment is only recorded
+    here; ``operators.serving.recommend_by_arm`` lets it choose the model.
     """
     requests = spark.read.schema(schemas.REQUESTS).parquet(requests_path)
     history = to_history(read_interactions(spark, interactions_path))
     responses = answer_requests(requests, history, load_available_models(spark, model_dir))
+    responses = stamp_provenance(responses, active_model, build)
     writes = [
         partial(overwrite_table, responses, f"{output_dir}/responses"),
         partial(overwrite_table, refused_requests(requests), f"{output_dir}/refused"),

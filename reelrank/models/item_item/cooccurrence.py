@@ -7,7 +7,6 @@ own users and shuffles one partial stripe per item and block, so a title that ev
 weighs no more on the shuffle than the tasks that there are.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 

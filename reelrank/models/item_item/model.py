@@ -1,41 +1,25 @@
-"""The item-item model: items are similar when the same users have events of both.
-
-With ``n(u, i)`` the number of events of user ``u`` and item ``i``::
-
-    similarity(i, j) = Σ over users v of n(v, i) · n(v, j)
-    score(u, j)      = Σ over items i of n(u, i) · similarity(i, j)
-
-Nothing is normalised, and neither histories nor neighbours are capped.
-"""
+"""A fitted item-item model."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.models import search
-from reelrank.models.arrays import encode, equal_groups, unpack
 from reelrank.models.base import DEFAULT_K, audience
-from reelrank.models.cooccurrence import STRIPES, add_stripes, sum_of_products
-from reelrank.models.search import pick_best
+from reelrank.models.item_item.cooccurrence import STRIPES, add_stripes, sum_of_products
+from reelrank.models.item_item.scoring import StripeScorer
 from reelrank.operators.ordering import with_position
 from reelrank.scratch import materialize, materialize_counted
-from reelrank.session import shard_count
 from reelrank.sources.table_set import TableSet
 
-CATALOG = "item_id string, item int, block int"
+CATALOG = "item_id string, item int"
 
-BLOCK_WIDTH = 256
-
-# A scoring task holds its users' history rows, and one dense stripe per distinct item among them.
-ENTRIES_PER_TILE = 1_000_000
-STRIPES_PER_TILE = 100_000
+BLOCK_WIDTH = 512
+# A catalog of up to this many items is cheaper to score whole than to search block by block.
+SINGLE_BLOCK_ITEMS = 2048
 
 
 @dataclass(frozen=True)
@@ -54,8 +38,9 @@ class ItemItemModel:
     has_updates: bool = False
 
     @classmethod
-    def fit(cls, history: DataFrame, block_width: int = BLOCK_WIDTH) -> ItemItemModel:
-        catalog, items = _number_items(history, 0, block_width)
+    def fit(cls, history: DataFrame, block_width: int | None = None) -> ItemItemModel:
+        catalog, items = _number_items(history, 0)
+        block_width = block_width or max(BLOCK_WIDTH, items if items <= SINGLE_BLOCK_ITEMS else 0)
         entries = history.join(catalog, "item_id").selectExpr(
             "user_id AS owner", "item", "events AS left", "events AS right"
         )
@@ -84,7 +69,7 @@ class ItemItemModel:
         adds ``d ⊗ (o + d) + o ⊗ d``, so pairs of two old events are not multiplied again.
         """
         unknown = new_history.join(self.catalog, "item_id", "anti")
-        new_items, added = _number_items(unknown, self.items, self.block_width)
+        new_items, added = _number_items(unknown, self.items)
         catalog, items = self.catalog.unionByName(new_items), self.items + added
         old = history.join(new_history.select("user_id").distinct(), "user_id", "semi")
         counts = (
@@ -162,25 +147,15 @@ class ItemItemModel:
         The lists are exact unless a ``tolerance`` is given. At most that share of all rows then
         scores below what the exact list would hold; the bound is proven, not estimated.
         """
-        entries = history.join(self.catalog.drop("block"), "item_id")
+        entries = history.join(self.catalog, "item_id")
         entries = entries.select("user_id", "item", "events")
         if users is None:
             entries, size = entries.withColumn("k", F.lit(k)), history.count()
         else:
             wanted = entries.join(audience(history, k, users), "user_id")
             entries, size = materialize_counted(wanted)
-
-        per_tile = ENTRIES_PER_TILE if self.items <= STRIPES_PER_TILE else STRIPES_PER_TILE
-        shards = shard_count(history.sparkSession, size, per_tile // 100, per_tile)
-        shard = F.pmod(F.hash("user_id"), F.lit(shards))
-        head_tiles = entries.withColumns({"block": F.lit(0), "shard": shard})
-
-        def search_tail(open_tiers: DataFrame) -> DataFrame:
-            tiles = entries.join(self._open_blocks(entries, open_tiers), "user_id")
-            return self._score(search.spread_over_tiles(materialize(tiles), per_tile), self.stripes)
-
-        head_lists = self._score(head_tiles, self._head_with_tier_peaks(), shards)
-        return search.complete_lists(head_lists, search_tail, history, self.catalog, tolerance)
+        scorer = StripeScorer(self.catalog, self.stripes, self.items, self.block_width)
+        return scorer.best_items(entries, size, history, tolerance)
 
     def _pairs(self, stripes: DataFrame, *keep: str) -> DataFrame:
         cells = stripes.select("item", "block", "similarities", *keep, F.posexplode("slots"))
@@ -190,83 +165,12 @@ class ItemItemModel:
     def _with_ids(self, pairs: DataFrame) -> DataFrame:
         others = self.catalog.selectExpr("item AS other", "item_id AS other_item_id")
         values = [column for column in pairs.columns if column not in ("item", "other")]
-        named = pairs.join(self.catalog.drop("block"), "item").join(others, "other")
+        named = pairs.join(self.catalog, "item").join(others, "other")
         return named.select("item_id", "other_item_id", *values)
 
-    def _tail_peaks(self) -> DataFrame:
-        tier = search.tier_of(F.col("block")).alias("tier")
-        return self.stripes.where("block > 0").select("item", "block", tier, "peak")
-
-    def _head_with_tier_peaks(self) -> DataFrame:
-        """The head's stripes, widened by each item's greatest similarity in each tier.
 
-        Scoring those extra columns like items gives the upper bound of each user and tier.
-        """
-        peaks = self._tail_peaks()
-        if self.has_updates:
-            peaks = peaks.groupBy("item", "block", "tier").agg(F.sum("peak").alias("peak"))
-        tier_peaks = peaks.groupBy("item", "tier").agg(F.max("peak").alias("peak"))
-        extra_columns = tier_peaks.selectExpr(
-            "item",
-            "0 AS block",
-            f"array({self.block_width} + tier) AS slots",
-            "array(peak) AS similarities",
-            "peak",
-        )
-        return self.stripes.where("block = 0").unionByName(extra_columns)
-
-    def _open_blocks(self, entries: DataFrame, open_tiers: DataFrame) -> DataFrame:
-        """The blocks of open tiers in which a user's scores could still reach their threshold."""
-        return (
-            entries.join(open_tiers.drop("k"), "user_id")
-            .join(self._tail_peaks(), ["item", "tier"])
-            .groupBy("user_id", "threshold", "block")
-            .agg(F.sum(F.col("events") * F.col("peak")).alias("bound"))
-            .where(F.col("bound") * search.BOUND_SLACK >= F.col("threshold"))
-            .select("user_id", "block")
-        )
-
-    def _score(self, tiles: DataFrame, stripes: DataFrame, shards: int | None = None) -> DataFrame:
-        """Score each tile, a shard of users against a block, sending it only what it needs."""
-        width, tiers = self.block_width, search.tier_count(self.items, self.block_width)
-        needed = tiles.select("block", "shard", "item").distinct().join(stripes, ["item", "block"])
-        columns = tiles.select("block", "shard").distinct().join(self.catalog, "block")
-        model = needed.drop("peak").unionByName(columns, allowMissingColumns=True)
-        return search.score_tiles(
-            tiles, model, lambda entries, rows: _score_tile(entries, rows, width, tiers), shards
-        )
-
-
-def _number_items(history: DataFrame, first: int, block_width: int) -> tuple[DataFrame, int]:
+def _number_items(history: DataFrame, first: int) -> tuple[DataFrame, int]:
     """Catalog rows for the items of a history, most events first, and how many they are."""
     totals = history.groupBy("item_id").agg(F.sum("events").alias("events"))
     numbered, items = with_position(totals, [F.desc("events"), "item_id"], "item", first)
-    block = f"int(item div {block_width}) AS block"
-    return numbered.selectExpr("item_id", "int(item) AS item", block), items
-
-
-def _score_tile(entries: pa.Table, model: pa.Table, width: int, tiers: int) -> pa.Table:
-    """Inside a task: multiply the histories of a tile with their items' stripes."""
-    columns = model.filter(pc.field("item_id").is_valid()).sort_by("item_id")
-    stripes = model.filter(pc.field("item_id").is_null())
-    item, events = entries["item"].to_numpy(), entries["events"].to_numpy().astype(np.float64)
-    user, user_ids = encode(entries["user_id"])
-    known, stripe = np.unique(item, return_inverse=True)
-
-    lengths, slots = unpack(stripes["slots"])
-    rows = np.repeat(np.searchsorted(known, stripes["item"].to_numpy()), lengths)
-    dense = np.zeros((len(known), width + tiers))
-    np.add.at(dense.reshape(-1), rows * (width + tiers) + slots, unpack(stripes["similarities"])[1])
-
-    users = entries.select(["user_id", "k"]).combine_chunks()
-    item_ids, id_order = columns["item_id"].combine_chunks(), columns["item"].to_numpy() % width
-    in_block = item // width == entries["block"][0].as_py()
-    lists = []
-    for _, history in equal_groups(user, len(user_ids), budget=2048):
-        scores = (events[history][:, None, :] @ dense[stripe[history]])[:, 0]
-        scores[scores == 0] = -np.inf
-        seen = np.nonzero(in_block[history])
-        scores[seen[0], item[history[seen]] % width] = -np.inf
-        batch = users.take(history[:, 0])
-        lists.append(pick_best(batch, item_ids, scores[:, id_order], scores[:, width:], True))
-    return pa.concat_tables(lists).combine_chunks()
+    return numbered.selectExpr("item_id", "int(item) AS item"), items

@@ -10,17 +10,22 @@ A model numbers its catalog with the likeliest items first and cuts it into *blo
 The models supply the scores and the bounds. This module picks and merges the lists.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelrank.models.arrays import no_rows, pack
 from reelrank.operators.ordering import with_position
 from reelrank.operators.unseen import first_unseen
 from reelrank.scratch import materialize, materialize_measured
+from reelrank.session import concurrently
 
 BLOCK_LISTS = (
     "user_id string, k int, item_ids array<string>, scores array<double>, "
@@ -40,6 +45,57 @@ def tier_count(items: int, block_width: int) -> int:
     return (max(items - 1, 0) // block_width).bit_length()
 
 
+@dataclass(frozen=True)
+class Tiles:
+    """Rows about users, cut into units of work of bounded size: a ``shard`` of them and a ``block``.
+
+    The head is a single block with a known number of ``shards``, and each gets a task of its own.
+    """
+
+    rows: DataFrame
+    shards: int | None = None
+
+    @classmethod
+    def of_head(cls, rows: DataFrame, shards: int) -> Tiles:
+        shard = F.pmod(F.hash("user_id"), F.lit(shards))
+        return cls(rows.withColumns({"block": F.lit(0), "shard": shard}), shards)
+
+    @classmethod
+    def of_blocks(cls, rows: DataFrame, rows_per_tile: int) -> Tiles:
+        """Tiles for rows that have a ``block``. The more rows a block has, the more shards."""
+        rows = materialize(rows)
+        sizes = rows.groupBy("block").agg(F.ceil(F.count("*") / rows_per_tile).alias("shard"))
+        shard = F.pmod(F.hash("user_id"), F.col("shard")).cast("int")
+        return cls(rows.join(sizes, "block").withColumn("shard", shard))
+
+    def copies_of(self, catalog: DataFrame) -> DataFrame:
+        """The rows of each ``block`` of a catalog, once for each of that block's tiles."""
+        if self.shards is None:
+            return self.rows.select("block", "shard").distinct().join(catalog, "block")
+        shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
+        return catalog.where("block = 0").withColumn("shard", shard)
+
+    def score(self, model: DataFrame, kernel: Callable) -> DataFrame:
+        """Run ``kernel`` on the rows and the model rows of each tile, to get ``BLOCK_LISTS``."""
+        empty = no_rows(BLOCK_LISTS)
+
+        def score_if_filled(rows, model_rows):
+            return kernel(rows, model_rows) if len(rows) and len(model_rows) else empty
+
+        tiles = self._grouped(self.rows).cogroup(self._grouped(model))
+        return tiles.applyInArrow(score_if_filled, BLOCK_LISTS)
+
+    def _grouped(self, rows: DataFrame) -> GroupedData:
+        # Arrow's writer takes quadratic time over a stretch of null arrays, so send empty ones.
+        arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
+        rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
+        # Both sides of a tile descend from the same tables, and need column ids of their own.
+        rows = rows.toDF(*rows.columns)
+        if self.shards is None:
+            return rows.groupBy("block", "shard")
+        return rows.repartitionById(self.shards, "shard").groupBy("shard")
+
+
 def pick_best(
     users: pa.Table,
     item_ids: pa.Array,
@@ -56,7 +112,7 @@ def pick_best(
     k = users["k"].to_numpy()
     cut = max(scores.shape[1] - k.max(), 0)
     floor = np.maximum(np.partition(scores, cut, axis=1)[:, cut], np.finfo(np.float64).min)
-    rows, columns = np.nonzero(scores >= floor[:, None])
+    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
     best_first = np.lexsort((-scores[rows, columns], rows))
     kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k[rows]]
     rows, columns = rows[kept], columns[kept]
@@ -90,9 +146,9 @@ def complete_lists(
 ) -> DataFrame:
     """Turn the lists from the head into final ranked rows.
 
-    ``search_tail`` is given ``user_id, k, threshold, tier`` for each tier that a user still has
-    open, and returns ``BLOCK_LISTS``. With a ``tolerance``, the least doubtful lists are left as
-    they are, as long as at most that share of all rows could be wrong.
+    ``search_tail`` is given the head lists that have ``open_tiers``, and returns more
+    ``BLOCK_LISTS`` of those users. With a ``tolerance``, the least doubtful lists are left as they
+    are, as long as at most that share of all rows could be wrong.
     """
     is_open = F.size("open_tiers") > 0
     head_lists, found = materialize_measured(
@@ -105,55 +161,19 @@ def complete_lists(
         is_open = _beyond_tolerance(head_lists, is_open, tolerance * found["rows"])
         found["open"] = head_lists.where(is_open).count()
 
-    candidates = []
-    if found["open"]:
-        tier = F.explode("open_tiers").alias("tier")
-        open_tiers = head_lists.where(is_open).select("user_id", "k", "threshold", tier)
-        candidates.append(_ranked_rows(search_tail(open_tiers)))
-    if found["short"]:
-        candidates.append(_first_by_id(head_lists.where("needs_zeros"), seen, catalog))
-    if not candidates:
+    if not found["open"] and not found["short"]:
         return _ranked_rows(head_lists).drop("k")
 
-    unsettled = is_open | F.col("needs_zeros")
-    merged = _ranked_rows(head_lists.where(unsettled))
-    for more in candidates:
-        merged = merged.unionByName(more)
-    settled = _ranked_rows(head_lists.where(~unsettled)).drop("k")
-    return settled.unionByName(materialize(_keep_best(merged)))
-
-
-def spread_over_tiles(rows: DataFrame, rows_per_tile: int) -> DataFrame:
-    """Add a ``shard`` that cuts the users of each ``block`` into tiles of bounded size."""
-    sizes = rows.groupBy("block").agg(F.ceil(F.count("*") / rows_per_tile).alias("_shards"))
-    shard = F.pmod(F.hash("user_id"), F.col("_shards")).cast("int")
-    return rows.join(sizes, "block").withColumn("shard", shard).drop("_shards")
-
-
-def score_tiles(
-    users: DataFrame,
-    model: DataFrame,
-    score: Callable[[pa.Table, pa.Table], pa.Table],
-    shards: int | None = None,
-) -> DataFrame:
-    """Run ``score`` on the user rows and model rows of each tile, a ``block`` and a ``shard``.
-
-    The head is a single block with a known number of ``shards``, and each gets a task of its own.
-    """
-
-    def by_tile(rows: DataFrame):
-        # Fresh column ids, since both sides descend from the same tables.
-        rows = rows.toDF(*rows.columns)
-        if shards is None:
-            return rows.groupBy("block", "shard")
-        return rows.repartitionById(shards, "shard").groupBy("shard")
-
-    empty = no_rows(BLOCK_LISTS)
-
-    def score_if_filled(user_rows: pa.Table, model_rows: pa.Table) -> pa.Table:
-        return score(user_rows, model_rows) if len(user_rows) and len(model_rows) else empty
-
-    return by_tile(users).cogroup(by_tile(model)).applyInArrow(score_if_filled, BLOCK_LISTS)
+    is_unsettled = is_open | F.col("needs_zeros")
+    unsettled = materialize(head_lists.where(is_unsettled))
+    searches = {
+        "open": lambda: _ranked_rows(search_tail(unsettled.where(is_open))),
+        "short": lambda: _first_by_id(unsettled.where("needs_zeros"), seen, catalog),
+    }
+    more = concurrently(seen.sparkSession, [searches[kind] for kind in searches if found[kind]])
+    candidates = reduce(DataFrame.unionByName, more, _ranked_rows(unsettled))
+    settled = _ranked_rows(head_lists.where(~is_unsettled)).drop("k")
+    return settled.unionByName(materialize(_keep_best(candidates)))
 
 
 def _ranked_rows(lists: DataFrame) -> DataFrame:

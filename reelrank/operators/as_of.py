@@ -35,8 +35,7 @@ def with_value_in_force(
         timeline.select(F.col("since").alias("_time"), name, F.lit(False).alias("_is_event")),
         allowMissingColumns=True,
     )
-    merged = merged.withColumn("_all", F.lit(0))
-    filled = fill_forward(merged, ["_all"], ["_time", "_is_event"], name).where("_is_event")
+    filled = fill_forward(merged, [], ["_time", "_is_event"], name).where("_is_event")
     return filled.select(*events.columns, F.coalesce(name, F.lit(default)).alias(name))
 
 

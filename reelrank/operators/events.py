@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.payloads import as_number, as_text, computed_once, json_object
+from reelrank.functions.payloads import as_number, as_text, with_json_body
 from reelrank.functions.times import parse_time, utc_date
 from reelrank.operators.interactions import build_interactions
 
@@ -24,16 +24,16 @@ def decode_events(messages: DataFrame) -> DataFrame:
     A topic ending in ``.watch`` carries watches, and any other ratings. The time stays text in
     ``ts``: an unreadable one is no reason to lose the raw event.
     """
-    payload, body = F.col("payload"), F.col("_body")
+    payload, body = F.col("payload"), F.col("body")
     is_rating = ~F.col("topic").endswith(".watch")
     rating = F.when(is_rating, as_number(body["rating"]))
-    faults = F.array(
-        *(F.when(body[field].isNull(), f"missing_{field}") for field in _REQUIRED_FIELDS),
-        F.when(is_rating & body["rating"].isNull(), "missing_rating").when(
-            is_rating & ~is_valid_rating(rating), "bad_rating"
-        ),
-    )
-    return messages.withColumn("_body", computed_once(json_object(payload, _EVENT_FIELDS))).select(
+    faults = {
+        **{f"missing_{field}": body[field].isNull() for field in _REQUIRED_FIELDS},
+        "missing_rating": is_rating & body["rating"].isNull(),
+        "bad_rating": is_rating & body["rating"].isNotNull() & ~is_valid_rating(rating),
+    }
+    named_faults = F.array(*(F.when(found, name).otherwise("") for name, found in faults.items()))
+    return with_json_body(messages, payload, _EVENT_FIELDS).select(
         *messages.columns,
         F.when(is_rating, "rate").otherwise("watch").alias("event_type"),
         as_text(body["user_id"], payload).alias("user_id"),
@@ -41,7 +41,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
         rating.alias("rating"),
         as_text(body["timestamp"], payload).alias("ts"),
         F.when(body.isNull(), F.lit(["bad_payload"]))
-        .otherwise(F.array_compact(faults))
+        .otherwise(F.array_remove(named_faults, ""))
         .alias("reasons"),
     )
 

@@ -3,21 +3,26 @@
 A window function sorts each of its groups in a single task. These operators instead sort across the
 cluster into *runs* (range partitions), work within each run, and pass one summary row per run on to
 the runs after it. The runs are written out, so a retried task cannot change their boundaries.
+Keys must not be null.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.scratch import materialize
+from reelrank.scratch import materialize, materialize_measured
 
 
 def with_position(
     rows: DataFrame, order: list[Column | str], name: str, start: int = 1
 ) -> tuple[DataFrame, int]:
     """Number all rows in ``order`` from ``start`` without gaps. Also returns their count."""
-    runs = _sorted_runs(rows, order)
-    summaries = runs.groupBy("_run").agg(F.min("_place"), F.count("*")).collect()
-    shifts = [0] * (1 + max((summary["_run"] for summary in summaries), default=0))
+    summary = {"run": F.max("_run"), "first_place": F.min("_place"), "size": F.count("*")}
+    runs, whole = materialize_measured(_sorted_runs(rows, order), **summary)
+    if whole["run"]:
+        summaries = runs.groupBy("_run").agg(*summary.values()).drop("_run").collect()
+    else:
+        summaries = [(0, whole["first_place"] or 0, whole["size"])]
+    shifts = [0] * (1 + (whole["run"] or 0))
     counted = 0
     for run, first_place, size in sorted(summaries):
         shifts[run] = start + counted - first_place
@@ -30,7 +35,7 @@ def with_running_sum(
     rows: DataFrame, keys: list[str], order: list[Column | str], amount: Column
 ) -> DataFrame:
     """Add the ``running_sum`` of ``amount`` up to each row of its key, and the key's ``total``."""
-    runs = _sorted_runs(rows, [*keys, *order])
+    runs, keys = _keyed_runs(rows, keys, order)
     key = Window.partitionBy(*keys)
     earlier = key.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     runs = _with_other_runs(
@@ -56,7 +61,7 @@ def fill_forward(
     rows: DataFrame, keys: list[str], order: list[Column | str], column: str
 ) -> DataFrame:
     """Replace each null of ``column`` by the last value before it within its key."""
-    runs = _sorted_runs(rows, [*keys, *order])
+    runs, keys = _keyed_runs(rows, keys, order)
     earlier = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     runs = _with_other_runs(
         runs,
@@ -76,15 +81,21 @@ def _sorted_runs(rows: DataFrame, order: list[Column | str]) -> DataFrame:
     is spread over many runs.
     """
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    return materialize(
-        ordered.select(
-            *rows.columns,
-            F.spark_partition_id().alias("_run"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
+    return ordered.select(
+        *rows.columns,
+        F.spark_partition_id().alias("_run"),
+        F.monotonically_increasing_id().alias("_place"),
     )
 
 
+def _keyed_runs(
+    rows: DataFrame, keys: list[str], order: list[Column | str]
+) -> tuple[DataFrame, list[str]]:
+    """Written runs and their keys. A table without keys is given a constant one."""
+    runs = _sorted_runs(rows, [*keys, *order]).withColumn("_all", F.lit(0))
+    return materialize(runs), keys or ["_all"]
+
+
 def _with_other_runs(
     runs: DataFrame, keys: list[str], summary: Column, **columns: Column
 ) -> DataFrame:

@@ -10,10 +10,9 @@ from reelrank.functions.payloads import (
     as_number,
     as_text,
     as_whole_number,
-    computed_once,
-    json_object,
     only_if_type,
     to_payload,
+    with_json_body,
 )
 from reelrank.functions.times import to_epoch_seconds
 
@@ -54,7 +53,7 @@ class InvalidResponses(ValueError):
 
 def with_reply_body(replies: DataFrame) -> DataFrame:
     """Add ``body``, the parsed ``reply_body``; null unless that is one complete JSON object."""
-    return replies.withColumn("body", computed_once(json_object(F.col("reply_body"), _REPLY_FIELDS)))
+    return with_json_body(replies, F.col("reply_body"), _REPLY_FIELDS)
 
 
 def served_items() -> Column:
@@ -98,8 +97,8 @@ def encode_messages(events: DataFrame) -> DataFrame:
 
 def decode_requests(messages: DataFrame) -> DataFrame:
     """The requests among messages. A ``k`` that is no integer becomes 0, which serving refuses."""
-    payload, body = F.col("payload"), F.col("_body")
-    parsed = messages.withColumn("_body", computed_once(json_object(payload, _REQUEST_FIELDS)))
+    payload, body = F.col("payload"), F.col("body")
+    parsed = with_json_body(messages, payload, _REQUEST_FIELDS)
     k = F.when(body["k"].isNotNull(), F.zeroifnull(as_whole_number(body["k"]).try_cast("int")))
     return parsed.where(body["request_id"].isNotNull()).select(
         as_text(body["request_id"], payload).alias("request_id"),
@@ -114,8 +113,8 @@ def decode_responses(messages: DataFrame) -> DataFrame:
 
     A field that is absent or cannot take its column's type is null. Nothing is validated.
     """
-    payload, body = F.col("payload"), F.col("_body")
-    parsed = messages.withColumn("_body", computed_once(json_object(payload, _RESPONSE_FIELDS)))
+    payload, body = F.col("payload"), F.col("body")
+    parsed = with_json_body(messages, payload, _RESPONSE_FIELDS)
     return parsed.select(
         "partition_id",
         "msg_offset",

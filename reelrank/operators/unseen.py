@@ -3,42 +3,38 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.scratch import materialize
+
 PAGE_SIZE = 4096
 
 
 def first_unseen(
-    users: DataFrame,
-    seen: DataFrame,
-    ranking: DataFrame,
-    scope: tuple[str, ...] = (),
-    page_size: int = PAGE_SIZE,
+    users: DataFrame, seen: DataFrame, ranking: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """For each user, the first ``k`` items of a shared ranking that they have not seen.
 
     ``users`` has ``user_id, k``, ``seen`` has ``user_id, item_id``, and either may repeat rows.
-    ``ranking`` has ``item_id`` and a ``position`` that counts from 1 without gaps. With ``scope``
-    columns, which all three tables then have, each scope has a ranking of its own. The result has
+    ``ranking`` has ``item_id`` and a ``position`` that counts from 1 without gaps. The result has
     ``user_id``, a ``rank`` from 1 and the ranking's other columns.
 
     Users are never paired with the catalog. The positions a user has seen are gathered by page of
     the ranking, the gaps between them are the answer, and so the work is proportional to the
     histories and the lists. No array is longer than a page plus ``k``.
     """
-    user = [*scope, "user_id"]
-    taken = seen.join(ranking, [*scope, "item_id"]).select(
-        *user, F.expr(f"(position - 1) div {page_size}").alias("page"), "position"
+    taken = seen.join(ranking, "item_id").select(
+        "user_id", F.expr(f"(position - 1) div {page_size}").alias("page"), "position"
     )
-    first_pages = users.select(*user, F.lit(0).cast("bigint").alias("page"), "k")
+    first_pages = users.select("user_id", F.lit(0).cast("bigint").alias("page"), "k")
     pages = (
         taken.unionByName(first_pages, allowMissingColumns=True)
-        .groupBy(*user, "page")
+        .groupBy("user_id", "page")
         .agg(F.collect_set("position").alias("taken"), F.max("k").alias("k"))
     )
     # A row stands for its page and for the untouched pages up to the user's next row.
-    in_order = Window.partitionBy(*user).orderBy("page")
+    in_order = Window.partitionBy("user_id").orderBy("page")
     skipped = F.col("page") * page_size
     stretches = pages.select(
-        *user,
+        "user_id",
         "taken",
         F.max("k").over(in_order).alias("k"),
         (skipped + 1).alias("start"),
@@ -50,21 +46,20 @@ def first_unseen(
             array_except(sequence(start, least(end, start + k - found + size(taken) - 1)), taken),
             1, cast(k - found as int))"""
     )
-    picks = stretches.select(*user, "found", F.posexplode(free).alias("place", "position"))
+    picks = stretches.select("user_id", "found", F.posexplode(free).alias("place", "position"))
     rank = (F.col("found") + F.col("place") + 1).cast("int")
-    details = [column for column in ranking.columns if column not in (*scope, "position")]
-    return picks.join(ranking, [*scope, "position"]).select(*user, rank.alias("rank"), *details)
+    details = [column for column in ranking.columns if column != "position"]
+    return picks.join(ranking, "position").select("user_id", rank.alias("rank"), *details)
 
 
 def remove_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop seen items from candidate lists and close up the ranks.
 
-    ``candidates`` has ``request_id, old_rank, user_id, item_id``. Only the distinct pairs among
-    them meet the history, so an account that is sent the same list again and again costs no more
-    than any other.
+    ``candidates`` has ``request_id, old_rank, user_id, item_id``. ``seen`` is made distinct before it
+    is shuffled, and written out, so that Spark can split the join where one account has most calls.
     """
     pair = ["user_id", "item_id"]
-    known = seen.select(*pair).distinct().join(candidates.select(*pair).distinct(), pair, "semi")
+    known = materialize(seen.select(*pair).distinct()).hint("shuffle_hash")
     in_old_order = Window.partitionBy("request_id").orderBy("old_rank")
     return candidates.join(known, pair, "anti").select(
         "request_id", F.row_number().over(in_old_order).alias("rank"), "old_rank", *pair

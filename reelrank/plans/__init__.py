@@ -3,3 +3,20 @@
 A query that runs a job gives it a fresh folder under ``spark.checkpoint.dir`` and returns what the
 job left there. Each ``*_sql`` module states the results of its neighbour in DuckDB SQL.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+AREAS = ("ingest", "training", "recommending", "evaluation", "drift", "service", "experiment", "streams")
+
+
+def named_queries() -> dict[str, Callable]:
+    """The public functions of all areas, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

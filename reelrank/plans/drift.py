@@ -46,6 +46,11 @@ def drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_checks(drift.compare_weeks(interactions_of(spark, data_dir)), "week_start")
 
 
+def top_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent items and their exact shares of all events."""
+    return drift.top_item_shares(interactions_of(spark, data_dir))
+
+
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent items and their shares, estimated in bounded memory."""
     return sketches.frequent_items(interactions_of(spark, data_dir))

@@ -65,3 +65,7 @@ periods AS (
     SELECT week AS comparison, 'current' AS period, user_id, item_id FROM weekly
     UNION ALL SELECT week + 7, 'baseline', user_id, item_id FROM weekly),
 {_CHECKS} SELECT * RENAME (comparison AS week_start) FROM checks"""
+
+TOP_ITEM_SHARES = """SELECT row_number() OVER (ORDER BY count(*) DESC, item_id)::INT AS rank,
+    item_id, count(*) AS events, count(*) / sum(count(*)) OVER () AS share
+FROM interactions GROUP BY item_id QUALIFY rank <= 20"""

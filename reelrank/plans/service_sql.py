@@ -21,19 +21,25 @@ RESPONSE_FAILURES = """SELECT * FROM (
     UNION ALL SELECT 'latency_ms', 'not_negative', count(*) FROM reco_responses WHERE latency_ms < 0)
 WHERE failures > 0"""
 
-TOPIC_KPIS = f"""WITH {TOPIC_RESPONSES},
-summary AS (
-    SELECT min(ts) FILTER (ts BETWEEN 0 AND 9e9) AS earliest,
-        max(ts) FILTER (ts BETWEEN 0 AND 9e9) AS latest, {RESPONSE_RATES}, {_P95}
-    FROM topic_responses WHERE {VALID_RESPONSE})
-SELECT make_timestamp(round(earliest * 1e6)::BIGINT) AS window_start,
+
+def _overall_kpis(responses: str, all_rows: str) -> str:
+    return f"""SELECT make_timestamp(round(earliest * 1e6)::BIGINT) AS window_start,
     make_timestamp(round(latest * 1e6)::BIGINT) AS window_end, responses,
-    (SELECT count(*) FROM topic_messages WHERE topic = 'vod.reco_responses') - responses AS rejected,
+    (SELECT count(*) FROM {all_rows}) - responses AS rejected,
     coalesce(proxy_success_rate, 0) AS proxy_success_rate,
     coalesce(healthy_response_rate, 0) AS healthy_response_rate,
     coalesce(personalized_rate, 0) AS personalized_rate,
     coalesce(latency_ms_p95, 0) AS latency_ms_p95, coalesce(error_rate, 0) AS error_rate
-FROM summary"""
+FROM (
+    SELECT min(ts) FILTER (ts BETWEEN 0 AND 9e9) AS earliest,
+        max(ts) FILTER (ts BETWEEN 0 AND 9e9) AS latest, {RESPONSE_RATES}, {_P95}
+    FROM {responses} WHERE {VALID_RESPONSE})"""
+
+
+TOPIC_KPIS = f"""WITH {TOPIC_RESPONSES}
+{_overall_kpis("topic_responses", "topic_messages WHERE topic = 'vod.reco_responses'")}"""
+
+STORED_KPIS = _overall_kpis("reco_responses", "reco_responses")
 
 KPIS_BY_MODEL = f"""SELECT model, responses, proxy_success_rate, personalized_rate
 FROM (SELECT model, {RESPONSE_RATES} FROM reco_responses WHERE {VALID_RESPONSE} GROUP BY model)"""

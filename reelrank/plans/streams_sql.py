@@ -1,7 +1,6 @@
 """What the streaming queries have written once all input is worked off, in DuckDB SQL."""
 
 from reelrank.plans.shared_sql import (
-    CALLS,
     DATED_RESPONSES,
     RESPONSE_RATES,
     SNAPSHOTS,
@@ -40,12 +39,6 @@ USER_ACTIVITY = f"""SELECT user_id, count(*) AS event_count,
     max({utc("ts")}) AS last_ts, last(item_id ORDER BY ts, item_id) AS last_item
 FROM interactions GROUP BY user_id"""
 
-ARM_HIT_RATES = f"""WITH {CALLS}
-SELECT ab_bucket, count(hit) AS requests, count(*) FILTER (hit) AS hits,
-    coalesce(avg(hit::INT), 0) AS hit_rate
-FROM (VALUES ('control'), ('treatment')) arms(ab_bucket) LEFT JOIN calls USING (ab_bucket)
-GROUP BY ab_bucket"""
-
 HOURLY_KPIS = f"""WITH {DATED_RESPONSES}
 SELECT hour_start, model, {RESPONSE_RATES} FROM dated GROUP BY ALL"""
 

@@ -51,9 +51,9 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a scan of a written table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of them, in their own session or in ``spark``."""
+    spark = spark or rows.sparkSession
     path = new_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

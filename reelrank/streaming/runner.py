@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.scratch import new_folder, temporary_tables
+from reelrank.scratch import materialize, temporary_tables
 from reelrank.sources.table_set import TableSet
 
 
@@ -34,9 +34,7 @@ def start_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(spark):
-            path = new_folder(spark)
-            batch.write.parquet(path)
-            handle(spark.read.schema(batch.schema).parquet(path), batch_id)
+            handle(materialize(batch, spark), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)

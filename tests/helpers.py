@@ -1,5 +1,6 @@
 """Comparing results, and running SQL over a folder of tables."""
 
+import csv
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -34,6 +35,12 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | pa.Table |
     assert len(actual) == len(expected)
 
 
+def read_report(path: Path) -> list[dict]:
+    """The rows of a CSV report, as text by column name."""
+    parts = [part.read_text().splitlines() for part in sorted(path.glob("part-*.csv"))]
+    return [row for lines in parts for row in csv.DictReader(lines)]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
