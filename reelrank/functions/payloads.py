@@ -9,7 +9,7 @@ _JAVA_EXPONENT = r"\A-?\d\.\d+E(?:-4|\d|1[0-5])\z"
 
 
 def with_json_body(rows: DataFrame, payload: Column, fields: str) -> DataFrame:
-    """Add ``body``: a struct of ``fields`` if the payload is exactly one UTF-8 JSON object, or null.
+    """Add ``body``: the ``fields`` of a payload that is exactly one UTF-8 JSON object, or null.
 
     Declare fields as ``string``, which takes any value as its JSON text, or as ``variant`` where
     the JSON type matters. ``from_json`` alone ignores whatever follows the first value, so the

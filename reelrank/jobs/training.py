@@ -18,6 +18,7 @@ from reelrank.models.store import (
     model_folder,
     save_increment,
     save_model,
+    save_updated_ranking,
 )
 from reelrank.operators.interactions import build_interactions, to_history
 from reelrank.scratch import materialize_measured
@@ -70,7 +71,7 @@ def update_popularity(model_dir: str, events: DataFrame) -> DataFrame:
     new_history, facts = _unapplied(folder, events)
     model = load_model(spark, model_dir, "popularity").updated(new_history)
     if facts:
-        save_model(folder, model, folder.metadata["train_seconds"], **facts)
+        save_updated_ranking(folder, model, **facts)
     return model.ranking
 
 
@@ -129,7 +130,7 @@ def _unapplied(folder: TableSet, events: DataFrame) -> tuple[DataFrame, dict]:
     day = F.concat_ws("/", "event_type", "snapshot_date")
     applied = folder.metadata.get("applied_snapshots", {})
     offered = dict(events.groupBy(day).count().collect())
-    if changed := sorted(name for name in offered if applied.get(name, offered[name]) != offered[name]):
+    if changed := sorted(name for name, rows in offered.items() if applied.get(name, rows) != rows):
         raise ValueError(f"Snapshots changed after they were applied, so retrain: {changed}")
     new_history, added = stored_history(build_interactions(events.where(~day.isin(list(applied)))))
     if offered.keys() <= applied.keys():

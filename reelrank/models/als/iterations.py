@@ -6,7 +6,7 @@ minimises the same objective in two shuffles:
 
 1. Users are hashed into shards of bounded size. A shard receives the factors of its own items,
    solves its users, and emits one partial equation of bounded size per item.
-2. These are shuffled by item, added up and solved, and the factors go back to the shards that asked.
+2. These are shuffled by item, added up and solved, and the factors go back to those shards.
 
 User factors are never shuffled, and the most watched title costs one row per shard. A user with too
 many items for one shard is spread over all of them and solved from partial equations, like an item.
@@ -197,14 +197,15 @@ def objective_of(
         products = (f"double({left}[{factor}]) * {right}[{factor}]" for factor in range(rank))
         return F.zeroifnull(F.expr(" + ".join(products)))
 
-    pairs = (
+    penalty = settings.regularization * (dot("x", "x") + dot("y", "y"))
+    correction = (
         history.where("weight > 0")
         .join(users.selectExpr("user_id", "factors AS x"), "user_id", "left")
         .join(items.selectExpr("item_id", "factors AS y"), "item_id", "left")
-        .select("weight", dot("x", "y").alias("score"), (dot("x", "x") + dot("y", "y")).alias("size"))
+        .select("weight", dot("x", "y").alias("score"), penalty.alias("penalty"))
+        .selectExpr("sum((1 + weight) * pow(1 - score, 2) - pow(score, 2) + penalty)")
     )
-    correction = f"(1 + weight) * pow(1 - score, 2) - pow(score, 2) + {settings.regularization} * size"
-    totals = [pairs.selectExpr(f"sum({correction})"), _gram_of(users, rank), _gram_of(items, rank)]
+    totals = [correction, _gram_of(users, rank), _gram_of(items, rank)]
     (corrections,), *roots = concurrently(history.sparkSession, [total.first for total in totals])
     user_root, item_root = np.reshape(roots, (2, rank, rank))
     return float(np.square(user_root @ item_root.T).sum()) + (corrections or 0.0)

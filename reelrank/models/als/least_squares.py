@@ -70,8 +70,8 @@ def pair_terms(pairs: pa.Table, partners: pa.Table, rank: int) -> pa.Table:
 def solve_terms(terms: pa.Table, rank: int, ridge: float) -> pa.Table:
     """Add up the ``TERMS`` of each id and solve. ``shards`` says where the factors are needed.
 
-    The objective falls out on the way. Each id gets its part of ``fit_loss``, and the ``penalty`` of
-    both ends of its pairs.
+    The objective falls out on the way. Each id gets its part of ``fit_loss``, and the ``penalty``
+    of both ends of its pairs.
     """
     terms, gram = _split(terms, rank)
     owner, ids = encode(terms["id"])
@@ -84,7 +84,9 @@ def solve_terms(terms: pa.Table, rank: int, ridge: float) -> pa.Table:
     root_owner = np.repeat(owner, pc.list_value_length(terms["factors"]).to_numpy() // rank)
     for batch, rows in equal_groups(root_owner, len(ids), _PAIRS_PER_BATCH):
         if rows.size:
-            left = gram + ridge * partners[batch, None, None] * np.eye(rank) + _outer_sum(roots[rows])
+            left = gram + ridge * partners[batch, None, None] * np.eye(rank) + _outer_sum(
+                roots[rows]
+            )
             factors[batch] = np.linalg.solve(left, target[batch, :, None])[:, :, 0]
 
     own_penalty = ridge * partners * np.square(factors).sum(axis=1)

@@ -64,8 +64,12 @@ class AlsModel:
 
     def entities(self) -> DataFrame:
         """Users and items in one table, told apart by ``side`` and named by ``entity_id``."""
-        users = self.users.selectExpr("'user' AS side", "user_id AS entity_id", "* EXCEPT (user_id)")
-        items = self.items.selectExpr("'item' AS side", "item_id AS entity_id", "* EXCEPT (item_id)")
+        users = self.users.selectExpr(
+            "'user' AS side", "user_id AS entity_id", "* EXCEPT (user_id)"
+        )
+        items = self.items.selectExpr(
+            "'item' AS side", "item_id AS entity_id", "* EXCEPT (item_id)"
+        )
         return users.unionByName(items)
 
     def fold_in(self, new_history: DataFrame) -> AlsModel:
@@ -106,7 +110,8 @@ class AlsModel:
         depth = listed.agg(F.percentile("position", recall)).first()[0] or 0
         shortlist = catalog.where(F.col("position") <= math.ceil(depth))
         lists = replace(self, items=shortlist).recommend(self.seen, k)
-        short, count = materialize_counted(everyone.join(lists.where(f"rank = {k}"), "user_id", "anti"))
+        full = lists.where(F.col("rank") == k)
+        short, count = materialize_counted(everyone.join(full, "user_id", "anti"))
         if not count:
             return lists
         return lists.join(short, "user_id", "anti").union(self.recommend(self.seen, k, short))

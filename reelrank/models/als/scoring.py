@@ -1,8 +1,8 @@
 """Exact top-k lists from factors.
 
-Items are searched longest vector first. No score exceeds the product of the two lengths, so a user's
-search ends where the items get too short to matter (Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast
-Retrieval of Large Entries in a Matrix Product", 2015).
+Items are searched longest vector first. No score exceeds the product of the two lengths, so a
+user's search ends where the items get too short to matter (Teflioudi, Gemulla and Mykytiuk, "LEMP:
+Fast Retrieval of Large Entries in a Matrix Product", 2015).
 """
 
 from functools import partial

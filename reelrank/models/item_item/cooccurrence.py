@@ -2,8 +2,8 @@
 
 The result is stored in *stripes*: one row holds an item's non-zero similarities to one block of the
 catalog. This is the stripes pattern with in-mapper combining of Lin and Dyer, "Data-Intensive Text
-Processing with MapReduce" (2010). A user's item pairs never become rows. Each task sums them for its
-own users and shuffles one partial stripe per item and block, so a title that everybody watches
+Processing with MapReduce" (2010). A user's item pairs never become rows. Each task sums them for
+its own users and shuffles one partial stripe per item and block, so a title that everybody watches
 weighs no more on the shuffle than the tasks that there are.
 """
 

@@ -47,7 +47,7 @@ def tier_count(items: int, block_width: int) -> int:
 
 @dataclass(frozen=True)
 class Tiles:
-    """Rows about users, cut into units of work of bounded size: a ``shard`` of them and a ``block``.
+    """Rows about users, cut into bounded units of work: one ``shard`` against one ``block``.
 
     The head is a single block with a known number of ``shards``, and each gets a task of its own.
     """

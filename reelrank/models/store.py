@@ -37,7 +37,13 @@ def save_model(
         **facts,
     )
     if isinstance(model, PopularityModel):
-        write_csv(PopularityModel.load(folder).ranking, f"{folder.path}/top_items.csv")
+        _export_ranking(folder)
+
+
+def save_updated_ranking(folder: TableSet, model: PopularityModel, **facts) -> None:
+    """Replace the scores of a saved popularity model, keeping the rest of its metadata."""
+    folder.commit(model.tables(), model_name=model.name, **facts)
+    _export_ranking(folder)
 
 
 def save_increment(
@@ -82,3 +88,7 @@ def load_available_models(
         except (OSError, ValueError, TypeError, KeyError, PySparkException, Py4JJavaError) as error:
             logger.warning("Continuing without the %s model: %s", name, error)
     return models
+
+
+def _export_ranking(folder: TableSet) -> None:
+    write_csv(PopularityModel.load(folder).ranking, f"{folder.path}/top_items.csv")

@@ -83,15 +83,13 @@ def _weekly_rankings(activity: DataFrame) -> DataFrame:
         .groupBy("item_id")
         .agg(F.sort_array(F.collect_list(F.struct("week_start", "weight"))).alias("weeks"))
     )
+    earlier = F.filter("weeks", lambda week: week["week_start"] < F.col("week_start"))["weight"]
+    score = F.aggregate(earlier, F.lit(0.0), lambda total, weight: total + weight)
     scores = (
         items.withColumn("calendar", calendar)
         .withColumn("week_start", F.explode("calendar"))
         .where("week_start > weeks[0].week_start")
-        .selectExpr(
-            "week_start",
-            "item_id",
-            "aggregate(weeks, 0D, (sum, w) -> sum + if(w.week_start < week_start, w.weight, 0)) score",
-        )
+        .select("week_start", "item_id", score.alias("score"))
     )
     ranked = with_running_sum(scores, ["week_start"], [F.desc("score"), "item_id"], F.lit(1))
     return ranked.selectExpr("week_start", "item_id", "running_sum AS position")

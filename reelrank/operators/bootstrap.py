@@ -62,9 +62,9 @@ def user_interval(
 ) -> DataFrame:
     """One row of ``ci_low, ci_high`` from resampling each arm's users with replacement.
 
-    ``profiles`` counts the ``users`` of each ``ab_bucket, requests, hits``. Users of one profile are
-    interchangeable, so a replicate is a multinomial draw over profiles. It is taken in two levels:
-    all shards of an arm agree on how many draws each gets, and each then deals out its own.
+    ``profiles`` counts the ``users`` of each ``ab_bucket, requests, hits``. Users of one profile
+    are interchangeable, so a replicate is a multinomial draw over profiles. It is taken in two
+    levels: all shards of an arm agree on how many draws each gets, and each then deals out its own.
     """
     seed, replicates = settings.seed, settings.replicates
     shards = max(1, math.ceil(profiles.count() / profiles_per_shard))
@@ -101,4 +101,6 @@ def user_interval(
     deltas = redrawn.groupBy("replicate").agg((rate("treatment") - rate("control")).alias("delta"))
     ordered = deltas.agg(F.sort_array(F.collect_list("delta")).alias("deltas"))
     low, high = settings.bound_positions()
-    return ordered.select(F.get("deltas", low).alias("ci_low"), F.get("deltas", high).alias("ci_high"))
+    return ordered.select(
+        F.get("deltas", low).alias("ci_low"), F.get("deltas", high).alias("ci_high")
+    )

@@ -55,7 +55,9 @@ def with_z_test(totals: DataFrame) -> DataFrame:
 
     ``z_score`` and ``p_value`` are null if an arm is empty or all calls have the same outcome.
     """
-    rates = {f"{arm}_hit_rate": share(F.col(f"{arm}_hits"), F.col(f"{arm}_requests")) for arm in ARMS}
+    rates = {
+        f"{arm}_hit_rate": share(F.col(f"{arm}_hits"), F.col(f"{arm}_requests")) for arm in ARMS
+    }
     pooled = "try_divide(control_hits + treatment_hits, control_requests + treatment_requests)"
     sizes = "try_divide(1, control_requests) + try_divide(1, treatment_requests)"
     standard_error = F.expr(f"sqrt({pooled} * (1 - {pooled}) * ({sizes}))")
@@ -83,7 +85,7 @@ def final_report(totals: DataFrame, settings: BootstrapSettings = BootstrapSetti
 
 
 def by_activity_segment(log: DataFrame, interactions: DataFrame) -> DataFrame:
-    """The test for cold, warm and hot users. Both tables shrink to a row per user before joining."""
+    """The test for cold, warm and hot users. Both tables are summed by user before the join."""
     callers = log.groupBy("user_id").agg(*requests_and_hits())
     activity = interactions.groupBy("user_id").agg(F.count("*").alias("events"))
     segmented = with_arm(callers.join(activity, "user_id", "left")).withColumn(

@@ -107,7 +107,8 @@ def kpis_by_model(profile: DataFrame) -> DataFrame:
 def hourly_kpis(responses: DataFrame, criteria: SuccessCriteria = SuccessCriteria()) -> DataFrame:
     """The rates of each UTC hour and model. Works on a stream too."""
     hour = times.hour_start(times.epoch_hour(F.col("ts"))).alias("hour_start")
-    return to_rates(dated_responses(responses).groupBy(hour, "model").agg(*response_counts(criteria)))
+    hours = dated_responses(responses).groupBy(hour, "model")
+    return to_rates(hours.agg(*response_counts(criteria)))
 
 
 def trailing_kpis(

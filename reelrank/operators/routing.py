@@ -56,7 +56,7 @@ def route_requests(requests: DataFrame, switches: DataFrame) -> DataFrame:
 
 
 def audit_routing(log: DataFrame, switches: DataFrame) -> DataFrame:
-    """Per day, the calls by assigned and logged model. A replica that missed a switch stands out."""
+    """Daily calls by assigned and logged model, which shows replicas that missed a switch."""
     calls = log.select("user_id", "logged_at", "model_version")
     return (
         _route(calls, F.unix_micros("logged_at"), switches, F.unix_micros("switched_at"))

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size, mergeable sketches, for when an exact answer is not worth a shuffle."""
+"""Estimates from fixed-size, mergeable sketches, for when exactness is not worth a shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from reelrank.scratch import materialize, materialize_counted
 PERCENTILE_ACCURACY = 1_000
 # A share is off by at most about 3.5 over this many.
 TRACKED_ITEMS = 10_000
+MERGE_TASKS = 256
 # Distinct counts are exact up to 2^14, and have a standard error of 0.8% beyond.
 LOG_SKETCH_SIZE = 14
 
@@ -38,9 +39,15 @@ def frequent_items(interactions: DataFrame, top: int = TOP_LABELS) -> DataFrame:
     The sketch only reports items that stand out from its error. If there are too few, all others
     have a negligible share, and the first by id fill the list with an estimate of 0.
     """
-    sketch = interactions.selectExpr(
-        f"approx_top_k(item_id, {top}, {TRACKED_ITEMS}) AS found", "count(*) AS events"
+    # Merging in two steps keeps the sketches of a very large scan from all meeting in one task.
+    merged_once = interactions.groupBy(F.spark_partition_id() % MERGE_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(item_id, {TRACKED_ITEMS}) AS sketch"),
+        F.count("*").alias("events"),
     )
+    sketch = merged_once.selectExpr(
+        f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch", "sum(events) AS events"
+    ).where("events > 0")
+    sketch = sketch.selectExpr(f"approx_top_k_estimate(sketch, {top}) AS found", "events")
     shares, found = materialize_counted(
         sketch.selectExpr("inline(found)", "events").selectExpr(
             "item AS item_id", "count / events AS share"

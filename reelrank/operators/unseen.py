@@ -47,16 +47,21 @@ def first_unseen(
             1, cast(k - found as int))"""
     )
     picks = stretches.select("user_id", "found", F.posexplode(free).alias("place", "position"))
-    rank = (F.col("found") + F.col("place") + 1).cast("int")
-    details = [column for column in ranking.columns if column != "position"]
-    return picks.join(ranking, "position").select("user_id", rank.alias("rank"), *details)
+    # Nearly all picks fall on the first few positions, which would swamp the tasks of a shuffle
+    # join. So the first page, whose size is fixed, is broadcast, and only the rest are shuffled.
+    on_top = F.col("position") <= page_size
+    top = picks.where(on_top).join(F.broadcast(ranking.where(on_top)), "position")
+    rest = picks.where(~on_top).join(ranking, "position")
+    rank = (F.col("found") + F.col("place") + 1).cast("int").alias("rank")
+    return top.union(rest).select("user_id", rank, *ranking.drop("position").columns)
 
 
 def remove_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop seen items from candidate lists and close up the ranks.
 
-    ``candidates`` has ``request_id, old_rank, user_id, item_id``. ``seen`` is made distinct before it
-    is shuffled, and written out, so that Spark can split the join where one account has most calls.
+    ``candidates`` has ``request_id, old_rank, user_id, item_id``. ``seen`` is made distinct before
+    it is shuffled, and written out, so that Spark can split the join where one account has most
+    calls.
     """
     pair = ["user_id", "item_id"]
     known = materialize(seen.select(*pair).distinct()).hint("shuffle_hash")

@@ -8,7 +8,16 @@ import importlib
 import inspect
 from collections.abc import Callable
 
-AREAS = ("ingest", "training", "recommending", "evaluation", "drift", "service", "experiment", "streams")
+AREAS = (
+    "ingest",
+    "training",
+    "recommending",
+    "evaluation",
+    "drift",
+    "service",
+    "experiment",
+    "streams",
+)
 
 
 def named_queries() -> dict[str, Callable]:

@@ -31,8 +31,10 @@ sizes AS (
     SELECT comparison, period, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items
     FROM periods GROUP BY ALL),
 changes AS (
-    SELECT comparison, abs(b.users - a.users) / a.users users, abs(b.items - a.items) / a.items items
-    FROM sizes a JOIN sizes b USING (comparison) WHERE a.period = 'baseline' AND b.period = 'current'),
+    SELECT comparison, abs(b.users - a.users) / a.users users,
+        abs(b.items - a.items) / a.items items
+    FROM sizes a JOIN sizes b USING (comparison) WHERE a.period = 'baseline'
+        AND b.period = 'current'),
 checks AS (
     SELECT *, 0.2::DOUBLE AS threshold, round(statistic, 12) > 0.2 AS drift_detected
     FROM (

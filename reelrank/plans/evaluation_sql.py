@@ -66,7 +66,8 @@ lists AS (
     ANTI JOIN train USING (week_start, user_id, item_id) QUALIFY rank <= 10)
 SELECT week_start, train_rows, count(*) AS num_users, count(rank) / count(*) AS hr_at_k,
     avg(coalesce(1 / log2(rank + 1), 0)) AS ndcg_at_k
-FROM targets JOIN (SELECT week_start, count(*) train_rows FROM train GROUP BY ALL) USING (week_start)
+FROM targets JOIN (SELECT week_start, count(*) train_rows FROM train GROUP BY ALL)
+    USING (week_start)
 LEFT JOIN lists USING (week_start, user_id, item_id) GROUP BY ALL"""
 
 SERVED_LIST_METRICS = f"""WITH {SNAPSHOTS}, {REPLIES},

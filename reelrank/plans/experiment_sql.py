@@ -53,7 +53,8 @@ _WITHOUT_RATES = "SELECT * EXCLUDE (control_hit_rate, treatment_hit_rate, pooled
 
 # The midpoint rule over the normal density from 0 to the z-score.
 _P_VALUE = """abs(1 - abs(z_score) * sqrt(2 / pi()) * list_avg(
-    list_transform(range(200000), lambda step: exp(-pow(z_score * (step + 0.5) / 200000, 2) / 2))))"""
+    list_transform(range(200000),
+        lambda step: exp(-pow(z_score * (step + 0.5) / 200000, 2) / 2))))"""
 
 TWO_PROPORTION_TEST = f"""WITH {CALLS}, totals AS (SELECT {_TOTALS} FROM calls), {_TESTED}
 SELECT control_requests, control_hits, round_even(control_hit_rate, 4) AS control_hit_rate,

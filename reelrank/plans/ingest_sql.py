@@ -27,7 +27,8 @@ TYPED_RESPONSES = f"WITH {TOPIC_RESPONSES} SELECT * FROM topic_responses"
 FLATTENED_REPLIES = f"""WITH {REPLIES}
 SELECT request_id, epoch_us(finished_at) / 1e6 AS ts, user_id,
     CASE WHEN failed THEN 'error'
-        WHEN json_type(body, '$.model') = 'VARCHAR' THEN body ->> 'model' ELSE 'unknown' END AS model,
+        WHEN json_type(body, '$.model') = 'VARCHAR' THEN body ->> 'model'
+            ELSE 'unknown' END AS model,
     if(failed, 0, coalesce(json_array_length(body, '$.recommendations'), 0))::BIGINT AS num_results,
     coalesce(NOT failed AND (body -> 'personalized')::VARCHAR = 'true', false) AS personalized,
     trunc((epoch_us(finished_at) - epoch_us(started_at)) / 1000)::BIGINT AS latency_ms,
@@ -50,7 +51,8 @@ SNAPSHOT_FAULTS = f"""WITH {SNAPSHOTS}
 SELECT event_type, snapshot_date, count(*) AS row_count,
     count(*) FILTER (event_time IS NULL) AS unreadable_rows,
     count(*) FILTER (event_time::DATE < snapshot_date) AS late_rows,
-    count(*) FILTER (event_type = 'rate' AND coalesce(rating, -1) NOT BETWEEN 0 AND 5) AS bad_ratings,
+    count(*) FILTER (event_type = 'rate' AND coalesce(rating, -1) NOT BETWEEN 0
+        AND 5) AS bad_ratings,
     count(*) - count(DISTINCT (user_id, item_id, rating, ts)) AS repeated_rows
 FROM (SELECT *, {event_time("ts")} AS event_time FROM snapshots) GROUP BY ALL"""
 

@@ -27,7 +27,9 @@ def topics_of(spark: SparkSession, data_dir: str) -> FolderTopics:
 def snapshot_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw watches and ratings that are not yet in the interactions table."""
     return combine_events(
-        read_table(spark, data_dir, "watch_snapshots"), read_table(spark, data_dir, "rate_snapshots")
+        read_table(spark, data_dir, "watch_snapshots"), read_table(
+            spark, data_dir, "rate_snapshots"
+        )
     )
 
 

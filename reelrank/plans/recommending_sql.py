@@ -14,7 +14,8 @@ FROM interactions GROUP BY user_id"""
 
 UNSEEN_CANDIDATES = f"""WITH {REPLIES},
 candidates AS (
-    SELECT request_id, generate_subscripts(items, 1)::INT AS old_rank, user_id, unnest(items) item_id
+    SELECT request_id, generate_subscripts(items, 1)::INT AS old_rank, user_id,
+        unnest(items) item_id
     FROM replies)
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY old_rank)::INT AS rank,
     old_rank, user_id, item_id

@@ -17,8 +17,10 @@ RESPONSE_FAILURES = """SELECT * FROM (
     SELECT column_name, 'not_null' AS check_name, failures FROM (
         UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (error_text))) FROM reco_responses)
         ON COLUMNS(*) INTO NAME column_name VALUE failures)
-    UNION ALL SELECT 'num_results', 'not_negative', count(*) FROM reco_responses WHERE num_results < 0
-    UNION ALL SELECT 'latency_ms', 'not_negative', count(*) FROM reco_responses WHERE latency_ms < 0)
+    UNION ALL SELECT 'num_results', 'not_negative', count(*) FROM reco_responses
+        WHERE num_results < 0
+    UNION ALL SELECT 'latency_ms', 'not_negative', count(*) FROM reco_responses
+        WHERE latency_ms < 0)
 WHERE failures > 0"""
 
 
@@ -92,10 +94,12 @@ FROM accepted"""
 TRACED_BUILDS = f"""WITH builds AS (
     SELECT coalesce(data_snapshot_id, 'unknown') AS data_snapshot_id,
         coalesce(git_sha, 'unknown') AS git_sha, coalesce(image_digest, 'unknown') AS image_digest,
-        count(*) AS calls, count(*) FILTER (failed) AS failed_calls, count(DISTINCT user_id) AS users,
+        count(*) AS calls, count(*) FILTER (failed) AS failed_calls,
+            count(DISTINCT user_id) AS users,
         min({utc("logged_at")}) AS first_seen, max({utc("logged_at")}) AS last_seen
     FROM service_log GROUP BY 1, 2, 3)
 SELECT *, coalesce((
     SELECT list(version_id ORDER BY version_id) FROM model_registry
-    WHERE starts_with(model_registry.git_sha, builds.git_sha) AND builds.git_sha NOT IN ('', 'unknown')
+    WHERE starts_with(model_registry.git_sha, builds.git_sha)
+        AND builds.git_sha NOT IN ('', 'unknown')
 ), []) AS versions FROM builds"""

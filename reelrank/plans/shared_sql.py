@@ -60,7 +60,8 @@ topic_interactions AS (
 
 
 def _whole(field: str) -> str:
-    return f"CASE WHEN {number(field)} % 1 = 0 THEN try_cast({number(field)} AS BIGINT) END AS {field}"
+    value = number(field)
+    return f"CASE WHEN {value} % 1 = 0 THEN try_cast({value} AS BIGINT) END AS {field}"
 
 
 TOPIC_RESPONSES = f"""{MESSAGES},
@@ -87,7 +88,8 @@ new_events AS (
     SELECT user_id, item_id, event_time AS ts,
         CASE WHEN event_type = 'watch' THEN 1 WHEN rating < 0 THEN 0 ELSE rating END AS interaction,
         event_type
-    FROM (SELECT *, {event_time("ts")} AS event_time FROM snapshots) WHERE event_time IS NOT NULL)"""
+    FROM (SELECT *, {event_time("ts")} AS event_time FROM snapshots)
+        WHERE event_time IS NOT NULL)"""
 
 ACCEPTED_REQUESTS = """accepted AS (
     SELECT DISTINCT request_id, ts, user_id, coalesce(k, 10) AS k FROM reco_requests

@@ -20,7 +20,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_folder(spark)
     ingest.start_snapshot_ingest(topics_of(spark, data_dir), base).awaitTermination()
     message = ["event_type", "partition_id", "msg_offset", "snapshot_date"]
-    return SnapshotFolders(spark, base).read().select(*message, "user_id", "item_id", "rating", "ts")
+    stored = SnapshotFolders(spark, base).read()
+    return stored.select(*message, "user_id", "item_id", "rating", "ts")
 
 
 def stream_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def stream_online_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each day's incoming watches for item drift against the training data."""
     output, watches = new_folder(spark), stream_table(spark, data_dir, "watch_snapshots")
-    monitors.start_drift_monitor(watches, interactions_of(spark, data_dir), output).awaitTermination()
+    baseline = interactions_of(spark, data_dir)
+    monitors.start_drift_monitor(watches, baseline, output).awaitTermination()
     return monitors.DAILY_DRIFT.read(spark, output)
 
 
@@ -93,7 +95,8 @@ def stream_request_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of requests from saved models, each request once."""
-    interactions, model_dir, output = interactions_of(spark, data_dir), new_folder(spark), new_folder(spark)
+    interactions = interactions_of(spark, data_dir)
+    model_dir, output = new_folder(spark), new_folder(spark)
     train_models(interactions, model_dir, COUNTING_MODELS)
     requests = stream_table(spark, data_dir, "reco_requests")
     service.start_serving(requests, model_dir, interactions, output).awaitTermination()

@@ -44,15 +44,18 @@ SELECT hour_start, model, {RESPONSE_RATES} FROM dated GROUP BY ALL"""
 
 DAILY_ITEM_DRIFT = """WITH baseline AS (
     SELECT item_id, count(*) / sum(count(*)) OVER () AS share
-    FROM interactions WHERE event_type = 'watch' GROUP BY item_id ORDER BY share DESC, item_id LIMIT 20),
+    FROM interactions WHERE event_type = 'watch' GROUP BY item_id
+        ORDER BY share DESC, item_id LIMIT 20),
 days AS (SELECT snapshot_date, count(*) AS watches FROM watch_snapshots GROUP BY ALL),
 signed_shares AS (
     SELECT snapshot_date, watches, item_id, count(*) / watches AS share
     FROM watch_snapshots JOIN days USING (snapshot_date) GROUP BY snapshot_date, watches, item_id
     QUALIFY row_number() OVER (PARTITION BY snapshot_date ORDER BY count(*) DESC, item_id) <= 20
     UNION ALL SELECT snapshot_date, watches, item_id, -share FROM days CROSS JOIN baseline)
-SELECT snapshot_date, watches, sum(gap) / 2 AS statistic, round(sum(gap) / 2, 12) > 0.2 drift_detected
-FROM (SELECT snapshot_date, watches, item_id, abs(sum(share)) AS gap FROM signed_shares GROUP BY ALL)
+SELECT snapshot_date, watches, sum(gap) / 2 AS statistic,
+    round(sum(gap) / 2, 12) > 0.2 drift_detected
+FROM (SELECT snapshot_date, watches, item_id, abs(sum(share)) AS gap FROM signed_shares
+    GROUP BY ALL)
 GROUP BY ALL"""
 
 REQUEST_OUTCOMES = """SELECT asked.request_id, asked.user_id, count(reply.ts) AS responses,

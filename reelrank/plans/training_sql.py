@@ -34,7 +34,8 @@ _RECORDS = f"SELECT * REPLACE ({utc('trained_at')} AS trained_at) FROM model_reg
 REGISTERED_VERSIONS = f"SELECT *, {_IS_LATEST} FROM ({_RECORDS})"
 
 VERSIONS_AFTER_RETRAINING = f"""SELECT *, {_IS_LATEST} FROM (
-    SELECT *, NULL::BIGINT AS num_interactions FROM ({_RECORDS}) WHERE version_id != 'v20250421060000'
+    SELECT *, NULL::BIGINT AS num_interactions FROM ({_RECORDS})
+        WHERE version_id != 'v20250421060000'
     UNION ALL
     SELECT 'v20250421060000', TIMESTAMP '2025-04-21 06:00:00', 'unknown', '1',
         ['popularity', 'item_item', 'als'], count(*)

@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once and return a scan of them, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

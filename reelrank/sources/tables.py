@@ -45,7 +45,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few computed figures as a table. Sent through Arrow, they need no Python task to be read."""
+    """A few computed figures as a table. Sent through Arrow, they need no Python task."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.functions.labels import activity_segment
 from reelrank.models.item_item import ItemItemModel
 from reelrank.models.popularity import PopularityModel
-from reelrank.models.store import added_history, model_folder, save_increment, save_model
+from reelrank.models.store import added_history, model_folder, save_increment, save_updated_ranking
 from reelrank.operators.interactions import to_history, total_weight
 from reelrank.scratch import materialize
 from reelrank.sources.table_set import TableSet
@@ -15,7 +15,8 @@ from reelrank.streaming.runner import KeyedTable, running_aggregate, start_upser
 
 USER_ACTIVITY = KeyedTable(
     "users",
-    "user_id string, event_count bigint, distinct_items bigint, last_ts timestamp, last_item string",
+    "user_id string, event_count bigint, distinct_items bigint, "
+    "last_ts timestamp, last_item string",
     ("user_id",),
     merge={"distinct_items": "sum"},
 )
@@ -37,7 +38,7 @@ def start_popularity_updates(
             .agg(F.sum("score").alias("score"), F.sum("stream_events").alias("stream_events"))
         )
         model = PopularityModel.from_scores(scores)
-        save_model(folder, model, **_facts_after(folder, batch, batch_id))
+        save_updated_ranking(folder, model, **_facts_after(folder, batch, batch_id))
 
     weights = interactions.select("item_id", "interaction")
     return start_upserts(weights, f"{model_dir}/{PopularityModel.name}", apply, interval)
@@ -96,7 +97,8 @@ def start_user_activity(
         new_items = changed.groupBy("user_id").agg(F.count("about").alias("distinct_items"))
         upsert(tables, batch_id, {USER_ACTIVITY: totals.join(new_items, "user_id")})
 
-    return start_upserts(state.where("about IS NULL OR is_new"), output_dir, apply, interval, "update")
+    changes = state.where("about IS NULL OR is_new")
+    return start_upserts(changes, output_dir, apply, interval, "update")
 
 
 def user_activity(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -108,8 +110,5 @@ def user_activity(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _facts_after(folder: TableSet, batch: DataFrame, batch_id: int) -> dict:
-    return {
-        "train_seconds": folder.metadata.get("train_seconds", 0.0),
-        "num_interactions": folder.metadata.get("num_interactions", 0) + batch.count(),
-        "batch_id": batch_id,
-    }
+    interactions = folder.metadata.get("num_interactions", 0) + batch.count()
+    return {"num_interactions": interactions, "batch_id": batch_id}

@@ -88,6 +88,7 @@ def start_drift_monitor(
     stored = interactions.where("event_type = 'watch'").groupBy("event_type", label).count()
     baseline = materialize(profile_labels(stored.withColumn("members", one_item), ["event_type"]))
     no_watches = F.expr("(cast(map() AS map<string, bigint>) AS top, 0L AS total, 0L AS members)")
+    baseline_profile = F.coalesce(baseline.select("profile").scalar(), no_watches)
 
     def apply(tables: TableSet, batch: DataFrame, batch_id: int) -> None:
         added = materialize(batch.groupBy("snapshot_date", label).count())
@@ -96,7 +97,7 @@ def start_drift_monitor(
         counts = _DAILY_ITEMS.merged(earlier.drop("batch").unionByName(added))
         profiles = profile_labels(counts.withColumn("members", one_item), ["snapshot_date"])
         drift = (
-            profiles.withColumn("baseline", F.coalesce(baseline.select("profile").scalar(), no_watches))
+            profiles.withColumn("baseline", baseline_profile)
             .withColumn("statistic", total_variation(F.col("baseline"), F.col("profile")))
             .selectExpr("snapshot_date", "profile.total AS watches", "statistic")
             .withColumn("drift_detected", F.col("statistic") > threshold)

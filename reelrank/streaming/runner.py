@@ -27,8 +27,8 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
     works off what has arrived and then ends.
 
-    A batch is written out before it is handled. So it is decoded once and updates the stream's state
-    once, and the handler works in the caller's session, where adaptive execution is on.
+    A batch is written out before it is handled. So it is decoded once and updates the stream's
+    state once, and the handler works in the caller's session, where adaptive execution is on.
     """
     spark = stream.sparkSession
 
@@ -48,7 +48,7 @@ def start_upserts(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Like ``start_stream``, into a table set. ``apply`` commits the ``batch_id`` with its changes."""
+    """Like ``start_stream``, into a table set. ``apply`` must commit the ``batch_id`` too."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         tables = TableSet(stream.sparkSession, output_dir)
@@ -87,13 +87,13 @@ class KeyedTable:
         return tables.read(self.name, f"{self.schema}, batch bigint")
 
     def merged(self, changes: DataFrame) -> DataFrame:
-        values = (
-            F.call_function(self.merge[name], name) if name in self.merge else F.max_by(name, "batch")
-            for name in changes.columns
-        )
-        return changes.groupBy(*self.keys).agg(
-            *(value.alias(name) for name, value in zip(changes.columns, values) if name not in self.keys)
-        )
+        def merged_value(name: str) -> Column:
+            if name in self.merge:
+                return F.call_function(self.merge[name], name).alias(name)
+            return F.max_by(name, "batch").alias(name)
+
+        values = changes.drop(*self.keys).columns
+        return changes.groupBy(*self.keys).agg(*map(merged_value, values))
 
 
 def upsert(tables: TableSet, batch_id: int, changes: dict[KeyedTable, DataFrame]) -> None:

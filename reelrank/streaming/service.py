@@ -67,8 +67,9 @@ class LiveService:
 
     def retrain(self, trained_at: datetime | None = None, **run: str) -> str:
         """Register a new version, fitted on the interactions up to now."""
+        trained_at = trained_at or datetime.now(UTC)
         with temporary_tables(self.topics.spark):
-            return retrain(self.interactions(), self.registry, trained_at or datetime.now(UTC), **run)
+            return retrain(self.interactions(), self.registry, trained_at, **run)
 
     def start_serving(self, interval: str | None = None) -> StreamingQuery:
         @lru_cache(maxsize=1)

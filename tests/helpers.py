@@ -2,7 +2,9 @@
 
 import csv
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,13 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | pa.Table |
     assert len(actual) == len(expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after the rows were fetched, the one that adaptive execution chose."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def read_report(path: Path) -> list[dict]:
     """The rows of a CSV report, as text by column name."""
     parts = [part.read_text().splitlines() for part in sorted(path.glob("part-*.csv"))]

@@ -12,6 +12,10 @@ from reelrank.sources.tables import small_table
 from tests.helpers import at
 
 START = at("2025-03-03 10:00:00")
+EVENTS = (
+    "event_type string, snapshot_date date, user_id string, item_id string, "
+    "rating double, ts string"
+)
 
 # Ids that differ only in case, blanks or Unicode form, or that sort differently as UTF-16.
 AWKWARD_IDS = ["", " ", "10", "2", "02", "a", "A", "a ", 'x,"y"\\', "l\nb", "é", "é", "Ｖ", "🎬"]
@@ -26,7 +30,9 @@ def watches(**items_by_user: str) -> list[tuple]:
     ]
 
 
-def random_interactions(seed: int, users: int = 60, items: int = 45, rows: int = 600) -> list[tuple]:
+def random_interactions(seed: int, users: int = 60, items: int = 45, rows: int = 600) -> list[
+    tuple
+]:
     """Skewed, tied and dirty interactions.
 
     One user and one item each hold a third of the rows. With an odd seed one user has seen

@@ -36,7 +36,10 @@ class Dense:
     @classmethod
     def of(cls, user_factors, item_factors, rows):
         users, items = (
-            {name: np.array(vector) for name, vector in sorted(rows_of(side.select(key, "factors")))}
+            {
+                name: np.array(vector)
+                for name, vector in sorted(rows_of(side.select(key, "factors")))
+            }
             for side, key in ((user_factors, "user_id"), (item_factors, "item_id"))
         )
         user_row, item_column = ({name: n for n, name in enumerate(ids)} for ids in (users, items))
@@ -125,7 +128,9 @@ def test_iterations_lower_the_objective_and_report_it_truly(history):
     [(100, 64), (100, 2), (30, 64)],
     ids=["several shards", "gram summed once", "busy users spread"],
 )
-def test_the_layout_does_not_change_the_factors(history, monkeypatch, pairs_per_shard, direct_shards):
+def test_the_layout_does_not_change_the_factors(
+    history, monkeypatch, pairs_per_shard, direct_shards
+):
     *_, whole = islice(Factorization(history, SETTINGS).iterations(), 2)
     monkeypatch.setattr(iterations, "DIRECT_GRAM_SHARDS", direct_shards)
     problem = Factorization(history, SETTINGS, pairs_per_shard)
@@ -167,7 +172,9 @@ def test_lists_equal_brute_force(model, like_a_cluster, monkeypatch, block_width
 
 
 def test_a_loaded_model_scores_as_the_fitted_one(spark, model, history, model_dir):
-    assert_same_rows(load_model(spark, model_dir, "als").recommend(history), model.recommend(history))
+    assert_same_rows(
+        load_model(spark, model_dir, "als").recommend(history), model.recommend(history)
+    )
 
 
 def test_later_history_is_excluded_and_strangers_get_no_list(spark, model, history):
@@ -200,7 +207,9 @@ def test_newcomers_get_their_best_factors_and_nothing_else_changes(spark, model,
     als_upkeep.add_newcomers(model_dir, interactions_table(spark, new))
     saved = load_model(spark, model_dir, "als").entities().select(*model.entities().columns)
     assert_same_rows(saved.where("entity_id != 'fresh'"), model.entities())
-    assert_same_rows(saved.where("entity_id = 'fresh'").select("entity_index"), [(model.users.count(),)])
+    assert_same_rows(
+        saved.where("entity_id = 'fresh'").select("entity_index"), [(model.users.count(),)]
+    )
 
 
 def test_warm_retraining_adds_new_ids_and_stops_once_settled(spark, model_dir):
@@ -247,7 +256,9 @@ def test_tuning_saves_the_setting_with_the_best_ndcg(spark, tmp_path):
     assert load_model(spark, str(tmp_path), "als").settings.num_factors == best.num_factors
 
 
-@pytest.mark.parametrize("rows", [[], [("a", "i1", START, 0.0, "rate"), ("b", "i2", START, None, "rate")]])
+@pytest.mark.parametrize(
+    "rows", [[], [("a", "i1", START, 0.0, "rate"), ("b", "i2", START, None, "rate")]]
+)
 def test_data_without_any_positive_weight(spark, rows):
     history = history_table(spark, rows)
     model = AlsModel.fit(history, replace(SETTINGS, iterations=1))

@@ -70,7 +70,11 @@ def test_new_events_meet_at_most_as_many_stored_ones(spark, new_rows, baseline):
 
 @pytest.mark.parametrize(
     "item",
-    ["if(id % 3 = 0, '', string(floor(120000 / (id + 1))))", "if(id % 3 = 0, 'hit', string(id))", "string(id % 3)"],
+    [
+        "if(id % 3 = 0, '', string(floor(120000 / (id + 1))))",
+        "if(id % 3 = 0, 'hit', string(id))",
+        "string(id % 3)",
+    ],
     ids=["long tail", "flat but for one", "three items"],
 )
 def test_estimated_top_items(spark, item):
@@ -108,11 +112,14 @@ def test_estimated_cardinalities_ignore_order_and_repeats(spark):
 def test_estimated_latency_percentiles(spark, data_dir):
     responses = read_table(spark, data_dir, "reco_responses")
     latencies = {}
-    for seconds, model, latency in rows_of(dated_responses(responses).select("ts", "model", "latency_ms")):
+    counted = dated_responses(responses).select("ts", "model", "latency_ms")
+    for seconds, model, latency in rows_of(counted):
         day = (at("1970-01-01") + timedelta(seconds=int(seconds))).date()
         latencies.setdefault((day, model), []).append(latency)
     estimates = rows_of(sketches.daily_latency_percentiles(responses))
-    assert {row[:3] for row in estimates} == {(*key, len(group)) for key, group in latencies.items()}
+    assert {row[:3] for row in estimates} == {
+        (*key, len(group)) for key, group in latencies.items()
+    }
     for day, model, count, *percentiles in estimates:
         values = np.array(latencies[day, model])
         for fraction, estimate in zip((0.5, 0.95), percentiles):

@@ -65,7 +65,11 @@ def test_only_one_whole_json_object_is_a_body(spark):
         *(b"{'a':1}", b'{"a":1} x', b'{"a":1}{"a":2}', b'{"a":1},{"a":2}', b'{"a":1}]}'),
         *(b'{"a":1}}', b'{"a":1},', b'{"a":01}', b'{"a":"\xfc"}', b'{"a":1,"b":[1,}'),
     ]
-    whole = {b' {"a": 7}\n': ("7",), b'{"A":1,"b":{"a":2}}': (None,), b'{"a":[1, true]}': ("[1,true]",)}
+    whole = {
+        b' {"a": 7}\n': ("7",),
+        b'{"A":1,"b":{"a":2}}': (None,),
+        b'{"a":[1, true]}': ("[1,true]",),
+    }
     table = small_table(spark, [(payload,) for payload in [*broken, *whole]], "payload binary")
     parsed = payloads.with_json_body(table, F.col("payload"), "a string")
     assert dict(rows_of(parsed)) == {**dict.fromkeys(broken), **whole}

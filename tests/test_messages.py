@@ -119,7 +119,12 @@ def test_a_response_table_without_a_column_is_refused(spark):
 def test_replies_are_flattened_whatever_their_body(spark):
     listed = '{"model": "als", "personalized": true, "recommendations": [{"item_id": 7}, 3, null]}'
     mistyped = '{"model": 1, "personalized": "true", "recommendations": "[1]"}'
-    outcomes = [(500, listed, "ignored"), (200, mistyped, None), (200, "<html>", None), (None, listed, "timeout")]
+    outcomes = [
+        (500, listed, "ignored"),
+        (200, mistyped, None),
+        (200, "<html>", None),
+        (None, listed, "timeout"),
+    ]
     finished = at("2025-03-03 10:00:01.999900")
     rows = [(f"r{number}", "u", START, finished, *rest) for number, rest in enumerate(outcomes)]
     replies = small_table(spark, rows, schemas.REPLIES)
@@ -132,14 +137,21 @@ def test_replies_are_flattened_whatever_their_body(spark):
             ("r3", "error", 0, False, 1999, 599, "timeout"),
         ],
     )
-    assert_same_rows(responses.served_candidates(replies), [("r0", "u", 1, "7"), ("r3", "u", 1, "7")])
+    assert_same_rows(
+        responses.served_candidates(replies), [("r0", "u", 1, "7"), ("r3", "u", 1, "7")]
+    )
 
 
 def test_published_messages_decode_to_their_rows(spark, tmp_path):
-    requests = [(f"r{n}", 1744590792.949271 + n, user, n or None) for n, user in enumerate(AWKWARD_IDS)]
+    requests = [
+        (f"r{n}", 1744590792.949271 + n, user, n or None) for n, user in enumerate(AWKWARD_IDS)
+    ]
     answers = [tuple(RESPONSE.values()), (None, 1e30, *[None] * 7)] * 2
     topics = FolderTopics(spark, str(tmp_path), prefix="shop")
-    tables = small_table(spark, requests, schemas.REQUESTS), small_table(spark, answers, schemas.RESPONSES)
+    tables = [
+        small_table(spark, requests, schemas.REQUESTS),
+        small_table(spark, answers, schemas.RESPONSES),
+    ]
     for _ in range(2):
         messages.publish_calls(topics, *tables)
 
@@ -173,7 +185,7 @@ def test_kafka_options(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    converted = from_kafka(small_table(spark, [(None, b"{}", "vod.watch", 2, 9, START)], schema))
+    schema = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    converted = from_kafka(small_table(spark, [(b"{}", "vod.watch", 2, 9, START)], schema))
     assert converted.dtypes == message_table(spark, "vod.watch", []).dtypes
     assert rows_of(converted) == [(2, 9, START, b"{}", "vod.watch")]

@@ -33,14 +33,18 @@ def log_of(spark, *calls):
 
 def experiment_log(spark, control_hits, control_calls, treatment_hits, treatment_calls):
     control = [call(CONTROL_USER, int(n < control_hits)) for n in range(control_calls)]
-    treatment = [call(TREATMENT_USER, 1 if n < treatment_hits else None) for n in range(treatment_calls)]
+    treatment = [
+        call(TREATMENT_USER, 1 if n < treatment_hits else None) for n in range(treatment_calls)
+    ]
     return log_of(spark, *control, *treatment)
 
 
 def test_kpis_overall_and_by_model(spark):
     profile = kpis.latency_profile(small_table(spark, RESPONSES, schemas.RESPONSES))
     window = at("2024-03-09 16:00"), at("2024-03-09 16:02")
-    assert_same_rows(kpis.overall_kpis(profile), [(*window, 3, 1, 1 / 3, 2 / 3, 2 / 3, 3164.0, 0.0)])
+    assert_same_rows(
+        kpis.overall_kpis(profile), [(*window, 3, 1, 1 / 3, 2 / 3, 2 / 3, 3164.0, 0.0)]
+    )
     by_model = [("item_item", 2, 0.5, 1.0), ("popularity", 1, 0.0, 0.0)]
     assert_same_rows(kpis.kpis_by_model(profile), by_model)
 
@@ -57,7 +61,9 @@ def test_no_responses_give_one_row_of_zeros(spark):
 
 
 def test_a_latency_on_a_bound_counts_within_it(spark):
-    log = log_of(spark, call(latency=0.5), call(latency=7.0), call(results=None), call(latency=None))
+    log = log_of(
+        spark, call(latency=0.5), call(latency=7.0), call(results=None), call(latency=None)
+    )
     histogram = monitoring.cumulative_latency(log, bounds=(0.25, 0.5))
     buckets = [("0.25", 0), ("0.5", 1), ("+Inf", 2)]
     assert_same_rows(histogram, [("als", *bucket, 2, 7.5) for bucket in buckets])
@@ -83,13 +89,24 @@ def test_builds_match_versions_by_commit_prefix(spark):
     log = log_of(spark, *(call(git_sha=sha) for sha in ("abc", "abcd", "ABC", "", None, "unknown")))
     assert_same_rows(
         monitoring.trace_builds(log, versions).select("git_sha", "calls", "versions"),
-        [("abc", 1, ["v1", "v2"]), ("abcd", 1, ["v2"]), ("ABC", 1, []), ("", 1, []), ("unknown", 2, [])],
+        [
+            ("abc", 1, ["v1", "v2"]),
+            ("abcd", 1, ["v2"]),
+            ("ABC", 1, []),
+            ("", 1, []),
+            ("unknown", 2, []),
+        ],
     )
 
 
 def test_a_switch_applies_from_its_own_instant(spark):
     moment = START + timedelta(microseconds=949271)
-    switches = [(1, moment, "item_item"), (2, moment, "popularity"), (3, moment, "ALS"), (4, moment, None)]
+    switches = [
+        (1, moment, "item_item"),
+        (2, moment, "popularity"),
+        (3, moment, "ALS"),
+        (4, moment, None),
+    ]
     switches = small_table(spark, switches, schemas.TABLES["model_switches"])
     requests = [
         ("before", moment.timestamp() - 1e-6, CONTROL_USER, 10),
@@ -99,7 +116,11 @@ def test_a_switch_applies_from_its_own_instant(spark):
     routed = routing.route_requests(small_table(spark, requests, schemas.REQUESTS), switches)
     assert_same_rows(
         routed.drop("user_id", "ab_bucket"),
-        [("before", "als", "item_item"), ("at", "popularity", "popularity"), ("treated", "popularity", "als")],
+        [
+            ("before", "als", "item_item"),
+            ("at", "popularity", "popularity"),
+            ("treated", "popularity", "als"),
+        ],
     )
     assert_same_rows(routing.refused_switches(switches).select("switch_id"), [(3,), (4,)])
 

@@ -20,9 +20,8 @@ from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.table_set import TableSet
 from reelrank.sources.tables import small_table
 from tests.helpers import assert_same_rows, at, rows_of
-from tests.samples import AWKWARD_IDS, interactions_table
+from tests.samples import AWKWARD_IDS, EVENTS, interactions_table
 
-EVENTS = "event_type string, snapshot_date date, user_id string, item_id string, rating double, ts string"
 MONDAY, TUESDAY = date(2026, 3, 16), date(2026, 3, 17)
 ROWS = [
     ("watch", MONDAY, "u1", "i2", None, "2026-03-16T10:05:00Z"),
@@ -47,7 +46,9 @@ def test_any_text_survives_two_appends(spark, tmp_path, file_format):
     # Text that is garbled on purpose, from the characters that CSV treats specially.
     garbled = ["".join(draw.choices('a ,"\\\n\r\t#\x00﻿', k=draw.randrange(5))) for _ in range(400)]
     texts = [*AWKWARD_IDS, "null", "\\N", "\r\n", "x" * 70_000, *garbled]
-    rows = [("rate", MONDAY, text, text[::-1], draw.choice([None, 0.1 + 0.2]), text) for text in texts]
+    rows = [
+        ("rate", MONDAY, text, text[::-1], draw.choice([None, 0.1 + 0.2]), text) for text in texts
+    ]
     snapshots = SnapshotFolders(spark, tmp_path.as_uri(), file_format)
     snapshots.append(small_table(spark, rows, EVENTS))
     snapshots.append(small_table(spark, rows[:9] + ROWS, EVENTS))
@@ -70,7 +71,9 @@ def test_replacing_a_day_touches_no_other_folder(spark, tmp_path):
     snapshots = SnapshotFolders(spark, str(tmp_path))
     snapshots.put_batch(small_table(spark, ROWS, EVENTS), 0)
     replaced = tmp_path / "event_type=rate" / f"snapshot_date={TUESDAY}"
-    others = {path: time for path, time in data_files(tmp_path).items() if replaced not in path.parents}
+    others = {
+        path: time for path, time in data_files(tmp_path).items() if replaced not in path.parents
+    }
     corrected = [("rate", TUESDAY, "u2", "i1", 3.0, "2026-03-17")]
     for rows in (corrected, corrected, []):
         snapshots.replace_days(small_table(spark, rows, EVENTS))
@@ -86,7 +89,9 @@ def test_short_layout_is_read_and_foreign_files_are_not(spark, tmp_path):
     pq.write_table(table, day / "snapshot_101500.parquet")
     pq.write_table(table, day.parent / "stray.parquet")
     (day / "notes.txt").write_text("not a snapshot")
-    assert rows_of(stored(SnapshotFolders(spark, str(tmp_path)))) == [("watch", MONDAY, "u", "i", None, "12")]
+    assert rows_of(stored(SnapshotFolders(spark, str(tmp_path)))) == [
+        ("watch", MONDAY, "u", "i", None, "12")
+    ]
 
 
 def test_rebuilding_gives_the_same_time_ordered_tables_every_time(spark, tmp_path):
@@ -114,15 +119,21 @@ def test_a_day_loaded_again_replaces_its_earlier_load(spark, tmp_path):
     for _ in range(2):
         prepare.merge_snapshot_days(small_table(spark, ROWS, EVENTS), path)
     ratings = [(MONDAY, "rate", 1, 1, 1, 0.0), (TUESDAY, "rate", 1, 1, 1, 0.0)]
-    assert_same_rows(prepare.summarize_merged_table(spark, path), [(MONDAY, "watch", 3, 2, 1, 3.0), *ratings])
+    assert_same_rows(
+        prepare.summarize_merged_table(spark, path), [(MONDAY, "watch", 3, 2, 1, 3.0), *ratings]
+    )
 
     only_unreadable = small_table(spark, [ROWS[2]], EVENTS)
     prepare.merge_snapshot_days(only_unreadable, path)
-    assert_same_rows(prepare.summarize_merged_table(spark, path), [(MONDAY, "watch", 2, 1, 1, 2.0), ratings[0]])
+    assert_same_rows(
+        prepare.summarize_merged_table(spark, path), [(MONDAY, "watch", 2, 1, 1, 2.0), ratings[0]]
+    )
 
 
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
-    TableSet(spark, str(tmp_path)).commit({"left": spark.range(2)}, {"right": spark.range(1)}, step=1)
+    TableSet(spark, str(tmp_path)).commit(
+        {"left": spark.range(2)}, {"right": spark.range(1)}, step=1
+    )
     failing = spark.range(1).selectExpr("if(id = 0, raise_error('stopped'), id) AS id")
     with pytest.raises(PySparkException):
         TableSet(spark, str(tmp_path)).commit({"left": spark.range(5)}, {"right": failing}, step=2)

@@ -14,9 +14,8 @@ from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.tables import small_table
 from tests.helpers import assert_same_rows, at, read_report, rows_of
-from tests.samples import START, brute_similarities, interactions_table, watches
+from tests.samples import EVENTS, START, brute_similarities, interactions_table, watches
 
-EVENTS = "event_type string, snapshot_date date, user_id string, item_id string, rating double, ts string"
 STORED = watches(a="i1 i1 i2", b="i1 i3")
 MONDAY = [
     ("watch", date(2026, 3, 16), "a", "new", None, "2026-03-16"),
@@ -31,7 +30,9 @@ def metadata(folder, name) -> dict:
 
 
 def test_training_again_replaces_the_model(spark, tmp_path):
-    training.train_models(interactions_table(spark, watches(z="gone")), str(tmp_path), ["popularity"])
+    training.train_models(
+        interactions_table(spark, watches(z="gone")), str(tmp_path), ["popularity"]
+    )
     rows = [*STORED, ("c", "unrated", START, None, "rate")]
     training.train_models(interactions_table(spark, rows), str(tmp_path), ["popularity"])
     ranking = [("i1", 3.0, 1), ("i2", 1.0, 2), ("i3", 1.0, 3), ("unrated", 0.0, 4)]
@@ -99,19 +100,34 @@ def test_a_stopped_retraining_leaves_the_earlier_version_in_force(spark, tmp_pat
 
 
 def test_one_command_runs_the_whole_offline_flow(spark, tmp_path, capsys):
-    SnapshotFolders(spark, str(tmp_path / "snapshots")).append(small_table(spark, MONDAY + TUESDAY, EVENTS))
-    folders = [f"--data-dir={tmp_path}", f"--model-dir={tmp_path}/models", f"--report-dir={tmp_path}/reports"]
+    SnapshotFolders(spark, str(tmp_path / "snapshots")).append(
+        small_table(spark, MONDAY + TUESDAY, EVENTS)
+    )
+    folders = [
+        f"--data-dir={tmp_path}",
+        f"--model-dir={tmp_path}/models",
+        f"--report-dir={tmp_path}/reports",
+    ]
     cli.main(["train-all", *folders], spark)
 
     reports = {path.stem: len(read_report(path)) for path in (tmp_path / "reports").iterdir()}
-    assert reports == {"offline_metrics": 3, "offline_subpopulations": 3, "benchmark": 3, "drift_report": 4}
+    assert reports == {
+        "offline_metrics": 3,
+        "offline_subpopulations": 3,
+        "benchmark": 3,
+        "drift_report": 4,
+    }
     assert metadata(tmp_path / "models", "als")["num_interactions"] == 3
-    shown = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line]
+    shown = [
+        line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line
+    ]
     assert [shown.count(report) for report in ("training", "offline", "drift")] == [9, 9, 4]
 
 
 def test_a_named_query_runs_from_the_command_line(spark, data_dir, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["query", "--name=train_popularity", f"--data-dir={data_dir}", f"--output={output}"], spark)
+    cli.main(
+        ["query", "--name=train_popularity", f"--data-dir={data_dir}", f"--output={output}"], spark
+    )
     expected = named_queries()["train_popularity"](spark, data_dir)
     assert rows_of(spark.read.parquet(output)) == rows_of(expected)
