@@ -49,6 +49,13 @@ def with_entity_index(rows: DataFrame, id_column: str, first: int = 0) -> tuple[
     return with_position(rows, [id_column], "entity_index", first)
 
 
+def extend_entity_index(factors: DataFrame, earlier: DataFrame, id_column: str) -> DataFrame:
+    """Give ids their numbers from an ``earlier`` table, and new ids the numbers after those."""
+    known = earlier.select(id_column, "entity_index")
+    new, _ = with_entity_index(factors.join(known, id_column, "anti"), id_column, known.count())
+    return factors.join(known, id_column).unionByName(new)
+
+
 def _side(history: DataFrame, id_column: str) -> _Side:
     counts, measured = materialize_measured(
         history.groupBy(id_column).agg(F.count_if(F.col("weight") > 0).alias("pairs")),

@@ -40,7 +40,7 @@ USER_FACTORS = "user_id string, factors array<float>"
 ITEM_FACTORS = "item_id string, factors array<float>"
 
 PAIRS_PER_SHARD = 500_000
-FEWEST_PAIRS_PER_SHARD = 40_000
+FEWEST_PAIRS_PER_SHARD = 4_000
 
 # Up to this many shards, each sends its part of the Gram matrix straight to all the others.
 DIRECT_GRAM_SHARDS = 64

@@ -21,7 +21,7 @@ from reelrank.session import shard_count
 
 BLOCK_WIDTH = 16_384
 ROWS_PER_TILE = 1_000_000
-FEWEST_ROWS_PER_TILE = 20_000
+FEWEST_ROWS_PER_TILE = 4_000
 
 _SCORES_PER_STEP = 500_000
 

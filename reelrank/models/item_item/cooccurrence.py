@@ -25,6 +25,7 @@ PRODUCTS_PER_STEP = 2_000_000
 PRODUCTS_PER_TASK = 32_000_000
 VALUES_PER_MERGE = 4_000_000
 
+_FEWEST_PER_TASK = 100_000
 # Holding an input row in a task is costed like this many multiplications.
 _ROW_COST = 16
 
@@ -35,7 +36,7 @@ def sum_of_products(
     """Stripes of ``Σ over owners of left(owner, i) · right(owner, j)``, for items ``i ≠ j``.
 
     ``entries`` has ``owner, item, left, right``, with ``item`` below ``items``. An owner who alone
-    needs more than ``step`` multiplications is split by ``i`` over as many tasks as that takes.
+    needs more than ``step`` multiplications is split over as many tasks as that takes.
     """
     spark = entries.sparkSession
     products = F.count_if(F.col("left") != 0) * F.count_if(F.col("right") != 0)
@@ -47,7 +48,7 @@ def sum_of_products(
     if work["busy_owners"]:
         entries = _split_busy_owners(entries, owners, step)
 
-    tasks = shard_count(spark, work["total"], PRODUCTS_PER_STEP // 2, PRODUCTS_PER_TASK)
+    tasks = shard_count(spark, work["total"], _FEWEST_PER_TASK, PRODUCTS_PER_TASK)
     partial_stripes = entries.repartition(tasks, "owner").mapInArrow(
         partial(_multiply, items=items, block_width=block_width, step=step), STRIPES
     )
@@ -65,28 +66,26 @@ def add_stripes(stripes: DataFrame, values: int, items: int, block_width: int) -
         cells = np.repeat(first_cells, lengths) + slots
         return _to_stripes(cells, unpack(shard["similarities"])[1], items, block_width)
 
-    shards = shard_count(stripes.sparkSession, values, VALUES_PER_MERGE // 16, VALUES_PER_MERGE)
+    shards = shard_count(stripes.sparkSession, values, _FEWEST_PER_TASK, VALUES_PER_MERGE)
     sharded = stripes.withColumn("shard", F.pmod(F.hash("item", "block"), F.lit(shards)))
     return sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(add, STRIPES)
 
 
 def _split_busy_owners(entries: DataFrame, owners: DataFrame, step: int) -> DataFrame:
-    """Replace a busy owner by several, each with all right entries and a share of the left."""
+    """Replace a busy owner by a grid of small ones, each with a slice of the left and the right."""
     busy = owners.where(F.col("products") > step).select(
-        "owner", F.ceil(F.col("products") / step).alias("slices")
+        "owner", F.ceil(F.sqrt(F.col("products") / step)).alias("slices")
     )
-    sliced = (
-        entries.join(busy, "owner", "left")
-        .fillna(1, "slices")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    sliced = entries.join(busy, "owner").selectExpr(
+        "*", "pmod(hash(item), slices) AS own", "explode(sequence(0, slices - 1)) AS other"
     )
-    in_slice = F.pmod(F.hash("item"), F.col("slices")) == F.col("slice")
-    return sliced.select(
-        F.concat_ws(":", "slice", "owner").alias("owner"),
+    grid = sliced.selectExpr(
         "item",
-        F.when(in_slice, F.col("left")).otherwise(0).alias("left"),
-        "right",
+        """stack(2, concat_ws(':', own, other, owner), left, 0L,
+                    concat_ws(':', other, own, owner), 0L, right) AS (owner, left, right)""",
     )
+    rest = entries.join(busy, "owner", "anti").withColumn("owner", F.expr("':' || owner"))
+    return rest.unionByName(grid)
 
 
 def _multiply(

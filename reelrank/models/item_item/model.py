@@ -105,17 +105,16 @@ class ItemItemModel:
 
     def changed_similarities(self, increment: ItemItemModel) -> DataFrame:
         """The pairs that an increment changes, with ``old_similarity`` and ``similarity``."""
-        touched = self.compacted().stripes.join(increment.stripes, ["item", "block"], "semi")
-        old = self._pairs(touched).withColumnRenamed("similarity", "old").hint("shuffle_hash")
-        changes = self._pairs(increment.stripes).join(old, ["item", "other"], "left")
-        return increment._with_ids(
-            changes.select(
-                "item",
-                "other",
-                F.zeroifnull("old").alias("old_similarity"),
-                (F.zeroifnull("old") + F.col("similarity")).alias("similarity"),
-            )
+        old = self.compacted().stripes.selectExpr(
+            "item", "block", "slots AS old_slots", "similarities AS old_values"
         )
+        both = increment.stripes.join(old, ["item", "block"], "left")
+        place = f"int(array_position(old_slots, other % {self.block_width})) - 1"
+        changes = self._pairs(both, "old_slots", "old_values").withColumn(
+            "old_similarity", F.zeroifnull(F.get("old_values", F.expr(place)))
+        )
+        new = "old_similarity + similarity AS similarity"
+        return increment._with_ids(changes.selectExpr("item", "other", "old_similarity", new))
 
     def neighbours(self, k: int = DEFAULT_K) -> DataFrame:
         """Each item's ``k`` most similar items: ``item_id, rank, other_item_id, similarity``.

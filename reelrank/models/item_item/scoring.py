@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from reelrank.models import search
 from reelrank.models.arrays import encode, equal_groups, unpack
 from reelrank.models.search import pick_best
-from reelrank.scratch import materialize
+from reelrank.scratch import materialize, materialize_counted
 from reelrank.session import shard_count
 
 # A task holds its users' history rows, and a dense stripe for each distinct item among them.
 ENTRIES_PER_TILE = 1_000_000
-FEWEST_ENTRIES_PER_TILE = 20_000
+FEWEST_ENTRIES_PER_TILE = 4_000
 DENSE_CELLS_PER_TILE = 32_000_000
 
 _CELLS_PER_STEP = 1_000_000
@@ -41,8 +41,28 @@ class StripeScorer:
     ) -> DataFrame:
         """Ranked rows for about ``size`` entries of ``user_id, k, item, events``."""
         most_stripes = DENSE_CELLS_PER_TILE // self.block_width
-        per_tile = ENTRIES_PER_TILE if self.items <= most_stripes else most_stripes
-
+        if self.items <= most_stripes:
+            return self._search(entries, size, seen, tolerance, ENTRIES_PER_TILE)
+        lengths = entries.groupBy("user_id", "k").count()
+        busy, count = materialize_counted(lengths.where(F.col("count") > most_stripes))
+        if not count:
+            return self._search(entries, size, seen, tolerance, most_stripes)
+        others = entries.join(busy, "user_id", "anti")
+        lists = self._search(others, size, seen, tolerance, most_stripes)
+        scores = self._scores_by_joins(entries.join(busy, "user_id", "semi"))
+        return lists.unionByName(search.merge([scores, search.zeros(busy, seen, self.catalog)]))
+
+    def _scores_by_joins(self, entries: DataFrame) -> DataFrame:
+        """All positive scores of users whose stripes would not fit one task."""
+        cells = entries.join(self.stripes, "item").select("*", F.posexplode("slots"))
+        item = (F.col("block") * self.block_width + F.col("col")).alias("item")
+        score = F.expr("sum(events * similarities[pos]) AS score")
+        scores = cells.groupBy("user_id", "k", item).agg(score)
+        return scores.join(entries, ["user_id", "item"], "anti").join(self.catalog, "item")
+
+    def _search(
+        self, entries: DataFrame, size: int, seen: DataFrame, tolerance: float, per_tile: int
+    ) -> DataFrame:
         def search_tail(lists: DataFrame) -> DataFrame:
             limits = lists.select("user_id", "threshold", "open_tiers")
             open_entries = materialize(entries.join(limits, "user_id"))

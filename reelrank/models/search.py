@@ -168,31 +168,28 @@ def complete_lists(
     unsettled = materialize(head_lists.where(is_unsettled))
     searches = {
         "open": lambda: _ranked_rows(search_tail(unsettled.where(is_open))),
-        "short": lambda: _first_by_id(unsettled.where("needs_zeros"), seen, catalog),
+        "short": lambda: zeros(unsettled.where("needs_zeros"), seen, catalog),
     }
     more = concurrently(seen.sparkSession, [searches[kind] for kind in searches if found[kind]])
-    candidates = reduce(DataFrame.unionByName, more, _ranked_rows(unsettled))
     settled = _ranked_rows(head_lists.where(~is_unsettled)).drop("k")
-    return settled.unionByName(materialize(_keep_best(candidates)))
+    return settled.unionByName(merge([_ranked_rows(unsettled), *more]))
 
 
-def _ranked_rows(lists: DataFrame) -> DataFrame:
-    entries = lists.select("user_id", "k", "scores", F.posexplode("item_ids"))
-    return entries.selectExpr("user_id", "k", "pos + 1 rank", "col item_id", "scores[pos] score")
-
-
-def _first_by_id(users: DataFrame, seen: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The unseen items that win a tie at score 0."""
+def zeros(users: DataFrame, seen: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Candidates that fill up short lists: the unseen items that win a tie at score 0."""
     users = users.select("user_id", "k")
     by_id, _ = with_position(catalog.select("item_id"), ["item_id"], "position")
-    zeros = first_unseen(users, seen.join(users, "user_id", "semi"), by_id)
-    return zeros.join(users, "user_id").withColumn("score", F.lit(0.0))
+    first = first_unseen(users, seen.join(users, "user_id", "semi"), by_id)
+    return first.join(users, "user_id").withColumn("score", F.lit(0.0))
 
 
-def _keep_best(candidates: DataFrame) -> DataFrame:
+def merge(candidates: list[DataFrame]) -> DataFrame:
+    """Ranked rows from tables of ``user_id, k, item_id, score``, which may overlap."""
+    rows = (table.select("user_id", "k", "item_id", "score") for table in candidates)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    return (
-        candidates.groupBy("user_id", "k", "item_id")
+    return materialize(
+        reduce(DataFrame.union, rows)
+        .groupBy("user_id", "k", "item_id")
         .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best_first))
         .where("rank <= k")
@@ -200,6 +197,11 @@ def _keep_best(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_rows(lists: DataFrame) -> DataFrame:
+    entries = lists.select("user_id", "k", "scores", F.posexplode("item_ids"))
+    return entries.selectExpr("user_id", "k", "pos + 1 rank", "col item_id", "scores[pos] score")
+
+
 def _beyond_tolerance(head_lists: DataFrame, is_open: Column, allowed_rows: float) -> Column:
     """Narrow ``is_open`` by accepting full lists, fewest unsure rows first, within a budget."""
     is_full = F.size("scores") == F.col("k")
