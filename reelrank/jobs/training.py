@@ -52,7 +52,7 @@ def train_models(
     history, events = stored_history(interactions)
 
     def train(name: str) -> Recommender:
-        folder = model_folder(spark, model_dir, name)
+        folder = model_folder(spark, model_dir, name, replacing=True)
         started = time.perf_counter()
         model = MODEL_TYPES[name].fit(history)
         save_model(folder, model, time.perf_counter() - started, events)

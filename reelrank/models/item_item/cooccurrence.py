@@ -23,7 +23,6 @@ STRIPES = "item int, block int, slots array<int>, similarities array<double>, pe
 
 PRODUCTS_PER_STEP = 2_000_000
 PRODUCTS_PER_TASK = 32_000_000
-VALUES_PER_MERGE = 4_000_000
 
 _FEWEST_PER_TASK = 100_000
 # Holding an input row in a task is costed like this many multiplications.
@@ -52,23 +51,28 @@ def sum_of_products(
     partial_stripes = entries.repartition(tasks, "owner").mapInArrow(
         partial(_multiply, items=items, block_width=block_width, step=step), STRIPES
     )
-    return add_stripes(partial_stripes, min(work["total"], tasks * items**2), items, block_width)
+    return add_stripes(partial_stripes, items, block_width)
 
 
-def add_stripes(stripes: DataFrame, values: int, items: int, block_width: int) -> DataFrame:
-    """Add up the stripes of the same item and block. They hold at most ``values`` numbers."""
+def add_stripes(stripes: DataFrame, items: int, block_width: int) -> DataFrame:
+    """Add up the stripes of the same item and block.
 
-    def add(shard: pa.Table) -> pa.Table:
-        lengths, slots = unpack(shard["slots"])
-        first_cells = shard["item"].to_numpy() * np.int64(items) + (
-            shard["block"].to_numpy() * block_width
-        )
-        cells = np.repeat(first_cells, lengths) + slots
-        return _to_stripes(cells, unpack(shard["similarities"])[1], items, block_width)
+    They are sorted and summed as they stream by, so a task's memory does not depend on their
+    number.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []
+        for batch in batches:
+            parts = (_to_cells(rows, items, block_width) for rows in (*last, batch))
+            summed = _to_stripes(*map(np.concatenate, zip(*parts)), items, block_width)
+            # The last stripe may go on in the next batch.
+            yield summed[:-1]
+            last = [summed[-1:]]
+        yield from last
 
-    shards = shard_count(stripes.sparkSession, values, _FEWEST_PER_TASK, VALUES_PER_MERGE)
-    sharded = stripes.withColumn("shard", F.pmod(F.hash("item", "block"), F.lit(shards)))
-    return sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(add, STRIPES)
+    together = stripes.repartition("item", "block").sortWithinPartitions("item", "block")
+    return together.mapInArrow(add, STRIPES)
 
 
 def _split_busy_owners(entries: DataFrame, owners: DataFrame, step: int) -> DataFrame:
@@ -112,10 +116,21 @@ def _multiply(
             partners = np.repeat(ends[owner[chunk]] - np.cumsum(fan), fan) + np.arange(fan.sum())
             cells = np.repeat(item[chunk] * items, fan) + right_items[partners]
             values = np.repeat(left[chunk], fan) * right_values[partners]
-            yield from _to_stripes(cells, values, items, block_width).to_batches()
+            yield _to_stripes(cells, values, items, block_width)
+
+
+def _to_cells(stripes: pa.RecordBatch, items: int, block_width: int) -> tuple[
+    np.ndarray, np.ndarray
+]:
+    lengths, slots = unpack(stripes["slots"])
+    item, block = (stripes[name].to_numpy().astype(np.int64) for name in ("item", "block"))
+    cells = np.repeat(item * items + block * block_width, lengths) + slots
+    return cells, unpack(stripes["similarities"])[1]
 
 
-def _to_stripes(cells: np.ndarray, values: np.ndarray, items: int, block_width: int) -> pa.Table:
+def _to_stripes(
+    cells: np.ndarray, values: np.ndarray, items: int, block_width: int
+) -> pa.RecordBatch:
     """Sum positive values by their cell, ``i · items + j``, and leave out the diagonal."""
     first = cells.min()
     if cells.max() - first < 8 * len(cells):
@@ -130,7 +145,7 @@ def _to_stripes(cells: np.ndarray, values: np.ndarray, items: int, block_width:
     block, slot = np.divmod(other.astype(np.int32), block_width)
     starts = np.flatnonzero(np.diff(item, prepend=-1) | np.diff(block, prepend=-1))
     lengths = np.diff(starts, append=len(item))
-    return pa.table(
+    return pa.record_batch(
         {
             "item": item[starts].astype(np.int32),
             "block": block[starts],

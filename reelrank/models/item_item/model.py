@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.models.base import DEFAULT_K, audience
@@ -40,13 +40,31 @@ class ItemItemModel:
     @classmethod
     def fit(cls, history: DataFrame, block_width: int | None = None) -> ItemItemModel:
         catalog, items = _number_items(history, 0)
-        block_width = block_width or max(BLOCK_WIDTH, items if items <= SINGLE_BLOCK_ITEMS else 0)
+        if block_width is None:
+            block_width = items if BLOCK_WIDTH < items <= SINGLE_BLOCK_ITEMS else BLOCK_WIDTH
         entries = history.join(catalog, "item_id").selectExpr(
             "user_id AS owner", "item", "events AS left", "events AS right"
         )
         stripes = materialize(sum_of_products(entries, items, block_width))
         return cls(catalog, stripes, items, block_width)
 
+    @classmethod
+    def from_similarities(cls, pairs: DataFrame) -> ItemItemModel:
+        """Import ``item_id, other_item_id, similarity``, with no negative values, as a model."""
+        mentions = pairs.selectExpr(
+            "explode(array(item_id, other_item_id)) item_id", "similarity events"
+        )
+        catalog, items = _number_items(mentions, 0)
+        others = catalog.selectExpr("item_id AS other_item_id", "item AS other")
+        cells = pairs.join(catalog, "item_id").join(others, "other_item_id")
+        stripes = cells.where("similarity > 0 AND item != other").selectExpr(
+            "item",
+            f"int(other div {BLOCK_WIDTH}) AS block",
+            f"array(other % {BLOCK_WIDTH}) AS slots",
+            "array(double(similarity)) AS similarities",
+        )
+        return cls(catalog, materialize(add_stripes(stripes, items, BLOCK_WIDTH)), items)
+
     @classmethod
     def load(cls, saved: TableSet) -> ItemItemModel:
         return cls(
@@ -95,26 +113,22 @@ class ItemItemModel:
         """The same model with one stripe per item and block."""
         if not self.has_updates:
             return self
-        values = self.stripes.agg(F.zeroifnull(F.sum(F.size("slots")))).first()[0]
-        stripes = add_stripes(self.stripes, values, self.items, self.block_width)
+        stripes = add_stripes(self.stripes, self.items, self.block_width)
         return replace(self, stripes=stripes, has_updates=False)
 
     def similarities(self) -> DataFrame:
         """``item_id, other_item_id, similarity`` for every ordered pair that shares a user."""
-        return self._with_ids(self._pairs(self.compacted().stripes))
+        return self._pairs(self.compacted().stripes)
 
     def changed_similarities(self, increment: ItemItemModel) -> DataFrame:
         """The pairs that an increment changes, with ``old_similarity`` and ``similarity``."""
         old = self.compacted().stripes.selectExpr(
             "item", "block", "slots AS old_slots", "similarities AS old_values"
         )
+        before = "coalesce(get(old_values, int(array_position(old_slots, slot)) - 1), 0)"
         both = increment.stripes.join(old, ["item", "block"], "left")
-        place = f"int(array_position(old_slots, other % {self.block_width})) - 1"
-        changes = self._pairs(both, "old_slots", "old_values").withColumn(
-            "old_similarity", F.zeroifnull(F.get("old_values", F.expr(place)))
-        )
-        new = "old_similarity + similarity AS similarity"
-        return increment._with_ids(changes.selectExpr("item", "other", "old_similarity", new))
+        changes = increment._pairs(both, old_similarity=F.expr(before))
+        return changes.withColumn("similarity", F.col("old_similarity") + F.col("similarity"))
 
     def neighbours(self, k: int = DEFAULT_K) -> DataFrame:
         """Each item's ``k`` most similar items: ``item_id, rank, other_item_id, similarity``.
@@ -128,10 +142,10 @@ class ItemItemModel:
         )
         floor = F.zeroifnull("floor")
         promising = stripes.join(floors, "item", "left").where(F.col("peak") >= floor)
-        pairs = self._pairs(promising, "floor").where(F.col("similarity") >= floor)
+        pairs = self._pairs(promising, floor=floor).where("similarity >= floor")
         closest = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "other_item_id")
         rank = F.row_number().over(closest).alias("rank")
-        ranked = self._with_ids(pairs).select("item_id", rank, "other_item_id", "similarity")
+        ranked = pairs.select("item_id", rank, "other_item_id", "similarity")
         return ranked.where(F.col("rank") <= k)
 
     def recommend(
@@ -146,8 +160,7 @@ class ItemItemModel:
         The lists are exact unless a ``tolerance`` is given. At most that share of all rows then
         scores below what the exact list would hold; the bound is proven, not estimated.
         """
-        entries = history.join(self.catalog, "item_id")
-        entries = entries.select("user_id", "item", "events")
+        entries = history.join(self.catalog, "item_id").select("user_id", "item", "events")
         if users is None:
             entries, size = entries.withColumn("k", F.lit(k)), history.count()
         else:
@@ -156,16 +169,17 @@ class ItemItemModel:
         scorer = StripeScorer(self.catalog, self.stripes, self.items, self.block_width)
         return scorer.best_items(entries, size, history, tolerance)
 
-    def _pairs(self, stripes: DataFrame, *keep: str) -> DataFrame:
-        cells = stripes.select("item", "block", "similarities", *keep, F.posexplode("slots"))
-        other = f"block * {self.block_width} + col AS other"
-        return cells.selectExpr("item", other, "similarities[pos] AS similarity", *keep)
-
-    def _with_ids(self, pairs: DataFrame) -> DataFrame:
+    def _pairs(self, stripes: DataFrame, **extra: Column) -> DataFrame:
+        """A row per value of the stripes, with both ids. ``extra`` columns may use its ``slot``."""
         others = self.catalog.selectExpr("item AS other", "item_id AS other_item_id")
-        values = [column for column in pairs.columns if column not in ("item", "other")]
-        named = pairs.join(self.catalog, "item").join(others, "other")
-        return named.select("item_id", "other_item_id", *values)
+        return (
+            stripes.join(self.catalog, "item")
+            .selectExpr("*", "posexplode(slots) AS (pos, slot)")
+            .withColumn("other", F.col("block") * self.block_width + F.col("slot"))
+            .withColumns({"similarity": F.expr("similarities[pos]"), **extra})
+            .join(others, "other")
+            .select("item_id", "other_item_id", *extra, "similarity")
+        )
 
 
 def _number_items(history: DataFrame, first: int) -> tuple[DataFrame, int]:

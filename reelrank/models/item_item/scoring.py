@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.models import search
@@ -53,12 +53,19 @@ class StripeScorer:
         return lists.unionByName(search.merge([scores, search.zeros(busy, seen, self.catalog)]))
 
     def _scores_by_joins(self, entries: DataFrame) -> DataFrame:
-        """All positive scores of users whose stripes would not fit one task."""
+        """Candidates of users whose stripes would not fit one task: the best of each block."""
         cells = entries.join(self.stripes, "item").select("*", F.posexplode("slots"))
         item = (F.col("block") * self.block_width + F.col("col")).alias("item")
         score = F.expr("sum(events * similarities[pos]) AS score")
-        scores = cells.groupBy("user_id", "k", item).agg(score)
-        return scores.join(entries, ["user_id", "item"], "anti").join(self.catalog, "item")
+        best_first = Window.partitionBy("user_id", "block").orderBy(F.desc("score"), "item_id")
+        return (
+            cells.groupBy("user_id", "k", "block", item)
+            .agg(score)
+            .join(entries, ["user_id", "item"], "anti")
+            .join(self.catalog, "item")
+            .withColumn("rank", F.row_number().over(best_first))
+            .where("rank <= k")
+        )
 
     def _search(
         self, entries: DataFrame, size: int, seen: DataFrame, tolerance: float, per_tile: int

@@ -20,8 +20,10 @@ MODEL_TYPES = {kind.name: kind for kind in (PopularityModel, ItemItemModel, AlsM
 logger = logging.getLogger(__name__)
 
 
-def model_folder(spark: SparkSession, model_dir: str, name: str) -> TableSet:
-    return TableSet(spark, f"{model_dir}/{require_known_model(name)}")
+def model_folder(
+    spark: SparkSession, model_dir: str, name: str, replacing: bool = False
+) -> TableSet:
+    return TableSet(spark, f"{model_dir}/{require_known_model(name)}", replacing)
 
 
 def save_model(

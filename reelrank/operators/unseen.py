@@ -64,7 +64,7 @@ def remove_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     calls.
     """
     pair = ["user_id", "item_id"]
-    known = materialize(seen.select(*pair).distinct()).hint("shuffle_hash")
+    known = materialize(seen.select(*pair).distinct()).hint("merge")
     in_old_order = Window.partitionBy("request_id").orderBy("old_rank")
     return candidates.join(known, pair, "anti").select(
         "request_id", F.row_number().over(in_old_order).alias("rank"), "old_rank", *pair

@@ -22,12 +22,13 @@ def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may fall back to its own disk."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="reelrank-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession) -> str:

@@ -1,7 +1,5 @@
 """Tables that change together, such as those of one model."""
 
-from __future__ import annotations
-
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +20,16 @@ class TableSet:
     and the folder never holds more than two generations. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, replacing: bool = False):
+        """Unreadable metadata is an error, unless the caller is ``replacing`` everything anyway."""
         self.spark = spark
         self.path = path
-        self.metadata = files.read_json(spark, f"{path}/metadata.json") or {}
+        try:
+            self.metadata = files.read_json(spark, f"{path}/metadata.json") or {}
+        except ValueError:
+            if not replacing:
+                raise
+            self.metadata = {}
 
     def parts(self, table: str) -> list[str]:
         return self.metadata.get("tables", {}).get(table, [])

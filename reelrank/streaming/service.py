@@ -1,6 +1,7 @@
 """Answer a stream of requests, from fixed models or from whichever were registered last."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import lru_cache, partial
@@ -86,6 +87,20 @@ class LiveService:
         requests = decode_requests(self.topics.stream("reco_requests"))
         return _start_answering(requests, answer, f"{self.output_dir}/serving", interval)
 
+    def run(self, interval: str, retrain_after_seconds: int) -> None:
+        """Ingest, serve and retrain after each pause, until a stream is stopped or fails."""
+        if self.registry.latest_version() is None:
+            self.retrain()
+        with ExitStack() as cleanup:
+            ingest = self.start_ingest(interval)
+            cleanup.callback(ingest.stop)
+            serving = self.start_serving(interval)
+            cleanup.callback(serving.stop)
+            while not (
+                serving.awaitTermination(retrain_after_seconds) or ingest.awaitTermination(1)
+            ):
+                self.retrain()
+
     def responses(self) -> DataFrame:
         """The responses so far, each with the ``version_id`` that made it."""
         schema = f"{ANSWERS}, version_id string"

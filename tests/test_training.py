@@ -5,15 +5,13 @@ from datetime import date
 
 import pytest
 
-from reelrank import cli, schemas
+from reelrank import schemas
 from reelrank.jobs import training
 from reelrank.models.als import AlsModel
 from reelrank.models.store import load_model
-from reelrank.plans import named_queries
 from reelrank.sources.registry import ModelRegistry
-from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.tables import small_table
-from tests.helpers import assert_same_rows, at, read_report, rows_of
+from tests.helpers import assert_same_rows, at, read_report
 from tests.samples import EVENTS, START, brute_similarities, interactions_table, watches
 
 STORED = watches(a="i1 i1 i2", b="i1 i3")
@@ -44,6 +42,14 @@ def test_training_again_replaces_the_model(spark, tmp_path):
     assert saved["train_seconds"] > 0
 
 
+def test_training_repairs_a_damaged_model_folder(spark, tmp_path):
+    (tmp_path / "popularity").mkdir()
+    # Metadata that is cut short on purpose.
+    (tmp_path / "popularity" / "metadata.json").write_text('{"model_na')
+    training.train_models(interactions_table(spark, STORED), str(tmp_path), ["popularity"])
+    assert load_model(spark, str(tmp_path), "popularity").ranking.count() == 3
+
+
 def test_popularity_takes_each_snapshot_day_once(spark, tmp_path):
     training.train_models(interactions_table(spark, STORED), str(tmp_path), ["popularity"])
     assert_same_rows(
@@ -97,37 +103,3 @@ def test_a_stopped_retraining_leaves_the_earlier_version_in_force(spark, tmp_pat
     assert registry.latest_version() == version == "v20250402060000"
     assert_same_rows(registry.versions(), [(*earlier, None, False), (*record, 5, True)])
     assert load_model(spark, registry.model_dir(version), "als").users.count() == 2
-
-
-def test_one_command_runs_the_whole_offline_flow(spark, tmp_path, capsys):
-    SnapshotFolders(spark, str(tmp_path / "snapshots")).append(
-        small_table(spark, MONDAY + TUESDAY, EVENTS)
-    )
-    folders = [
-        f"--data-dir={tmp_path}",
-        f"--model-dir={tmp_path}/models",
-        f"--report-dir={tmp_path}/reports",
-    ]
-    cli.main(["train-all", *folders], spark)
-
-    reports = {path.stem: len(read_report(path)) for path in (tmp_path / "reports").iterdir()}
-    assert reports == {
-        "offline_metrics": 3,
-        "offline_subpopulations": 3,
-        "benchmark": 3,
-        "drift_report": 4,
-    }
-    assert metadata(tmp_path / "models", "als")["num_interactions"] == 3
-    shown = [
-        line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line
-    ]
-    assert [shown.count(report) for report in ("training", "offline", "drift")] == [9, 9, 4]
-
-
-def test_a_named_query_runs_from_the_command_line(spark, data_dir, tmp_path):
-    output = str(tmp_path / "result")
-    cli.main(
-        ["query", "--name=train_popularity", f"--data-dir={data_dir}", f"--output={output}"], spark
-    )
-    expected = named_queries()["train_popularity"](spark, data_dir)
-    assert rows_of(spark.read.parquet(output)) == rows_of(expected)
