@@ -55,11 +55,6 @@ def only_if_type(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
 
 
-def as_array(value: Column) -> Column:
-    """The entries of a ``variant`` field that is a JSON array; else null."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
 def to_payload(*fields: Column) -> Column:
     """One UTF-8 JSON object of the fields, with nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")

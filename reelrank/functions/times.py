@@ -39,10 +39,8 @@ def parse_time(text: Column) -> Column:
 def _time_with_offset(text: Column) -> Column:
     """Apply a ``±hh:mm`` ending by arithmetic, since Java refuses offsets beyond 18 hours."""
     clock_time = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
-    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.right(text, F.lit(2)).try_cast(
-        "bigint"
-    )
-    east = F.when(F.substring(text, -6, 1) == "+", minutes).otherwise(-minutes)
+    hours, minutes = (F.substring(text, start, 2).try_cast("bigint") for start in (-5, -2))
+    east = (hours * 60 + minutes) * F.when(F.substring(text, -6, 1) == "+", 1).otherwise(-1)
     return F.timestamp_micros(F.unix_micros(clock_time) - east * 60 * MICROS_PER_SECOND)
 
 

@@ -31,17 +31,21 @@ class SuccessCriteria:
     min_results: int = 1
 
 
+def response_flags(criteria: SuccessCriteria = SuccessCriteria()) -> dict[str, Column]:
+    """For each of the counts behind ``RATES``, whether a response belongs to it."""
+    healthy = (F.col("status_code") == 200) & (F.col("num_results") >= criteria.min_results)
+    return {
+        "proxy_successes": healthy & (F.col("latency_ms") <= criteria.success_latency_ms),
+        "healthy_responses": healthy,
+        "personalized_responses": F.col("personalized"),
+        "errors": F.col("status_code") >= 400,
+    }
+
+
 def response_counts(criteria: SuccessCriteria) -> list[Column]:
     """The aggregates named in ``COUNTS``. Unlike rates, they can be added up again later."""
-    healthy = (F.col("status_code") == 200) & (F.col("num_results") >= criteria.min_results)
-    fast = F.col("latency_ms") <= criteria.success_latency_ms
-    return [
-        F.count("*").alias("responses"),
-        F.count_if(healthy & fast).alias("proxy_successes"),
-        F.count_if(healthy).alias("healthy_responses"),
-        F.count_if("personalized").alias("personalized_responses"),
-        F.count_if(F.col("status_code") >= 400).alias("errors"),
-    ]
+    flagged = (F.count_if(flag).alias(name) for name, flag in response_flags(criteria).items())
+    return [F.count("*").alias("responses"), *flagged]
 
 
 def to_rates(counts: DataFrame) -> DataFrame:

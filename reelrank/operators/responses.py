@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.payloads import (
-    as_array,
     as_number,
     as_text,
     as_whole_number,
@@ -58,8 +57,8 @@ def with_reply_body(replies: DataFrame) -> DataFrame:
 
 def served_items() -> Column:
     """The item ids that a ``body`` lists, best first; null for an entry without one."""
-    entries = as_array(F.col("body.recommendations"))
-    return F.transform(entries, lambda entry: F.try_variant_get(entry, "$.item_id", "string"))
+    entries = F.try_variant_get("body.recommendations", "$", "array<struct<item_id: string>>")
+    return entries["item_id"]
 
 
 def served_candidates(replies: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
     failed = F.col("status_code").isNull() | F.col("body").isNull()
     why = F.when(F.col("status_code").isNull(), "no reply").otherwise("reply is not a JSON object")
     model = F.coalesce(only_if_type(F.col("body.model"), "string"), F.lit("unknown"))
-    results = F.array_size(as_array(F.col("body.recommendations")))
+    results = F.array_size(served_items())
     personalized = only_if_type(F.col("body.personalized"), "boolean")
     return with_reply_body(replies).select(
         "request_id",

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs import messages, prepare
 from reelrank.operators import events
-from reelrank.plans.inputs import interactions_of, restore_snapshots, snapshot_events_of, topics_of
+from reelrank.plans.inputs import (
+    interactions_of,
+    replies_of,
+    restore_snapshots,
+    snapshot_events_of,
+    topics_of,
+)
 from reelrank.scratch import new_folder
 from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.tables import read_table
@@ -44,7 +50,7 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten raw call results, failures included, into response events and publish them."""
     topics = FolderTopics(spark, new_folder(spark))
-    return messages.publish_replies(topics, read_table(spark, data_dir, "api_replies"))
+    return messages.publish_replies(topics, replies_of(spark, data_dir))
 
 
 def snapshot_append_csv(spark: SparkSession, data_dir: str) -> DataFrame:

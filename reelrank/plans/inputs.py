@@ -24,6 +24,15 @@ def topics_of(spark: SparkSession, data_dir: str) -> FolderTopics:
     return FolderTopics(spark, table_path(data_dir, "topic_messages"))
 
 
+def replies_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw replies. They are costly to parse, so a table of few files is dealt to all cores."""
+    replies = read_table(spark, data_dir, "api_replies")
+    cores = spark.sparkContext.defaultParallelism
+    if len(replies.inputFiles()) < cores:
+        return replies.repartition(cores, "request_id")
+    return replies
+
+
 def snapshot_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw watches and ratings that are not yet in the interactions table."""
     return combine_events(
