@@ -3,7 +3,7 @@
 No stream here has a watermark: a row counts however late it comes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -123,7 +123,11 @@ def start_request_matching(
 
     def apply(tables: TableSet, batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("ts"), F.max("ts")).first()
-        near = (F.lit(first) - 2 * timeout_seconds, F.lit(last) + 2 * timeout_seconds)
+
+        def near(time: str, timeouts: int) -> Column:
+            margin = timeouts * timeout_seconds
+            return F.col(time).between(F.lit(first) - margin, F.lit(last) + margin)
+
         new_requests = batch.where("is_request").drop("is_request")
         new_responses = materialize(
             batch.where("NOT is_request")
@@ -132,11 +136,12 @@ def start_request_matching(
         )
         reopened = (
             REQUEST_OUTCOMES.changes(tables)
-            .where(F.col("ts").between(*near))
+            .where(near("ts", 2))
             .join(new_responses.select("request_id").distinct(), "request_id", "semi")
         )
         asked = materialize(new_requests.union(reopened.select(*new_requests.columns)).distinct())
-        stored = _RESPONSE_TIMES.changes(tables).where(F.col("answered_at").between(*near))
+        # This span is wider, so that it holds every match of every reopened request.
+        stored = _RESPONSE_TIMES.changes(tables).where(near("answered_at", 4))
         outcomes = _match(asked, stored.drop("batch").union(new_responses), timeout_seconds)
         upsert(tables, batch_id, {_RESPONSE_TIMES: new_responses, REQUEST_OUTCOMES: outcomes})
 

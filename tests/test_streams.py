@@ -16,7 +16,7 @@ from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.tables import read_table, small_table, stream_parquet, table_path
 from reelrank.sources.topics import FolderTopics
-from reelrank.streaming import ingest, live_models, runner, service
+from reelrank.streaming import ingest, live_models, monitors, runner, service
 from tests.helpers import assert_matches_sql, assert_same_rows, at
 from tests.samples import interactions_table, message_rows, watches
 
@@ -114,6 +114,22 @@ def test_csv_ingest_in_bounded_batches_reports_its_rejects(spark, data_dir, tmp_
     assert_matches_sql(rejects, ingest_sql.REJECTED_MESSAGES, data_dir)
 
 
+def test_a_response_from_before_its_request_does_not_undo_a_match(spark, tmp_path):
+    tables = {"requests": schemas.REQUESTS, "responses": "request_id string, ts double"}
+    output = str(tmp_path / "output")
+
+    def run_batch(**rows):
+        for name, schema in tables.items():
+            small_table(spark, rows[name], schema).write.parquet(str(tmp_path / name), "append")
+        sources = [stream_parquet(spark, str(tmp_path / name), tables[name]) for name in tables]
+        monitors.start_request_matching(*sources, output).awaitTermination()
+
+    run_batch(requests=[("r", 100.0, None, 1)], responses=[("r", 120.0), ("r", 120.5), ("r", None)])
+    run_batch(requests=[], responses=[("r", 65.0)])
+    outcomes = monitors.REQUEST_OUTCOMES.read(spark, output)
+    assert_same_rows(outcomes, [("r", 100.0, None, 1, True, 20.0)])
+
+
 def test_streamed_events_pair_with_those_a_model_was_fitted_on(spark, tmp_path):
     stored, inbox = interactions_table(spark, watches(a="i1 i1")), str(tmp_path / "inbox")
     train_models(stored, str(tmp_path), ["item_item"])
