@@ -2,9 +2,7 @@
 
 import csv
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -39,9 +37,8 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | pa.Table |
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after the rows were fetched, the one that adaptive execution chose."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def read_report(path: Path) -> list[dict]:
