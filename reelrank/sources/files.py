@@ -21,10 +21,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches any file or folder."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches."""
     filesystem, path = resolve(spark, pattern)
-    return bool(filesystem.globStatus(path))
+    return [found.getPath().toString() for found in filesystem.globStatus(path) or []]
 
 
 def size_bytes(spark: SparkSession, location: str) -> int:

@@ -55,11 +55,10 @@ class ModelRegistry:
             files.write_json(self.spark, f"{self.path}/latest.json", json.loads(newest[0]))
 
     def _records(self) -> DataFrame:
-        pattern = f"{self.path}/v*/*.json"
-        if not files.any_match(self.spark, pattern):
+        if not (records := files.matching(self.spark, f"{self.path}/v*/*.json")):
             return empty_table(self.spark, _RECORD)
         reader = self.spark.read.schema(_RECORD)
-        return reader.options(multiLine="true", mode="FAILFAST", timeZone="UTC").json(pattern)
+        return reader.options(multiLine="true", mode="FAILFAST", timeZone="UTC").json(records)
 
 
 def _newest(records: DataFrame) -> DataFrame:
