@@ -1,7 +1,9 @@
 """Small files and listings through Hadoop's file system, so any URI that Spark can read works."""
 
 import json
+import time
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,12 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in its one full spelling, with scheme and absolute path."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
@@ -52,15 +60,24 @@ def write_json(spark: SparkSession, location: str, document: dict) -> None:
 def read_json(spark: SparkSession, location: str) -> dict | None:
     """Read one JSON document, or ``None`` if there is none.
 
-    Some stores rename in two steps. Between them only the finished draft exists, and it counts.
+    Some stores rename in several steps. Between them only the finished draft exists, and it counts.
+    A read that a rename gets in the way of is tried once more.
     """
-    if exists(spark, location):
-        return json.loads(_read_bytes(spark, location))
-    if exists(spark, _draft_of(location)):
-        try:
-            return json.loads(_read_bytes(spark, _draft_of(location)))
-        except ValueError:
-            return None
+    try:
+        return _read_current(spark, location)
+    except Py4JJavaError:
+        time.sleep(1)
+        return _read_current(spark, location)
+
+
+def _read_current(spark: SparkSession, location: str) -> dict | None:
+    for candidate in (location, _draft_of(location), location):
+        if exists(spark, candidate):
+            try:
+                return json.loads(_read_bytes(spark, candidate))
+            except ValueError:
+                if candidate == location:
+                    raise
     return None
 
 
