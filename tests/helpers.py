@@ -9,9 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank import schemas
-from reelrank.sources.tables import table_path
-
 
 def at(text: str) -> datetime:
     """A UTC instant from ISO text."""
@@ -49,11 +46,9 @@ def read_report(path: Path) -> list[dict]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return connection.sql(sql).to_arrow_table()
 
 
