@@ -7,6 +7,7 @@ goes to the tasks in blocks of a measured size; one that needs several blocks co
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -58,17 +59,14 @@ def find_contamination(
         materialize(docs.select(row, hits.alias("hits")).select("row", "hits.*"))
         for hits in _hits_by_block(benchmark, search)
     ]
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.union(more)
-    found = found.where(F.size("spans") > 0).drop("n_words").distinct()
+    found = reduce(DataFrame.union, passes).where(F.size("spans") > 0).drop("n_words").distinct()
     words = (F.max("end_word") - F.min("first_word")).alias("words")
     spans = merge_spans(found.select("row", F.inline("spans")), ["row"], words).groupBy("row")
     spans = spans.agg(
         F.sum("words").alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
     )
-    listed = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    listed = F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list("item_ids")))))
     found = materialize(spans.join(found.groupBy("row").agg(listed.alias("item_ids")), "row"))
     return (
         passes[0]
@@ -158,6 +156,7 @@ def _merged_spans(words: Words, firsts: np.ndarray, lengths: np.ndarray) -> pa.A
     opens = firsts >= np.append(0, reached)[:-1]
     firsts, ends = firsts[opens], reached[np.roll(opens, -1)]
     owners, *extent = words.spans(firsts, ends)
-    columns = [column.astype(np.int32) for column in (*extent, firsts, ends)]
+    in_text = firsts - words.bounds[owners], ends - words.bounds[owners]
+    columns = [column.astype(np.int32) for column in (*extent, *in_text)]
     spans = pa.StructArray.from_arrays(columns, fields=list(SPAN))
     return pack(np.bincount(owners, minlength=len(words.counts)), spans)
