@@ -83,6 +83,15 @@ def character_pairs(examples: Iterable[bytes]) -> Automaton:
     return _smoothed(counts, _spread(np.eye(states, SYMBOLS)), successors)
 
 
+def repetition_log_likelihood(token: bytes, novelty: float = 4.0) -> float:
+    """The likelihood under a model of filler, which expects a token's own characters again.
+
+    A character comes in proportion to its count so far, and a new one with the weight ``novelty``.
+    """
+    repeats = sum(math.log(novelty / 64) + math.lgamma(count) for count in Counter(token).values())
+    return repeats + math.lgamma(novelty) - math.lgamma(novelty + len(token))
+
+
 def _compatible(one: _State, other: _State, significance: float) -> bool:
     """Hoeffding's test on every symbol, in both states and in all that follow them alike."""
     scale, waiting = math.sqrt(math.log(2 / significance) / 2), [(one, other)]

@@ -1,7 +1,7 @@
 """Finding credentials by fixed rules, and by formats inferred from labelled credentials.
 
 The rules need a keyword or a known shape. The formats also find a credential that stands alone: all
-long tokens are scored by how much likelier a format makes them than ordinary text does.
+long tokens are scored by how much likelier a format makes them than prose or filler does.
 """
 
 import heapq
@@ -20,7 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.automata import Automaton, character_pairs, infer_format
+from reelrank.llm.automata import (
+    Automaton,
+    character_pairs,
+    infer_format,
+    repetition_log_likelihood,
+)
 from reelrank.llm.batches import map_batches, per_text, text_slices, whole_text
 from reelrank.llm.words import Words, word_rule
 from reelrank.scratch import materialize
@@ -75,7 +80,7 @@ class SecretScanner:
     """The rules, and the formats that were learned. Without formats only the rules apply."""
 
     formats: dict[str, Format] = field(default_factory=dict)
-    ordinary: Automaton | None = None
+    ordinary: Automaton = field(default_factory=lambda: character_pairs([]))
 
     def findings(self, column: str = "text") -> Column:
         """A whole text's ``kind, start, end, value_start, log_odds``, by start and then by rule.
@@ -103,7 +108,7 @@ class SecretScanner:
     def _scan(self, texts: pa.Array) -> list[list[tuple]]:
         findings = [[] for _ in range(len(texts))]
         for row, kind, start, end, value in _tokens(texts):
-            usual = self.ordinary.log_likelihood(value) if self.formats else 0.0
+            usual = max(self.ordinary.log_likelihood(value), repetition_log_likelihood(value))
             odds = [
                 (known.automaton.log_likelihood(value) - usual, known.threshold)
                 for known in self.formats.values()
@@ -117,11 +122,12 @@ class SecretScanner:
 def fit_scanner(
     examples: DataFrame, most_examples: int = MOST_EXAMPLES, margin: float = 10.0
 ) -> SecretScanner:
-    """Infer a format for each kind of ``kind, value`` rows; a null kind is an ordinary token.
+    """Infer a format for each kind of ``kind, value`` rows. Those of null kind are ordinary.
 
     Each kind learns from at most ``most_examples`` distinct values of up to 256 bytes, and
-    needs 8. Its threshold is ``margin`` above even odds and above every ordinary example that
-    is a plain word or number, so labelled passwords that are words cannot make it flag prose.
+    needs 8. Only plain words and numbers count as ordinary, since any other token might be a
+    credential that nobody labelled. A format's threshold is ``margin`` above even odds and above
+    all of them, so labelled passwords that are words cannot make it flag prose.
     """
     usable = examples.where(F.octet_length("value").between(1, LONGEST_EXAMPLE))
     usable = materialize(usable.select("kind", "value").distinct())
@@ -134,10 +140,8 @@ def fit_scanner(
     kinds = sorted(row.kind for row in kinds.dropna().take(MOST_KINDS + 1))
     if len(kinds) > MOST_KINDS:
         raise ValueError(f"A scanner takes at most {MOST_KINDS} kinds of credential")
-    tokens = values_of(None)
-    ordinary = character_pairs(tokens)
-    plain = [token for token in tokens if token.isalpha() or token.isdigit()]
-    formats = {}
+    plain = list(filter(_is_plain, values_of(None)))
+    ordinary, formats = character_pairs(plain), {}
     for kind in kinds:
         automaton = infer_format(values_of(kind))
         odds = [automaton.log_likelihood(one) - ordinary.log_likelihood(one) for one in plain]
@@ -162,7 +166,7 @@ def _harvest(batches: Iterator[pa.RecordBatch], most_examples: int) -> Iterator[
     kept = defaultdict(set)
     for batch in text_slices(batches):
         for token in _tokens(batch["text"]):
-            if len(token.value) <= LONGEST_EXAMPLE:
+            if len(token.value) <= LONGEST_EXAMPLE and (token.kind or _is_plain(token.value)):
                 kept[token.kind].add(token.value)
             if len(kept[token.kind]) > 4 * most_examples:
                 kept[token.kind] = set(least(kept[token.kind]))
@@ -171,6 +175,10 @@ def _harvest(batches: Iterator[pa.RecordBatch], most_examples: int) -> Iterator[
         yield [kind] * len(chosen), chosen
 
 
+def _is_plain(token: bytes) -> bool:
+    return token.isalpha() or token.isdigit()
+
+
 def _tokens(texts: pa.Array) -> Iterator[Token]:
     """The matches of all rules, in their order, and then the candidates that overlap none."""
     matched = {}
