@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from reelrank.llm import warc_records
 from reelrank.llm.batches import map_batches, whole_text
 from reelrank.llm.tables import releasing_shuffles
-from reelrank.llm.warc_records import create_file, open_file, read_block, read_head
+from reelrank.llm.warc_records import read_block, read_head
 from reelrank.scratch import materialize
 from reelrank.session import shard_count
 from reelrank.sources import files
+from reelrank.sources.task_files import create_file, open_file
 
 REVISIT_FROM_BYTES = 1000
 ARCHIVE_BYTES = 256 << 20
@@ -103,7 +104,7 @@ def normalise_archives(
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """``path, offset, length, record_id, record_type, url`` from a folder's sidecar indexes."""
     entries = spark.read.json(folder, INDEX, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
-    path = F.concat(F.lit(f"{_qualified(spark, folder)}/"), "file").alias("path")
+    path = F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "file").alias("path")
     return entries.select(path, *entries.columns[1:])
 
 
@@ -149,15 +150,10 @@ def _revisits(pages: DataFrame, from_bytes: int) -> DataFrame:
     return materialize(repeats.distinct())
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    filesystem, path = files.resolve(spark, folder)
-    return filesystem.makeQualified(path).toString()
-
-
 def _made_folder(spark: SparkSession, folder: str) -> str:
     filesystem, path = files.resolve(spark, folder)
     filesystem.mkdirs(path)
-    return _qualified(spark, folder)
+    return files.qualified(spark, folder)
 
 
 def _write(

@@ -1,14 +1,10 @@
-"""The WARC 1.1 record format (ISO 28500), and the files that tasks keep records in."""
+"""The WARC 1.1 record format (ISO 28500)."""
 
 import hashlib
-import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote, urlsplit
-
-from pyarrow import fs
+from urllib.parse import quote
 
 LINE_END = b"\r\n"
 RECORD_END = 2 * LINE_END
@@ -41,7 +37,7 @@ def page_record(page: dict, date: str) -> bytes:
 
 
 def read_head(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
-    """The next record's head, as it stands and as fields by lower-case name; ``None`` at the end."""
+    """The next record's head, as bytes and as fields by lower-case name; ``None`` at the end."""
     while (line := stream.readline(LONGEST_HEAD)) in (LINE_END, b"\n"):
         pass
     if not line:
@@ -80,30 +76,5 @@ def payload_of(fields: dict[str, str], block: bytes) -> bytes:
     return block.partition(RECORD_END)[2] if is_http else block
 
 
-def open_file(location: str) -> BinaryIO:
-    filesystem, path = _resolve(location)
-    return filesystem.open_input_file(path)
-
-
-@contextmanager
-def create_file(location: str) -> Iterator[BinaryIO]:
-    """Write under a hidden name and rename when done, so that a lost task leaves no half file."""
-    filesystem, path = _resolve(location)
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
-    with filesystem.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as stream:
-        yield stream
-    filesystem.move(draft, path)
-
-
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}')}>"
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it, which is never escaped."""
-    scheme = urlsplit(location).scheme
-    if scheme in ("", "file"):
-        path = location.removeprefix("file://").removeprefix("file:")
-        return fs.LocalFileSystem(), os.path.abspath(path)
-    rest = quote(location.removeprefix(scheme), safe="/:@")
-    return fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + rest)
