@@ -3,9 +3,10 @@
 Signatures that share a key form a bucket. Only signatures travel to buckets; texts follow for the
 rows that have a candidate there, and only links that connect something new come back.
 
-A bucket of any size is handled in two passes, without listing its pairs. The first cuts it into
-overlapping blocks and links within each, which connects a group of near copies at linear cost. The
-second compares whatever is not yet connected to the bucket's main component with all the rest.
+A *crowded* bucket, too large for one task, is handled in two passes and without listing its pairs.
+The first cuts it into overlapping blocks and links within each, which connects a group of near
+copies at linear cost. The second compares what is not yet connected to the main component with all
+the rest. Near copies crowd a bucket for every key, so those are first merged into one *pool*.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +24,7 @@ from reelrank.llm.components import connected_components
 from reelrank.llm.minhash import KEY_NUMBER_MASK, SYMBOL, KeyScheme, Similarity
 from reelrank.llm.tables import without_lone_keys
 from reelrank.llm.words import joined_bytes
+from reelrank.models.arrays import unpack
 from reelrank.scratch import materialize, materialize_counted
 
 BLOCK_ROWS = 256
@@ -31,6 +33,7 @@ WORDS_PER_ROW = 2048
 # One in so many rows of a crowded bucket also joins a second block.
 OVERLAP = 8
 MEMBERS = pa.schema({"key": pa.int64(), "id": pa.int64(), "room": pa.int32()})
+SHARES = pa.schema(dict.fromkeys(("key", "cell", "label", "rows"), pa.int64()))
 LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
 
 
@@ -56,24 +59,23 @@ def link_similar(
     signed = items.select("id", "n_words", "signature")
     members = map_batches(signed, partial(_memberships, scheme=scheme), MEMBERS)
     members = materialize(without_lone_keys(members, "id"))
-    colliding = items.join(members.select("id").distinct(), "id", "left_semi")
-    colliding = materialize(texts_of(colliding).select("id", "signature", "text"))
-    verifier = _Verifier(colliding, scheme, similarity)
-
-    blocks = _blocks(F.count("*"), F.sum("room"), block_rows).alias("blocks")
-    buckets = members.groupBy("key").agg(blocks)
+    buckets = members.groupBy("key").agg(_blocks(F.lit(True), block_rows).alias("blocks"))
     crowded, any_crowded = materialize_counted(buckets.where("blocks > 1"))
-    links = verifier.links(_overlapping_blocks(members.join(crowded, "key", "left")))
-    components = connected_components(links)
+    members = members.join(crowded, "key", "left")
+
+    crowded_keys = F.collect_list(F.when(F.isnotnull("blocks"), F.col("key"))).alias("crowded_keys")
+    colliding = items.join(members.groupBy("id", "room").agg(crowded_keys), "id")
+    colliding = texts_of(colliding).select("id", "room", "crowded_keys", "signature", "text")
+    verifier = _Verifier(materialize(colliding), scheme, similarity)
+    components = connected_components(verifier.links(_overlapping_blocks(members)))
     if not any_crowded:
         return components
 
-    labelled = members.join(crowded, "key", "left_semi").join(components, "id", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("component", "id")))
-    undecided, any_undecided = materialize_counted(_undecided_buckets(labelled, block_rows))
-    if not any_undecided:
+    crowd = verifier.items.where(F.size("crowded_keys") > 0).join(components, "id", "left")
+    pooled = _pools(crowd.withColumn("label", F.coalesce("component", "id")))
+    if pooled is None:
         return components
-    more = verifier.links(_remaining_tiles(labelled.join(undecided, "key")))
+    more = verifier.links(_remaining_tiles(pooled, block_rows))
     return connected_components(components.toDF("left", "right").union(more))
 
 
@@ -84,9 +86,8 @@ class _Verifier:
     similarity: Similarity
 
     def links(self, tiled: DataFrame) -> DataFrame:
-        """The confirmed links among ``key, id, tile, side, label`` rows."""
-        key_number = F.col("key").bitwiseAND(KEY_NUMBER_MASK).cast("short").alias("key_number")
-        rows = tiled.select("id", "tile", "side", "label", key_number)
+        """The confirmed links among ``id, tile, side, label, key_number`` rows."""
+        rows = tiled.select("id", "tile", "side", "label", F.col("key_number").cast("short"))
         rows = self._tiles_with(rows, "signature")
         rows = rows.mapInArrow(partial(tiles.with_candidates, scheme=self.scheme), rows.schema)
         confirm = partial(tiles.confirmed_links, scheme=self.scheme, similarity=self.similarity)
@@ -105,57 +106,75 @@ def _memberships(batches: Iterator[pa.RecordBatch], scheme: KeyScheme) -> Iterat
         yield keys.ravel(), *(np.repeat(column, keys.shape[1]) for column in (batch["id"], room))
 
 
-def _blocks(rows: Column, room: Column, block_rows: int) -> Column:
-    return F.least(rows, F.ceil(room / block_rows))
+def _blocks(counted: Column, block_rows: int) -> Column:
+    """An aggregate: how many blocks the ``counted`` rows of a group need."""
+    room = F.sum(F.when(counted, F.col("room")))
+    return F.least(F.count_if(counted), F.ceil(room / block_rows))
 
 
-def _draw(purpose: str, below: Column) -> Column:
-    return F.pmod(F.xxhash64("key", "id", F.lit(purpose)), below)
+def _draw(group: str, purpose: str, below: Column) -> Column:
+    return F.pmod(F.xxhash64(group, "id", F.lit(purpose)), below)
 
 
 def _overlapping_blocks(members: DataFrame) -> DataFrame:
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = _draw("block", blocks)
-    second = F.when(_draw("overlap", F.lit(OVERLAP)) == 0, _draw("second", blocks)).otherwise(own)
-    placed = members.withColumn("block", F.explode(F.array_distinct(F.array(own, second))))
-    return placed.withColumns(
-        {"tile": F.xxhash64("key", "block"), "side": F.lit(0), "label": F.col("id")}
+    blocks, overlaps = F.coalesce("blocks", F.lit(1)), _draw("key", "overlap", F.lit(OVERLAP)) == 0
+    own = _draw("key", "block", blocks)
+    second = F.when(overlaps, _draw("key", "second", blocks)).otherwise(own)
+    return members.withColumn("block", F.explode(F.array_distinct(F.array(own, second)))).select(
+        "id",
+        F.xxhash64("key", "block").alias("tile"),
+        F.lit(0).alias("side"),
+        F.col("id").alias("label"),
+        F.col("key").bitwiseAND(KEY_NUMBER_MASK).alias("key_number"),
     )
 
 
-def _undecided_buckets(labelled: DataFrame, block_rows: int) -> DataFrame:
-    """Buckets of several components: the ``main`` one, and the blocks for it and for the rest."""
-    sizes = F.count("*").alias("rows"), F.sum("room").alias("room")
-    buckets = (
-        labelled.groupBy("key", "label")
-        .agg(*sizes)
-        .groupBy("key")
-        .agg(
-            F.max(F.struct("room", "rows", "label")).alias("main"),
-            F.sum("rows").alias("rows"),
-            F.sum("room").alias("room"),
-        )
-    )
-    main = F.col("main.rows"), F.col("main.room")
-    rest = F.col("rows") - main[0], F.col("room") - main[1]
-    return buckets.where(rest[0] > 0).select(
-        "key",
-        F.col("main.label").alias("main"),
-        _blocks(*main, block_rows).alias("main_blocks"),
-        _blocks(*rest, block_rows).alias("rest_blocks"),
-    )
+def _pools(crowd: DataFrame) -> DataFrame | None:
+    """``pool, main, id, room, label``, such that every mixed bucket lies within one pool.
 
+    A *cell* is the rows of one component that agree on their first symbol, which keeps it local
+    even where a component is a long chain. A bucket goes to the pool of its largest cell, with all
+    its cells. There are no pools if each bucket is already within one component.
+    """
+    cell = F.xxhash64("label", F.substring("signature", 1, SYMBOL.itemsize)).alias("cell")
+    crowd = materialize(crowd.select("id", "room", "label", cell, "crowded_keys"))
+    shares = map_batches(crowd, _cell_shares, SHARES).groupBy("key", "cell", "label")
+    shares = materialize(shares.agg(F.sum("rows").alias("rows")))
+    largest = F.max(F.struct("rows", F.col("cell").alias("pool"), F.col("label").alias("main")))
+    mixed = F.when(F.min("label") < F.max("label"), largest).alias("largest")
+    buckets = shares.groupBy("key").agg(mixed).dropna()
+    buckets, any_mixed = materialize_counted(buckets.select("key", "largest.pool", "largest.main"))
+    if not any_mixed:
+        return None
+    cells = materialize(shares.join(buckets, "key").select("pool", "main", "cell").distinct())
+    return materialize(crowd.join(cells, "cell").select("pool", "main", "id", "room", "label"))
+
+
+def _cell_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """How many rows each cell has in each crowded bucket, counted before anything is shuffled."""
+    for batch in batches:
+        lengths, keys = unpack(batch["crowded_keys"])
+        rows = {name: np.repeat(batch[name], lengths) for name in ("cell", "label")}
+        groups = pa.table({"key": keys, **rows}).group_by(["key", *rows], use_threads=False)
+        counted = groups.aggregate([([], "count_all")]).select(["key", *rows, "count_all"])
+        yield [column.to_numpy() for column in counted.columns]
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """A tile for every two blocks of a bucket, unless both belong to its main component."""
+
+def _remaining_tiles(pooled: DataFrame, block_rows: int) -> DataFrame:
+    """A tile for every two blocks of a pool, unless both belong to its main component."""
     in_main = F.col("label") == F.col("main")
+    sizes = pooled.groupBy("pool").agg(
+        _blocks(in_main, block_rows).alias("main_blocks"),
+        _blocks(~in_main, block_rows).alias("rest_blocks"),
+    )
     rest, main = F.col("rest_blocks"), F.col("main_blocks")
-    block = F.when(in_main, rest + _draw("main", main)).otherwise(_draw("rest", rest))
+    block = F.when(in_main, rest + _draw("pool", "", main)).otherwise(_draw("pool", "", rest))
     facing = F.sequence(F.lit(0).cast("long"), F.when(in_main, rest).otherwise(rest + main) - 1)
-    placed = members.withColumn("block", block).withColumn("facing", F.explode(facing))
-    return placed.withColumns(
+    placed = pooled.join(materialize(sizes), "pool").withColumn("block", block)
+    return placed.withColumn("facing", F.explode(facing)).withColumns(
         {
-            "tile": F.xxhash64("key", F.least("block", "facing"), F.greatest("block", "facing")),
+            "tile": F.xxhash64("pool", F.least("block", "facing"), F.greatest("block", "facing")),
             "side": F.signum(F.col("block") - F.col("facing")).cast("int"),
+            "key_number": F.lit(tiles.ANY_KEY),
         }
     )

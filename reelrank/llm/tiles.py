@@ -14,6 +14,9 @@ from reelrank.llm.batches import bounds_of, owners_of, ranges, run_bounds, runs,
 from reelrank.llm.minhash import SYMBOL, KeyScheme, Similarity
 from reelrank.llm.words import Words, joined_bytes, shingles_of
 
+# The ``key_number`` of a tile that stands for several buckets.
+ANY_KEY = -1
+
 
 def with_candidates(batches: Iterable[pa.RecordBatch], scheme: KeyScheme) -> Iterator:
     """The rows that belong to a candidate pair, and whose texts are therefore needed."""
@@ -69,8 +72,8 @@ def _candidate_pairs(rows: pa.RecordBatch, scheme: KeyScheme) -> Iterator[np.nda
             & ((side[one] != side[other]) | (side[one] == 0))
             & (equal.sum(axis=0, dtype=np.int16) >= scheme.symbols - scheme.max_distance)
         )
-        first_shared = equal.take(close, axis=1)[keys].all(axis=1).argmax(axis=0)
-        close = close[first_shared == key_number[close]]
+        shared, wanted = equal.take(close, axis=1)[keys].all(axis=1), key_number[close]
+        close = close[np.where(wanted == ANY_KEY, shared.any(0), shared.argmax(0) == wanted)]
         yield np.stack([order[close], order[close + gap]])
 
 
