@@ -1,47 +1,19 @@
-"""Fitting ALS from scratch."""
+"""Fitting ALS from scratch, and numbering the ids of a fit."""
 
-from dataclasses import dataclass
-from functools import partial
-from itertools import islice
-
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.models.als.iterations import Factorization
 from reelrank.models.als.settings import AlsSettings
 from reelrank.operators.ordering import with_position
-from reelrank.scratch import materialize, materialize_measured, shared_root
-from reelrank.session import concurrently, shard_count
-
-PAIRS_PER_BLOCK = 2_000_000
-FEWEST_PAIRS_PER_BLOCK = 4_000
-
 
-@dataclass(frozen=True)
-class _Side:
-    """The numbered ids of all users or all items, and the sizes that decide how to fit them."""
 
-    ids: DataFrame
-    size: int
-    pairs: int
-    most_pairs: int
-
-
-def fit_factors(
-    history: DataFrame, settings: AlsSettings, pairs_per_block: int = PAIRS_PER_BLOCK
-) -> list[DataFrame]:
+def fit_factors(history: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
     """The user and item factor tables. Ids without any positive weight get factors of 0.
 
-    MLlib does the work if it safely can. It needs ids of 32 bits, and gathers all pairs of a user
-    or item in one task, so data beyond those limits goes through ``Factorization`` instead.
+    Up to rounding they depend on the data and the settings alone, not on the cluster or layout.
     """
-    jobs = [partial(_side, history, id_column) for id_column in ("user_id", "item_id")]
-    sides = concurrently(history.sparkSession, jobs)
-    if all(0 < side.most_pairs <= pairs_per_block and side.size < 2**31 for side in sides):
-        return _fit_with_mllib(history, *sides, settings, pairs_per_block)
-    *_, last = islice(Factorization(history, settings).iterations(), settings.iterations)
-    return [last.users(), last.items]
+    last = next(Factorization(history, settings).iterations(unreported=settings.iterations - 1))
+    return last.users(), last.items
 
 
 def with_entity_index(rows: DataFrame, id_column: str, first: int = 0) -> tuple[DataFrame, int]:
@@ -54,47 +26,3 @@ def extend_entity_index(factors: DataFrame, earlier: DataFrame, id_column: str)
     known = earlier.select(id_column, "entity_index")
     new, _ = with_entity_index(factors.join(known, id_column, "anti"), id_column, known.count())
     return factors.join(known, id_column).unionByName(new)
-
-
-def _side(history: DataFrame, id_column: str) -> _Side:
-    counts, measured = materialize_measured(
-        history.groupBy(id_column).agg(F.count_if(F.col("weight") > 0).alias("pairs")),
-        pairs=F.zeroifnull(F.sum("pairs")),
-        most_pairs=F.zeroifnull(F.max("pairs")),
-    )
-    return _Side(*with_entity_index(counts.select(id_column), id_column), **measured)
-
-
-def _fit_with_mllib(
-    history: DataFrame, users: _Side, items: _Side, settings: AlsSettings, pairs_per_block: int
-) -> list[DataFrame]:
-    spark = history.sparkSession
-    ratings = (
-        history.where("weight > 0")
-        .join(users.ids.selectExpr("user_id", "int(entity_index) AS user"), "user_id")
-        .join(items.ids.selectExpr("item_id", "int(entity_index) AS item"), "item_id")
-    )
-    blocks = shard_count(spark, users.pairs, FEWEST_PAIRS_PER_BLOCK, pairs_per_block)
-    # MLlib only cuts its lineage if the context has a checkpoint folder, which this makes sure of.
-    shared_root(spark)
-    fitted = ALS(
-        implicitPrefs=True,
-        alpha=1.0,
-        rank=settings.num_factors,
-        regParam=settings.regularization,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        ratingCol="weight",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=7,
-    ).fit(ratings)
-
-    def with_ids(side: _Side, features: DataFrame) -> DataFrame:
-        found = side.ids.join(features, side.ids["entity_index"] == features["id"], "left")
-        zeros = F.array_repeat(F.lit(0.0).cast("float"), settings.num_factors)
-        factors = F.coalesce("features", zeros).alias("factors")
-        return materialize(found.select(*side.ids.columns, factors))
-
-    both = zip((users, items), (fitted.userFactors, fitted.itemFactors))
-    return concurrently(spark, [partial(with_ids, side, features) for side, features in both])

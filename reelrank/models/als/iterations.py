@@ -1,8 +1,8 @@
-"""Single ALS iterations, for what MLlib's ALS cannot do.
+"""The ALS solver, one iteration at a time.
 
-MLlib cannot start from saved factors, stop early or report its objective. It also needs ids that
-fit 32 bits, and gathers the factors of all of an item's users in one task. An iteration here
-minimises the same objective in two shuffles:
+MLlib's ALS is not used: its result depends on its number of blocks, it cannot start from saved
+factors or report its objective, it needs ids that fit 32 bits, and it gathers the factors of all of
+an item's users in one task. An iteration here minimises the same objective in two shuffles:
 
 1. Users are hashed into shards of bounded size. A shard receives the factors of its own items,
    solves its users, and emits one partial equation of bounded size per item.
@@ -12,6 +12,7 @@ User factors are never shuffled, and the most watched title costs one row per sh
 many items for one shard is spread over all of them and solved from partial equations, like an item.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -31,9 +32,16 @@ from reelrank.models.als.least_squares import (
     solve_terms,
     solve_users,
 )
+from reelrank.models.als.relays import Relays
 from reelrank.models.als.settings import AlsSettings
 from reelrank.models.arrays import no_rows
-from reelrank.scratch import materialize, materialize_counted, materialize_measured
+from reelrank.scratch import (
+    TableGroup,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    temporary_tables,
+)
 from reelrank.session import concurrently, shard_count
 
 USER_FACTORS = "user_id string, factors array<float>"
@@ -41,9 +49,12 @@ ITEM_FACTORS = "item_id string, factors array<float>"
 
 PAIRS_PER_SHARD = 500_000
 FEWEST_PAIRS_PER_SHARD = 4_000
+ITERATIONS_PER_WRITE = 5
 
 # Up to this many shards, each sends its part of the Gram matrix straight to all the others.
 DIRECT_GRAM_SHARDS = 64
+# Up to this many, partial equations and factors go straight there and back, without ``Relays``.
+DIRECT_TERM_SHARDS = 1024
 
 
 @dataclass(frozen=True)
@@ -90,21 +101,43 @@ class Factorization:
         self._links = layout.where("item_id IS NOT NULL").select("shard", "item_id")
         if self._has_busy_users:
             self._links = self._links.union(self._busy_pairs.select("shard", "item_id"))
-
-    def iterations(self, known_items: DataFrame | None = None) -> Iterator[Iteration]:
+        self._relays = None
+        if self.shards > DIRECT_TERM_SHARDS:
+            busy_links = {"user_id": self._busy_pairs} if self._has_busy_users else {}
+            self._relays = Relays(self.shards, self._rank, {"item_id": self._links, **busy_links})
+
+    def iterations(
+        self, known_items: DataFrame | None = None, unreported: int = 0
+    ) -> Iterator[Iteration]:
         """Iterate for as long as asked, from scratch or from saved item factors.
 
-        An iteration solves the users first, so their saved factors would make no difference.
+        An iteration solves the users first, so their saved factors would make no difference. Its
+        tables are released as the fit moves on, so read them before asking for the next one.
+
+        The first ``unreported`` iterations are not yielded, and so need not each be written.
         """
-        state = self._start(known_items)
+        spark = self._users.sparkSession
+        kept = deque([TableGroup(spark)])
+        with kept[-1].collecting():
+            state = self._start(known_items)
         while True:
             users = partial(self._user_factors, state)
-            state, objective = materialize_measured(
-                self._iterate(state),
-                fit_loss=F.greatest(F.sum("fit_loss"), F.lit(0.0)),
-                penalty=F.zeroifnull(F.sum("penalty")),
-            )
-            yield Iteration(**objective, users=users, items=_factors_in(state, "item_id"))
+            stride = min(unreported, ITERATIONS_PER_WRITE)
+            kept.append(TableGroup(spark))
+            with temporary_tables(spark):
+                for _ in range(max(stride, 1)):
+                    state = self._iterate(state)
+                with kept[-1].collecting():
+                    state, objective = materialize_measured(
+                        state,
+                        fit_loss=F.greatest(F.sum("fit_loss"), F.lit(0.0)),
+                        penalty=F.zeroifnull(F.sum("penalty")),
+                    )
+            if len(kept) > 2:
+                kept.popleft().remove()
+            unreported -= stride
+            if not stride:
+                yield Iteration(**objective, users=users, items=_factors_in(state, "item_id"))
 
     def best_users(self, items: DataFrame) -> DataFrame:
         """The user factors that minimise the objective for given item factors."""
@@ -119,7 +152,8 @@ class Factorization:
         scale = (3 / self._rank) ** 0.5 / 2**63 * (1 if known is None else 0.01)
         draw = f"float(xxhash64(item_id, factor, {self._seed}) * {scale}D)"
         factors = F.expr(f"transform(sequence(1, {self._rank}), factor -> {draw})")
-        items = self._links.groupBy("item_id").agg(F.collect_set("shard").alias("shards"))
+        sources = F.collect_set(self._relays.of("shard") if self._relays else "shard")
+        items = self._links.groupBy("item_id").agg(sources.alias("shards"))
         if known is not None:
             items = items.join(known.select("item_id", "factors"), "item_id", "full")
             factors = F.coalesce("factors", factors)
@@ -148,29 +182,43 @@ class Factorization:
         """The terms of one side of the busy users' pairs, and the Gram matrix of the other."""
         other = "item_id" if side == "user_id" else "user_id"
         pairs = self._busy_pairs.selectExpr("shard", f"{side} id", f"{other} partner", "weight")
-        terms = self._meet(pairs, partners, partial(pair_terms, rank=self._rank), TERMS)
+        terms = self._meet(pairs, partners, partial(pair_terms, rank=self._rank), TERMS, other)
         gram = partners.where("id IS NULL").select("factors")
         return terms.unionByName(gram, allowMissingColumns=True)
 
-    def _meet(self, rows: DataFrame, solved: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    def _meet(
+        self,
+        rows: DataFrame,
+        solved: DataFrame,
+        kernel: Callable,
+        schema: str,
+        solved_side: str = "item_id",
+    ) -> DataFrame:
         """Run ``kernel`` on the rows of each shard and the solved partners that it needs."""
         empty = no_rows(schema)
-        shards = self._by_shard(rows).cogroup(self._send(solved, "shards", "id", "factors"))
+        if self._relays:
+            solved = self._relays.with_gram(self._relays.routed(solved, solved_side), solved)
+        shards = self._by_shard(rows).cogroup(self._send(solved.select("shards", "id", "factors")))
         return shards.applyInArrow(lambda own, other: kernel(own, other) if own else empty, schema)
 
     def _solve(self, terms: DataFrame) -> DataFrame:
         kernel = partial(solve_terms, rank=self._rank, ridge=self._ridge)
-        shards = self._send(self._settle(terms), f"array(pmod(hash(id), {self.shards}))", "*")
-        return self._settle(shards.applyInArrow(lambda rows: kernel(rows), SOLVED))
-
-    def _send(self, rows: DataFrame, shards: str, *columns: str) -> GroupedData:
-        """Shuffle each row to its ``shards``, and the Gram matrix to all."""
-        shard = f"explode(if(id IS NULL, sequence(0, {self.shards - 1}), {shards})) AS shard"
-        return self._by_shard(rows.selectExpr(shard, *columns))
+        terms, owner = self._settle(terms), F.when(F.isnotnull("id"), F.array(self._shard("id")))
+        if self._relays:
+            combined = self._relays.combined(terms).withColumn("shards", owner)
+            terms = self._relays.with_gram(combined, terms)
+        else:
+            terms = terms.withColumn("shards", owner)
+        return self._settle(self._send(terms).applyInArrow(lambda rows: kernel(rows), SOLVED))
+
+    def _send(self, rows: DataFrame) -> GroupedData:
+        """Shuffle each row to its ``shards``, and a Gram matrix that names none to all."""
+        shards = f"coalesce(shards, if(id IS NULL, sequence(0, {self.shards - 1}), NULL))"
+        return self._by_shard(rows.selectExpr(f"explode({shards}) AS shard", "* EXCEPT (shards)"))
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         """In a large layout, write a step's output and sum the parts of its Gram matrix once."""
-        if self.shards <= DIRECT_GRAM_SHARDS and not self._has_busy_users:
+        if self.shards <= DIRECT_GRAM_SHARDS and not self._has_busy_users and not self._relays:
             return rows
         rows = materialize(rows)
         gram = _gram_of(rows.where("id IS NULL"), self._rank)

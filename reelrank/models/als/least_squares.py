@@ -67,6 +67,30 @@ def pair_terms(pairs: pa.Table, partners: pa.Table, rank: int) -> pa.Table:
     return _terms(pairs["shard"][0].as_py(), ids, owner, partner, weights, factors)
 
 
+def combine_terms(terms: pa.Table, rank: int) -> pa.Table:
+    """Add up the ``TERMS`` of each id and source into one row, no larger than any other."""
+    owner, _ = encode(terms["id"])
+    pair = owner.astype(np.int64) << 32 | terms["source"].to_numpy()
+    _, firsts, owner = np.unique(pair, return_index=True, return_inverse=True)
+    sums, roots, root_owner = _add_up(terms, owner, rank)
+    parts = []
+    for batch, rows in equal_groups(root_owner, len(firsts), _PAIRS_PER_BATCH):
+        root = _root(_outer_sum(roots[rows])) if rows.shape[1] > rank else roots[rows]
+        partners, confidence, squares, target = (total[batch] for total in sums)
+        parts.append(
+            {
+                "id": terms["id"].take(firsts[batch]),
+                "source": terms["source"].take(firsts[batch]),
+                "partners": partners.astype(np.int64),
+                "confidence": confidence,
+                "squares": squares,
+                "target": to_float_lists(target),
+                "factors": to_float_lists(root.reshape(len(batch), -1)),
+            }
+        )
+    return _stack(*parts)
+
+
 def solve_terms(terms: pa.Table, rank: int, ridge: float) -> pa.Table:
     """Add up the ``TERMS`` of each id and solve. ``shards`` says where the factors are needed.
 
@@ -75,18 +99,12 @@ def solve_terms(terms: pa.Table, rank: int, ridge: float) -> pa.Table:
     """
     terms, gram = _split(terms, rank)
     owner, ids = encode(terms["id"])
-    partners, confidence, squares = (
-        np.bincount(owner, terms[name].to_numpy()) for name in ("partners", "confidence", "squares")
-    )
-    target = np.zeros((len(ids), rank))
-    np.add.at(target, owner, to_matrix(terms["target"], rank))
-    roots, factors = to_matrix(terms["factors"], rank), np.zeros_like(target)
-    root_owner = np.repeat(owner, pc.list_value_length(terms["factors"]).to_numpy() // rank)
+    (partners, confidence, squares, target), roots, root_owner = _add_up(terms, owner, rank)
+    factors = np.zeros_like(target)
     for batch, rows in equal_groups(root_owner, len(ids), _PAIRS_PER_BATCH):
         if rows.size:
-            left = gram + ridge * partners[batch, None, None] * np.eye(rank) + _outer_sum(
-                roots[rows]
-            )
+            shared = gram + ridge * partners[batch, None, None] * np.eye(rank)
+            left = shared + _outer_sum(roots[rows])
             factors[batch] = np.linalg.solve(left, target[batch, :, None])[:, :, 0]
 
     own_penalty = ridge * partners * np.square(factors).sum(axis=1)
@@ -106,6 +124,16 @@ def gram_root(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.Recor
     yield pa.record_batch(_gram_row(sum(parts, np.zeros((rank, rank)))))
 
 
+def _add_up(terms: pa.Table, owner: np.ndarray, rank: int) -> tuple[list, np.ndarray, np.ndarray]:
+    """Each owner's ``partners, confidence, squares, target``, all root vectors and their owners."""
+    names = ("partners", "confidence", "squares")
+    sums = [np.bincount(owner, terms[name].to_numpy()) for name in names]
+    target = np.zeros((len(sums[0]), rank))
+    np.add.at(target, owner, to_matrix(terms["target"], rank))
+    root_owner = np.repeat(owner, pc.list_value_length(terms["factors"]).to_numpy() // rank)
+    return [*sums, target], to_matrix(terms["factors"], rank), root_owner
+
+
 def _user_factors(users: pa.Table, items: pa.Table, rank: int, ridge: float) -> np.ndarray:
     """Solve in a basis where ``G + λnI``, which users of equal ``n`` share, is the identity.
 

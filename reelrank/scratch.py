@@ -36,20 +36,38 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_scope.get() or shared_root(spark)}/reelrank-{uuid.uuid4().hex}"
 
 
+class TableGroup:
+    """Intermediate tables that are removed together, once nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, new_folder(spark)
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Put the block's intermediate tables in this group."""
+        token = _scope.set(self._folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+    def remove(self) -> None:
+        filesystem, path = files.resolve(self._spark, self._folder)
+        filesystem.delete(path, True)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a folder of their own, and remove it afterwards.
 
     No DataFrame built inside the block may be used after it.
     """
-    folder = new_folder(spark)
-    token = _scope.set(folder)
+    group = TableGroup(spark)
     try:
-        yield
+        with group.collecting():
+            yield
     finally:
-        _scope.reset(token)
-        filesystem, path = files.resolve(spark, folder)
-        filesystem.delete(path, True)
+        group.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
