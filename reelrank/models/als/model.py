@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
@@ -10,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.models.als.fitting import fit_factors, with_entity_index
+from reelrank.models.als.item_index import ItemIndex
 from reelrank.models.als.iterations import ITEM_FACTORS, USER_FACTORS, Factorization
-from reelrank.models.als.scoring import best_items, longest_first
+from reelrank.models.als.scoring import best_items
 from reelrank.models.als.settings import AlsSettings
 from reelrank.models.base import DEFAULT_K, audience
-from reelrank.scratch import materialize, materialize_counted
+from reelrank.scratch import materialize
 from reelrank.sources.table_set import TableSet
 
-# The shortlist holds this share of the exact lists of so many users. Its share of everybody's lists
-# then has a standard error under 1%, and is more than six of them above 90%.
-SHORTLIST_RECALL = 0.96
+# The probed blocks hold this share of the exact lists of so many users. Their share of everybody's
+# lists then has a standard error under 1%, and is more than six of them above 90%.
+PROBE_RECALL = 0.96
 CALIBRATION_USERS = 500
 
 
@@ -86,32 +86,30 @@ class AlsModel:
         self, history: DataFrame, k: int = DEFAULT_K, users: DataFrame | None = None
     ) -> DataFrame:
         """The exact best items of known users, outside their history and their training items."""
-        vectors = self.users.select("user_id", "factors")
+        vectors, index = self.users.select("user_id", "factors"), ItemIndex.of(self.items)
         seen = self.seen.select("user_id", "item_id")
         if history is not self.seen:
             seen = seen.union(history.select("user_id", "item_id"))
         elif users is None:
-            return best_items(vectors.withColumn("k", F.lit(k)), self.items, seen)
+            return best_items(vectors.withColumn("k", F.lit(k)), index, seen)
         vectors = materialize(vectors.join(audience(history, k, users), "user_id"))
-        return best_items(vectors, self.items, materialize(seen.join(vectors, "user_id", "semi")))
+        return best_items(vectors, index, materialize(seen.join(vectors, "user_id", "semi")))
 
-    def recommend_from_shortlist(
-        self, k: int = DEFAULT_K, recall: float = SHORTLIST_RECALL
+    def recommend_approximately(
+        self, k: int = DEFAULT_K, recall: float = PROBE_RECALL, block_width: int | None = None
     ) -> DataFrame:
-        """Near-best lists for all known users, scoring only the items with the longest vectors.
+        """Near-best lists for all known users, from the head and their most promising blocks.
 
-        How many items that takes is measured on the exact lists of a random sample of users.
-        Whoever has too few unseen items on the shortlist gets an exact list.
+        How many blocks that takes is measured on the exact lists of a random sample of users.
         """
-        everyone = self.users.select("user_id")
-        sample = everyone.orderBy(F.xxhash64("user_id"), "user_id").limit(CALIBRATION_USERS)
-        catalog, _ = longest_first(self.items)
-        listed = self.recommend(self.seen, k, sample).join(catalog, "item_id")
-        depth = listed.agg(F.percentile("position", recall)).first()[0] or 0
-        shortlist = catalog.where(F.col("position") <= math.ceil(depth))
-        lists = replace(self, items=shortlist).recommend(self.seen, k)
-        full = lists.where(F.col("rank") == k)
-        short, count = materialize_counted(everyone.join(full, "user_id", "anti"))
-        if not count:
-            return lists
-        return lists.join(short, "user_id", "anti").union(self.recommend(self.seen, k, short))
+        vectors = self.users.select("user_id", "factors", F.lit(k).alias("k"))
+        seen, index = self.seen.select("user_id", "item_id"), ItemIndex.of(self.items, block_width)
+        probes = 0
+        if len(index.cones.lengths):
+            drawn = vectors.orderBy(F.xxhash64("user_id"), "user_id").limit(CALIBRATION_USERS)
+            sample = F.broadcast(materialize(drawn))
+            exact = best_items(sample, index, materialize(seen.join(sample, "user_id", "semi")))
+            placed = exact.join(index.catalog.drop("factors"), "item_id").join(sample, "user_id")
+            turns = placed.select(index.turn_of_block().alias("turn"))
+            probes = turns.agg(F.ceil(F.percentile("turn", recall))).first()[0]
+        return best_items(vectors, index, seen, probes)

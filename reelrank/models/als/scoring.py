@@ -1,9 +1,4 @@
-"""Exact top-k lists from factors.
-
-Items are searched longest vector first. No score exceeds the product of the two lengths, so a
-user's search ends where the items get too short to matter (Teflioudi, Gemulla and Mykytiuk, "LEMP:
-Fast Retrieval of Large Entries in a Matrix Product", 2015).
-"""
+"""Top-k lists from factors, searching only the blocks of an index that can change a list."""
 
 from functools import partial
 
@@ -11,60 +6,54 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.models import search
+from reelrank.models.als.item_index import NO_CONES, Cones, ItemIndex
 from reelrank.models.arrays import to_matrix
 from reelrank.models.search import pick_best
-from reelrank.operators.ordering import with_position
 from reelrank.session import shard_count
 
-BLOCK_WIDTH = 16_384
 ROWS_PER_TILE = 1_000_000
 FEWEST_ROWS_PER_TILE = 4_000
 
 _SCORES_PER_STEP = 500_000
 
 
-def longest_first(items: DataFrame) -> tuple[DataFrame, int]:
-    """The items with the ``norm`` of their factors and a ``position`` by it, and their number."""
-    norm = "sqrt(aggregate(factors, 0D, (total, value) -> total + double(value) * value)) AS norm"
-    measured = items.selectExpr("item_id", "factors", norm)
-    return with_position(measured, [F.desc("norm"), "item_id"], "position", start=0)
-
-
 def best_items(
-    users: DataFrame, items: DataFrame, seen: DataFrame, block_width: int = BLOCK_WIDTH
+    users: DataFrame, index: ItemIndex, seen: DataFrame, probes: int | None = None
 ) -> DataFrame:
-    """Ranked rows for ``user_id, k, factors``, leaving out their ``seen`` pairs."""
-    catalog, size = longest_first(items)
-    tier_starts = [block_width << tier for tier in range(search.tier_count(size, block_width))]
-    longest = catalog.where(F.col("position").isin(tier_starts)).select("norm").collect()
-    kernel = partial(_score_tile, tier_norms=sorted((norm for (norm,) in longest), reverse=True))
-    catalog = catalog.selectExpr(f"int(position div {block_width}) AS block", "item_id", "factors")
+    """Ranked rows for ``user_id, k, factors``, leaving out their ``seen`` pairs.
+
+    The lists are exact, unless ``probes`` limits each user to that many blocks beyond the head. A
+    user whom the head leaves short of ``k`` items is never limited.
+    """
+    catalog = index.catalog
     seen_by_block = seen.join(catalog.drop("factors"), "item_id")
 
     def search_tail(lists: DataFrame) -> DataFrame:
-        open_blocks = lists.selectExpr("user_id", "explode(open_tiers) AS tier").selectExpr(
-            "user_id", "explode(sequence(shiftleft(1, tier), shiftleft(2, tier) - 1)) AS block"
-        )
+        open_blocks = lists.selectExpr("user_id", "explode(open_tiers) AS tier")
+        open_blocks = open_blocks.selectExpr("user_id", "tier + 1 AS block")
         rows = open_blocks.join(users, "user_id").unionByName(
             seen_by_block.join(open_blocks, ["user_id", "block"], "semi"), allowMissingColumns=True
         )
         tiles = search.Tiles.of_blocks(rows, ROWS_PER_TILE)
-        return tiles.score(tiles.copies_of(catalog), kernel)
+        return tiles.score(tiles.copies_of(catalog), _score_tile)
 
     shards = shard_count(seen.sparkSession, seen.count(), FEWEST_ROWS_PER_TILE, ROWS_PER_TILE)
     rows = users.unionByName(seen_by_block.where("block = 0"), allowMissingColumns=True)
     head = search.Tiles.of_head(rows, shards)
+    kernel = partial(_score_tile, cones=index.cones, probes=probes)
     head_lists = head.score(head.copies_of(catalog), kernel)
     return search.complete_lists(head_lists, search_tail, seen, catalog)
 
 
-def _score_tile(rows: pa.Table, items: pa.Table, tier_norms: list[float]) -> pa.Table:
+def _score_tile(
+    rows: pa.Table, items: pa.Table, cones: Cones = NO_CONES, probes: int | None = None
+) -> pa.Table:
     """Inside a task: score a block of items for the users in ``rows``, which also has seen pairs.
 
-    A user whose vector is 0 scores 0 everywhere, and needs no search beyond the head.
+    Each block with a cone is a tier of its own. A user whose vector is 0 scores 0 everywhere, and
+    needs no search beyond the head.
     """
     users = rows.filter(rows["k"].is_valid()).combine_chunks()
     seen = rows.filter(rows["k"].is_null())
@@ -77,11 +66,13 @@ def _score_tile(rows: pa.Table, items: pa.Table, tier_norms: list[float]) -> pa.
     for first in range(0, len(users), step):
         batch = users.slice(first, step)
         factors = to_matrix(batch["factors"], rank)
-        norms = np.linalg.norm(factors, axis=1)
-        scores, bounds = factors @ item_factors.T, np.outer(norms, tier_norms)
-        all_tied = (norms == 0) & bool(tier_norms)
+        scores, bounds = factors @ item_factors.T, cones.bounds(factors)
+        all_tied = ~factors.any(axis=1) & bool(bounds.size)
         scores[all_tied] = bounds[all_tied] = -np.inf
         low, high = np.searchsorted(seen_cells, np.array([first, first + step]) * len(items))
         scores.reshape(-1)[seen_cells[low:high] - first * len(items)] = -np.inf
+        if probes is not None:
+            is_full = np.isfinite(scores).sum(axis=1) >= batch["k"].to_numpy()
+            bounds[is_full[:, None] & (cones.turns(factors) > probes)] = -np.inf
         lists.append(pick_best(batch, item_ids, scores, bounds, all_tied))
     return pa.concat_tables(lists).combine_chunks()

@@ -1,7 +1,7 @@
 """Exact top-k search that does not score every user against every item.
 
 A model numbers its catalog with the likeliest items first and cuts it into *blocks*. Block 0 is the
-*head*. The others form *tiers* of doubling size: block 1, blocks 2-3, blocks 4-7 and so on.
+*head*. The others form *tiers*: single blocks, or runs of doubling size (1, 2-3, 4-7 and so on).
 
 1. Every user is scored against the head, and given an upper bound on their scores in each tier.
 2. A user whose k-th score beats all bounds is settled. Only the others are scored against the

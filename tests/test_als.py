@@ -1,5 +1,6 @@
 from dataclasses import replace
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs import als_upkeep
 from reelrank.models.als import AlsModel, AlsSettings, iterations, scoring
-from reelrank.models.als.fitting import fit_factors
+from reelrank.models.als.item_index import ItemIndex
 from reelrank.models.als.iterations import Factorization, objective_of
 from reelrank.models.store import load_model, model_folder, save_model
+from reelrank.scratch import new_folder, temporary_tables
 from reelrank.sources.table_set import TableSet
 from tests.dense import Dense
 from tests.helpers import assert_same_rows, rows_of
@@ -33,7 +35,9 @@ def history(spark):
 
 @pytest.fixture(scope="module")
 def model(history):
-    return AlsModel.fit(history, SETTINGS)
+    fitted = AlsModel.fit(history, SETTINGS)
+    numbered = fitted.tables()
+    return replace(fitted, users=numbered["users"], items=numbered["items"])
 
 
 @pytest.fixture
@@ -52,11 +56,9 @@ def test_every_id_is_numbered_in_order_and_has_factors(model):
     assert dense.fit_loss() < dense.best_constant_loss()
 
 
-def test_single_iterations_solve_the_same_equations_as_mllib(model, history):
-    solved = Factorization(history, SETTINGS).best_users(model.items)
-    ours, mllib = (Dense.of(users, model.items, ROWS) for users in (solved, model.users))
-    np.testing.assert_allclose(ours.x, mllib.x, atol=1e-4)
-    np.testing.assert_allclose(ours.x, ours.best_users(), atol=1e-5)
+def test_user_factors_solve_their_equations(model, history):
+    dense = Dense.of(Factorization(history, SETTINGS).best_users(model.items), model.items, ROWS)
+    np.testing.assert_allclose(dense.x, dense.best_users(), atol=1e-5)
 
 
 def test_iterations_lower_the_objective_and_report_it_truly(history):
@@ -70,15 +72,14 @@ def test_iterations_lower_the_objective_and_report_it_truly(history):
 
 
 @pytest.mark.parametrize(
-    ("pairs_per_shard", "direct_shards"),
-    [(100, 64), (100, 2), (30, 64)],
-    ids=["several shards", "gram summed once", "busy users spread"],
+    ("pairs_per_shard", "limits"),
+    [(100, {}), (100, {"DIRECT_GRAM_SHARDS": 2}), (30, {}), (30, {"DIRECT_TERM_SHARDS": 2})],
+    ids=["several shards", "gram summed once", "busy users spread", "through relays"],
 )
-def test_the_layout_does_not_change_the_factors(
-    history, monkeypatch, pairs_per_shard, direct_shards
-):
+def test_the_layout_does_not_change_the_factors(history, monkeypatch, pairs_per_shard, limits):
     *_, whole = islice(Factorization(history, SETTINGS).iterations(), 2)
-    monkeypatch.setattr(iterations, "DIRECT_GRAM_SHARDS", direct_shards)
+    for name, limit in limits.items():
+        monkeypatch.setattr(iterations, name, limit)
     problem = Factorization(history, SETTINGS, pairs_per_shard)
     *_, sharded = islice(problem.iterations(), 2)
     one, many = (Dense.of(step.users(), step.items, ROWS) for step in (whole, sharded))
@@ -88,11 +89,25 @@ def test_the_layout_does_not_change_the_factors(
     np.testing.assert_allclose(many.y, one.y, atol=1e-4)
 
 
-def test_an_item_too_large_for_mllib_is_still_fitted(history):
-    users, items = fit_factors(history, SETTINGS, pairs_per_block=10)
-    dense = Dense.of(users, items, ROWS)
-    assert dense.users.keys() == {row[0] for row in ROWS}
-    assert dense.fit_loss() < dense.best_constant_loss()
+def test_the_seed_fixes_the_model_and_its_lists(spark, model, history, tmp_path, monkeypatch):
+    als_upkeep.fit_with_progress(interactions_table(spark, ROWS), str(tmp_path), SETTINGS)
+    monkeypatch.setattr(iterations, "shard_count", lambda *sizes: 7)
+    expected = Dense.of(model.users, model.items, ROWS)
+    for other in (load_model(spark, str(tmp_path), "als"), AlsModel.fit(history, SETTINGS)):
+        dense = Dense.of(other.users, other.items, ROWS)
+        np.testing.assert_allclose(dense.x, expected.x, atol=1e-4)
+        np.testing.assert_allclose(dense.y, expected.y, atol=1e-4)
+        assert [row[:3] for row in dense.lists(ROWS, 10)] == [
+            row[:3] for row in expected.lists(ROWS, 10)
+        ]
+
+
+def test_the_tables_of_earlier_iterations_are_released(spark, history):
+    with temporary_tables(spark):
+        folder = Path(new_folder(spark)).parent
+        steps = Factorization(history, SETTINGS).iterations()
+        files = [len(list(folder.rglob("part-*"))) for _ in islice(steps, 4)]
+    assert files[0] > 0 and files[1:] == files[:-1]
 
 
 def test_planted_tastes_are_recovered(spark):
@@ -112,7 +127,7 @@ def test_lists_equal_brute_force(model, like_a_cluster, monkeypatch, block_width
     users = model.users.select("user_id", "factors", F.lit(k).alias("k"))
     seen = model.seen.select("user_id", "item_id")
     assert_same_rows(
-        scoring.best_items(users, model.items, seen, block_width),
+        scoring.best_items(users, ItemIndex.of(model.items, block_width), seen),
         Dense.of(model.users, model.items, ROWS).lists(ROWS, k),
     )
 
@@ -130,9 +145,9 @@ def test_later_history_is_excluded_and_strangers_get_no_list(spark, model, histo
     assert_same_rows(lists.drop("score"), [("u3", 1, second)])
 
 
-def test_shortlist_lists_are_full_unseen_and_mostly_best(model):
+def test_approximate_lists_are_full_unseen_and_mostly_best(model):
     dense = Dense.of(model.users, model.items, ROWS)
-    exact, lists = dense.lists(ROWS, 10), rows_of(model.recommend_from_shortlist())
+    exact, lists = dense.lists(ROWS, 10), rows_of(model.recommend_approximately(block_width=16))
     unseen = {(user, item): score for user, _, item, score in dense.lists(ROWS, 1000)}
     tenth_best = {user: score for user, _, _, score in exact}
     good = [unseen[user, item] >= tenth_best[user] - 1e-9 for user, _, item, _ in lists]
