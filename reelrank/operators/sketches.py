@@ -7,7 +7,7 @@ from reelrank.functions.statistics import relative_change
 from reelrank.functions.times import epoch_hour, hour_start, utc_date, week_start
 from reelrank.operators.drift import TOP_LABELS
 from reelrank.operators.kpis import dated_responses
-from reelrank.scratch import materialize, materialize_counted
+from reelrank.scratch import materialize, materialize_counted, materialize_measured
 
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1_000
@@ -36,8 +36,8 @@ def daily_latency_percentiles(responses: DataFrame) -> DataFrame:
 def frequent_items(interactions: DataFrame, top: int = TOP_LABELS) -> DataFrame:
     """The ``top`` items by estimated share of events, from one frequent-items sketch per task.
 
-    The sketch only reports items that stand out from its error. If there are too few, all others
-    have a negligible share, and the first by id fill the list with an estimate of 0.
+    The sketch only reports items that stand out from its error. If there are too few, the shares
+    are too even for a sketch to rank, and a second pass counts them all.
     """
     # Merging in two steps keeps the sketches of a very large scan from all meeting in one task.
     merged_once = interactions.groupBy(F.spark_partition_id() % MERGE_TASKS).agg(
@@ -54,9 +54,11 @@ def frequent_items(interactions: DataFrame, top: int = TOP_LABELS) -> DataFrame:
         )
     )
     if found < top:
-        others = interactions.select("item_id").distinct().join(shares, "item_id", "anti")
-        filler = others.orderBy("item_id").limit(top - found).withColumn("share", F.lit(0.0))
-        shares = shares.unionByName(filler)
+        counts, measured = materialize_measured(
+            interactions.groupBy("item_id").count(), events=F.zeroifnull(F.sum("count"))
+        )
+        share = (F.col("count") / measured["events"]).alias("share")
+        shares = counts.orderBy(F.desc("count"), "item_id").limit(top).select("item_id", share)
     ordered = shares.selectExpr("sort_array(collect_list((-share AS order, item_id, share))) items")
     return ordered.selectExpr("posexplode(items)").selectExpr(
         "pos + 1 AS rank", "col.item_id", "col.share"

@@ -25,21 +25,13 @@ def topics_of(spark: SparkSession, data_dir: str) -> FolderTopics:
 
 
 def replies_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw replies. They are costly to parse, so a table of few files is dealt to all cores."""
-    replies = read_table(spark, data_dir, "api_replies")
-    cores = spark.sparkContext.defaultParallelism
-    if len(replies.inputFiles()) < cores:
-        return replies.repartition(cores, "request_id")
-    return replies
+    return read_table(spark, data_dir, "api_replies")
 
 
 def snapshot_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw watches and ratings that are not yet in the interactions table."""
-    return combine_events(
-        read_table(spark, data_dir, "watch_snapshots"), read_table(
-            spark, data_dir, "rate_snapshots"
-        )
-    )
+    tables = ("watch_snapshots", "rate_snapshots")
+    return combine_events(*(read_table(spark, data_dir, name) for name in tables))
 
 
 def restore_snapshots(spark: SparkSession, data_dir: str, base: str) -> SnapshotFolders:

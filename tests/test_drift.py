@@ -125,3 +125,10 @@ def test_estimated_latency_percentiles(spark, data_dir):
         for fraction, estimate in zip((0.5, 0.95), percentiles):
             assert (values < estimate).sum() <= (fraction + 0.01) * count + 1
             assert (values <= estimate).sum() >= (fraction - 0.01) * count - 1
+
+
+def test_items_too_even_for_the_sketch_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TRACKED_ITEMS", 20)
+    events = spark.range(3020).selectExpr("string(3999 - id % 3000) AS item_id")
+    expected = [(rank, str(3979 + rank), 2 / 3020) for rank in range(1, 21)]
+    assert_same_rows(sketches.frequent_items(events), expected)
