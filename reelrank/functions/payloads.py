@@ -1,26 +1,38 @@
-"""Strict decoding of JSON payloads, and their encoding."""
+"""Strict decoding of JSON payloads, and their encoding.
+
+A payload is parsed once, into text fields. The few values that this leaves in doubt, such as a
+number that the parser may have respelled, are settled by a second look at the payload.
+"""
+
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _DECIMAL_TEXT = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
-_JAVA_EXPONENT = r"\A-?\d\.\d+E(?:-4|\d|1[0-5])\z"
+# Text that no sender can know, and that no payload therefore holds.
+_SEAL = secrets.token_hex(8)
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|-(?!\d)|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+_MAY_BE_RESPELLED = r'\A(?:[\[{]|0\z|-?\d+\.\d|"?-?Infinity)'
+_MAY_BE_NO_STRING = r'\A(?:[\[{"\d+-]|true\z|false\z|NaN\z|I)'
 
 
-def with_json_body(rows: DataFrame, payload: Column, fields: str) -> DataFrame:
-    """Add ``body``: the ``fields`` of a payload that is exactly one UTF-8 JSON object, or null.
+def with_json_body(rows: DataFrame, payload: Column, *fields: str) -> DataFrame:
+    """Add ``body``: the ``fields``, as text, of a payload that is one UTF-8 JSON object, or null.
 
-    Declare fields as ``string``, which takes any value as its JSON text, or as ``variant`` where
-    the JSON type matters. ``from_json`` alone ignores whatever follows the first value, so the
-    payload is parsed inside a wrapper that only comes out whole if nothing does.
+    ``from_json`` alone ignores whatever follows the first value. So the payload is parsed between
+    two seals in an array, which comes out whole only if the payload is exactly one value.
     """
-    text = payload.cast("string")
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"all":['), text, F.lit('],"end":1}')))
-    schema = f"all array<struct<{fields}>>, end int, broken string"
-    parsed = rows.withColumn("body", computed_once(F.from_json(wrapped, schema, _PARSER_OPTIONS)))
-    is_whole = "body.broken IS NULL AND body.end = 1 AND size(body.all) = 1"
-    return parsed.withColumn("body", F.expr(f"if({is_whole}, get(body.all, 0), NULL)"))
+    text, seal = payload.cast("string"), f'{{"_seal":"{_SEAL}"}}'
+    wrapped = F.concat(F.lit(f'{{"all":[{seal},'), text, F.lit(f",{seal}]}}"))
+    declared = ", ".join(f"`{name}` string" for name in (*fields, "_seal"))
+    schema = f"all array<struct<{declared}>>, broken string"
+    parsed = F.from_json(F.when(F.is_valid_utf8(text), wrapped), schema, _PARSER_OPTIONS)
+    first, body, last = (F.get("body.all", place) for place in range(3))
+    is_whole = F.col("body.broken").isNull() & (first["_seal"] == _SEAL) & (last["_seal"] == _SEAL)
+    return rows.withColumn("body", computed_once(parsed)).withColumn("body", F.when(is_whole, body))
 
 
 def computed_once(expression: Column) -> Column:
@@ -28,16 +40,37 @@ def computed_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def as_text(value: Column, payload: Column) -> Column:
-    """A ``string`` field as it was sent: the parser respells 1744605047.5 as 1.7446050475E9."""
-    has_exponent = value.contains("E") & value.rlike(_JAVA_EXPONENT)
-    respelled = has_exponent & ~F.contains(payload.cast("string"), value)
-    digits = value.try_cast("decimal(38,21)").cast("string")
-    return F.when(respelled, F.regexp_replace(digits, r"(?<=\d)0+\z", "")).otherwise(value)
+def text_field(name: str, payload: Column) -> Column:
+    """A field of ``body``: a string's content, or any other value's JSON text.
+
+    Numbers keep the spelling they were sent in, where the parser would turn 1.50 into 1.5.
+    """
+    value = F.col("body")[name]
+    quoted = F.regexp_replace(payload.cast("string"), _NEXT_NUMBER, f'$1"{_SEAL}$2"')
+    sealed = F.from_json(quoted, f"`{name}` string")[name]
+    as_sent = F.regexp_replace(sealed, f'"?{_SEAL}([^"]*)"?', "$1")
+    return F.when(value.rlike(_MAY_BE_RESPELLED), as_sent).otherwise(value)
+
+
+def string_field(name: str, payload: Column) -> Column:
+    """A field of ``body`` if it was sent as a JSON string; else null."""
+    value = F.col("body")[name]
+    return F.when(~value.rlike(_MAY_BE_NO_STRING) | _sent_as_string(name, payload), value)
+
+
+def boolean_field(name: str, payload: Column) -> Column:
+    """A field of ``body`` if it was sent as ``true`` or ``false``, without quotes; else null."""
+    value = _unless_string(name, payload, '"true"', '"false"')
+    return F.when(value.isin("true", "false"), F.col("body")[name] == "true")
+
+
+def array_field(name: str, payload: Column) -> Column:
+    """The JSON text of a field of ``body`` if it was sent as an array; else null."""
+    return F.when(F.col("body")[name].startswith("["), _unless_string(name, payload, '"['))
 
 
 def as_number(value: Column) -> Column:
-    """A ``string`` field that holds a number or decimal text, as a double; else null."""
+    """A field that holds a number or decimal text, as a double; else null."""
     return F.when(value.rlike(_DECIMAL_TEXT), value.try_cast("double"))
 
 
@@ -50,11 +83,20 @@ def as_whole_number(value: Column) -> Column:
     )
 
 
-def only_if_type(value: Column, sql_type: str) -> Column:
-    """A ``variant`` field if it is a JSON ``string`` or ``boolean``, as named; else null."""
-    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
-
-
 def to_payload(*fields: Column) -> Column:
     """One UTF-8 JSON object of the fields, with nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+
+
+def _unless_string(name: str, payload: Column, *spellings: str) -> Column:
+    """A field, unless it is a string. Only an escape or one of the ``spellings`` can make it so."""
+    text = payload.cast("string")
+    in_doubt = text.contains("\\u")
+    for spelling in spellings:
+        in_doubt |= text.contains(spelling)
+    return F.when(~(in_doubt & _sent_as_string(name, payload)), F.col("body")[name])
+
+
+def _sent_as_string(name: str, payload: Column) -> Column:
+    typed = F.from_json(payload.cast("string"), f"`{name}` variant")[name]
+    return F.schema_of_variant(typed).eqNullSafe("STRING")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.payloads import as_number, as_text, with_json_body
+from reelrank.functions.payloads import as_number, text_field, with_json_body
 from reelrank.functions.times import parse_time, utc_date
 from reelrank.operators.interactions import build_interactions
 
@@ -11,7 +11,6 @@ EVENT_TYPES = ("watch", "rate")
 MIN_RATING, MAX_RATING = 0, 5
 
 _REQUIRED_FIELDS = ("user_id", "item_id", "timestamp")
-_EVENT_FIELDS = "user_id string, item_id string, timestamp string, rating string"
 
 
 def is_valid_rating(rating: Column) -> Column:
@@ -33,13 +32,13 @@ def decode_events(messages: DataFrame) -> DataFrame:
         "bad_rating": is_rating & body["rating"].isNotNull() & ~is_valid_rating(rating),
     }
     named_faults = F.array(*(F.when(found, name).otherwise("") for name, found in faults.items()))
-    return with_json_body(messages, payload, _EVENT_FIELDS).select(
+    return with_json_body(messages, payload, *_REQUIRED_FIELDS, "rating").select(
         *messages.columns,
         F.when(is_rating, "rate").otherwise("watch").alias("event_type"),
-        as_text(body["user_id"], payload).alias("user_id"),
-        as_text(body["item_id"], payload).alias("item_id"),
+        text_field("user_id", payload).alias("user_id"),
+        text_field("item_id", payload).alias("item_id"),
         rating.alias("rating"),
-        as_text(body["timestamp"], payload).alias("ts"),
+        text_field("timestamp", payload).alias("ts"),
         F.when(body.isNull(), F.lit(["bad_payload"]))
         .otherwise(F.array_remove(named_faults, ""))
         .alias("reasons"),

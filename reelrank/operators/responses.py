@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.payloads import (
+    array_field,
     as_number,
-    as_text,
     as_whole_number,
-    only_if_type,
+    boolean_field,
+    string_field,
+    text_field,
     to_payload,
     with_json_body,
 )
@@ -33,12 +35,7 @@ NOT_NEGATIVE_COLUMNS = ("num_results", "latency_ms")
 # Columns that go by another name in messages.
 FIELD_NAMES = {"ts": "timestamp", "error_text": "error"}
 
-_REQUEST_FIELDS = "request_id string, timestamp string, user_id string, k string"
-_RESPONSE_FIELDS = (
-    "request_id string, timestamp string, user_id string, model string, num_results string, "
-    "personalized variant, latency_ms string, status_code string, error string"
-)
-_REPLY_FIELDS = "model variant, personalized variant, recommendations variant"
+_RESPONSE_FIELDS = [FIELD_NAMES.get(name, name) for name in RESPONSE_COLUMNS]
 
 
 class InvalidResponses(ValueError):
@@ -52,13 +49,15 @@ class InvalidResponses(ValueError):
 
 def with_reply_body(replies: DataFrame) -> DataFrame:
     """Add ``body``, the parsed ``reply_body``; null unless that is one complete JSON object."""
-    return with_json_body(replies, F.col("reply_body"), _REPLY_FIELDS)
+    return with_json_body(replies, F.col("reply_body"), "model", "personalized", "recommendations")
 
 
 def served_items() -> Column:
     """The item ids that a ``body`` lists, best first; null for an entry without one."""
-    entries = F.try_variant_get("body.recommendations", "$", "array<struct<item_id: string>>")
-    return entries["item_id"]
+    listed, entry = array_field("recommendations", F.col("reply_body")), "struct<item_id: string>"
+    # One entry that is no object fails the whole list, which is then read entry by entry.
+    one_by_one = F.transform(F.from_json(listed, "array<string>"), lambda x: F.from_json(x, entry))
+    return F.coalesce(F.from_json(listed, f"array<{entry}>"), one_by_one)["item_id"]
 
 
 def served_candidates(replies: DataFrame) -> DataFrame:
@@ -72,9 +71,10 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
     """One response event per call. A call without a status or a readable body has failed."""
     failed = F.col("status_code").isNull() | F.col("body").isNull()
     why = F.when(F.col("status_code").isNull(), "no reply").otherwise("reply is not a JSON object")
-    model = F.coalesce(only_if_type(F.col("body.model"), "string"), F.lit("unknown"))
-    results = F.array_size(served_items())
-    personalized = only_if_type(F.col("body.personalized"), "boolean")
+    reply = F.col("reply_body")
+    model = F.coalesce(string_field("model", reply), F.lit("unknown"))
+    results = F.json_array_length(array_field("recommendations", reply))
+    personalized = boolean_field("personalized", reply)
     return with_reply_body(replies).select(
         "request_id",
         to_epoch_seconds(F.col("finished_at")).alias("ts"),
@@ -97,12 +97,12 @@ def encode_messages(events: DataFrame) -> DataFrame:
 def decode_requests(messages: DataFrame) -> DataFrame:
     """The requests among messages. A ``k`` that is no integer becomes 0, which serving refuses."""
     payload, body = F.col("payload"), F.col("body")
-    parsed = with_json_body(messages, payload, _REQUEST_FIELDS)
+    parsed = with_json_body(messages, payload, "request_id", "timestamp", "user_id", "k")
     k = F.when(body["k"].isNotNull(), F.zeroifnull(as_whole_number(body["k"]).try_cast("int")))
     return parsed.where(body["request_id"].isNotNull()).select(
-        as_text(body["request_id"], payload).alias("request_id"),
+        text_field("request_id", payload).alias("request_id"),
         as_number(body["timestamp"]).alias("ts"),
-        as_text(body["user_id"], payload).alias("user_id"),
+        text_field("user_id", payload).alias("user_id"),
         k.alias("k"),
     )
 
@@ -113,19 +113,19 @@ def decode_responses(messages: DataFrame) -> DataFrame:
     A field that is absent or cannot take its column's type is null. Nothing is validated.
     """
     payload, body = F.col("payload"), F.col("body")
-    parsed = with_json_body(messages, payload, _RESPONSE_FIELDS)
+    parsed = with_json_body(messages, payload, *_RESPONSE_FIELDS)
     return parsed.select(
         "partition_id",
         "msg_offset",
-        as_text(body["request_id"], payload).alias("request_id"),
+        text_field("request_id", payload).alias("request_id"),
         as_number(body["timestamp"]).alias("ts"),
-        as_text(body["user_id"], payload).alias("user_id"),
-        as_text(body["model"], payload).alias("model"),
+        text_field("user_id", payload).alias("user_id"),
+        text_field("model", payload).alias("model"),
         as_whole_number(body["num_results"]).alias("num_results"),
-        only_if_type(body["personalized"], "boolean").alias("personalized"),
+        boolean_field("personalized", payload).alias("personalized"),
         as_whole_number(body["latency_ms"]).alias("latency_ms"),
         as_whole_number(body["status_code"]).alias("status_code"),
-        as_text(body["error"], payload).alias("error_text"),
+        text_field("error", payload).alias("error_text"),
         body.isNotNull().alias("decodable"),
     )
 

@@ -64,6 +64,7 @@ def test_only_one_whole_json_object_is_a_body(spark):
         *(None, b"", b"null", b"17", b'"ok"', b'""', b"[]", b'[{"a":1}]', b'{"a":', b'{"a":1,}'),
         *(b"{'a':1}", b'{"a":1} x', b'{"a":1}{"a":2}', b'{"a":1},{"a":2}', b'{"a":1}]}'),
         *(b'{"a":1}}', b'{"a":1},', b'{"a":01}', b'{"a":"\xfc"}', b'{"a":1,"b":[1,}'),
+        *(b'{"a":1}],"x":[1', b'{"a":1},{}]} x', b'1],"all":[{},{"a":1}', b'{"a":1}],"x":[{}'),
     ]
     whole = {
         b' {"a": 7}\n': ("7",),
@@ -71,7 +72,8 @@ def test_only_one_whole_json_object_is_a_body(spark):
         b'{"a":[1, true]}': ("[1,true]",),
     }
     table = small_table(spark, [(payload,) for payload in [*broken, *whole]], "payload binary")
-    parsed = payloads.with_json_body(table, F.col("payload"), "a string")
+    parsed = payloads.with_json_body(table, F.col("payload"), "a")
+    parsed = parsed.withColumn("body", F.col("body").dropFields("_seal"))
     assert dict(rows_of(parsed)) == {**dict.fromkeys(broken), **whole}
 
 

@@ -69,6 +69,19 @@ def test_values_that_are_not_text_become_their_json_text(spark):
     ]
 
 
+def test_numbers_keep_the_spelling_they_were_sent_in(spark):
+    spellings = ["1.50", "1e3", "-2E+07", "12345678901234567890.5", "1e999", "-0", '[1.10,"2.0"]']
+    template = '{"note": "\\" 3.10", "user_id": %s, "item_id": "1.50", "n": 2.0, "timestamp": %s}'
+    payloads = [template % (spelling, spelling) for spelling in spellings]
+    decoded = events.valid_events(events.decode_events(message_table(spark, "vod.watch", payloads)))
+    assert in_order(decoded, "user_id", "item_id", "ts") == [(s, "1.50", s) for s in spellings]
+
+
+def test_a_payload_cannot_close_what_it_is_parsed_in(spark):
+    table = message_table(spark, "vod.watch", [json.dumps(EVENT) + '],"x":[1'])
+    assert in_order(events.decode_events(table), "reasons") == [(["bad_payload"],)]
+
+
 def test_quarantine_keeps_the_original_bytes(spark, tmp_path):
     topics = topics_with(spark, tmp_path, "vod.watch", [EVENT, b'{"city": "\xfc"}'])
     quarantine = messages.quarantine_rejects(topics, str(tmp_path / "quarantine"))
@@ -142,6 +155,20 @@ def test_replies_are_flattened_whatever_their_body(spark):
     )
 
 
+def test_a_repeated_key_does_not_fail_a_reply(spark):
+    bodies = [
+        '{"model": "7", "recommendations": [{"item_id": "a", "score": 1, "score": 2}]}',
+        '{"model": {"x": 1, "x": 2}, "personalized": true, "note": "true", '
+        '"recommendations": ["[", {"item_id": "a", "item_id": "b"}]}',
+    ]
+    rows = [(f"r{n}", "u", START, START, 200, body, None) for n, body in enumerate(bodies)]
+    replies = small_table(spark, rows, schemas.REPLIES)
+    flattened = responses.flatten_replies(replies).select("model", "num_results", "personalized")
+    assert_same_rows(flattened, [("7", 1, False), ("unknown", 2, True)])
+    candidates = [("r0", "u", 1, "a"), ("r1", "u", 2, "b")]
+    assert_same_rows(responses.served_candidates(replies), candidates)
+
+
 def test_published_messages_decode_to_their_rows(spark, tmp_path):
     requests = [
         (f"r{n}", 1744590792.949271 + n, user, n or None) for n, user in enumerate(AWKWARD_IDS)

@@ -1,12 +1,17 @@
 """Properties of physical plans that only matter at scale."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from reelrank.models.als.item_index import ItemIndex
+from reelrank.models.als.scoring import best_items
+from reelrank.models.item_item import ItemItemModel
 from reelrank.models.popularity import PopularityModel
 from reelrank.operators.holdout import last_events
 from reelrank.operators.routing import route_requests
 from reelrank.operators.serving import answer_requests
 from reelrank.plans import ingest, service
+from reelrank.scratch import materialize
 from reelrank.sources.tables import read_table
 from tests.helpers import plan_of
 from tests.samples import history_table, watches
@@ -15,7 +20,7 @@ from tests.samples import history_table, watches
 def test_payloads_are_parsed_once_and_only_for_the_wanted_topics(spark, data_dir):
     plan = plan_of(ingest.ingest_quality_report(spark, data_dir))
     assert "PushedFilters: [In(topic, [vod.rate,vod.watch])]" in plan
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(all,") == 1
 
 
 def test_scans_read_only_the_columns_they_need(spark, data_dir):
@@ -33,7 +38,9 @@ def test_routing_by_a_short_timeline_needs_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(route_requests(*tables))
 
 
-def test_one_accounts_requests_are_split_over_tasks(spark, configure):
+@pytest.fixture
+def splitting_hot_keys(configure):
+    """Lower Spark's limits for a skewed partition to what a small table reaches."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,6 +51,37 @@ def test_one_accounts_requests_are_split_over_tasks(spark, configure):
             "spark.sql.shuffle.partitions": "40",
         }
     )
+
+
+@pytest.mark.parametrize("step", ["item-item fit", "item-item lists", "als lists", "popularity"])
+def test_one_titles_viewers_are_split_over_tasks(spark, splitting_hot_keys, monkeypatch, step):
+    title = "if(id % 3 = 0, 'hit', string(id % 400)) AS item_id"
+    rows = spark.range(30_000).selectExpr("md5(string(id div 2)) user_id", title)
+    history = materialize(rows.withColumns({"events": F.lit(1), "weight": F.lit(1.0)}))
+    factors = F.array(F.lit(1.0).cast("float")).alias("factors")
+    users, items = (history.select(side, factors).distinct() for side in ("user_id", "item_id"))
+    model = ItemItemModel.fit(history) if step == "item-item lists" else None
+    plans, frame_type = [], type(history)
+    writer_of = frame_type.write.fget
+
+    def run(table):
+        table.toArrow()
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return table
+
+    monkeypatch.setattr(frame_type, "write", property(lambda table: writer_of(run(table))))
+    {
+        "item-item fit": lambda: ItemItemModel.fit(history),
+        "item-item lists": lambda: model.recommend(history, 1),
+        "als lists": lambda: best_items(
+            users.withColumn("k", F.lit(1)), ItemIndex.of(items), rows.select("user_id", "item_id")
+        ),
+        "popularity": lambda: run(PopularityModel.fit(history).recommend(history, 1)),
+    }[step]()
+    assert any("Join(skew=true) [item_id" in plan for plan in plans)
+
+
+def test_one_accounts_requests_are_split_over_tasks(spark, splitting_hot_keys):
     history = history_table(spark, watches(monitor="i1", other="i1 i2"))
     requests = spark.range(60_000).select(
         F.md5(F.col("id").cast("string")).alias("request_id"),
