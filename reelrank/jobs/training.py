@@ -44,8 +44,11 @@ def fit_models(history: DataFrame, names: Iterable[str] = MODEL_NAMES) -> dict[s
 def train_models(
     interactions: DataFrame, model_dir: str, names: Iterable[str] = MODEL_NAMES
 ) -> dict[str, Recommender]:
-    """Fit models on all interactions, save each with its metadata, and return them as saved."""
-    spark, names = interactions.sparkSession, list(names)
+    """Fit models on all interactions, save each with its metadata, and return them as saved.
+
+    Each model's ``train_seconds`` includes the scan and aggregation that they share.
+    """
+    spark, names, started = interactions.sparkSession, list(names), time.perf_counter()
     if names == ["popularity"]:
         # Popularity ignores users, and without them the history is one row per item.
         interactions = interactions.withColumn("user_id", F.lit(""))
@@ -53,7 +56,6 @@ def train_models(
 
     def train(name: str) -> Recommender:
         folder = model_folder(spark, model_dir, name, replacing=True)
-        started = time.perf_counter()
         model = MODEL_TYPES[name].fit(history)
         save_model(folder, model, time.perf_counter() - started, events)
         return MODEL_TYPES[name].load(folder)
@@ -84,7 +86,8 @@ def update_item_item(model_dir: str, interactions: DataFrame, events: DataFrame)
     folder = model_folder(spark, model_dir, "item_item")
     model: ItemItemModel = load_model(spark, model_dir, "item_item")
     new_history, facts = _unapplied(folder, events)
-    history = to_history(interactions).drop("weight").unionByName(added_history(folder))
+    history = to_history(interactions).drop("weight")
+    history = history.unionByName(added_history(folder, new_history))
     increment = model.increment(history, new_history)
     if facts:
         save_increment(folder, increment, new_history, **facts)

@@ -6,14 +6,16 @@ from collections.abc import Iterable
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.functions.labels import MODEL_NAMES, require_known_model
 from reelrank.models.als import AlsModel
 from reelrank.models.base import Recommender
 from reelrank.models.item_item import ItemItemModel
+from reelrank.models.item_item.cooccurrence import add_stripes
 from reelrank.models.popularity import PopularityModel
 from reelrank.sources.reports import write_csv
-from reelrank.sources.table_set import TableSet
+from reelrank.sources.table_set import Addition, TableSet
 
 MODEL_TYPES = {kind.name: kind for kind in (PopularityModel, ItemItemModel, AlsModel)}
 
@@ -53,21 +55,22 @@ def save_increment(
 ) -> None:
     """Add an increment to a saved item-item model, and the events behind it to ``added_history``.
 
-    Usually only the changes are written. Once enough have piled up, they are merged in.
+    Only the changes are written.
     """
+    size = increment.items, increment.block_width
+    new_items = increment.catalog.where(F.col("item") >= ItemItemModel.load(folder).items)
+    additions = {
+        "catalog": Addition(new_items),
+        "stripes": Addition(increment.stripes, lambda stripes: add_stripes(stripes, *size)),
+        "history": Addition(new_history.select("user_id", "item_id", "events"), by_user=True),
+    }
     facts = {"model_name": increment.name, "parameters": increment.parameters(), **facts}
-    new_history = new_history.select("user_id", "item_id", "events")
-    if folder.needs_compaction("stripes"):
-        merged = ItemItemModel.load(folder).plus(increment).tables()
-        folder.commit({**merged, "history": added_history(folder).union(new_history)}, **facts)
-    else:
-        changes = {"stripes": increment.stripes, "history": new_history}
-        folder.commit({"catalog": increment.catalog}, changes, **facts)
-
-
-def added_history(folder: TableSet) -> DataFrame:
-    """The events that were added to a saved item-item model after it was fitted."""
-    return folder.read("history", "user_id string, item_id string, events bigint")
+    folder.commit(append=additions, **facts)
+
+
+def added_history(folder: TableSet, users: DataFrame) -> DataFrame:
+    """Events that were added to a saved item-item model, among them all those of ``users``."""
+    return folder.read_users("history", "user_id string, item_id string, events bigint", users)
 
 
 def load_model(spark: SparkSession, model_dir: str, name: str) -> Recommender:

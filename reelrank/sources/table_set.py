@@ -1,23 +1,43 @@
 """Tables that change together, such as those of one model."""
 
-from functools import partial
+import time
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelrank.session import concurrently
 from reelrank.sources import files
 from reelrank.sources.tables import empty_table
+from reelrank.sources.user_buckets import buckets_of, write_by_user
 
 MAX_PARTS = 16
+# How long readers can go on with a part after it was replaced.
+KEEP_REPLACED_SECONDS = 6 * 3600
+
+# The parts that this process wrote, by table set, each with the time it was replaced, if it was.
+_own_parts: dict[str, dict[str, float | None]] = {}
+
+
+@dataclass(frozen=True)
+class Addition:
+    """Rows to append, how to ``merge`` them with earlier ones, and if they are filed by user."""
+
+    rows: DataFrame
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    by_user: bool = False
 
 
 class TableSet:
     """A folder of Parquet tables and a ``metadata.json`` that names their current parts.
 
-    A commit writes new parts first and the metadata last, so a reader, or a job restarted after a
-    crash, sees all of a change or none of it. A table alternates between two slots when it is
-    replaced: the replacement may be computed from the table itself, earlier readers can finish,
-    and the folder never holds more than two generations. There must be one writer at a time.
+    A commit writes new parts, each in a folder of its own, and the metadata last. So a reader, or a
+    job restarted after a crash, sees all of a change or none of it, and no file changes under a
+    reader. A process removes the parts that it wrote itself, ``KEEP_REPLACED_SECONDS`` after it
+    replaced them; those of earlier runs stay. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, replacing: bool = False):
@@ -34,16 +54,13 @@ class TableSet:
     def parts(self, table: str) -> list[str]:
         return self.metadata.get("tables", {}).get(table, [])
 
-    def needs_compaction(self, table: str) -> bool:
-        """Whether so many parts were appended that the next change should rewrite the table."""
-        return len(self.parts(table)) >= MAX_PARTS
-
     def read(self, table: str, schema: str) -> DataFrame:
         """All rows of a table's current parts; none if it was never written."""
-        folders = [f"{self.path}/{table}/{part}" for part in self.parts(table)]
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._read(table, self.parts(table), StructType.fromDDL(schema))
+
+    def read_users(self, table: str, schema: str, users: DataFrame) -> DataFrame:
+        """Of a table that is filed by user, only the folders that hold ``users``."""
+        return buckets_of(self.read(table, f"{schema}, bucket int"), users)
 
     def verify(self) -> None:
         """Raise an ``OSError`` if files were lost, cut short or swapped since the last commit."""
@@ -54,7 +71,7 @@ class TableSet:
     def commit(
         self,
         replace: dict[str, DataFrame] | None = None,
-        append: dict[str, DataFrame] | None = None,
+        append: dict[str, Addition] | None = None,
         **facts,
     ) -> None:
         """Replace some tables, append to others and record ``facts``, all in one step."""
@@ -65,22 +82,58 @@ class TableSet:
         self._write(tables, {}, facts)
 
     def _write(self, replace: dict, append: dict, metadata: dict) -> None:
-        tables = dict(metadata.get("tables", {}))
-        for table in replace:
-            tables[table] = ["b0" if "a0" in self.parts(table) else "a0"]
-        for table in append:
-            parts = self.parts(table)
-            slot = "b" if "b0" in parts else "a"
-            tables[table] = [*parts, f"{slot}{len(parts)}"]
-        writes = [
-            partial(rows.write.parquet, f"{self.path}/{table}/{tables[table][-1]}", "overwrite")
-            for table, rows in {**replace, **append}.items()
-        ]
-        concurrently(self.spark, writes)
+        writes = [partial(self._new_part, *change) for change in replace.items()]
+        writes += [partial(self._append, *change) for change in append.items()]
+        written = zip([*replace, *append], concurrently(self.spark, writes))
+        tables = {**metadata.get("tables", {}), **dict(written)}
         metadata = {**metadata, "tables": tables, "size_bytes": self._size_bytes(tables)}
         files.write_json(self.spark, f"{self.path}/metadata.json", metadata)
         self.metadata = metadata
+        self._remove_expired()
+
+    def _append(self, table: str, addition: Addition) -> list[str]:
+        """Once parts pile up, the newest are merged, as far back as they are of a similar size.
+
+        A row is thus rewritten only a logarithmic number of times, and a large table not until the
+        additions are about as large.
+        """
+        parts, rows = self.parts(table), addition.rows
+        kept = len(parts)
+        if kept >= MAX_PARTS:
+            sizes, kept = [self._size_bytes({table: [part]}) for part in parts], kept - 1
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+            rows = addition.merge(rows.union(self._read(table, parts[kept:], rows.schema)))
+        return parts[:kept] + self._new_part(table, rows, addition.by_user)
+
+    def _new_part(self, table: str, rows: DataFrame, by_user: bool = False) -> list[str]:
+        part = uuid.uuid4().hex[:16]
+        (folder,) = self._folders({table: [part]})
+        if by_user:
+            write_by_user(rows, folder)
+        else:
+            rows.write.parquet(folder)
+        _own_parts.setdefault(self.path, {})[folder] = None
+        return [part]
+
+    def _read(self, table: str, parts: list[str], schema: StructType) -> DataFrame:
+        scans = [
+            self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+            for folder in self._folders({table: parts})
+        ]
+        return reduce(DataFrame.union, scans) if scans else empty_table(self.spark, schema.toDDL())
+
+    def _remove_expired(self) -> None:
+        own, now = _own_parts.get(self.path, {}), time.monotonic()
+        for folder in own.keys() - self._folders(self.metadata["tables"]):
+            own[folder] = own[folder] or now
+            if now - own[folder] >= KEEP_REPLACED_SECONDS:
+                filesystem, path = files.resolve(self.spark, folder)
+                filesystem.delete(path, True)
+                del own[folder]
+
+    def _folders(self, tables: dict[str, list[str]]) -> list[str]:
+        return [f"{self.path}/{table}/{part}" for table in tables for part in tables[table]]
 
     def _size_bytes(self, tables: dict[str, list[str]]) -> int:
-        folders = (f"{self.path}/{table}/{part}" for table in tables for part in tables[table])
-        return sum(files.size_bytes(self.spark, folder) for folder in folders)
+        return sum(files.size_bytes(self.spark, folder) for folder in self._folders(tables))

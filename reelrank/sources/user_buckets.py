@@ -1,0 +1,37 @@
+"""Tables filed by a hash of ``user_id``, so that a few users' rows are read without the rest.
+
+Buckets are the nodes of a binary tree over the hash, numbered from 1 at the root. Each table, or
+part of one, uses the level that suits its size, and a reader asks for its users' nodes on all.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.scratch import materialize_counted, temporary_tables
+
+DEEPEST_LEVEL = 16
+ROWS_PER_BUCKET = 100_000
+
+
+def write_by_user(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows in folders by their ``bucket``, and return them as read back."""
+    spark = rows.sparkSession
+    with temporary_tables(spark):
+        rows, count = materialize_counted(rows)
+        level = min(DEEPEST_LEVEL, (count // ROWS_PER_BUCKET).bit_length())
+        rows = rows.withColumn("bucket", F.shiftright(_leaf(), DEEPEST_LEVEL - level))
+        rows.hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def buckets_of(table: DataFrame, users: DataFrame) -> DataFrame:
+    """The folders of a table that hold ``users``. At most 2¹⁷ are named, however many they are."""
+    leaves = users.select(_leaf()).distinct().toArrow().column(0).to_pylist()
+    nodes = {leaf >> up for leaf in leaves for up in range(DEEPEST_LEVEL + 1)}
+    named = ", ".join(map(str, [0, *nodes]))
+    return table.where(f"coalesce(bucket, 1) IN ({named})").drop("bucket")
+
+
+def _leaf() -> Column:
+    leaves = 1 << DEEPEST_LEVEL
+    return F.pmod(F.xxhash64("user_id"), F.lit(leaves)).cast("int") + leaves

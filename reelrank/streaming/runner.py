@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.scratch import materialize, temporary_tables
-from reelrank.sources.table_set import TableSet
+from reelrank.sources.table_set import Addition, TableSet
 
 
 def start_stream(
@@ -70,12 +70,14 @@ class KeyedTable:
 
     A batch writes only the rows that it changes, and they are merged on reading and, now and then,
     on disk. A column takes its newest value, unless ``merge`` names an aggregate function for it.
+    One that is filed ``by_user`` can be read for a few users at little cost.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
     merge: dict[str, str] = field(default_factory=dict)
+    by_user: bool = False
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as of the last finished batch."""
@@ -98,14 +100,12 @@ class KeyedTable:
 
 def upsert(tables: TableSet, batch_id: int, changes: dict[KeyedTable, DataFrame]) -> None:
     """Commit one batch's changed rows, at most one per key, to several tables at once."""
-    replace, append = {}, {}
-    for table, rows in changes.items():
-        rows = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        if tables.needs_compaction(table.name):
-            replace[table.name] = table.merged(table.changes(tables).unionByName(rows))
-        else:
-            append[table.name] = rows
-    tables.commit(replace, append, batch_id=batch_id)
+    batch = F.lit(batch_id).cast("bigint")
+    additions = {
+        table.name: Addition(rows.withColumn("batch", batch), table.merged, table.by_user)
+        for table, rows in changes.items()
+    }
+    tables.commit(append=additions, batch_id=batch_id)
 
 
 def running_aggregate(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:

@@ -183,11 +183,14 @@ def test_ab_routed_recommendations(spark, tables):
     )
 
 
-def test_benchmark_models(spark, tables):
+def test_benchmark_models(spark, tables, saved_als, tmp_path):
     report = rows_of(training.benchmark_models(spark, tables))
     with_unseen_items = len({row[0] for row in brute_item_item_lists(ROWS, 1)})
     assert [row[0] for row in report] == ["als", "item_item", "popularity"]
     assert all(min(row[1:]) > 0 and row[3] == with_unseen_items for row in report)
+    for name, _, size, *_ in report:
+        saved = [path for path in (tmp_path / "models" / name).rglob("*") if path.is_file()]
+        assert size * 2**20 == sum(path.stat().st_size for path in saved)
 
 
 def test_event_publish(spark, tables):

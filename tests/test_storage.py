@@ -14,10 +14,10 @@ from pyspark.errors import PySparkException
 
 from reelrank import schemas, scratch
 from reelrank.jobs import prepare
-from reelrank.sources import files
+from reelrank.sources import files, table_set
 from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.snapshots import SnapshotFolders
-from reelrank.sources.table_set import TableSet
+from reelrank.sources.table_set import Addition, TableSet
 from reelrank.sources.tables import small_table
 from tests.helpers import assert_same_rows, at, rows_of
 from tests.samples import AWKWARD_IDS, EVENTS, interactions_table
@@ -132,9 +132,9 @@ def test_a_day_loaded_again_replaces_its_earlier_load(spark, tmp_path):
 
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
     TableSet(spark, str(tmp_path)).commit(
-        {"left": spark.range(2)}, {"right": spark.range(1)}, step=1
+        {"left": spark.range(2)}, {"right": Addition(spark.range(1))}, step=1
     )
-    failing = spark.range(1).selectExpr("if(id = 0, raise_error('stopped'), id) AS id")
+    failing = Addition(spark.range(1).selectExpr("if(id = 0, raise_error('stopped'), id) AS id"))
     with pytest.raises(PySparkException):
         TableSet(spark, str(tmp_path)).commit({"left": spark.range(5)}, {"right": failing}, step=2)
     tables = TableSet(spark, str(tmp_path))
@@ -143,13 +143,36 @@ def test_a_failed_commit_changes_nothing(spark, tmp_path):
     assert [tables.read(name, "id bigint").count() for name in ("left", "right")] == [2, 1]
 
 
-def test_a_table_can_be_replaced_from_itself_in_bounded_space(spark, tmp_path):
+def test_a_table_can_be_replaced_from_itself_in_bounded_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "KEEP_REPLACED_SECONDS", 0)
+    (tmp_path / "numbers" / "from an earlier run").mkdir(parents=True)
     tables = TableSet(spark, str(tmp_path))
     for _ in range(4):
-        tables.commit(append={"numbers": spark.range(1)})
+        tables.commit(append={"numbers": Addition(spark.range(1))})
         tables.commit({"numbers": tables.read("numbers", "id bigint").selectExpr("id + 1 AS id")})
     assert rows_of(tables.read("numbers", "id bigint")) == [(1,), (2,), (3,), (4,)]
-    assert len(list((tmp_path / "numbers").iterdir())) <= 4
+    left = {path.name for path in (tmp_path / "numbers").iterdir()}
+    assert left == {"from an earlier run", *tables.parts("numbers")}
+
+
+def test_a_reader_outlasts_any_number_of_replacements(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    tables.reset({"numbers": spark.range(1)})
+    early = tables.read("numbers", "id bigint")
+    for size in (2, 3, 4):
+        tables.reset({"numbers": spark.range(size)})
+    assert rows_of(early) == [(0,)]
+
+
+def test_small_additions_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "MAX_PARTS", 3)
+    tables = TableSet(spark, str(tmp_path))
+    tables.reset({"numbers": spark.range(100_000)})
+    (large,) = tables.parts("numbers")
+    for _ in range(6):
+        tables.commit(append={"numbers": Addition(spark.range(1))})
+    assert tables.parts("numbers")[0] == large and len(tables.parts("numbers")) <= 3
+    assert tables.read("numbers", "id bigint").count() == 100_006
 
 
 def test_a_document_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):
