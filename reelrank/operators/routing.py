@@ -15,6 +15,11 @@ from reelrank.functions.labels import (
 from reelrank.functions.times import to_epoch_seconds, utc_date
 from reelrank.operators.as_of import with_value_in_force
 
+PROVENANCE = (
+    "ab_bucket string, model_version string, "
+    "data_snapshot_id string, git_sha string, image_digest string"
+)
+
 
 @dataclass(frozen=True)
 class Build:

@@ -13,7 +13,7 @@ from reelrank.operators.events import (
     rejected_messages,
     valid_events,
 )
-from reelrank.operators.interactions import build_interactions
+from reelrank.operators.interactions import build_interactions, to_history
 from reelrank.session import concurrently
 from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.table_set import TableSet
@@ -27,6 +27,13 @@ RECENT_EVENTS = KeyedTable(
     "user_id string, item_id string, rating double, ts string",
     ("event_type", "recency"),
 )
+HISTORY = KeyedTable(
+    "history",
+    "user_id string, item_id string, events bigint, weight double",
+    ("user_id", "item_id"),
+    merge={"events": "sum", "weight": "sum"},
+    by_user=True,
+)
 
 _STREAMED_INTERACTIONS = (
     "event_type string, partition_id bigint, msg_offset bigint, "
@@ -56,9 +63,12 @@ def start_snapshot_ingest(
 
 
 def start_interaction_ingest(
-    topics: Topics, output_dir: str, interval: str | None = None
+    topics: Topics, output_dir: str, interval: str | None = None, keep_history: bool = False
 ) -> StreamingQuery:
-    """Append events to ``<output_dir>/interactions``, and the rest to ``<output_dir>/rejects``."""
+    """Append events to ``<output_dir>/interactions``, and the rest to ``<output_dir>/rejects``.
+
+    With ``keep_history`` they are also summed and filed by user, for ``ingested_history``.
+    """
 
     def store(decoded: DataFrame, batch_id: int) -> None:
         interactions = build_interactions(valid_events(decoded), "partition_id", "msg_offset")
@@ -66,6 +76,9 @@ def start_interaction_ingest(
             partial(append_batch, interactions, f"{output_dir}/interactions", batch_id),
             partial(append_batch, rejected_messages(decoded), f"{output_dir}/rejects", batch_id),
         ]
+        tables = TableSet(topics.spark, output_dir)
+        if keep_history and batch_id > tables.metadata.get("batch_id", -1):
+            writes.append(partial(upsert, tables, batch_id, {HISTORY: to_history(interactions)}))
         concurrently(topics.spark, writes)
 
     decoded = reject_unreadable_times(event_stream(topics))
@@ -77,6 +90,11 @@ def ingested_interactions(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_if_present(spark, f"{output_dir}/interactions", _STREAMED_INTERACTIONS)
 
 
+def ingested_history(spark: SparkSession, output_dir: str, users: DataFrame) -> DataFrame:
+    """History rows that add up to all that was ingested for ``users``, and some of other users."""
+    return TableSet(spark, output_dir).read_users(HISTORY.name, HISTORY.schema, users)
+
+
 def start_recent_events(
     topics: Topics, output_dir: str, keep: int = 100, interval: str | None = None
 ) -> StreamingQuery:

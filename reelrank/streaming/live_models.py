@@ -9,8 +9,9 @@ from reelrank.models.item_item import ItemItemModel
 from reelrank.models.popularity import PopularityModel
 from reelrank.models.store import added_history, model_folder, save_increment, save_updated_ranking
 from reelrank.operators.interactions import to_history, total_weight
-from reelrank.scratch import materialize
+from reelrank.scratch import materialize, new_folder
 from reelrank.sources.table_set import TableSet
+from reelrank.sources.user_buckets import buckets_of, write_by_user
 from reelrank.streaming.runner import KeyedTable, running_aggregate, start_upserts, upsert
 
 USER_ACTIVITY = KeyedTable(
@@ -61,13 +62,18 @@ def start_cooccurrence_updates(
 
     A user's new events pair up with all their earlier ones, including the interactions that the
     model was ``fitted_on``. Histories are kept in a table rather than in the stream's state, where
-    a busy user's would have to fit one value and be multiplied out by one task.
+    a busy user's would have to fit one value and be multiplied out by one task. They are filed by
+    user, so a batch reads only the folders of its own users.
     """
+    if fitted_on is not None:
+        fitted_history = to_history(fitted_on).drop("weight")
+        fitted_history = write_by_user(fitted_history, new_folder(fitted_on.sparkSession))
 
     def apply(folder: TableSet, batch: DataFrame, batch_id: int) -> None:
-        history, new_history = added_history(folder), materialize(to_history(batch))
+        new_history = materialize(to_history(batch))
+        history = added_history(folder, new_history)
         if fitted_on is not None:
-            history = history.unionByName(to_history(fitted_on).drop("weight"))
+            history = history.unionByName(buckets_of(fitted_history, new_history))
         increment = ItemItemModel.load(folder).increment(history, new_history)
         save_increment(folder, increment, new_history, **_facts_after(folder, batch, batch_id))
 

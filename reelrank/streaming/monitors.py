@@ -3,7 +3,7 @@
 No stream here has a watermark: a row counts however late it comes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,12 +43,6 @@ _DAILY_ITEMS = KeyedTable(
     ("snapshot_date", "label"),
     merge={"count": "sum"},
 )
-_RESPONSE_TIMES = KeyedTable(
-    "responses",
-    "request_id string, answered_at double, copies bigint",
-    ("request_id", "answered_at"),
-    merge={"copies": "sum"},
-)
 
 
 def start_arm_counters(
@@ -116,50 +110,29 @@ def start_request_matching(
 ) -> StreamingQuery:
     """Maintain ``REQUEST_OUTCOMES``: whether each request was answered within the timeout.
 
-    Spark's outer join of two streams needs a watermark, and would drop rows behind it. So each
-    batch instead recomputes the outcomes of the request ids in it, against what is stored. Only
-    stored rows near the batch's own times can match, and that filter skips older files.
+    Spark's outer join of two streams needs a watermark, and would drop rows behind it. So both
+    streams feed one aggregate by request id, whose state is the request and the time of each of its
+    responses. A batch touches only the entries of its own ids.
     """
 
-    def apply(tables: TableSet, batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("ts"), F.max("ts")).first()
-
-        def near(time: str, timeouts: int) -> Column:
-            margin = timeouts * timeout_seconds
-            return F.col(time).between(F.lit(first) - margin, F.lit(last) + margin)
-
-        new_requests = batch.where("is_request").drop("is_request")
-        new_responses = materialize(
-            batch.where("NOT is_request")
-            .groupBy("request_id", F.col("ts").alias("answered_at"))
-            .agg(F.count("*").alias("copies"))
-        )
-        reopened = (
-            REQUEST_OUTCOMES.changes(tables)
-            .where(near("ts", 2))
-            .join(new_responses.select("request_id").distinct(), "request_id", "semi")
-        )
-        asked = materialize(new_requests.union(reopened.select(*new_requests.columns)).distinct())
-        # This span is wider, so that it holds every match of every reopened request.
-        stored = _RESPONSE_TIMES.changes(tables).where(near("answered_at", 4))
-        outcomes = _match(asked, stored.drop("batch").union(new_responses), timeout_seconds)
-        upsert(tables, batch_id, {_RESPONSE_TIMES: new_responses, REQUEST_OUTCOMES: outcomes})
-
-    both = requests.selectExpr("request_id", "ts", "user_id", "true AS is_request").unionByName(
-        responses.selectExpr("request_id", "ts", "false AS is_request").dropna(),
-        allowMissingColumns=True,
+    def apply(tables: TableSet, changed: DataFrame, batch_id: int) -> None:
+        upsert(tables, batch_id, {REQUEST_OUTCOMES: changed})
+
+    asked = requests.select("request_id", F.struct("ts", "user_id").alias("request"))
+    answers = responses.selectExpr("request_id", "ts AS answered_at").dropna()
+    calls = (
+        asked.unionByName(answers, allowMissingColumns=True)
+        .groupBy("request_id")
+        .agg(F.min("request").alias("request"), F.collect_list("answered_at").alias("times"))
+        .where("request IS NOT NULL")
     )
-    return start_upserts(both, output_dir, apply, interval)
-
-
-def _match(requests: DataFrame, response_times: DataFrame, timeout_seconds: float) -> DataFrame:
-    wait = F.col("answered_at") - F.col("ts")
-    in_time = wait.between(0, timeout_seconds)
-    return (
-        requests.join(response_times, "request_id")
-        .where(in_time)
-        .unionByName(requests, allowMissingColumns=True)
-        .groupBy(*requests.columns)
-        .agg(F.zeroifnull(F.sum("copies")).alias("responses"), F.min(wait).alias("wait_seconds"))
-        .withColumn("answered", F.col("responses") > 0)
+    waits = F.transform("times", lambda time: time - F.col("request.ts"))
+    in_time = F.filter(waits, lambda wait: wait.between(0, timeout_seconds))
+    outcomes = calls.select(
+        "request_id",
+        "request.*",
+        F.size(in_time).cast("bigint").alias("responses"),
+        (F.size(in_time) > 0).alias("answered"),
+        F.array_min(in_time).alias("wait_seconds"),
     )
+    return start_upserts(outcomes, output_dir, apply, interval, "update")

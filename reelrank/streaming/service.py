@@ -10,17 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.functions.labels import DEFAULT_ACTIVE_MODEL, MODEL_NAMES
 from reelrank.jobs.training import retrain
 from reelrank.models.store import load_available_models
 from reelrank.operators.interactions import to_history
 from reelrank.operators.responses import decode_requests
+from reelrank.operators.routing import PROVENANCE, Build, stamp_provenance
 from reelrank.operators.serving import ANSWERS, answer_requests, refused_requests
-from reelrank.scratch import temporary_tables
+from reelrank.scratch import new_folder, temporary_tables
 from reelrank.session import concurrently
+from reelrank.sources import files
 from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.tables import read_if_present
 from reelrank.sources.topics import Topics
-from reelrank.streaming.ingest import ingested_interactions, start_interaction_ingest
+from reelrank.sources.user_buckets import buckets_of, write_by_user
+from reelrank.streaming.ingest import (
+    HISTORY,
+    ingested_history,
+    ingested_interactions,
+    start_interaction_ingest,
+)
 from reelrank.streaming.runner import append_batch, running_aggregate, start_stream
 
 
@@ -30,14 +39,26 @@ def start_serving(
     interactions: DataFrame,
     output_dir: str,
     interval: str | None = None,
+    active_model: str = DEFAULT_ACTIVE_MODEL,
+    build: Build = Build(),
 ) -> StreamingQuery:
-    """Append a response per request to ``<output_dir>/responses``, from the saved models.
+    """Append a response per request to ``<output_dir>/responses``, with its arm and build.
+
+    Each batch is answered by the models that are saved at that time. The histories are filed by
+    user once, at the start, and a batch reads only the folders of its own users.
 
     A request that is sent again, however late, is not answered again. Refused requests go to
     ``<output_dir>/refused``.
     """
-    models = load_available_models(requests.sparkSession, model_dir)
-    answer = partial(answer_requests, history=to_history(interactions), models=models)
+    spark = requests.sparkSession
+    history = write_by_user(to_history(interactions), new_folder(spark))
+
+    def answer(batch: DataFrame) -> DataFrame:
+        saved = [name for name in MODEL_NAMES if files.exists(spark, f"{model_dir}/{name}")]
+        models = load_available_models(spark, model_dir, saved)
+        responses = answer_requests(batch, buckets_of(history, batch), models)
+        return stamp_provenance(responses, active_model, build)
+
     return _start_answering(requests, answer, output_dir, interval)
 
 
@@ -57,6 +78,8 @@ class LiveService:
     stored_interactions: DataFrame
     registry: ModelRegistry
     output_dir: str
+    active_model: str = DEFAULT_ACTIVE_MODEL
+    build: Build = Build()
 
     def interactions(self) -> DataFrame:
         """The stored interactions, and all that were ingested so far."""
@@ -64,7 +87,8 @@ class LiveService:
         return self.stored_interactions.union(ingested.select(*self.stored_interactions.columns))
 
     def start_ingest(self, interval: str | None = None) -> StreamingQuery:
-        return start_interaction_ingest(self.topics, f"{self.output_dir}/ingest", interval)
+        output_dir = f"{self.output_dir}/ingest"
+        return start_interaction_ingest(self.topics, output_dir, interval, keep_history=True)
 
     def retrain(self, trained_at: datetime | None = None, **run: str) -> str:
         """Register a new version, fitted on the interactions up to now."""
@@ -73,15 +97,20 @@ class LiveService:
             return retrain(self.interactions(), self.registry, trained_at, **run)
 
     def start_serving(self, interval: str | None = None) -> StreamingQuery:
+        spark = self.topics.spark
+        stored = write_by_user(to_history(self.stored_interactions), new_folder(spark))
+
         @lru_cache(maxsize=1)
         def models_of(version_id: str | None) -> dict:
             model_dir = self.registry.model_dir(version_id)
-            return load_available_models(self.topics.spark, model_dir) if version_id else {}
+            return load_available_models(spark, model_dir) if version_id else {}
 
         def answer(requests: DataFrame) -> DataFrame:
             version_id = self.registry.latest_version()
-            history = to_history(self.interactions())
+            ingested = ingested_history(spark, f"{self.output_dir}/ingest", requests)
+            history = HISTORY.merged(buckets_of(stored, requests).unionByName(ingested))
             responses = answer_requests(requests, history, models_of(version_id))
+            responses = stamp_provenance(responses, self.active_model, self.build)
             return responses.withColumn("version_id", F.lit(version_id).cast("string"))
 
         requests = decode_requests(self.topics.stream("reco_requests"))
@@ -102,8 +131,8 @@ class LiveService:
                 self.retrain()
 
     def responses(self) -> DataFrame:
-        """The responses so far, each with the ``version_id`` that made it."""
-        schema = f"{ANSWERS}, version_id string"
+        """The responses so far, each with its arm, its build and the ``version_id`` behind it."""
+        schema = f"{ANSWERS}, {PROVENANCE}, version_id string"
         return served_responses(self.topics.spark, f"{self.output_dir}/serving", schema)
 
 

@@ -8,17 +8,19 @@ import pytest
 
 from reelrank import schemas
 from reelrank.jobs.training import train_models
+from reelrank.models.item_item import ItemItemModel
 from reelrank.models.store import load_model
+from reelrank.operators.routing import Build
 from reelrank.operators.serving import refused_requests
 from reelrank.plans import experiment_sql, ingest_sql, recommending_sql, streams, streams_sql
-from reelrank.sources import table_set
+from reelrank.sources import table_set, user_buckets
 from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.tables import read_table, small_table, stream_parquet, table_path
 from reelrank.sources.topics import FolderTopics
 from reelrank.streaming import ingest, live_models, monitors, runner, service
 from tests.helpers import assert_matches_sql, assert_same_rows, at
-from tests.samples import interactions_table, message_rows, watches
+from tests.samples import brute_similarities, interactions_table, message_rows, watches
 
 CASES = {
     streams.stream_ingest: (streams_sql.VALID_EVENTS, "topic_messages"),
@@ -140,6 +142,69 @@ def test_streamed_events_pair_with_those_a_model_was_fitted_on(spark, tmp_path):
     assert_same_rows(model.similarities(), [("i1", "i2", 2.0), ("i2", "i1", 2.0)])
 
 
+def test_serving_follows_a_model_that_another_stream_keeps_replacing(spark, tmp_path):
+    inboxes = {name: tmp_path / name for name in ("interactions", "reco_requests")}
+    for inbox in inboxes.values():
+        inbox.mkdir()
+    events, requests = (stream_parquet(spark, str(inboxes[n]), schemas.TABLES[n]) for n in inboxes)
+    models, output = str(tmp_path / "models"), str(tmp_path / "output")
+    nobody, build = interactions_table(spark, []), Build("v7", "abc1234", "sha256:1")
+    interval = "100 milliseconds"
+    updating = live_models.start_popularity_updates(events, models, interval)
+    serving = service.start_serving(requests, models, nobody, output, interval, build=build)
+    try:
+        for turn in range(1, 6):
+            arrivals = watches(fan=f"i{turn} " * turn), [(f"r{turn}", 1.0, "u2", 1)]
+            for name, rows, stream in zip(inboxes, arrivals, (updating, serving)):
+                table = small_table(spark, rows, schemas.TABLES[name]).coalesce(1)
+                table.write.parquet(str(inboxes[name]), "append")
+                stream.processAllAvailable()
+    finally:
+        updating.stop()
+        serving.stop()
+    stamp = ("treatment", "als", "v7", "abc1234", "sha256:1")
+    assert_same_rows(
+        spark.read.parquet(f"{output}/responses").drop("user_id", "model", "personalized", "batch"),
+        [(f"r{turn}", [(f"i{turn}", float(turn))], *stamp) for turn in range(1, 6)],
+    )
+
+
+def folders_read(rows) -> int:
+    """How many partition folders the scans behind some rows select."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(scans.apply(n).selectedPartitions().partitionCount() for n in range(scans.size()))
+
+
+def test_a_small_batch_reads_only_the_histories_of_its_own_users(spark, tmp_path, monkeypatch):
+    crowd = watches(**{f"u{number}": f"i{number % 7} i{number % 5}" for number in range(200)})
+    stored, inbox, read = interactions_table(spark, crowd), str(tmp_path / "inbox"), []
+    increment, answer = ItemItemModel.increment, service.answer_requests
+
+    def spying_on(function):
+        def spy(first, history, last):
+            read.append(folders_read(history))
+            return function(first, history, last)
+
+        return spy
+
+    monkeypatch.setattr(user_buckets, "ROWS_PER_BUCKET", 30)
+    monkeypatch.setattr(ItemItemModel, "increment", spying_on(increment))
+    monkeypatch.setattr(service, "answer_requests", spying_on(answer))
+    train_models(stored, str(tmp_path), ["item_item"])
+    for rows in (crowd, watches(u3="new")):
+        interactions_table(spark, rows).write.parquet(inbox, "append")
+        events = stream_parquet(spark, inbox, schemas.INTERACTIONS)
+        live_models.start_cooccurrence_updates(events, str(tmp_path), stored).awaitTermination()
+    small_table(spark, [("r", 1.0, "u3", 1)], schemas.REQUESTS).write.parquet(f"{inbox}-requests")
+    requests = stream_parquet(spark, f"{inbox}-requests", schemas.REQUESTS)
+    service.start_serving(requests, str(tmp_path), stored, f"{inbox}-answers").awaitTermination()
+
+    assert read == [16, 2, 1]
+    refit = brute_similarities(crowd * 2 + watches(u3="new"))
+    similarities = load_model(spark, str(tmp_path), "item_item").similarities()
+    assert_same_rows(similarities, [(*pair, value) for pair, value in refit.items()])
+
+
 def test_serving_picks_up_a_new_version_without_a_stop(spark, tmp_path):
     log = tmp_path / "log"
     log.mkdir()
@@ -148,6 +213,7 @@ def test_serving_picks_up_a_new_version_without_a_stop(spark, tmp_path):
         interactions_table(spark, watches(a="old")),
         ModelRegistry(spark, str(tmp_path / "registry")),
         str(tmp_path),
+        build=Build(git_sha="abc1234"),
     )
 
     def send(kind: str, *payloads: dict) -> None:
@@ -178,3 +244,4 @@ def test_serving_picks_up_a_new_version_without_a_stop(spark, tmp_path):
             ("under the second", second, [("hit", 2.0)]),
         ],
     )
+    assert_same_rows(live.responses().select("git_sha").distinct(), [("abc1234",)])
