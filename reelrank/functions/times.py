@@ -44,6 +44,17 @@ def _time_with_offset(text: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(clock_time) - east * 60 * MICROS_PER_SECOND)
 
 
+def time_text(value: Column, sql_type: str) -> Column:
+    """A stored time of any type as text: instants in UTC, and whole numbers as their digits."""
+    if sql_type == "timestamp":
+        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+    elif sql_type in ("float", "double"):
+        digits = F.when(value % 1 == 0, value.try_cast("bigint")).cast("string")
+        return F.coalesce(digits, value.cast("string"))
+    return value.cast("string")
+
+
 def is_plausible_epoch(seconds: Column) -> Column:
     return seconds.between(0, LATEST_EPOCH_SECONDS)
 

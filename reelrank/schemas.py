@@ -1,6 +1,8 @@
-"""Declared schemas of the input tables. Nothing is inferred from files."""
+"""Declared schemas of the input tables."""
 
 INTERACTIONS = "user_id string, item_id string, ts timestamp, interaction double, event_type string"
+# The names that a stored time column goes by; the first counts if a file has both.
+TIME_NAMES = ("timestamp", "ts")
 
 MESSAGES = (
     "partition_id bigint, msg_offset bigint, arrived_at timestamp, payload binary, topic string"
