@@ -3,6 +3,7 @@
 from reelrank.plans.shared_sql import (
     ACCEPTED_REQUESTS,
     REPLIES,
+    SNAPSHOTS,
     TOPIC_EVENTS,
     cooccurrence,
     ranked_lists,
@@ -51,3 +52,25 @@ SELECT request_id, accepted.user_id, if(bool_or(known), 'item_item', 'popularity
 FROM accepted LEFT JOIN lists
     ON lists.user_id = accepted.user_id AND rank <= k AND lists.model = 'item_item'
 GROUP BY request_id, accepted.user_id"""
+
+
+def _stored_lists(events: str) -> str:
+    return f"""WITH {ranked_lists(events, events, events)}
+SELECT user_id, coalesce(list(item_id ORDER BY rank) FILTER (rank IS NOT NULL), []) AS items
+FROM (SELECT DISTINCT user_id FROM {events})
+    LEFT JOIN (FROM lists WHERE rank <= 10 AND model = 'item_item') USING (user_id)
+GROUP BY user_id"""
+
+
+LIST_CHANGES = f"""WITH {SNAPSHOTS},
+all_events AS (
+    SELECT user_id, item_id, interaction FROM interactions
+    UNION ALL SELECT user_id, item_id, interaction FROM new_events)
+SELECT user_id,
+    CASE WHEN stored IS NULL THEN 'new' WHEN stored = items THEN 'same' ELSE 'changed' END
+        AS list_change,
+    items,
+    [item FOR item IN items IF NOT list_contains(coalesce(stored, []), item)] AS added,
+    [item FOR item IN coalesce(stored, []) IF NOT list_contains(items, item)] AS dropped
+FROM ({_stored_lists("all_events")})
+    LEFT JOIN ({_stored_lists("interactions")}) earlier(user_id, stored) USING (user_id)"""
