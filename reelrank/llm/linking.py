@@ -54,7 +54,7 @@ def link_similar(
     """``id, component`` for the items that are like another one.
 
     ``items`` is a written table of ``id, n_words, signature``. ``texts_of`` is given some of its
-    rows and adds the column ``text``.
+    rows and adds the column ``text``; it may repeat them.
     """
     signed = items.select("id", "n_words", "signature")
     members = map_batches(signed, partial(_memberships, scheme=scheme), MEMBERS)
@@ -66,7 +66,7 @@ def link_similar(
     crowded_keys = F.collect_list(F.when(F.isnotnull("blocks"), F.col("key"))).alias("crowded_keys")
     colliding = items.join(members.groupBy("id", "room").agg(crowded_keys), "id")
     colliding = texts_of(colliding).select("id", "room", "crowded_keys", "signature", "text")
-    verifier = _Verifier(materialize(colliding), scheme, similarity)
+    verifier = _Verifier(materialize(colliding.dropDuplicates(["id"])), scheme, similarity)
     components = connected_components(verifier.links(_overlapping_blocks(members)))
     if not any_crowded:
         return components

@@ -58,7 +58,7 @@ def test_crowded_buckets_lose_no_link(spark, like_a_cluster, configure):
     base = prose(5, 150)
     rows = [(number, edited(base, number, 1 + number % 6)) for number in range(70)]
     rows += [(100 + number, edited(text, -number, 3)) for number, text in rows[5::6]]
-    rows += [(200 + copy, rows[4][1]) for copy in range(40)]
+    rows += [(200 + copy, rows[4][1]) for copy in range(40)] + [rows[7]] * 50
     expected = brute_force(rows)
     assert 5 < len({row[2] for row in expected}) < 50
     assert_same_rows(near_duplicates(documents(spark, rows), block_rows=4), expected)
