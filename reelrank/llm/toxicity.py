@@ -74,6 +74,9 @@ SIGNS = {"@": "a", "$": "s", "!": "i"}
 BLANK, DROPPED, UNSEEN = ord(" "), 0, 0xFFFFFFFF
 
 MOST_TERMS = 20_000
+# An entry that ends in this is a stem, and matches every word that begins with it.
+STEM = "*"
+STEM_LENGTHS = range(3, 10)
 # A word is taken to be either neutral or, once in a thousand, toxic. A toxic word is this many
 # times as frequent in toxic documents as in others.
 TOXIC_WORD_PRIOR, TOXIC_WORD_LIFT = 1e-3, 40.0
@@ -106,6 +109,11 @@ class Folding:
         folded = folded[np.append(True, ~(blank[1:] & blank[:-1]))]
         return folded.tobytes().decode("utf-32-le").split("\n")[: len(texts)]
 
+    def entries(self, entries: list[str]) -> list[str]:
+        """Lexicon entries as the words that they match, with stems still marked."""
+        pairs = zip(self(entries), entries)
+        return [folded.strip() + STEM * entry.endswith(STEM) for folded, entry in pairs]
+
     @staticmethod
     def _fold(character: str) -> int:
         category = unicodedata.category(character)
@@ -116,7 +124,7 @@ class Folding:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weighted words and phrases, the phrases that excuse them, and a curve from weight to score.
+    """Weighted words, stems and phrases, phrases that excuse them, and a curve to the score.
 
     The log-odds of a text are ``curve`` times ``(1, log weight, log length)``, so its matched
     weight is divided by a power of its length. By default two insults in 200 words score about 0.5.
@@ -127,7 +135,10 @@ class ToxicityModel:
     curve: tuple[float, float, float] = (8.0, 4.0, -2.0)
 
     def matches(self, column: str = "text") -> Column:
-        """``weight, n_words`` of a whole text. Entries match whole words outside all exceptions."""
+        """``weight, n_words`` of a whole text.
+
+        Of the entries that match from one word on, outside all exceptions, the heaviest counts.
+        """
         return per_text(_Matcher(self).matches, MATCHES, column)
 
     def score(self, column: str = "text") -> Column:
@@ -147,21 +158,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """``start``, improved by the column ``toxic`` of at most ``most_examples`` documents.
 
-    Up to ``most_terms`` words join the lexicon, weighted by the probability that they are
-    toxic. The curve is fitted on a spare quarter of the examples, under the lexicon that the
+    Up to ``most_terms`` words and stems join the lexicon, weighted by how surely and purely they
+    are toxic. The curve is fitted on a spare quarter of the examples, under the lexicon that the
     others give. Copies of a text count once. Without labels the model stays as it is.
     """
     examples = labelled_texts(docs, labels, "toxic", most_examples).distinct()
     spare = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     examples = materialize(examples.withColumn("spare", spare))
     sums = {name: F.sum(name) for name in COUNTS}
-    terms = map_batches(examples, _count_terms, TERM_COUNTS).groupBy("term")
-    terms = terms.agg(*(total.alias(name) for name, total in sums.items()))
-    terms, totals = materialize_measured(terms, **sums)
+    summed = [total.alias(name) for name, total in sums.items()]
+    words = map_batches(examples, _count_terms, TERM_COUNTS).groupBy("term").agg(*summed)
+    words, totals = materialize_measured(words, **sums)
+    stems = words.withColumn("letters", F.explode(F.lit(list(STEM_LENGTHS))))
+    stem = F.concat(F.left("term", "letters"), F.lit(STEM)).alias("term")
+    stems = stems.where("letters <= length(term)").groupBy(stem).agg(*summed)
+    terms = words.union(materialize(stems.where("toxic + spare_toxic > 0")))
+    given = dict(zip(Folding().entries([*start.lexicon]), start.lexicon.values()))
 
     def learned_from(*parts: str) -> ToxicityModel:
         clean, toxic = ([part + name for part in parts] for name in ("clean", "toxic"))
-        given = dict(zip(map(str.strip, Folding()([*start.lexicon])), start.lexicon.values()))
         learned = _learn_terms(terms, totals, clean, toxic, given, most_terms)
         return replace(start, lexicon=given | learned)
 
@@ -196,8 +211,8 @@ class _Matcher:
     def _build(self) -> None:
         self.fold, self.automaton = Folding(), ahocorasick.Automaton()
         entries = {**self.model.lexicon, **dict.fromkeys(self.model.exceptions)}
-        for pattern, weight in zip(self.fold([*entries]), entries.values()):
-            if pattern.strip():
+        for entry, weight in zip(self.fold.entries([*entries]), entries.values()):
+            if (pattern := f" {entry} ".removesuffix(f"{STEM} ")).strip():
                 self.automaton.add_word(pattern, (len(pattern), weight))
         self.automaton.make_automaton()
 
@@ -206,13 +221,13 @@ class _Matcher:
             (end - length, -end, weight is not None, weight)
             for end, (length, weight) in self.automaton.iter(text)
         ]
-        total, excused_until = 0.0, -1
-        for _, negated_end, counts, weight in sorted(found):
+        heaviest, excused_until = {}, -1
+        for start, negated_end, counts, weight in sorted(found):
             if not counts:
                 excused_until = max(excused_until, -negated_end)
             elif -negated_end > excused_until:
-                total += weight
-        return total
+                heaviest[start] = max(weight, heaviest.get(start, 0.0))
+        return sum(heaviest.values())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -231,21 +246,27 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _learn_terms(
     terms: DataFrame, totals: dict, clean: list[str], toxic: list[str], given: dict, most_terms: int
 ) -> dict[str, float]:
-    """The likeliest toxic words and the ``given`` ones, by Bayes' rule on the named counts."""
+    """The likeliest toxic terms and the ``given`` ones, by Bayes' rule on the named counts.
+
+    A term loses weight if clean documents have more of it than they should of a toxic one.
+    """
     clean_uses, toxic_uses = (sum(totals[name] or 0 for name in names) for names in (clean, toxic))
     if not clean_uses or not toxic_uses:
         return {}
     share = toxic_uses / (clean_uses + toxic_uses)
     per_clean = -np.log(1 - share + share * TOXIC_WORD_LIFT)
     per_toxic = per_clean + np.log(TOXIC_WORD_LIFT)
-    evidence = sum(map(F.col, clean)) * per_clean + sum(map(F.col, toxic)) * per_toxic
+    in_clean, in_toxic = sum(map(F.col, clean)), sum(map(F.col, toxic))
+    evidence = in_clean * per_clean + in_toxic * per_toxic
+    expected = (in_clean + in_toxic) * share * np.exp(per_toxic)
+    purity = F.least(F.try_divide(in_toxic, expected), F.lit(1.0))
     is_given = F.col("term").isin(*given)
     log_odds = evidence + F.when(is_given, 2.0).otherwise(np.log(TOXIC_WORD_PRIOR))
     ranked = terms.where(is_given | (log_odds > -3)).where(F.length("term") <= 100)
     ranked = ranked.orderBy(is_given.desc(), log_odds.desc(), "term").limit(most_terms + len(given))
     return {
-        term: round(float(_logistic(odds)), 4) * max(given.get(term, 1.0), 1.0)
-        for term, odds in ranked.select("term", log_odds).collect()
+        term: round(float(_logistic(odds)) * pure**2, 4) * max(given.get(term, 1.0), 1.0)
+        for term, odds, pure in ranked.select("term", log_odds, purity).collect()
     }
 
 

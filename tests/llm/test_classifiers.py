@@ -94,7 +94,7 @@ def test_quality_with_no_label_or_one(spark, labels, score):
 
 
 def test_disguises_are_undone_and_exceptions_excuse_only_themselves(spark):
-    model = ToxicityModel({"idiot": 1.0, "trash": 0.5, "shut up": 2.0, "loser": 4.0})
+    model = ToxicityModel({"idiot": 1.0, "trash": 0.5, "shut up": 2.0, "loser": 4.0, "los*": 3.0})
     cases = {
         "You IDIOT!!": (1.0, 2),
         "1d10t, іdіоt and ｉｄｉｏｔ, id\u200biot": (4.0, 5),
@@ -102,6 +102,7 @@ def test_disguises_are_undone_and_exceptions_excuse_only_themselves(spark):
         "shut\n  up": (2.0, 2),
         "idiotic trashy closer": (0.0, 3),
         "a trash can, idiot-proof; take out the trash, trash": (0.5, 10),
+        "losers losing": (6.0, 2),
         "": (0.0, 0),
     }
     docs = documents(spark, [(None, text) for text in cases])
