@@ -82,7 +82,7 @@ def _spanning_links(rows: pa.RecordBatch, scheme: KeyScheme, similarity: Similar
     ones, others = pairs[:, np.argsort(pairs[0], kind="stable")]
     shingles, bounds = _shingle_sets(rows["text"], similarity.shingle_words)
     sizes, held = np.diff(bounds), np.zeros(shingles.max(initial=0) + 1, bool)
-    tiles, groups = run_bounds(rows["tile"].to_numpy()), np.arange(len(rows))
+    tiles, groups = run_bounds(rows["tile"].to_numpy()), rows["label"].to_numpy().copy()
     turns = run_bounds(ones)
     links = []
     for start, end, tile in zip(turns[:-1], turns[1:], owners_of(tiles, ones[turns[:-1]])):
