@@ -131,7 +131,12 @@ def test_als_fold_in(spark, tables, saved_als):
     known = ROWS + [row for row in NEW_ROWS if row[0] == "fresh" and row[1] != "premiere"]
     dense = saved_als(known)
     assert dense.users.keys() == counts_by_user(known).keys()
-    np.testing.assert_allclose(dense.x, dense.best_users(), atol=1e-3)
+    # A fit ends by solving the items for its users, and a newcomer is solved for those items.
+    is_new = np.equal(list(dense.users), "fresh")
+    trained = {user: vector for user, vector in dense.users.items() if user != "fresh"}
+    best_items = Dense(dense.items, trained, dense.weights[~is_new].T).best_users()
+    np.testing.assert_allclose(dense.y, best_items, atol=1e-3)
+    np.testing.assert_allclose(dense.x[is_new], dense.best_users()[is_new], atol=1e-3)
     assert_same_rows(lists, [row for row in dense.lists(known, 10) if row[0] == "fresh"])
 
 
