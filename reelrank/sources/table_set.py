@@ -81,6 +81,16 @@ class TableSet:
         """Make these the only tables and facts, in one step."""
         self._write(tables, {}, facts)
 
+    def remove_replaced(self, after_seconds: float = 0) -> None:
+        """Remove the parts that this process wrote, and replaced at least that long ago."""
+        own, now = _own_parts.get(self.path, {}), time.monotonic()
+        for folder in own.keys() - self._folders(self.metadata["tables"]):
+            own[folder] = own[folder] or now
+            if now - own[folder] >= after_seconds:
+                filesystem, path = files.resolve(self.spark, folder)
+                filesystem.delete(path, True)
+                del own[folder]
+
     def _write(self, replace: dict, append: dict, metadata: dict) -> None:
         writes = [partial(self._new_part, *change) for change in replace.items()]
         writes += [partial(self._append, *change) for change in append.items()]
@@ -89,7 +99,7 @@ class TableSet:
         metadata = {**metadata, "tables": tables, "size_bytes": self._size_bytes(tables)}
         files.write_json(self.spark, f"{self.path}/metadata.json", metadata)
         self.metadata = metadata
-        self._remove_expired()
+        self.remove_replaced(KEEP_REPLACED_SECONDS)
 
     def _append(self, table: str, addition: Addition) -> list[str]:
         """Once parts pile up, the newest are merged, as far back as they are of a similar size.
@@ -123,15 +133,6 @@ class TableSet:
         ]
         return reduce(DataFrame.union, scans) if scans else empty_table(self.spark, schema.toDDL())
 
-    def _remove_expired(self) -> None:
-        own, now = _own_parts.get(self.path, {}), time.monotonic()
-        for folder in own.keys() - self._folders(self.metadata["tables"]):
-            own[folder] = own[folder] or now
-            if now - own[folder] >= KEEP_REPLACED_SECONDS:
-                filesystem, path = files.resolve(self.spark, folder)
-                filesystem.delete(path, True)
-                del own[folder]
-
     def _folders(self, tables: dict[str, list[str]]) -> list[str]:
         return [f"{self.path}/{table}/{part}" for table in tables for part in tables[table]]
 

@@ -207,6 +207,7 @@ def test_a_stopped_fit_resumes_where_it_was(spark, tmp_path, monkeypatch):
     resumed = rows_of(als_upkeep.fit_with_progress(interactions, str(tmp_path / "b"), settings))
 
     assert saved_counts == [1, 2, 3, 4]
+    assert len(list((tmp_path / "b/als_progress/items").iterdir())) == 1
     np.testing.assert_allclose(resumed, unbroken, rtol=1e-5)
     saved = load_model(spark, str(tmp_path / "b"), "als")
     assert resumed[-1][1] == pytest.approx(Dense.of(saved.users, saved.items, ROWS).fit_loss())
