@@ -1,12 +1,17 @@
 """Properties of physical plans that only matter at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.models.als import AlsSettings
 from reelrank.models.als.item_index import ItemIndex
+from reelrank.models.als.iterations import objective_of
 from reelrank.models.als.scoring import best_items
 from reelrank.models.item_item import ItemItemModel
 from reelrank.models.popularity import PopularityModel
+from reelrank.operators.backtest import backtest_popularity
 from reelrank.operators.holdout import last_events
 from reelrank.operators.routing import route_requests
 from reelrank.operators.serving import answer_requests
@@ -53,16 +58,22 @@ def splitting_hot_keys(configure):
     )
 
 
-@pytest.mark.parametrize("step", ["item-item fit", "item-item lists", "als lists", "popularity"])
+@pytest.mark.parametrize(
+    "step", ["item-item fit", "item-item lists", "als lists", "objective", "popularity", "backtest"]
+)
 def test_one_titles_viewers_are_split_over_tasks(spark, splitting_hot_keys, monkeypatch, step):
     title = "if(id % 3 = 0, 'hit', string(id % 400)) AS item_id"
     rows = spark.range(30_000).selectExpr("md5(string(id div 2)) user_id", title)
     history = materialize(rows.withColumns({"events": F.lit(1), "weight": F.lit(1.0)}))
-    factors = F.array(F.lit(1.0).cast("float")).alias("factors")
-    users, items = (history.select(side, factors).distinct() for side in ("user_id", "item_id"))
+    users, items = (
+        history.selectExpr(side, f"array(float(hash({side}) / 1e9)) AS factors").distinct()
+        for side in ("user_id", "item_id")
+    )
     model = ItemItemModel.fit(history) if step == "item-item lists" else None
+    time = F.expr("timestamp_seconds(pmod(hash(user_id, item_id), 2) * 7 * 86400)")
+    two_weeks = {"ts": time, "interaction": F.col("weight")}
     plans, frame_type = [], type(history)
-    writer_of = frame_type.write.fget
+    writer_of, first_of = frame_type.write.fget, frame_type.first
 
     def run(table):
         table.toArrow()
@@ -70,6 +81,7 @@ def test_one_titles_viewers_are_split_over_tasks(spark, splitting_hot_keys, monk
         return table
 
     monkeypatch.setattr(frame_type, "write", property(lambda table: writer_of(run(table))))
+    monkeypatch.setattr(frame_type, "first", lambda table: first_of(run(table)))
     {
         "item-item fit": lambda: ItemItemModel.fit(history),
         "item-item lists": lambda: model.recommend(history, 1),
@@ -77,8 +89,10 @@ def test_one_titles_viewers_are_split_over_tasks(spark, splitting_hot_keys, monk
             users.withColumn("k", F.lit(1)), ItemIndex.of(items), rows.select("user_id", "item_id")
         ),
         "popularity": lambda: run(PopularityModel.fit(history).recommend(history, 1)),
+        "objective": lambda: objective_of(users, materialize(items), history, AlsSettings(1)),
+        "backtest": lambda: run(backtest_popularity(history.withColumns(two_weeks))),
     }[step]()
-    assert any("Join(skew=true) [item_id" in plan for plan in plans)
+    assert any(re.search(r"Join\(skew=true\) \[(week_start#\d+, )?item_id", plan) for plan in plans)
 
 
 def test_one_accounts_requests_are_split_over_tasks(spark, splitting_hot_keys):
