@@ -22,7 +22,7 @@ from reelrank.llm.batches import id_and_text, map_batches, ranges, run_bounds, t
 from reelrank.llm.linking import link_similar, signature_column
 from reelrank.llm.minhash import KeyScheme, Similarity, tuned_bands
 from reelrank.llm.spans import merge_spans, replace_spans
-from reelrank.llm.tables import releasing_shuffles, without_lone_keys
+from reelrank.llm.tables import releasing_shuffles
 from reelrank.llm.words import FIRST_MIXER, RunHasher, Words, mix, shingles_of
 from reelrank.scratch import materialize
 
@@ -39,6 +39,11 @@ UNITS = pa.schema(
     }
 )
 PLACE = ("doc_id", "start", "end")
+# A unit, its group's least paragraph id, and the group's least and greatest document.
+COPIES = pa.schema(
+    [UNITS.field(name) for name in ("key", "check", *PLACE)]
+    + [(name, pa.int64()) for name in ("id", "original", "first", "last")]
+)
 
 
 @dataclass(frozen=True)
@@ -78,21 +83,26 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 
     with releasing_shuffles(docs.sparkSession):
         units = map_batches(texts, partial(_cut_units, rule=rule, scheme=scheme), UNITS)
-        units = materialize(units.withColumn("id", F.monotonically_increasing_id()))
+        number = F.when(F.isnotnull("signature"), F.monotonically_increasing_id())
+        units = materialize(units.withColumn("id", number))
         copies = _exact_copies(units)
         later = copies.where(F.col("id") != F.col("original"))
-        paragraphs = units.where(F.col("signature").isNotNull()).drop("key", "check")
+        paragraphs = units.where(F.isnotnull("id")).drop("key", "check")
         paragraphs = materialize(paragraphs.join(later, "id", "left_anti"))
         components = link_similar(paragraphs, with_text, scheme, rule.similarity)
 
         alike = paragraphs.join(components, "id").select(*PLACE, "component")
-        equal = copies.join(components.withColumnRenamed("id", "original"), "original", "left")
+        equal = copies.where(F.isnotnull("id"))
+        equal = equal.join(components.withColumnRenamed("id", "original"), "original", "left")
         equal = equal.select(*PLACE, F.coalesce("component", "original"))
         clustered = materialize(alike.union(equal))
         reach = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-        shared = materialize(clustered.groupBy("component").agg(*reach).where("first < last"))
-    spans = clustered.join(shared, "component").withColumn("removed", F.expr("doc_id > first"))
-    return merge_spans(spans, ["doc_id", "removed"])
+        clusters = materialize(clustered.groupBy("component").agg(*reach))
+    columns = (*PLACE, "first", "last")
+    windows = copies.where(F.isnull("id")).select(*columns)
+    shared = clustered.join(clusters, "component").select(*columns).union(windows)
+    spans = shared.where("first < last").selectExpr(*PLACE, "doc_id > first AS removed")
+    return merge_spans(spans.repartition("doc_id"), ["doc_id", "removed"])
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -107,28 +117,51 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         F.sort_array(F.collect_list(removed)).alias("spans"),
         F.sum(removed["end"] - removed["start"]).alias("chars"),
     )
-    with releasing_shuffles(docs.sparkSession):
-        found = materialize(found)
-    return (
-        docs.select("doc_id", "text")
-        .join(found, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.col("spans").isNotNull().alias("has_repeats"),
-            F.coalesce("chars", F.lit(0)).alias("n_removed_chars"),
-            F.coalesce("spans", F.array()).alias("removed_spans"),
-            replace_spans(F.col("text"), F.col("spans")).alias("text"),
-        )
+    # The spans are dealt by id already, so only the texts move. Those without an id need not.
+    texts, named = docs.select(F.col("doc_id").cast("long"), "text"), F.isnotnull("doc_id")
+    joined = texts.where(named).join(found, "doc_id", "left")
+    return joined.unionByName(texts.where(~named), allowMissingColumns=True).select(
+        "doc_id",
+        F.col("spans").isNotNull().alias("has_repeats"),
+        F.coalesce("chars", F.lit(0)).alias("n_removed_chars"),
+        F.coalesce("spans", F.array()).alias("removed_spans"),
+        replace_spans(F.col("text"), F.col("spans")).alias("text"),
     )
 
 
 def _exact_copies(units: DataFrame) -> DataFrame:
-    """The units that have an equal one, each with the ``original`` that stands for them all."""
-    repeated = materialize(without_lone_keys(units.select("key", "check", "id", *PLACE), "id"))
-    groups = repeated.groupBy("key", "check")
-    groups = groups.agg(F.min("id").alias("original"), F.count("*").alias("n"))
-    originals = materialize(groups.where("n > 1").drop("n"))
-    return materialize(repeated.join(originals, ["key", "check"]).select("id", "original", *PLACE))
+    """The units that have an equal one, and the ``original, first, last`` of each such group.
+
+    Sorting across the cluster spreads a hot digest over many tasks. Most groups still lie within
+    one batch and are settled there; only those that a batch may have cut are aggregated.
+    """
+    ordered = units.select("key", "check", "id", *PLACE).repartitionByRange("key", "doc_id")
+    ordered = ordered.sortWithinPartitions("key", "check")
+    grouped = materialize(map_batches(ordered, _group_copies, COPIES))
+    cut = grouped.where(F.isnotnull("key"))
+    summary = {"original": F.min, "first": F.min, "last": F.max}
+    whole = cut.groupBy("key", "check").agg(*(of(name).alias(name) for name, of in summary.items()))
+    mended = materialize(cut.drop(*summary).join(materialize(whole), ["key", "check"]))
+    return grouped.where(F.isnull("key")).unionByName(mended).drop("key", "check")
+
+
+def _group_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        digest = batch["key"].to_numpy(), batch["check"].to_numpy()
+        bounds = np.union1d(*map(run_bounds, digest))
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        ids, doc_ids = batch["id"].fill_null(-1).to_numpy(), batch["doc_id"].to_numpy()
+        original = np.minimum.reduceat(ids, starts)
+        first, last = np.minimum.reduceat(doc_ids, starts), np.maximum.reduceat(doc_ids, starts)
+        settled = (starts > 0) & (bounds[1:] < len(batch))
+        wanted = ~settled | (first < last) | (sizes > 1) & (original >= 0)
+        rows = ranges(starts[wanted], sizes[wanted])
+        groups = np.repeat(np.flatnonzero(wanted), sizes[wanted])
+        yield (
+            *(pa.array(part[rows], mask=settled[groups]) for part in digest),
+            *batch.select([*PLACE, "id"]).take(rows).columns,
+            *(column[groups] for column in (original, first, last)),
+        )
 
 
 def _cut_units(
