@@ -24,6 +24,7 @@ from reelrank.llm.minhash import KeyScheme, Similarity, tuned_bands
 from reelrank.llm.spans import merge_spans, replace_spans
 from reelrank.llm.tables import releasing_shuffles
 from reelrank.llm.words import FIRST_MIXER, RunHasher, Words, mix, shingles_of
+from reelrank.models.arrays import pack
 from reelrank.scratch import materialize
 
 # ``key`` and ``check`` are a 96-bit digest of the unit's words. Only paragraphs have a signature.
@@ -39,10 +40,11 @@ UNITS = pa.schema(
     }
 )
 PLACE = ("doc_id", "start", "end")
-# A unit, its group's least paragraph id, and the group's least and greatest document.
-COPIES = pa.schema(
-    [UNITS.field(name) for name in ("key", "check", *PLACE)]
-    + [(name, pa.int64()) for name in ("id", "original", "first", "last")]
+COPY = pa.struct([*map(UNITS.field, PLACE), ("id", pa.int64())])
+# Equal units: their least paragraph id (null for windows), and their least and greatest document.
+GROUPS = pa.schema(
+    [UNITS.field("key"), UNITS.field("check"), ("copies", pa.list_(COPY))]
+    + [(name, pa.int64()) for name in ("original", "first", "last")]
 )
 
 
@@ -85,21 +87,21 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         units = map_batches(texts, partial(_cut_units, rule=rule, scheme=scheme), UNITS)
         number = F.when(F.isnotnull("signature"), F.monotonically_increasing_id())
         units = materialize(units.withColumn("id", number))
-        copies = _exact_copies(units)
-        later = copies.where(F.col("id") != F.col("original"))
+        groups = _exact_copies(units)
+        equal = groups.where(F.isnotnull("original")).select("original", F.inline("copies"))
+        later = equal.where(F.col("id") != F.col("original"))
         paragraphs = units.where(F.isnotnull("id")).drop("key", "check")
         paragraphs = materialize(paragraphs.join(later, "id", "left_anti"))
         components = link_similar(paragraphs, with_text, scheme, rule.similarity)
 
         alike = paragraphs.join(components, "id").select(*PLACE, "component")
-        equal = copies.where(F.isnotnull("id"))
         equal = equal.join(components.withColumnRenamed("id", "original"), "original", "left")
         equal = equal.select(*PLACE, F.coalesce("component", "original"))
         clustered = materialize(alike.union(equal))
         reach = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
         clusters = materialize(clustered.groupBy("component").agg(*reach))
     columns = (*PLACE, "first", "last")
-    windows = copies.where(F.isnull("id")).select(*columns)
+    windows = groups.where(F.isnull("original")).select("*", F.inline("copies")).select(*columns)
     shared = clustered.join(clusters, "component").select(*columns).union(windows)
     spans = shared.where("first < last").selectExpr(*PLACE, "doc_id > first AS removed")
     return merge_spans(spans.repartition("doc_id"), ["doc_id", "removed"])
@@ -130,14 +132,14 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 
 
 def _exact_copies(units: DataFrame) -> DataFrame:
-    """The units that have an equal one, and the ``original, first, last`` of each such group.
+    """``copies, original, first, last`` for groups of equal units; a large one has several rows.
 
     Sorting across the cluster spreads a hot digest over many tasks. Most groups still lie within
-    one batch and are settled there; only those that a batch may have cut are aggregated.
+    one batch and are settled there; only the two at its ends, which it may have cut, are mended.
     """
     ordered = units.select("key", "check", "id", *PLACE).repartitionByRange("key", "doc_id")
     ordered = ordered.sortWithinPartitions("key", "check")
-    grouped = materialize(map_batches(ordered, _group_copies, COPIES))
+    grouped = materialize(map_batches(ordered, _group_copies, GROUPS))
     cut = grouped.where(F.isnotnull("key"))
     summary = {"original": F.min, "first": F.min, "last": F.max}
     whole = cut.groupBy("key", "check").agg(*(of(name).alias(name) for name, of in summary.items()))
@@ -155,12 +157,13 @@ def _group_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         first, last = np.minimum.reduceat(doc_ids, starts), np.maximum.reduceat(doc_ids, starts)
         settled = (starts > 0) & (bounds[1:] < len(batch))
         wanted = ~settled | (first < last) | (sizes > 1) & (original >= 0)
-        rows = ranges(starts[wanted], sizes[wanted])
-        groups = np.repeat(np.flatnonzero(wanted), sizes[wanted])
+        copies = batch.select([*PLACE, "id"]).take(ranges(starts[wanted], sizes[wanted]))
         yield (
-            *(pa.array(part[rows], mask=settled[groups]) for part in digest),
-            *batch.select([*PLACE, "id"]).take(rows).columns,
-            *(column[groups] for column in (original, first, last)),
+            *(pa.array(part[starts[wanted]], mask=settled[wanted]) for part in digest),
+            pack(sizes[wanted], pa.StructArray.from_arrays(copies.columns, fields=list(COPY))),
+            pa.array(original[wanted], mask=original[wanted] < 0),
+            first[wanted],
+            last[wanted],
         )
 
 
