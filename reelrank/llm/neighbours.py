@@ -25,7 +25,10 @@ from reelrank.scratch import materialize, materialize_counted
 from reelrank.session import shard_count
 
 PIVOTS, PREFIX = 1024, 64
-SHARD_ROWS, SHARD_VALUES, BLOCK_ROWS = 8192, 1 << 21, 1024
+# Shards and blocks of queries are copied for each other, which costs least when they are alike in
+# size. Long vectors make both shorter.
+SHARD_ROWS = BLOCK_ROWS = 8192
+MOST_VALUES = 1 << 21
 CALIBRATION_QUERIES = 200
 # Pivot ``p`` has the ``postings`` (rows of the shard) from ``bounds[p]``, each with its closeness:
 # the prefix length less the pivot's place in that row's order. ``copy`` counts earlier equal rows.
@@ -59,6 +62,10 @@ class Pivots:
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, the numbers of its nearest pivots, nearest first."""
+        parts = np.array_split(vectors, 1 + len(vectors) // 1024)
+        return np.concatenate([self._nearest(part) for part in parts])
+
+    def _nearest(self, vectors: np.ndarray) -> np.ndarray:
         remoteness = _unit(vectors) @ -self.directions.T
         chosen = np.argpartition(remoteness, self.prefix - 1, axis=1)[:, : self.prefix]
         order = np.argsort(np.take_along_axis(remoteness, chosen, 1), axis=1)
@@ -97,7 +104,7 @@ class PermutationIndex:
         if not len(directions):
             directions = np.eye(1, width, dtype=np.float32)
         chosen = Pivots(directions, min(prefix, len(directions)))
-        shards = max(1, math.ceil(count / min(shard_rows, max(SHARD_VALUES // width, 1))))
+        shards = _part_count(count, width, shard_rows)
         posted = map_groups(_dealt(rows, shards), ["part"], partial(_post, pivots=chosen), SHARDS)
         return cls(chosen, materialize(posted), shards)
 
@@ -124,7 +131,7 @@ class PermutationIndex:
     def _ranked(self, queries: DataFrame, k: int, share: float) -> DataFrame:
         """The result, and for each row its ``depth``: the least share that would have found it."""
         queries, count = materialize_counted(_usable(queries, self.pivots.width))
-        block_count = max(1, math.ceil(count / BLOCK_ROWS))
+        block_count = _part_count(count, self.pivots.width, BLOCK_ROWS)
         blocks = materialize(map_groups(_dealt(queries, block_count), ["part"], _block, BLOCKS))
         numbers = F.sequence(F.lit(0).cast("long"), F.lit(block_count - 1))
         shards = self.shards.withColumn("block", F.explode(numbers))
@@ -145,6 +152,10 @@ def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
     return rows.where(usable if width is None else usable & (F.size("embedding") == width))
 
 
+def _part_count(rows: int, width: int, most_rows: int) -> int:
+    return max(1, math.ceil(rows / most_rows), math.ceil(rows * width / MOST_VALUES))
+
+
 def _dealt(rows: DataFrame, parts: int) -> DataFrame:
     """One row per id, in ``parts`` groups of about equal size."""
     single = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
@@ -160,7 +171,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _post(rows: pa.RecordBatch, pivots: Pivots) -> list:
     rows = rows.sort_by("vec_id")
     vectors = to_matrix(rows["embedding"], pivots.width)
-    orders = np.concatenate([pivots.nearest(part) for part in np.array_split(vectors, 8)]).ravel()
+    orders = pivots.nearest(vectors).ravel()
     postings, places = np.divmod(np.argsort(orders, kind="stable"), pivots.prefix)
     kinds = np.unique(vectors.view(f"V{8 * pivots.width}").ravel(), return_inverse=True)[1]
     copy = np.empty(len(rows), np.int32)
