@@ -53,10 +53,36 @@ def find_contamination(
     listed. Repeated rows each get the same result, and rows without an id are searched like any
     other. An empty benchmark hits nothing, and an empty ``docs`` gives no rows.
     """
-    # Rows are told apart by id and text, so that each block's hits find their way together.
-    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
+    return _hits_by_row(docs, benchmark, search).select("row.doc_id", "*").drop("row")
+
+
+def cut_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: PhraseSearch = PhraseSearch()
+) -> DataFrame:
+    """``doc_id, text`` of every row, with its own spans of ``find_contamination`` cut out."""
+    found = _hits_by_row(docs, benchmark, search).where("n_hit > 0")
+    found = materialize(found.select("row", "spans").distinct())
+    cut = replace_spans(F.col("text"), F.col("spans")).alias("text")
+    return docs.select(_row(), "text").join(found, "row", "left").select("row.doc_id", cut)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: PhraseSearch = PhraseSearch()
+) -> DataFrame:
+    """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
+    for number, hits in enumerate(_hits_by_block(benchmark, search)):
+        docs = (materialize(docs) if number else docs).where(F.size(hits["spans"]) == 0)
+    return docs
+
+
+def _row() -> Column:
+    """Tells rows apart by id and text, since an id may be missing or come with several texts."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
+
+
+def _hits_by_row(docs: DataFrame, benchmark: DataFrame, search: PhraseSearch) -> DataFrame:
     passes = [
-        materialize(docs.select(row, hits.alias("hits")).select("row", "hits.*"))
+        materialize(docs.select(_row(), hits.alias("hits")).select("row", "hits.*"))
         for hits in _hits_by_block(benchmark, search)
     ]
     found = reduce(DataFrame.union, passes).where(F.size("spans") > 0).drop("n_words").distinct()
@@ -73,7 +99,7 @@ def find_contamination(
         .select("row", "n_words")
         .join(found, "row", "left")
         .select(
-            "row.doc_id",
+            "row",
             "n_words",
             F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             F.coalesce("spans", F.array()).alias("spans"),
@@ -82,25 +108,6 @@ def find_contamination(
     )
 
 
-def cut_contamination(
-    docs: DataFrame, benchmark: DataFrame, search: PhraseSearch = PhraseSearch()
-) -> DataFrame:
-    """``doc_id, text`` with the spans of ``find_contamination`` cut out. Needs ids to match by."""
-    found = find_contamination(docs, benchmark, search).where("n_hit > 0")
-    found = materialize(found.select("doc_id", "spans").dropDuplicates(["doc_id"]))
-    cut = replace_spans(F.col("text"), F.col("spans")).alias("text")
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").select("doc_id", cut)
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, search: PhraseSearch = PhraseSearch()
-) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
-    for number, hits in enumerate(_hits_by_block(benchmark, search)):
-        docs = (materialize(docs) if number else docs).where(F.size(hits["spans"]) == 0)
-    return docs
-
-
 def _hits_by_block(benchmark: DataFrame, search: PhraseSearch) -> Iterator[Column]:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 8

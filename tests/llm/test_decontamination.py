@@ -91,6 +91,13 @@ def test_merged_spans_are_cut_out(spark):
     assert_same_rows(cut, [(1, "É🎬: ? No. "), *rows[1:]])
 
 
+def test_rows_that_share_an_id_or_lack_one_lose_only_their_own_spans(spark):
+    rows = [(1, "A nameless item."), (1, "A clean text."), (1, "So why oh why?"), (1, None)]
+    rows += [(None, "Nameless item!")] * 2
+    cut = cut_contamination(documents(spark, rows), small_table(spark, BENCHMARK, ITEMS))
+    assert_same_rows(cut, [(1, "A ."), rows[1], (1, "So ?"), rows[3], (None, "!"), (None, "!")])
+
+
 def test_empty_tables(spark):
     nothing = small_table(spark, [], ITEMS)
     assert find_contamination(documents(spark, []), small_table(spark, BENCHMARK, ITEMS)).isEmpty()
