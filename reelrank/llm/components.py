@@ -17,30 +17,32 @@ LABELS = pa.schema({"id": pa.int64(), "component": pa.int64()})
 def connected_components(
     links: DataFrame, links_per_task: int = LINKS_PER_TASK, seed: int = 0
 ) -> DataFrame:
-    """``id, component`` for the ids that ``left, right`` links join; a component is its least id.
+    """``id, component`` for the ids that ``left, right`` links join; one of them names each.
 
-    The graph is contracted until what remains has at most ``links_per_task`` links. In each step
-    every node merges into its neighbour of least random priority (Łącki, Mirrokni and Włodarczyk,
-    2018), which removes a constant share of any graph and most of a star or clique.
+    Every node merges into its neighbour of least random priority (Łącki, Mirrokni and Włodarczyk,
+    2018), which removes a constant share of any graph and most of a star or clique. That is
+    repeated until at most ``links_per_task`` links are left between the merged nodes.
     """
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    proper = links.where(F.col("left") != F.col("right")).select(*ends)
-    links, count = materialize_counted(proper.distinct())
-    if count <= links_per_task:
-        return materialize(map_batches(links.coalesce(1), _label_remainder, LABELS))
-
-    both = F.array("left", "right")
+    links, both = _proper(links), F.array("left", "right")
     neighbours = links.select(F.explode(both).alias("id"), F.explode(both).alias("other"))
     priority = F.xxhash64("other", F.lit(seed))
     parents = materialize(neighbours.groupBy("id").agg(F.min_by("other", priority).alias("parent")))
     for end in ("left", "right"):
         links = links.join(parents.withColumnRenamed("id", end), end).drop(end)
         links = links.withColumnRenamed("parent", end)
-    roots = connected_components(links, links_per_task, seed + 1).toDF("parent", "root")
-    rooted = parents.join(roots, "parent", "left")
-    rooted = materialize(rooted.select("id", F.coalesce("root", "parent").alias("root")))
-    least = materialize(rooted.groupBy("root").agg(F.min("id").alias("component")))
-    return materialize(rooted.join(least, "root").select("id", "component"))
+    remainder, count = materialize_counted(_proper(links).distinct())
+    if count > links_per_task:
+        roots = connected_components(remainder, links_per_task, seed + 1)
+    else:
+        roots = materialize(map_batches(remainder.coalesce(1), _label_remainder, LABELS))
+    rooted = parents.join(roots.withColumnRenamed("id", "parent"), "parent", "left")
+    return materialize(rooted.select("id", F.coalesce("component", "parent").alias("component")))
+
+
+def _proper(links: DataFrame) -> DataFrame:
+    """The links between different nodes, with the lesser one on the left."""
+    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    return links.where(F.col("left") != F.col("right")).select(*ends)
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import id_and_text, map_batches, text_slices
+from reelrank.llm.batches import id_and_text, map_batches, text_slices, whole_text
 from reelrank.llm.linking import BLOCK_ROWS, link_similar, signature_column
 from reelrank.llm.minhash import KeyScheme, Similarity, multi_index
 from reelrank.llm.tables import releasing_shuffles
@@ -16,13 +16,15 @@ from reelrank.scratch import materialize
 
 SKETCHES = pa.schema(
     {
-        "id": pa.int64(),
+        "doc_id": pa.int64(),
         "digest": pa.binary(),
         "n_words": pa.int64(),
         "n_shingles": pa.int64(),
         "signature": pa.binary(),
     }
 )
+# An id alone does not tell rows apart, since it may come with several texts.
+ROW_KEY = ["doc_id", "digest"]
 
 
 def near_duplicates(
@@ -38,38 +40,57 @@ def near_duplicates(
     shingle sets are alike. A component is named after its least id, which is the one kept.
 
     A text shorter than a shingle is one shingle. A text without words, null included, has none and
-    is linked with nothing. Repeated rows each get the same result. A row without an id is linked
-    with nothing, has a null component and is kept. An empty table gives no rows.
+    is linked with nothing. Repeated rows each get the same result, and rows that share only their
+    id are each judged by their own text. A row without an id is linked with nothing, has a null
+    component and is kept. An empty table gives no rows.
     """
-    texts = id_and_text(docs).withColumnRenamed("doc_id", "id")
+    return _grouped(docs, similarity, scheme, block_rows).drop("digest")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), scheme: KeyScheme = multi_index()
+) -> DataFrame:
+    """The kept rows with all their columns, and of repeated ones one. All without an id stay."""
+    dropped = _grouped(docs, similarity, scheme, BLOCK_ROWS).where(~F.col("kept")).select(*ROW_KEY)
+    has_id = F.col("doc_id").isNotNull()
+    named = docs.where(has_id).select(F.struct("*").alias("row"), _digest())
+    named = named.withColumn("doc_id", F.col("row.doc_id").cast("long")).dropDuplicates(ROW_KEY)
+    kept = named.join(materialize(dropped), ROW_KEY, "left_anti").select("row.*")
+    return docs.where(~has_id).unionByName(kept)
+
+
+def _grouped(
+    docs: DataFrame, similarity: Similarity, scheme: KeyScheme, block_rows: int
+) -> DataFrame:
+    """The result of ``near_duplicates``, with the ``digest`` of each row's text."""
+    texts = id_and_text(docs).select("*", _digest())
     sketch = partial(_sketch, width=similarity.shingle_words, scheme=scheme)
-    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 224)))
     with releasing_shuffles(docs.sparkSession):
-        sketches = materialize(map_batches(digested, sketch, SKETCHES))
-        linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-        least = [F.min(name).alias(name) for name in ("id", "n_words", "signature")]
-        originals = materialize(linkable.groupBy("digest").agg(*least))
+        sketches = materialize(map_batches(texts, sketch, SKETCHES))
+        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        least = [F.min(name).alias(name) for name in ("doc_id", "n_words", "signature")]
+        originals = linkable.groupBy("digest").agg(*least)
+        originals = materialize(originals.withColumn("id", F.monotonically_increasing_id()))
         components = link_similar(
-            originals, lambda rows: rows.join(texts, "id"), scheme, similarity, block_rows
+            originals, lambda rows: rows.join(texts, ROW_KEY), scheme, similarity, block_rows
         )
-    by_text = originals.join(components, "id", "left").select(
-        "digest", F.coalesce("component", "id").alias("component")
+        linked = materialize(originals.select("id", *ROW_KEY).join(components, "id").drop("id"))
+        firsts = materialize(linked.groupBy("component").agg(F.min("doc_id").alias("first")))
+    by_text = originals.select("digest", F.col("doc_id").alias("original")).join(
+        linked.join(firsts, "component").select("digest", "first"), "digest", "left"
     )
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    by_text = materialize(by_text.select("digest", F.coalesce("first", "original").alias("first")))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
     return sketches.join(by_text, "digest", "left").select(
-        F.col("id").alias("doc_id"),
+        *ROW_KEY,
         "n_shingles",
         component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each component, with all its columns. Rows without an id all stay."""
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    kept = named.join(materialize(dropped), "doc_id", "left_anti")
-    return docs.where(F.col("doc_id").isNull()).unionByName(kept)
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 224)).alias("digest")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int, scheme: KeyScheme) -> Iterator[tuple]:
@@ -79,4 +100,4 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, scheme: KeyScheme) ->
         shingles = RunHasher(words.hashed())(firsts, ends)
         signatures = signature_column(scheme.sign(shingles, bounds))
         sizes = distinct_counts(shingles, bounds)
-        yield batch["id"], batch["digest"], words.counts, sizes, signatures
+        yield batch["doc_id"], batch["digest"], words.counts, sizes, signatures

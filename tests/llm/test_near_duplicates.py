@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.near_duplicates import near_duplicates
+from reelrank.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from reelrank.sources.tables import small_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import (
@@ -64,11 +64,24 @@ def test_crowded_buckets_lose_no_link(spark, like_a_cluster, configure):
     assert_same_rows(near_duplicates(documents(spark, rows), block_rows=4), expected)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    first, second, third = prose(6, 200), prose(7, 200), prose(8, 200)
+    rows = [(1, first), (2, second), (3, edited(first, 0, 2)), (3, edited(second, 0, 2))]
+    rows += [(3, third), (3, third), (4, edited(third, 0, 2))]
+    docs = documents(spark, rows)
+    assert_same_rows(
+        near_duplicates(docs).select("doc_id", "component_id"),
+        [(1, 1), (2, 2), (3, 1), (3, 2), (3, 3), (3, 3), (4, 3)],
+    )
+    kept = documents(spark, [(1, first), (2, second), (3, third)])
+    assert_same_rows(drop_near_duplicates(docs), kept)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 40], ids=["finished at once", "contracted"])
+@pytest.mark.parametrize("links_per_task", [1000, 12], ids=["one step", "several steps"])
 def test_components_of_a_path_a_star_and_scattered_links(spark, links_per_task):
     draw = random.Random(0)
     path = draw.sample(range(1000), 60)
@@ -77,4 +90,6 @@ def test_components_of_a_path_a_star_and_scattered_links(spark, links_per_task):
     proper = [link for link in links if link[0] != link[1]]
     expected = least_reachable({end for link in proper for end in link}, proper)
     table = small_table(spark, links, "left bigint, right bigint")
-    assert_same_rows(connected_components(table, links_per_task), list(expected.items()))
+    components = connected_components(table, links_per_task)
+    names = {expected[row.component]: row.component for row in components.collect()}
+    assert_same_rows(components, [(node, names[least]) for node, least in expected.items()])
