@@ -1,0 +1,74 @@
+"""Lists that one batch of requests leaves for the next, so that a user is not scored twice.
+
+A list holds as long as the model and the user's history stay the same. A saved model is known by
+its files, which never change, and a history by its number of events, since it only grows.
+"""
+
+import hashlib
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.models.base import DEFAULT_K, Recommender, audience
+from reelrank.scratch import materialize, materialize_measured
+from reelrank.sources.table_set import Addition, TableSet
+
+LISTS = (
+    "user_id string, events bigint, length int, "
+    "entries array<struct<rank: int, item_id: string, score: double>>"
+)
+
+
+def with_memory(models: dict[str, Recommender], folder: str) -> dict[str, Recommender]:
+    """Saved models that keep their lists in ``folder``. Popularity's are cheaper to make again."""
+    return {
+        name: model if name == "popularity" else RememberingModel(model, f"{folder}/{name}")
+        for name, model in models.items()
+    }
+
+
+class RememberingModel:
+    """Recommends like ``model``, which is asked only about users without a list that holds."""
+
+    def __init__(self, model: Recommender, folder: str):
+        self.name, self._model, self._folder = model.name, model, folder
+
+    def recommend(
+        self, history: DataFrame, k: int = DEFAULT_K, users: DataFrame | None = None
+    ) -> DataFrame:
+        memory, fingerprint = TableSet(history.sparkSession, self._folder), self._fingerprint()
+        if memory.metadata.get("model") != fingerprint:
+            memory.reset({}, model=fingerprint)
+        totals = history.groupBy("user_id").agg(F.sum("events").alias("events"))
+        users = audience(history, k, users)
+        wanted = users.join(totals, "user_id", "left").fillna(0, "events")
+        stored = _newest(memory.read_users("lists", LISTS, users))
+        holds = F.coalesce(F.col("length") >= F.col("k"), F.lit(False))
+        wanted, found = materialize_measured(
+            wanted.join(stored, ["user_id", "events"], "left"), missing=F.count_if(~holds)
+        )
+        lists = wanted.where(holds)
+        if found["missing"]:
+            fresh = self._new_lists(history, wanted.where(~holds).select("user_id", "events", "k"))
+            memory.commit(append={"lists": Addition(fresh.drop("k"), _newest, by_user=True)})
+            lists = lists.unionByName(fresh)
+        return lists.select("user_id", F.inline(F.slice("entries", 1, F.col("k"))))
+
+    def _new_lists(self, history: DataFrame, users: DataFrame) -> DataFrame:
+        """``LISTS`` rows with their ``k``. An empty list is worth remembering too."""
+        entries = F.sort_array(F.collect_list(F.struct("rank", "item_id", "score")))
+        ranked = self._model.recommend(history, users=users)
+        lists = ranked.groupBy("user_id").agg(entries.alias("entries"))
+        sized = users.withColumn("length", F.col("k").cast("int"))
+        return materialize(sized.join(lists, "user_id", "left"))
+
+    def _fingerprint(self) -> str:
+        tables = self._model.tables().values()
+        names = sorted(name for table in tables for name in table.inputFiles())
+        return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+
+def _newest(lists: DataFrame) -> DataFrame:
+    """Each user's longest list for their latest history."""
+    newest = F.max(F.struct("events", "length", "entries")).alias("newest")
+    return lists.groupBy("user_id").agg(newest).select("user_id", "newest.*")

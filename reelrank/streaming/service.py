@@ -30,6 +30,7 @@ from reelrank.streaming.ingest import (
     ingested_interactions,
     start_interaction_ingest,
 )
+from reelrank.streaming.list_memory import with_memory
 from reelrank.streaming.runner import append_batch, running_aggregate, start_stream
 
 
@@ -45,17 +46,19 @@ def start_serving(
     """Append a response per request to ``<output_dir>/responses``, with its arm and build.
 
     Each batch is answered by the models that are saved at that time. The histories are filed by
-    user once, at the start, and a batch reads only the folders of its own users.
+    user once, at the start, and a batch reads only the folders of its own users. It scores only
+    those for whom no earlier batch has left a long enough list from the same model.
 
     A request that is sent again, however late, is not answered again. Refused requests go to
     ``<output_dir>/refused``.
     """
     spark = requests.sparkSession
     history = write_by_user(to_history(interactions), new_folder(spark))
+    lists_dir = new_folder(spark)
 
     def answer(batch: DataFrame) -> DataFrame:
         saved = [name for name in MODEL_NAMES if files.exists(spark, f"{model_dir}/{name}")]
-        models = load_available_models(spark, model_dir, saved)
+        models = with_memory(load_available_models(spark, model_dir, saved), lists_dir)
         responses = answer_requests(batch, buckets_of(history, batch), models)
         return stamp_provenance(responses, active_model, build)
 
@@ -99,6 +102,7 @@ class LiveService:
     def start_serving(self, interval: str | None = None) -> StreamingQuery:
         spark = self.topics.spark
         stored = write_by_user(to_history(self.stored_interactions), new_folder(spark))
+        lists_dir = new_folder(spark)
 
         @lru_cache(maxsize=1)
         def models_of(version_id: str | None) -> dict:
@@ -109,7 +113,8 @@ class LiveService:
             version_id = self.registry.latest_version()
             ingested = ingested_history(spark, f"{self.output_dir}/ingest", requests)
             history = HISTORY.merged(buckets_of(stored, requests).unionByName(ingested))
-            responses = answer_requests(requests, history, models_of(version_id))
+            models = with_memory(models_of(version_id), lists_dir)
+            responses = answer_requests(requests, history, models)
             responses = stamp_provenance(responses, self.active_model, self.build)
             return responses.withColumn("version_id", F.lit(version_id).cast("string"))
 

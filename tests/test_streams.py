@@ -10,6 +10,7 @@ from reelrank import schemas
 from reelrank.jobs.training import train_models
 from reelrank.models.item_item import ItemItemModel
 from reelrank.models.store import load_model
+from reelrank.operators.interactions import to_history
 from reelrank.operators.routing import Build
 from reelrank.operators.serving import refused_requests
 from reelrank.plans import experiment_sql, ingest_sql, recommending_sql, streams, streams_sql
@@ -19,6 +20,7 @@ from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.tables import read_table, small_table, stream_parquet, table_path
 from reelrank.sources.topics import FolderTopics
 from reelrank.streaming import ingest, live_models, monitors, runner, service
+from reelrank.streaming.list_memory import RememberingModel
 from tests.helpers import assert_matches_sql, assert_same_rows, at
 from tests.samples import brute_similarities, interactions_table, message_rows, watches
 
@@ -205,6 +207,31 @@ def test_a_small_batch_reads_only_the_histories_of_its_own_users(spark, tmp_path
     assert_same_rows(similarities, [(*pair, value) for pair, value in refit.items()])
 
 
+def test_a_list_is_reused_until_its_history_length_or_model_changes(spark, tmp_path, monkeypatch):
+    events, scored = watches(a="i1", b="i1 i2", c="i1 i2 i3"), []
+    recommend = ItemItemModel.recommend
+
+    def spy(model, history, users):
+        scored.append(sorted(row.user_id for row in users.collect()))
+        return recommend(model, history, users=users)
+
+    def lists(rows, **lengths):
+        model = RememberingModel(load_model(spark, str(tmp_path), "item_item"), f"{tmp_path}/lists")
+        users = small_table(spark, list(lengths.items()), "user_id string, k int")
+        return model.recommend(to_history(interactions_table(spark, rows)), users=users)
+
+    monkeypatch.setattr(ItemItemModel, "recommend", spy)
+    monkeypatch.setattr(table_set, "MAX_PARTS", 1)
+    train_models(interactions_table(spark, events), str(tmp_path), ["item_item"])
+    assert_same_rows(lists(events, a=1, b=1, c=1), [("a", 1, "i2", 2.0), ("b", 1, "i3", 2.0)])
+    later = events + watches(b="i3")
+    assert_same_rows(lists(later, a=2, b=1, c=1), [("a", 1, "i2", 2.0), ("a", 2, "i3", 1.0)])
+    assert_same_rows(lists(later, a=1, b=1, c=1), [("a", 1, "i2", 2.0)])
+    train_models(interactions_table(spark, watches(d="i1 i3")), str(tmp_path), ["item_item"])
+    assert_same_rows(lists(later, a=1), [("a", 1, "i3", 1.0)])
+    assert scored == [["a", "b", "c"], ["a", "b"], ["a"]]
+
+
 def test_serving_picks_up_a_new_version_without_a_stop(spark, tmp_path):
     log = tmp_path / "log"
     log.mkdir()
