@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import id_and_text, map_batches, ranges, run_bounds, text_slices
@@ -31,6 +31,7 @@ from reelrank.scratch import materialize
 UNITS = pa.schema(
     {
         "doc_id": pa.int64(),
+        "text_hash": pa.int64(),
         "start": pa.int32(),
         "end": pa.int32(),
         "key": pa.int64(),
@@ -39,7 +40,9 @@ UNITS = pa.schema(
         "signature": pa.binary(),
     }
 )
-PLACE = ("doc_id", "start", "end")
+# A span belongs to one text, and an id may come with several.
+TEXT_KEY = ["doc_id", "text_hash"]
+PLACE = (*TEXT_KEY, "start", "end")
 COPY = pa.struct([*map(UNITS.field, PLACE), ("id", pa.int64())])
 # Equal units: their least paragraph id (null for windows), and their least and greatest document.
 GROUPS = pa.schema(
@@ -70,18 +73,19 @@ class RepeatRule:
 
 
 def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
-    """``doc_id, removed, start, end``: the merged spans that also occur in another document.
+    """``doc_id, text_hash, removed, start, end``: the merged spans that another document also has.
 
     ``removed`` is false in the cluster's document of least id. Words lie between ASCII white space,
-    with A-Z lower-cased. Repeats within one document do not count, so neither do repeated rows.
+    with A-Z lower-cased. Repeats under one id do not count, so neither do repeated rows. Texts that
+    share an id each get their own spans, told apart by ``text_hash``, their ``xxhash64``.
     Null, empty and short texts, rows without an id, and empty tables give no spans.
     """
-    texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
+    texts = id_and_text(docs).where(F.col("doc_id").isNotNull()).select("*", _text_hash())
     scheme = tuned_bands(rule.similarity, rule.recall)
 
     def with_text(paragraphs: DataFrame) -> DataFrame:
         own = F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start"))
-        return paragraphs.join(texts, "doc_id").withColumn("text", own)
+        return paragraphs.join(texts, TEXT_KEY).withColumn("text", own)
 
     with releasing_shuffles(docs.sparkSession):
         units = map_batches(texts, partial(_cut_units, rule=rule, scheme=scheme), UNITS)
@@ -104,7 +108,7 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     windows = groups.where(F.isnull("original")).select("*", F.inline("copies")).select(*columns)
     shared = clustered.join(clusters, "component").select(*columns).union(windows)
     spans = shared.where("first < last").selectExpr(*PLACE, "doc_id > first AS removed")
-    return merge_spans(spans.repartition("doc_id"), ["doc_id", "removed"])
+    return merge_spans(spans.repartition(*TEXT_KEY), [*TEXT_KEY, "removed"])
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -114,14 +118,14 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     ``has_repeats`` is also true for a document that keeps the only remaining copy of a passage.
     """
     removed = F.when(F.col("removed"), F.struct("start", "end"))
-    found = repeated_spans(docs, rule).groupBy("doc_id")
+    found = repeated_spans(docs, rule).groupBy(*TEXT_KEY)
     found = found.agg(
         F.sort_array(F.collect_list(removed)).alias("spans"),
         F.sum(removed["end"] - removed["start"]).alias("chars"),
     )
-    # The spans are dealt by id already, so only the texts move. Those without an id need not.
+    # The spans are dealt by text already, so only the texts move. Those without an id need not.
     texts, named = docs.select(F.col("doc_id").cast("long"), "text"), F.isnotnull("doc_id")
-    joined = texts.where(named).join(found, "doc_id", "left")
+    joined = texts.where(named).select("*", _text_hash()).join(found, TEXT_KEY, "left")
     return joined.unionByName(texts.where(~named), allowMissingColumns=True).select(
         "doc_id",
         F.col("spans").isNotNull().alias("has_repeats"),
@@ -131,6 +135,10 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     )
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _exact_copies(units: DataFrame) -> DataFrame:
     """``copies, original, first, last`` for groups of equal units; a large one has several rows.
 
@@ -183,7 +191,7 @@ def _cut_units(
         counts = np.append(counts, np.full(len(windows), rule.window_words))
         owners, starts, ends = words.spans(firsts, firsts + counts)
         yield (
-            batch["doc_id"].take(owners),
+            *batch.select(TEXT_KEY).take(owners).columns,
             starts,
             ends,
             digest(firsts, firsts + counts).view(np.int64),
