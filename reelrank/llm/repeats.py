@@ -2,7 +2,8 @@
 
 A paragraph is a line. Paragraphs whose bands collide are compared on their full shingle sets, and
 the components of the confirmed links are the clusters of which only the first document keeps its
-copy.
+copy. Lines of every length take part, and the least length applies to a run of matched ones. One
+edit is enough to make a short line unlike, so a run with gaps is also compared as a whole.
 
 A passage pasted into the middle of a paragraph, or spread over short ones, leaves no paragraph
 alike. So texts are also cut into *windows* at places chosen by their least shingle hash. Copies of
@@ -15,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import id_and_text, map_batches, ranges, run_bounds, text_slices
@@ -25,7 +26,7 @@ from reelrank.llm.spans import merge_spans, replace_spans
 from reelrank.llm.tables import releasing_shuffles
 from reelrank.llm.words import FIRST_MIXER, RunHasher, Words, mix, shingles_of
 from reelrank.models.arrays import pack
-from reelrank.scratch import materialize
+from reelrank.scratch import TableGroup, materialize
 
 # ``key`` and ``check`` are a 96-bit digest of the unit's words. Only paragraphs have a signature.
 UNITS = pa.schema(
@@ -34,15 +35,17 @@ UNITS = pa.schema(
         "text_hash": pa.int64(),
         "start": pa.int32(),
         "end": pa.int32(),
+        "word": pa.int32(),
+        "n_words": pa.int32(),
         "key": pa.int64(),
         "check": pa.int32(),
-        "n_words": pa.int32(),
         "signature": pa.binary(),
     }
 )
 # A span belongs to one text, and an id may come with several.
 TEXT_KEY = ["doc_id", "text_hash"]
-PLACE = (*TEXT_KEY, "start", "end")
+# ``start`` and ``end`` count characters, and ``word`` counts the words before the span.
+PLACE = (*TEXT_KEY, "start", "end", "word", "n_words")
 COPY = pa.struct([*map(UNITS.field, PLACE), ("id", pa.int64())])
 # Equal units: their least paragraph id (null for windows), and their least and greatest document.
 GROUPS = pa.schema(
@@ -55,10 +58,9 @@ GROUPS = pa.schema(
 class RepeatRule:
     """Which repeats count.
 
-    Paragraphs of ``min_words`` or more count if they are alike, and are found with a probability
-    of at least ``recall``. Every exact repeat of that length is found wherever it stands, all but
-    fewer than ``min_words - window_words`` words at either end. No repeat shorter than
-    ``window_words`` is.
+    Alike paragraphs are found with a probability of at least ``recall``, and count where a run of
+    them has ``min_words`` or more. Every exact repeat of that length is found wherever it stands,
+    all but fewer than ``min_words - window_words`` words at either end.
     """
 
     min_words: int = 50
@@ -82,33 +84,36 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull()).select("*", _text_hash())
     scheme = tuned_bands(rule.similarity, rule.recall)
+    spark, with_text = docs.sparkSession, partial(_with_text, texts=texts)
 
-    def with_text(paragraphs: DataFrame) -> DataFrame:
-        own = F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start"))
-        return paragraphs.join(texts, TEXT_KEY).withColumn("text", own)
-
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(spark):
+        cutting, linking = TableGroup(spark), TableGroup(spark)
         units = map_batches(texts, partial(_cut_units, rule=rule, scheme=scheme), UNITS)
         number = F.when(F.isnotnull("signature"), F.monotonically_increasing_id())
-        units = materialize(units.withColumn("id", number))
+        with cutting.collecting():
+            units = materialize(units.withColumn("id", number))
         groups = _exact_copies(units)
         equal = groups.where(F.isnotnull("original")).select("original", F.inline("copies"))
         later = equal.where(F.col("id") != F.col("original"))
-        paragraphs = units.where(F.isnotnull("id")).drop("key", "check")
-        paragraphs = materialize(paragraphs.join(later, "id", "left_anti"))
-        components = link_similar(paragraphs, with_text, scheme, rule.similarity)
+        paragraphs = units.where(F.isnotnull("id")).select("id", *PLACE, "signature")
+        with linking.collecting():
+            paragraphs = materialize(paragraphs.join(later, "id", "left_anti"))
+            cutting.remove()
+            components = link_similar(paragraphs, with_text, scheme, rule.similarity)
 
         alike = paragraphs.join(components, "id").select(*PLACE, "component")
         equal = equal.join(components.withColumnRenamed("id", "original"), "original", "left")
         equal = equal.select(*PLACE, F.coalesce("component", "original"))
         clustered = materialize(alike.union(equal))
-        reach = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-        clusters = materialize(clustered.groupBy("component").agg(*reach))
-    columns = (*PLACE, "first", "last")
-    windows = groups.where(F.isnull("original")).select("*", F.inline("copies")).select(*columns)
-    shared = clustered.join(clusters, "component").select(*columns).union(windows)
-    spans = shared.where("first < last").selectExpr(*PLACE, "doc_id > first AS removed")
-    return merge_spans(spans.repartition(*TEXT_KEY), [*TEXT_KEY, "removed"])
+        linking.remove()
+        reach = F.min(F.struct(*PLACE)).alias("source"), F.max("doc_id").alias("last")
+        clusters = clustered.groupBy("component").agg(*reach)
+        clusters = materialize(clusters.where("source.doc_id < last"))
+        lines = clustered.join(clusters, "component").withColumn("first", F.col("source.doc_id"))
+        passages = _edited_passages(lines, texts, rule)
+    spans = _long_runs(_shared(lines).union(passages), rule.min_words)
+    spans = spans.union(_shared(_copies(groups.where(F.isnull("original")))))
+    return _merge_runs(spans, "removed").select(*TEXT_KEY, "removed", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -139,6 +144,88 @@ def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def _with_text(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    own = F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start"))
+    return spans.join(texts, TEXT_KEY).withColumn("text", own)
+
+
+def _copies(groups: DataFrame) -> DataFrame:
+    return groups.select("first", "last", F.inline("copies"))
+
+
+def _shared(spans: DataFrame) -> DataFrame:
+    return spans.where("first < last").selectExpr(*PLACE, "doc_id > first AS removed")
+
+
+def _merge_runs(spans: DataFrame, *keys: str) -> DataFrame:
+    """Join the spans of a text that overlap, or have only white space between them."""
+    by_word = spans.withColumnsRenamed({"start": "left", "end": "right"})
+    by_word = by_word.withColumns({"start": F.col("word"), "end": F.expr("word + n_words")})
+    extent = F.min("left").alias("left"), F.max("right").alias("right")
+    merged = merge_spans(by_word, [*TEXT_KEY, *keys], *extent)
+    return merged.selectExpr(*TEXT_KEY, "left", "right", "start", "end - start", *keys).toDF(
+        *PLACE, *keys
+    )
+
+
+def _long_runs(spans: DataFrame, min_words: int) -> DataFrame:
+    """The runs of ``min_words``. A copy too short to remove may be part of a run that is kept."""
+    long = F.col("n_words") >= min_words
+    runs = _merge_runs(spans.repartition(*TEXT_KEY), "removed")
+    return _merge_runs(runs.withColumn("removed", F.col("removed") & long), "removed").where(long)
+
+
+def _edited_passages(lines: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Both spans of the passages that are alike as a whole, though some of their lines are not."""
+    pairs = materialize(_runs_with_gaps(lines, rule.min_words))
+    sides = pairs.select("copy", "source", F.inline(F.array("copy", "source")))
+    both = _with_text(sides, texts).groupBy("copy", "source")
+    both = both.agg(F.collect_set("text").alias("texts"))
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = [_alike(pair.as_py(), rule.similarity) for pair in batch["texts"]]
+            yield batch.select(["copy", "source"]).filter(pa.array(alike, pa.bool_()))
+
+    roles = F.posexplode(F.array("source", "copy"))
+    spans = both.mapInArrow(confirm, pairs.schema).select(roles)
+    return materialize(spans.selectExpr("col.*", "pos = 1 AS removed").distinct())
+
+
+def _runs_with_gaps(lines: DataFrame, min_words: int) -> DataFrame:
+    """``copy, source``: runs of lines that follow one earlier text, with unmatched ones between.
+
+    A gap of ``min_words`` is a passage of its own, and ends the run.
+    """
+    pair = [*TEXT_KEY, "first", "source_hash"]
+    later = lines.where("doc_id > first").withColumn("source_hash", F.col("source.text_hash"))
+    later = later.repartition(*TEXT_KEY).dropDuplicates([*TEXT_KEY, "word"])
+    in_order = Window.partitionBy(*pair).orderBy("word")
+
+    def gap(side: str) -> Column:
+        return F.col(f"{side}.word") - F.lag(F.expr(f"{side}.word + {side}.n_words")).over(in_order)
+
+    def extent(side: str) -> Column:
+        place = {name: F.min(f"{side}.{name}") for name in PLACE} | {"end": F.max(f"{side}.end")}
+        place["n_words"] = F.max(F.expr(f"{side}.word + {side}.n_words")) - place["word"]
+        return F.struct(*(value.alias(name) for name, value in place.items())).alias(side)
+
+    follows = (gap("copy") < min_words) & gap("source").between(0, min_words - 1)
+    marked = later.withColumn("copy", F.struct(*PLACE)).withColumn("opens", ~follows)
+    runs = marked.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*pair, "run")
+    runs = runs.agg(extent("copy"), extent("source"), F.sum("n_words").alias("matched"))
+    length = F.col("copy.n_words")
+    return runs.where((length >= min_words) & (length > F.col("matched"))).select("copy", "source")
+
+
+def _alike(texts: list[str], similarity: Similarity) -> bool:
+    shingles = [
+        set(zip(*(words[at:] for at in range(similarity.shingle_words))))
+        for words in (text.encode().lower().split() for text in texts)
+    ]
+    return similarity.holds(len(set.intersection(*shingles)), len(set.union(*shingles)))
+
+
 def _exact_copies(units: DataFrame) -> DataFrame:
     """``copies, original, first, last`` for groups of equal units; a large one has several rows.
 
@@ -183,30 +270,35 @@ def _cut_units(
         hashes = words.hashed()
         digest, check = RunHasher(hashes), RunHasher(mix(hashes), FIRST_MIXER)
 
-        firsts, counts = _paragraphs(words, rule.min_words)
+        firsts, counts = _paragraphs(words)
         *shingles, bounds = shingles_of(firsts, counts, rule.similarity.shingle_words)
         signatures = signature_column(scheme.sign(digest(*shingles), bounds))
         windows = _window_starts(words, digest, rule)
+        # A window must not pass for a line of the same words.
+        is_window = np.repeat([False, True], [len(firsts), len(windows)])
         firsts = np.append(firsts, windows)
         counts = np.append(counts, np.full(len(windows), rule.window_words))
+        keys = digest(firsts, firsts + counts).view(np.int64) ^ is_window
+        checks = check(firsts, firsts + counts).astype(np.int32)
         owners, starts, ends = words.spans(firsts, firsts + counts)
         yield (
             *batch.select(TEXT_KEY).take(owners).columns,
             starts,
             ends,
-            digest(firsts, firsts + counts).view(np.int64),
-            check(firsts, firsts + counts).astype(np.int32),
+            firsts - words.bounds[owners],
             counts,
+            keys,
+            checks,
             pa.concat_arrays([signatures, pa.nulls(len(windows), pa.binary())]),
         )
 
 
-def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of every line that is long enough."""
+def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of every line that is not blank."""
     breaks = np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n"))
     bounds = np.sort(np.append(np.searchsorted(words.starts, breaks), words.bounds))
     counts = np.diff(bounds)
-    return bounds[:-1][counts >= min_words], counts[counts >= min_words]
+    return bounds[:-1][counts > 0], counts[counts > 0]
 
 
 def _window_starts(words: Words, digest: RunHasher, rule: RepeatRule) -> np.ndarray:
