@@ -7,7 +7,9 @@ edit is enough to make a short line unlike, so a run with gaps is also compared
 
 A passage pasted into the middle of a paragraph, or spread over short ones, leaves no paragraph
 alike. So texts are also cut into *windows* at places chosen by their least shingle hash. Copies of
-a passage are cut at the same places, and their equal windows form clusters in the same way.
+a passage are cut at the same places, and their equal windows form clusters in the same way. A
+window is only a seed, and stands for the words around it. Where its copies differ in those, every
+stretch of the least length among them is matched on its own, which gives the repeat's exact ends.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import id_and_text, map_batches, ranges, run_bounds, text_slices
+from reelrank.llm.batches import (
+    id_and_text,
+    map_batches,
+    owners_of,
+    ranges,
+    run_bounds,
+    text_slices,
+)
 from reelrank.llm.linking import link_similar, signature_column
 from reelrank.llm.minhash import KeyScheme, Similarity, tuned_bands
 from reelrank.llm.spans import merge_spans, replace_spans
@@ -29,6 +38,7 @@ from reelrank.models.arrays import pack
 from reelrank.scratch import TableGroup, materialize
 
 # ``key`` and ``check`` are a 96-bit digest of the unit's words. Only paragraphs have a signature.
+# A window's span takes in the words around it, and ``around`` is the digest of that span.
 UNITS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -39,6 +49,7 @@ UNITS = pa.schema(
         "n_words": pa.int32(),
         "key": pa.int64(),
         "check": pa.int32(),
+        "around": pa.int64(),
         "signature": pa.binary(),
     }
 )
@@ -47,10 +58,12 @@ TEXT_KEY = ["doc_id", "text_hash"]
 # ``start`` and ``end`` count characters, and ``word`` counts the words before the span.
 PLACE = (*TEXT_KEY, "start", "end", "word", "n_words")
 COPY = pa.struct([*map(UNITS.field, PLACE), ("id", pa.int64())])
-# Equal units: their least paragraph id (null for windows), and their least and greatest document.
+# Equal units: their least paragraph id (null for windows), their least and greatest document, and
+# their least and greatest ``around``.
+SUMMARY = {"original": F.min, "first": F.min, "last": F.max, "low": F.min, "high": F.max}
 GROUPS = pa.schema(
     [UNITS.field("key"), UNITS.field("check"), ("copies", pa.list_(COPY))]
-    + [(name, pa.int64()) for name in ("original", "first", "last")]
+    + [(name, pa.int64()) for name in SUMMARY]
 )
 
 
@@ -60,7 +73,7 @@ class RepeatRule:
 
     Alike paragraphs are found with a probability of at least ``recall``, and count where a run of
     them has ``min_words`` or more. Every exact repeat of that length is found wherever it stands,
-    all but fewer than ``min_words - window_words`` words at either end.
+    from its first word to its last.
     """
 
     min_words: int = 50
@@ -111,9 +124,9 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         clusters = materialize(clusters.where("source.doc_id < last"))
         lines = clustered.join(clusters, "component").withColumn("first", F.col("source.doc_id"))
         passages = _edited_passages(lines, texts, rule)
-    spans = _long_runs(_shared(lines).union(passages), rule.min_words)
-    spans = spans.union(_shared(_copies(groups.where(F.isnull("original")))))
-    return _merge_runs(spans, "removed").select(*TEXT_KEY, "removed", "start", "end")
+        exact = _exact_repeats(groups.where("original IS NULL AND first < last"), texts, rule)
+    runs = _long_runs(_shared(lines).union(passages).union(exact), rule.min_words)
+    return runs.select(*TEXT_KEY, "removed", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -226,19 +239,31 @@ def _alike(texts: list[str], similarity: Similarity) -> bool:
     return similarity.holds(len(set.intersection(*shingles)), len(set.union(*shingles)))
 
 
+def _exact_repeats(seeds: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Spans that cover every shared stretch of ``min_words``, given groups of equal windows."""
+    whole = _copies(seeds.where("low = high"))
+    unsure = _merge_runs(_copies(seeds.where("low < high")))
+    cut = partial(_cut_stretches, length=rule.min_words)
+    cutting = TableGroup(texts.sparkSession)
+    with cutting.collecting():
+        stretches = materialize(map_batches(_with_text(unsure, texts), cut, UNITS))
+    groups = _exact_copies(stretches.withColumn("id", F.lit(None).cast("long")))
+    cutting.remove()
+    return _shared(whole.union(_copies(groups)))
+
+
 def _exact_copies(units: DataFrame) -> DataFrame:
-    """``copies, original, first, last`` for groups of equal units; a large one has several rows.
+    """``copies`` and the ``SUMMARY`` for groups of equal units; a large one has several rows.
 
     Sorting across the cluster spreads a hot digest over many tasks. Most groups still lie within
     one batch and are settled there; only the two at its ends, which it may have cut, are mended.
     """
-    ordered = units.select("key", "check", "id", *PLACE).repartitionByRange("key", "doc_id")
-    ordered = ordered.sortWithinPartitions("key", "check")
+    ordered = units.select("key", "check", "around", "id", *PLACE)
+    ordered = ordered.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "check")
     grouped = materialize(map_batches(ordered, _group_copies, GROUPS))
     cut = grouped.where(F.isnotnull("key"))
-    summary = {"original": F.min, "first": F.min, "last": F.max}
-    whole = cut.groupBy("key", "check").agg(*(of(name).alias(name) for name, of in summary.items()))
-    mended = materialize(cut.drop(*summary).join(materialize(whole), ["key", "check"]))
+    whole = cut.groupBy("key", "check").agg(*(of(name).alias(name) for name, of in SUMMARY.items()))
+    mended = materialize(cut.drop(*SUMMARY).join(materialize(whole), ["key", "check"]))
     return grouped.where(F.isnull("key")).unionByName(mended).drop("key", "check")
 
 
@@ -259,6 +284,8 @@ def _group_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             pa.array(original[wanted], mask=original[wanted] < 0),
             first[wanted],
             last[wanted],
+            np.minimum.reduceat(batch["around"].to_numpy(), starts)[wanted],
+            np.maximum.reduceat(batch["around"].to_numpy(), starts)[wanted],
         )
 
 
@@ -267,8 +294,7 @@ def _cut_units(
 ) -> Iterator[tuple]:
     for batch in text_slices(batches):
         words = Words(batch["text"])
-        hashes = words.hashed()
-        digest, check = RunHasher(hashes), RunHasher(mix(hashes), FIRST_MIXER)
+        digest, check = _hashers(words)
 
         firsts, counts = _paragraphs(words)
         *shingles, bounds = shingles_of(firsts, counts, rule.similarity.shingle_words)
@@ -280,19 +306,49 @@ def _cut_units(
         counts = np.append(counts, np.full(len(windows), rule.window_words))
         keys = digest(firsts, firsts + counts).view(np.int64) ^ is_window
         checks = check(firsts, firsts + counts).astype(np.int32)
-        owners, starts, ends = words.spans(firsts, firsts + counts)
+
+        owners = owners_of(words.bounds, firsts)
+        reach = is_window * (rule.min_words - rule.window_words)
+        lefts = np.maximum(firsts - reach, words.bounds[owners])
+        rights = np.minimum(firsts + counts + reach, words.bounds[owners + 1])
         yield (
             *batch.select(TEXT_KEY).take(owners).columns,
-            starts,
-            ends,
-            firsts - words.bounds[owners],
-            counts,
+            *words.spans(lefts, rights)[1:],
+            lefts - words.bounds[owners],
+            rights - lefts,
             keys,
             checks,
+            digest(lefts, rights).view(np.int64) * is_window,
             pa.concat_arrays([signatures, pa.nulls(len(windows), pa.binary())]),
         )
 
 
+def _cut_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
+    """A unit for every ``length`` consecutive words of some spans, each given with its text."""
+    for batch in text_slices(batches):
+        words = Words(batch["text"])
+        digest, check = _hashers(words)
+        firsts = ranges(words.bounds[:-1], np.maximum(words.counts - length + 1, 0))
+        owners, starts, ends = words.spans(firsts, firsts + length)
+        origins = batch["start"].to_numpy()[owners]
+        yield (
+            *batch.select(TEXT_KEY).take(owners).columns,
+            origins + starts,
+            origins + ends,
+            batch["word"].to_numpy()[owners] + firsts - words.bounds[owners],
+            np.full(len(firsts), length),
+            digest(firsts, firsts + length).view(np.int64),
+            check(firsts, firsts + length).astype(np.int32),
+            np.zeros(len(firsts), np.int64),
+            pa.nulls(len(firsts), pa.binary()),
+        )
+
+
+def _hashers(words: Words) -> tuple[RunHasher, RunHasher]:
+    hashes = words.hashed()
+    return RunHasher(hashes), RunHasher(mix(hashes), FIRST_MIXER)
+
+
 def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the number of words of every line that is not blank."""
     breaks = np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n"))
