@@ -73,7 +73,7 @@ class RepeatRule:
 
     Alike paragraphs are found with a probability of at least ``recall``, and count where a run of
     them has ``min_words`` or more. Every exact repeat of that length is found wherever it stands,
-    from its first word to its last.
+    from its first word to its last. No shorter span counts: ``window_words`` only sets the cost.
     """
 
     min_words: int = 50
@@ -241,7 +241,7 @@ def _alike(texts: list[str], similarity: Similarity) -> bool:
 
 def _exact_repeats(seeds: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
     """Spans that cover every shared stretch of ``min_words``, given groups of equal windows."""
-    whole = _copies(seeds.where("low = high"))
+    whole = _copies(seeds.where("low = high")).where(F.col("n_words") >= rule.min_words)
     unsure = _merge_runs(_copies(seeds.where("low < high")))
     cut = partial(_cut_stretches, length=rule.min_words)
     cutting = TableGroup(texts.sparkSession)
