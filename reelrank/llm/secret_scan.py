@@ -1,7 +1,8 @@
 """Finding credentials by fixed rules, and by formats inferred from labelled credentials.
 
 The rules need a keyword or a known shape. The formats also find a credential that stands alone: all
-long tokens are scored by how much likelier a format makes them than prose or filler does.
+tokens as long as a labelled one are scored by how much likelier a format makes them than prose or
+filler does.
 """
 
 import heapq
@@ -26,7 +27,7 @@ from reelrank.llm.automata import (
     infer_format,
     repetition_log_likelihood,
 )
-from reelrank.llm.batches import map_batches, per_text, text_slices, whole_text
+from reelrank.llm.batches import bounds_of, map_batches, per_text, text_slices, whole_text
 from reelrank.llm.words import Words, word_rule
 from reelrank.scratch import materialize
 
@@ -42,7 +43,8 @@ RULES = {
 INFERRED = "inferred"
 TOKEN_CHARACTERS = (string.ascii_letters + string.digits + "+/_.-").encode()
 TOKENS = word_rule(set(range(256)) - set(TOKEN_CHARACTERS), fold_case=False)
-SHORTEST_CANDIDATE = 16
+# A token of this length is scored even if every labelled value is longer.
+LONG_TOKEN = 16
 FEWEST_EXAMPLES, MOST_EXAMPLES, LONGEST_EXAMPLE = 8, 2000, 256
 MOST_KINDS = 100
 FINDING = pa.struct(
@@ -58,10 +60,10 @@ EXAMPLES = pa.schema({"kind": pa.string(), "value": pa.string()})
 
 
 class Token(NamedTuple):
-    """A rule's match, or a candidate, which has no kind. ``value`` is the end of its span."""
+    """A rule's match, or a token of a learned format. ``value`` is the end of its span."""
 
     row: int
-    kind: str | None
+    kind: str
     start: int
     end: int
     value: bytes
@@ -77,10 +79,11 @@ class Format:
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """The rules, and the formats that were learned. Without formats only the rules apply."""
+    """The rules, and the learned formats, which score tokens of ``shortest`` characters or more."""
 
     formats: dict[str, Format] = field(default_factory=dict)
     ordinary: Automaton = field(default_factory=lambda: character_pairs([]))
+    shortest: int = LONG_TOKEN
 
     def findings(self, column: str = "text") -> Column:
         """A whole text's ``kind, start, end, value_start, log_odds``, by start and then by rule.
@@ -107,17 +110,28 @@ class SecretScanner:
 
     def _scan(self, texts: pa.Array) -> list[list[tuple]]:
         findings = [[] for _ in range(len(texts))]
-        for row, kind, start, end, value in _tokens(texts):
-            usual = max(self.ordinary.log_likelihood(value), repetition_log_likelihood(value))
-            odds = [
-                (known.automaton.log_likelihood(value) - usual, known.threshold)
-                for known in self.formats.values()
-            ]
-            if kind or any(found >= threshold for found, threshold in odds):
-                best = max(odds)[0] if odds else None
-                findings[row].append((kind or INFERRED, start, end, end - len(value), best))
+        matches = list(_matches(texts))
+        for row, kind, start, end, value in [*matches, *self._inferred(texts, matches)]:
+            best = max(self._odds(value), default=None)
+            findings[row].append((kind, start, end, end - len(value), best))
         return [sorted(found, key=lambda finding: finding[1]) for found in findings]
 
+    def _inferred(self, texts: pa.Array, matches: list[Token]) -> Iterator[Token]:
+        rows, starts, values = _candidates(texts, matches, self.shortest)
+        encoded = values.dictionary_encode()
+        fits = np.array([self._fits(value) for value in encoded.dictionary.to_pylist()], bool)
+        for at in np.flatnonzero(fits[encoded.indices.to_numpy()]).tolist():
+            start, value = int(starts[at]), values[at].as_py()
+            yield Token(int(rows[at]), INFERRED, start, start + len(value), value)
+
+    def _fits(self, value: bytes) -> bool:
+        scored = zip(self._odds(value), self.formats.values())
+        return any(odds >= known.threshold for odds, known in scored)
+
+    def _odds(self, value: bytes) -> list[float]:
+        usual = max(self.ordinary.log_likelihood(value), repetition_log_likelihood(value))
+        return [known.automaton.log_likelihood(value) - usual for known in self.formats.values()]
+
 
 def fit_scanner(
     examples: DataFrame, most_examples: int = MOST_EXAMPLES, margin: float = 10.0
@@ -127,49 +141,59 @@ def fit_scanner(
     Each kind learns from at most ``most_examples`` distinct values of up to 256 bytes, and
     needs 8. Only plain words and numbers count as ordinary, since any other token might be a
     credential that nobody labelled. A format's threshold is ``margin`` above even odds and above
-    all of them, so labelled passwords that are words cannot make it flag prose.
+    all of them, so labelled passwords that are words cannot make it flag prose. Tokens are scored
+    from the length of the shortest labelled value on, and always from 16 characters.
     """
     usable = examples.where(F.octet_length("value").between(1, LONGEST_EXAMPLE))
     usable = materialize(usable.select("kind", "value").distinct())
 
-    def values_of(kind: str | None) -> list[bytes]:
-        own = usable.where(F.col("kind").eqNullSafe(kind)).orderBy(F.crc32("value"), "value")
+    def values_of(kind: str | None, shortest: int = 1) -> list[bytes]:
+        own = usable.where(F.col("kind").eqNullSafe(kind) & (F.octet_length("value") >= shortest))
+        own = own.orderBy(F.crc32("value"), "value")
         return [row.value.encode().rstrip(b".=") for row in own.limit(most_examples).collect()]
 
-    kinds = usable.groupBy("kind").count().where(F.col("count") >= FEWEST_EXAMPLES)
-    kinds = sorted(row.kind for row in kinds.dropna().take(MOST_KINDS + 1))
+    length = F.nullif(F.octet_length(F.rtrim("value", F.lit(".="))), F.lit(0))
+    kinds = usable.groupBy("kind").agg(F.count("*").alias("count"), F.min(length).alias("shortest"))
+    kinds = kinds.where(F.col("count") >= FEWEST_EXAMPLES).dropna().take(MOST_KINDS + 1)
+    shortest = min([LONG_TOKEN, *(row.shortest for row in kinds)])
+    kinds = sorted(row.kind for row in kinds)
     if len(kinds) > MOST_KINDS:
         raise ValueError(f"A scanner takes at most {MOST_KINDS} kinds of credential")
-    plain = list(filter(_is_plain, values_of(None)))
+    plain = list(filter(_is_plain, values_of(None, shortest)))
     ordinary, formats = character_pairs(plain), {}
     for kind in kinds:
         automaton = infer_format(values_of(kind))
         odds = [automaton.log_likelihood(one) - ordinary.log_likelihood(one) for one in plain]
         formats[kind] = Format(automaton, margin + max([0.0, *odds]))
-    return SecretScanner(formats, ordinary)
+    return SecretScanner(formats, ordinary, shortest)
 
 
 def harvest_examples(docs: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
     """Examples for ``fit_scanner`` from a corpus, in which the rules serve as labels.
 
     Each task passes on its ``most_examples`` values of least checksum per kind, which include all
-    that it would choose from the whole corpus.
+    that it would choose from the whole corpus, and its shortest.
     """
     texts = docs.select(whole_text().alias("text"))
     return map_batches(texts, partial(_harvest, most_examples=most_examples), EXAMPLES)
 
 
 def _harvest(batches: Iterator[pa.RecordBatch], most_examples: int) -> Iterator[tuple]:
-    def least(values: set[bytes]) -> list[bytes]:
-        return heapq.nsmallest(most_examples, values, lambda value: (zlib.crc32(value), value))
+    def least(values: set[bytes]) -> set[bytes]:
+        drawn = heapq.nsmallest(most_examples, values, lambda value: (zlib.crc32(value), value))
+        sized = [(size, value) for value in values if (size := len(value.rstrip(b".=")))]
+        return {*drawn, *(value for _, value in heapq.nsmallest(1, sized))}
 
     kept = defaultdict(set)
     for batch in text_slices(batches):
-        for token in _tokens(batch["text"]):
+        matches = list(_matches(batch["text"]))
+        *_, values = _candidates(batch["text"], matches, min(rule[1] for rule in RULES.values()))
+        others = (Token(0, None, 0, 0, value) for value in values.unique().to_pylist())
+        for token in [*matches, *others]:
             if len(token.value) <= LONGEST_EXAMPLE and (token.kind or _is_plain(token.value)):
                 kept[token.kind].add(token.value)
             if len(kept[token.kind]) > 4 * most_examples:
-                kept[token.kind] = set(least(kept[token.kind]))
+                kept[token.kind] = least(kept[token.kind])
     for kind, values in kept.items():
         chosen = [value.decode() for value in least(values)]
         yield [kind] * len(chosen), chosen
@@ -179,30 +203,34 @@ def _is_plain(token: bytes) -> bool:
     return token.isalpha() or token.isdigit()
 
 
-def _tokens(texts: pa.Array) -> Iterator[Token]:
-    """The matches of all rules, in their order, and then the candidates that overlap none."""
-    matched = {}
+def _matches(texts: pa.Array) -> Iterator[Token]:
+    """The matches of all rules, in their order."""
     for kind, (pattern, shortest) in RULES.items():
         # Arrow's matcher cannot give places, but it rules out most texts much faster.
         possible = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(possible).tolist():
-            text = texts[row].as_py()
-            taken = matched.setdefault(row, np.zeros(len(text), bool))
-            for match in re.finditer(pattern, text, re.ASCII):
+            for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
                 if len(value := match[match.lastindex]) >= shortest:
-                    taken[match.start() : match.end()] = True
                     yield Token(row, kind, *match.span(), value.encode())
 
+
+def _candidates(
+    texts: pa.Array, matches: list[Token], shortest: int
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row, start and value of every token that is long enough and overlaps no match."""
     words = Words(texts, TOKENS)
-    long = np.flatnonzero(words.ends - words.starts >= SHORTEST_CANDIDATE)
+    long = np.flatnonzero(words.ends - words.starts >= shortest)
     rows, starts, _ = words.spans(long, long + 1)
-    places = np.column_stack([rows, starts, words.starts[long], words.ends[long]])
-    for row, start, first_byte, end_byte in places.tolist():
-        value = words.raw[first_byte:end_byte].rstrip(b".")
-        end = start + len(value)
-        overlaps = row in matched and matched[row][start:end].any()
-        if len(value) >= SHORTEST_CANDIDATE and not overlaps:
-            yield Token(row, None, start, end, value)
+    values = pc.ascii_rtrim(words.spelled().take(long).view(pa.string()), ".").view(pa.binary())
+    lengths = pc.binary_length(values).to_numpy()
+
+    # A text has no more characters than bytes, so places counted from its first byte are its own.
+    taken = np.zeros(len(words.raw), bool)
+    for match in matches:
+        taken[words.byte_bounds[match.row] :][match.start : match.end] = True
+    before, places = bounds_of(taken), words.byte_bounds[rows] + starts
+    free = (lengths >= shortest) & (before[places] == before[places + lengths])
+    return rows[free], starts[free], values.filter(free)
 
 
 def _mask(text: str, findings: list[tuple], marker: str) -> str:

@@ -82,6 +82,13 @@ def test_formats_learned_from_assignments_find_credentials_that_stand_alone(spar
     assert alone[start:end] == key(1000) and log_odds > 20
 
 
+def test_a_credential_as_short_as_the_labelled_ones_is_found_alone(spark):
+    rows = [(n, f"{prose(n, 30)} token=demo_{drawn(n, 7)}") for n in range(60)]
+    docs = documents(spark, [*rows, (1000, f"{prose(1000, 30)} demo_{drawn(1000, 7)}.")])
+    redacted = fit_scanner(harvest_examples(docs)).redact(docs).where("doc_id = 1000")
+    assert redacted.first().text == f"{prose(1000, 30)} [REDACTED]."
+
+
 def test_given_examples_teach_a_format_and_too_few_do_not(spark):
     examples = [("demo", key(seed)) for seed in range(20)] + [("rare", "x" * 20), ("demo", None)]
     scanner = fit_scanner(small_table(spark, examples, "kind string, value string"))
