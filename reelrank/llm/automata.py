@@ -10,6 +10,7 @@ import numpy as np
 
 END = 256
 SYMBOLS = END + 1
+PAIR_STATES = 128
 # Characters that lend each other probability where examples are scarce.
 FAMILIES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
@@ -75,12 +76,21 @@ def infer_format(examples: Iterable[bytes], significance: float = 0.05) -> Autom
 
 def character_pairs(examples: Iterable[bytes]) -> Automaton:
     """The automaton whose state is the last ASCII character read: a model of ordinary tokens."""
-    states = 128
-    counts = np.zeros((states, SYMBOLS))
-    for example in examples:
-        np.add.at(counts, (np.array([0, *example]) % states, [*example, END]), 1)
-    successors = np.tile(np.arange(SYMBOLS) % states, (states, 1))
-    return _smoothed(counts, _spread(np.eye(states, SYMBOLS)), successors)
+    return pair_automaton(pair_counts(examples))
+
+
+def pair_counts(examples: Iterable[bytes]) -> np.ndarray:
+    """How often each symbol follows each character. The counts of separate examples add up."""
+    symbols = np.array([symbol for example in examples for symbol in (*example, END)], np.int64)
+    # ``END`` leads back to state 0, where the next example starts.
+    pairs = np.roll(symbols, 1) % PAIR_STATES * SYMBOLS + symbols
+    return np.bincount(pairs, minlength=PAIR_STATES * SYMBOLS).reshape(PAIR_STATES, SYMBOLS)
+
+
+def pair_automaton(counts: np.ndarray) -> Automaton:
+    """``character_pairs`` for examples that are given by their ``pair_counts``."""
+    successors = np.tile(np.arange(SYMBOLS) % PAIR_STATES, (PAIR_STATES, 1))
+    return _smoothed(counts, _spread(np.eye(PAIR_STATES, SYMBOLS)), successors)
 
 
 def repetition_log_likelihood(token: bytes, novelty: float = 4.0) -> float:

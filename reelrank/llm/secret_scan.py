@@ -25,6 +25,8 @@ from reelrank.llm.automata import (
     Automaton,
     character_pairs,
     infer_format,
+    pair_automaton,
+    pair_counts,
     repetition_log_likelihood,
 )
 from reelrank.llm.batches import bounds_of, map_batches, per_text, text_slices, whole_text
@@ -47,6 +49,8 @@ TOKENS = word_rule(set(range(256)) - set(TOKEN_CHARACTERS), fold_case=False)
 LONG_TOKEN = 16
 FEWEST_EXAMPLES, MOST_EXAMPLES, LONGEST_EXAMPLE = 8, 2000, 256
 MOST_KINDS = 100
+# A task remembers about so many ordinary tokens, to pass each on only once.
+REMEMBERED_TOKENS = 500_000
 FINDING = pa.struct(
     {
         "kind": pa.string(),
@@ -57,6 +61,8 @@ FINDING = pa.struct(
     }
 )
 EXAMPLES = pa.schema({"kind": pa.string(), "value": pa.string()})
+PAIRS = pa.schema({"pair": pa.int64(), "count": pa.int64()})
+ODDS = pa.schema({"kind": pa.string(), "odds": pa.float64()})
 
 
 class Token(NamedTuple):
@@ -139,17 +145,17 @@ def fit_scanner(
     """Infer a format for each kind of ``kind, value`` rows. Those of null kind are ordinary.
 
     Each kind learns from at most ``most_examples`` distinct values of up to 256 bytes, and
-    needs 8. Only plain words and numbers count as ordinary, since any other token might be a
-    credential that nobody labelled. A format's threshold is ``margin`` above even odds and above
-    all of them, so labelled passwords that are words cannot make it flag prose. Tokens are scored
-    from the length of the shortest labelled value on, and always from 16 characters.
+    needs 8. Tokens are scored from the length of the shortest labelled value on, and always from 16
+    characters. Only plain words and numbers count as ordinary, since any other token might be a
+    credential that nobody labelled. Every distinct one from that length to 256 bytes is used. A
+    format's threshold is ``margin`` above even odds and above all of them, so labelled passwords
+    that are words cannot make it flag prose.
     """
     usable = examples.where(F.octet_length("value").between(1, LONGEST_EXAMPLE))
     usable = materialize(usable.select("kind", "value").distinct())
 
-    def values_of(kind: str | None, shortest: int = 1) -> list[bytes]:
-        own = usable.where(F.col("kind").eqNullSafe(kind) & (F.octet_length("value") >= shortest))
-        own = own.orderBy(F.crc32("value"), "value")
+    def values_of(kind: str) -> list[bytes]:
+        own = usable.where(F.col("kind") == kind).orderBy(F.crc32("value"), "value")
         return [row.value.encode().rstrip(b".=") for row in own.limit(most_examples).collect()]
 
     length = F.nullif(F.octet_length(F.rtrim("value", F.lit(".="))), F.lit(0))
@@ -159,12 +165,13 @@ def fit_scanner(
     kinds = sorted(row.kind for row in kinds)
     if len(kinds) > MOST_KINDS:
         raise ValueError(f"A scanner takes at most {MOST_KINDS} kinds of credential")
-    plain = list(filter(_is_plain, values_of(None, shortest)))
-    ordinary, formats = character_pairs(plain), {}
-    for kind in kinds:
-        automaton = infer_format(values_of(kind))
-        odds = [automaton.log_likelihood(one) - ordinary.log_likelihood(one) for one in plain]
-        formats[kind] = Format(automaton, margin + max([0.0, *odds]))
+    if not kinds:
+        return SecretScanner()
+    plain = usable.where(F.isnull("kind") & (F.octet_length("value") >= shortest))
+    ordinary = _ordinary_model(plain)
+    automata = {kind: infer_format(values_of(kind)) for kind in kinds}
+    odds = _highest_odds(plain, automata, ordinary)
+    formats = {kind: Format(automata[kind], margin + odds.get(kind, 0.0)) for kind in kinds}
     return SecretScanner(formats, ordinary, shortest)
 
 
@@ -172,28 +179,64 @@ def harvest_examples(docs: DataFrame, most_examples: int = MOST_EXAMPLES) -> Dat
     """Examples for ``fit_scanner`` from a corpus, in which the rules serve as labels.
 
     Each task passes on its ``most_examples`` values of least checksum per kind, which include all
-    that it would choose from the whole corpus, and its shortest.
+    that it would choose from the whole corpus, and its shortest. Ordinary tokens are all passed on.
     """
     texts = docs.select(whole_text().alias("text"))
     return map_batches(texts, partial(_harvest, most_examples=most_examples), EXAMPLES)
 
 
+def _ordinary_model(tokens: DataFrame) -> Automaton:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        counts = sum(map(pair_counts, map(_plain_values, batches)), pair_counts([])).ravel()
+        yield np.flatnonzero(counts), counts[counts > 0]
+
+    counts = pair_counts([])
+    for pair, total in map_batches(tokens, count, PAIRS).groupBy("pair").sum("count").collect():
+        counts.flat[pair] = total
+    return pair_automaton(counts)
+
+
+def _highest_odds(
+    tokens: DataFrame, automata: dict[str, Automaton], ordinary: Automaton
+) -> dict[str, float]:
+    """The best log-odds, even at least, that each format gives any of the plain ``tokens``."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for values in map(_plain_values, batches):
+            models = ordinary, *automata.values()
+            scores = np.array([list(map(model.log_likelihood, values)) for model in models])
+            yield list(automata), (scores[1:] - scores[0]).max(axis=1, initial=0.0)
+
+    return dict(map_batches(tokens, score, ODDS).groupBy("kind").max("odds").collect())
+
+
+def _plain_values(batch: pa.RecordBatch) -> list[bytes]:
+    return list(filter(_is_plain, batch["value"].cast(pa.binary()).to_pylist()))
+
+
 def _harvest(batches: Iterator[pa.RecordBatch], most_examples: int) -> Iterator[tuple]:
     def least(values: set[bytes]) -> set[bytes]:
         drawn = heapq.nsmallest(most_examples, values, lambda value: (zlib.crc32(value), value))
         sized = [(size, value) for value in values if (size := len(value.rstrip(b".=")))]
         return {*drawn, *(value for _, value in heapq.nsmallest(1, sized))}
 
-    kept = defaultdict(set)
+    kept, passed = defaultdict(set), set()
     for batch in text_slices(batches):
         matches = list(_matches(batch["text"]))
-        *_, values = _candidates(batch["text"], matches, min(rule[1] for rule in RULES.values()))
-        others = (Token(0, None, 0, 0, value) for value in values.unique().to_pylist())
-        for token in [*matches, *others]:
-            if len(token.value) <= LONGEST_EXAMPLE and (token.kind or _is_plain(token.value)):
+        for token in matches:
+            if len(token.value) <= LONGEST_EXAMPLE:
                 kept[token.kind].add(token.value)
             if len(kept[token.kind]) > 4 * most_examples:
                 kept[token.kind] = least(kept[token.kind])
+
+        # How short a scored token can be is only known once all labels are in.
+        *_, values = _candidates(batch["text"], matches, shortest=1)
+        new = set(values.unique().to_numpy(zero_copy_only=False)) - passed
+        plain = [one.decode() for one in new if _is_plain(one) and len(one) <= LONGEST_EXAMPLE]
+        yield [None] * len(plain), plain
+        if len(passed) > REMEMBERED_TOKENS:
+            passed.clear()
+        passed |= new
     for kind, values in kept.items():
         chosen = [value.decode() for value in least(values)]
         yield [kind] * len(chosen), chosen

@@ -89,6 +89,17 @@ def test_a_credential_as_short_as_the_labelled_ones_is_found_alone(spark):
     assert redacted.first().text == f"{prose(1000, 30)} [REDACTED]."
 
 
+def test_every_ordinary_token_shapes_the_model_and_the_thresholds(spark):
+    plain = [drawn(seed, 20, string.ascii_letters).encode() for seed in range(2500)]
+    rows = [(n, f"token={drawn(-n, 20, string.ascii_letters[:40])}9") for n in range(1, 30)]
+    docs = documents(spark, [*rows, *((0, token.decode()) for token in plain)])
+    scanner, ordinary = fit_scanner(harvest_examples(docs)), character_pairs(plain)
+    assert np.allclose(scanner.ordinary.log_probabilities, ordinary.log_probabilities)
+    known = scanner.formats["assign"]
+    odds = [known.automaton.log_likelihood(one) - ordinary.log_likelihood(one) for one in plain]
+    assert known.threshold == pytest.approx(10 + max(0, *odds))
+
+
 def test_given_examples_teach_a_format_and_too_few_do_not(spark):
     examples = [("demo", key(seed)) for seed in range(20)] + [("rare", "x" * 20), ("demo", None)]
     scanner = fit_scanner(small_table(spark, examples, "kind string, value string"))
