@@ -45,8 +45,8 @@ class Packing:
     """Sequences hold ``capacity`` tokens, and every document ends in ``end_id``.
 
     A bin filled to ``nearly_full`` is final. A task packs about ``shard_items`` items, and the
-    leftovers of ``fan_in`` tasks meet in one. A task with more underfull bins than its share of
-    that room hands up the emptiest, the ones that can still be joined, and emits the rest.
+    leftovers of up to ``fan_in`` tasks meet in one: fewer if they would not fit. Every underfull
+    bin is handed up while any other could join it, so no two of those that remain fit together.
     """
 
     capacity: int = 2048
@@ -140,25 +140,29 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int], lis
 def _pack_tree(items: DataFrame, shards: int, first_shard: int, packing: Packing) -> DataFrame:
     """The final ``item, bin, offset`` of ``item, size, draw`` rows."""
     dealt = items.withColumn("shard", first_shard + F.pmod("draw", F.lit(shards)))
-    handed_up = packing.shard_items // packing.fan_in if shards > 1 else 0
-    pack = partial(_pack_shard, packing=packing, most_handed_up=handed_up)
+    pack = partial(_pack_shard, packing=packing)
     places = materialize(map_groups(dealt.repartition(shards, "shard"), ["shard"], pack, PLACES))
     if shards == 1:
         return places.select("item", "bin", "offset")
 
-    pending = places.where(F.col("fill").isNotNull())
+    # A bin without room for the emptiest one has room for none. That also ends the recursion.
+    emptiest = places.agg(F.min("fill")).first()[0] or packing.capacity
+    joinable = F.coalesce(F.col("fill") <= packing.capacity - emptiest, F.lit(False))
+    pending = places.where(joinable)
     bins = pending.where("offset = 0").select("bin", "fill", "draw").toDF("item", "size", "draw")
-    above = _pack_tree(bins, math.ceil(shards / packing.fan_in), first_shard + shards, packing)
+    if not (count := bins.count()):
+        return places.select("item", "bin", "offset")
+    shards_above = math.ceil(max(shards / packing.fan_in, count / packing.shard_items))
+    above = _pack_tree(bins, shards_above, first_shard + shards, packing)
     moved = pending.join(above.toDF("bin", "final_bin", "shift"), "bin")
     moved = moved.select("item", "final_bin", F.col("offset") + F.col("shift"))
-    return places.where(F.col("fill").isNull()).select("item", "bin", "offset").union(moved)
+    return places.where(~joinable).select("item", "bin", "offset").union(moved)
 
 
-def _pack_shard(items: pa.RecordBatch, packing: Packing, most_handed_up: int) -> tuple:
+def _pack_shard(items: pa.RecordBatch, packing: Packing) -> tuple:
     items = items.sort_by([("size", "descending"), ("draw", "ascending"), ("item", "ascending")])
     bins, offsets, fills = map(np.array, best_fit(items["size"].to_pylist(), packing.capacity))
     final = fills >= packing.nearly_full * packing.capacity
-    final[np.argsort(fills, kind="stable")[most_handed_up:]] = True
     names = items["shard"][0].as_py() << 32 | bins
     draws = mix(names.view(np.uint64)).view(np.int64)
     return items["item"], names, offsets, pa.array(fills[bins], mask=final[bins]), draws

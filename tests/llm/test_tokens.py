@@ -134,6 +134,16 @@ def test_underfull_bins_are_merged_up_the_tree_whatever_the_layout(spark):
     assert_same_rows(pack_pieces(pieces.repartition(5), packing), packed)
 
 
+def test_every_underfull_bin_of_a_shard_can_be_filled_from_other_shards(spark):
+    ids = spark.range(24).selectExpr("id", "pmod(xxhash64(id, 0), 3) AS shard").collect()
+    # One shard has only bins with room for 4, and the two others have one piece of 4 each.
+    short = {min(row.id for row in ids if row.shard == shard) for shard in (1, 2)}
+    rows = [(n, 0, 4 if n in short else 10 if shard else 6) for n, shard in ids]
+    pieces = small_table(spark, rows, "doc_id bigint, piece int, length int")
+    packed = pack_pieces(pieces, Packing(capacity=10, shard_items=8, fan_in=8))
+    assert min(fills_of(packed, 10)) == 6
+
+
 def test_pieces_that_cannot_share_and_have_no_id_are_all_placed(spark):
     pieces = spark.range(200).selectExpr("bigint(NULL) doc_id", "0 piece", "6 length")
     packed = pack_pieces(pieces, Packing(capacity=10, shard_items=40, fan_in=8))
