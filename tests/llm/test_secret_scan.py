@@ -83,6 +83,7 @@ def test_formats_learned_from_assignments_find_credentials_that_stand_alone(spar
 
 
 def test_a_credential_as_short_as_the_labelled_ones_is_found_alone(spark):
+    # The credentials are made up for the test.
     rows = [(n, f"{prose(n, 30)} token=demo_{drawn(n, 7)}") for n in range(60)]
     docs = documents(spark, [*rows, (1000, f"{prose(1000, 30)} demo_{drawn(1000, 7)}.")])
     redacted = fit_scanner(harvest_examples(docs)).redact(docs).where("doc_id = 1000")
@@ -90,6 +91,7 @@ def test_a_credential_as_short_as_the_labelled_ones_is_found_alone(spark):
 
 
 def test_every_ordinary_token_shapes_the_model_and_the_thresholds(spark):
+    # The credentials are made up for the test.
     plain = [drawn(seed, 20, string.ascii_letters).encode() for seed in range(2500)]
     rows = [(n, f"token={drawn(-n, 20, string.ascii_letters[:40])}9") for n in range(1, 30)]
     docs = documents(spark, [*rows, *((0, token.decode()) for token in plain)])
