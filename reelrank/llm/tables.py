@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,6 +22,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def with_own_columns(wrapped: DataFrame, /, **added: Column) -> DataFrame:
+    """The fields of the struct ``row``, and ``added`` in place of any that have their names."""
+    own = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
+    columns = {**{name: F.col("row")[name] for name in own}, **added}
+    return wrapped.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def bounded_sample(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
     """At most ``most_rows`` rows, chosen by a hash of ``key`` and so regardless of layout."""
     draw = F.xxhash64(key, F.lit("sample"))
