@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import warc
+from reelrank.llm.alignment import COUNTS, align_tokens, count_links, link_support, spelled_groups
+from reelrank.llm.batches import whole_text
 from reelrank.llm.decontamination import find_contamination
 from reelrank.llm.labelled import held_out
 from reelrank.llm.near_duplicates import near_duplicates
@@ -12,14 +14,17 @@ from reelrank.llm.packing import cut_pieces, pack_pieces
 from reelrank.llm.quality import KEEP_FROM, fit_quality
 from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.secret_scan import RULES, fit_scanner, harvest_examples
+from reelrank.llm.sharding import assign_shards, text_size
 from reelrank.llm.token_counts import count_tokens, paragraph_sections
 from reelrank.llm.tokenizing import tokenizer_file
 from reelrank.llm.toxicity import fit_toxicity
-from reelrank.scratch import new_folder
+from reelrank.scratch import materialize, new_folder
 from reelrank.sources.tables import table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
+TRAINING_SHARDS = 8
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,6 +121,34 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(corpus_table(spark, data_dir, "documents"))
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight contiguous shards of near-equal bytes, with its checksum.
+
+    Only sizes and checksums are sorted; ``sharding.write_shards`` moves the texts as well.
+    """
+    docs = corpus_table(spark, data_dir, "documents")
+    checksum = F.crc32(whole_text()).alias("text_crc32")
+    sized = materialize(docs.select("doc_id", text_size().alias("size"), checksum))
+    order = [F.col("doc_id"), F.col("text_crc32")]
+    return assign_shards(sized, TRAINING_SHARDS, order=order, size=F.col("size")).select(
+        *sized.columns,
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its links are in the corpus."""
+    docs = corpus_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest))
+    supported = link_support(aligned, count_links(aligned))
+    return supported.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
