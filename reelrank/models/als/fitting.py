@@ -12,8 +12,9 @@ def fit_factors(history: DataFrame, settings: AlsSettings) -> tuple[DataFrame, D
 
     Up to rounding they depend on the data and the settings alone, not on the cluster or layout.
     """
-    last = next(Factorization(history, settings).iterations(unreported=settings.iterations - 1))
-    return last.users(), last.items
+    with Factorization(history, settings) as problem:
+        last = next(problem.iterations(unreported=settings.iterations - 1))
+        return last.users(), last.items
 
 
 def with_entity_index(rows: DataFrame, id_column: str, first: int = 0) -> tuple[DataFrame, int]:

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -77,7 +78,9 @@ class Iteration:
 class Factorization:
     """A history laid out for ALS.
 
-    The whole *state* between iterations is the item factors, as ``SOLVED`` rows.
+    The whole *state* between iterations is the item factors, as ``SOLVED`` rows. Inside a ``with``
+    block the shards stay on their executors, so that only factors and equations are shuffled. A
+    lost shard is read again from the written layout.
     """
 
     def __init__(
@@ -97,7 +100,7 @@ class Factorization:
             pairs = pairs.join(busy, "user_id", "anti")
         sharded = self._by_shard(pairs.withColumn("shard", self._shard("user_id")))
         layout = materialize(sharded.applyInArrow(lay_out, LAYOUT))
-        self._users = layout.where("user_id IS NOT NULL").drop("item_id")
+        self._users = self._placed(layout.where("user_id IS NOT NULL").drop("item_id"))
         self._links = layout.where("item_id IS NOT NULL").select("shard", "item_id")
         if self._has_busy_users:
             self._links = self._links.union(self._busy_pairs.select("shard", "item_id"))
@@ -106,6 +109,13 @@ class Factorization:
             busy_links = {"user_id": self._busy_pairs} if self._has_busy_users else {}
             self._relays = Relays(self.shards, self._rank, {"item_id": self._links, **busy_links})
 
+    def __enter__(self) -> "Factorization":
+        self._users.persist(StorageLevel.MEMORY_AND_DISK).write.format("noop").mode("append").save()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._users.unpersist()
+
     def iterations(
         self, known_items: DataFrame | None = None, unreported: int = 0
     ) -> Iterator[Iteration]:
@@ -182,7 +192,8 @@ class Factorization:
         """The terms of one side of the busy users' pairs, and the Gram matrix of the other."""
         other = "item_id" if side == "user_id" else "user_id"
         pairs = self._busy_pairs.selectExpr("shard", f"{side} id", f"{other} partner", "weight")
-        terms = self._meet(pairs, partners, partial(pair_terms, rank=self._rank), TERMS, other)
+        kernel = partial(pair_terms, rank=self._rank)
+        terms = self._meet(self._placed(pairs), partners, kernel, TERMS, other)
         gram = partners.where("id IS NULL").select("factors")
         return terms.unionByName(gram, allowMissingColumns=True)
 
@@ -194,11 +205,11 @@ class Factorization:
         schema: str,
         solved_side: str = "item_id",
     ) -> DataFrame:
-        """Run ``kernel`` on the rows of each shard and the solved partners that it needs."""
+        """Run ``kernel`` on the placed rows of each shard and the solved partners that it needs."""
         empty = no_rows(schema)
         if self._relays:
             solved = self._relays.with_gram(self._relays.routed(solved, solved_side), solved)
-        shards = self._by_shard(rows).cogroup(self._send(solved.select("shards", "id", "factors")))
+        shards = rows.groupBy("shard").cogroup(self._send(solved.select("shards", "id", "factors")))
         return shards.applyInArrow(lambda own, other: kernel(own, other) if own else empty, schema)
 
     def _solve(self, terms: DataFrame) -> DataFrame:
@@ -227,8 +238,11 @@ class Factorization:
     def _shard(self, column: str) -> Column:
         return F.pmod(F.hash(column), F.lit(self.shards))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.shards, "shard")
+
     def _by_shard(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.shards, "shard").groupBy("shard")
+        return self._placed(rows).groupBy("shard")
 
 
 def objective_of(

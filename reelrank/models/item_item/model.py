@@ -77,20 +77,25 @@ class ItemItemModel:
         return {"catalog": self.catalog, "stripes": self.compacted().stripes}
 
     def increment(self, history: DataFrame, new_history: DataFrame) -> ItemItemModel:
-        """What new events add to a model of ``history``: an extended catalog and extra stripes.
+        """What new events add to a model of ``history``. Only their own users are touched."""
+        old = history.join(new_history.select("user_id").distinct(), "user_id", "semi")
+        return self.increment_by(
+            old.selectExpr("user_id", "item_id", "events AS old", "0L AS new").union(
+                new_history.selectExpr("user_id", "item_id", "0L AS old", "events AS new")
+            )
+        )
 
-        Only users with new events are touched. For old counts ``o`` and new counts ``d`` a user
-        adds ``d ⊗ (o + d) + o ⊗ d``, so pairs of two old events are not multiplied again.
+    def increment_by(self, changes: DataFrame) -> ItemItemModel:
+        """An extended catalog and extra stripes, from histories of ``old`` and ``new`` counts.
+
+        For old counts ``o`` and new counts ``d`` a user adds ``d ⊗ (o + d) + o ⊗ d``, so pairs of
+        two old events are not multiplied again.
         """
-        unknown = new_history.join(self.catalog, "item_id", "anti")
-        new_items, added = _number_items(unknown, self.items)
+        new = changes.where("new > 0").selectExpr("item_id", "new AS events")
+        new_items, added = _number_items(new.join(self.catalog, "item_id", "anti"), self.items)
         catalog, items = self.catalog.unionByName(new_items), self.items + added
-        old = history.join(new_history.select("user_id").distinct(), "user_id", "semi")
-        counts = (
-            old.selectExpr("user_id", "item_id", "events AS old", "0L AS new")
-            .unionByName(new_history.selectExpr("user_id", "item_id", "0L AS old", "events AS new"))
-            .groupBy("user_id", "item_id")
-            .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        counts = changes.groupBy("user_id", "item_id").agg(
+            F.sum("old").alias("old"), F.sum("new").alias("new")
         )
         entries = materialize(counts.join(catalog, "item_id").drop("item_id")).selectExpr(
             "item",

@@ -12,12 +12,14 @@ from reelrank.functions.labels import MODEL_NAMES, require_known_model
 from reelrank.models.als import AlsModel
 from reelrank.models.base import Recommender
 from reelrank.models.item_item import ItemItemModel
-from reelrank.models.item_item.cooccurrence import add_stripes
 from reelrank.models.popularity import PopularityModel
 from reelrank.sources.reports import write_csv
-from reelrank.sources.table_set import Addition, TableSet
+from reelrank.sources.table_set import TableSet
 
 MODEL_TYPES = {kind.name: kind for kind in (PopularityModel, ItemItemModel, AlsModel)}
+MOST_INCREMENTS = 64
+
+_PAIR = ("user_id", "item_id")
 
 logger = logging.getLogger(__name__)
 
@@ -55,22 +57,23 @@ def save_increment(
 ) -> None:
     """Add an increment to a saved item-item model, and the events behind it to ``added_history``.
 
-    Only the changes are written.
+    Only the changes are written, except that after ``MOST_INCREMENTS`` the model is saved whole.
     """
-    size = increment.items, increment.block_width
-    new_items = increment.catalog.where(F.col("item") >= ItemItemModel.load(folder).items)
-    additions = {
-        "catalog": Addition(new_items),
-        "stripes": Addition(increment.stripes, lambda stripes: add_stripes(stripes, *size)),
-        "history": Addition(new_history.select("user_id", "item_id", "events"), by_user=True),
-    }
+    model, new_history = ItemItemModel.load(folder), new_history.select(*_PAIR, "events")
     facts = {"model_name": increment.name, "parameters": increment.parameters(), **facts}
-    folder.commit(append=additions, **facts)
-
-
-def added_history(folder: TableSet, users: DataFrame) -> DataFrame:
-    """Events that were added to a saved item-item model, among them all those of ``users``."""
-    return folder.read_users("history", "user_id string, item_id string, events bigint", users)
+    if len(folder.parts("stripes")) > MOST_INCREMENTS:
+        history = added_history(folder).union(new_history).groupBy(*_PAIR)
+        history = history.agg(F.sum("events").alias("events"))
+        folder.commit({**model.plus(increment).tables(), "history": history}, **facts)
+    else:
+        new_items = increment.catalog.where(F.col("item") >= model.items)
+        changes = {"catalog": new_items, "stripes": increment.stripes, "history": new_history}
+        folder.commit(append=changes, **facts)
+
+
+def added_history(folder: TableSet) -> DataFrame:
+    """The events that were added to a saved item-item model since it was fitted."""
+    return folder.read("history", "user_id string, item_id string, events bigint")
 
 
 def load_model(spark: SparkSession, model_dir: str, name: str) -> Recommender:

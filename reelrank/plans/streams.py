@@ -1,7 +1,6 @@
 """Queries that run a stream over everything that has arrived, and return what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.jobs.training import train_models
 from reelrank.models.item_item import ItemItemModel
@@ -51,7 +50,6 @@ def stream_item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow an item-item model from nothing as watches arrive."""
     model_dir = new_folder(spark)
     watches = with_event_time(stream_table(spark, data_dir, "watch_snapshots"))
-    watches = watches.withColumn("interaction", F.lit(1.0))
     live_models.start_cooccurrence_updates(watches, model_dir).awaitTermination()
     return ItemItemModel.load(model_folder(spark, model_dir, "item_item")).similarities()
 
@@ -82,7 +80,7 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     output, watches = new_folder(spark), stream_table(spark, data_dir, "watch_snapshots")
     baseline = interactions_of(spark, data_dir)
     monitors.start_drift_monitor(watches, baseline, output).awaitTermination()
-    return monitors.DAILY_DRIFT.read(spark, output)
+    return monitors.DAILY_DRIFT.read(spark, output).drop("top_items")
 
 
 def stream_request_match(spark: SparkSession, data_dir: str) -> DataFrame:

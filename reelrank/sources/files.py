@@ -29,6 +29,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    filesystem, path = resolve(spark, location)
+    filesystem.mkdirs(path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches."""
     filesystem, path = resolve(spark, pattern)

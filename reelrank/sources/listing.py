@@ -7,7 +7,10 @@ from reelrank.sources import files
 
 
 def list_model_files(spark: SparkSession, model_dir: str) -> DataFrame:
-    """The ``schemas.MODEL_FILES`` of a model folder. Only metadata files are opened."""
+    """The ``schemas.MODEL_FILES`` of a model folder. Only metadata files are opened.
+
+    Generations of a table that were replaced, and are only kept for their readers, are left out.
+    """
     filesystem, path = files.resolve(spark, model_dir)
     root = filesystem.makeQualified(path).toString()
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(model_dir)
@@ -18,4 +21,12 @@ def list_model_files(spark: SparkSession, model_dir: str) -> DataFrame:
         (F.col("_metadata.file_name") == "metadata.json").alias("is_metadata"),
     )
     others = found.where("NOT is_metadata").withColumn("file_text", F.lit(None))
-    return found.where("is_metadata").union(others).drop("is_metadata")
+    listing = found.where("is_metadata").union(others).drop("is_metadata")
+
+    turns = F.from_json("file_text", "generation map<string, string>")["generation"]
+    current = found.where("is_metadata").select("file_path", F.explode(turns))
+    table = F.concat(F.regexp_replace("file_path", r"metadata\.json$", ""), "key")
+    current = current.select(table.alias("table"), F.col("value").alias("generation"))
+    table, generation = (F.regexp_extract("file_path", r"(.+)/(\d+)/part=", n) for n in (1, 2))
+    is_replaced = (table == F.col("table")) & (generation != F.col("generation"))
+    return listing.join(current, is_replaced, "anti")

@@ -1,49 +1,40 @@
 """Tables that change together, such as those of one model."""
 
-import time
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from reelrank.session import concurrently
 from reelrank.sources import files
 from reelrank.sources.tables import empty_table
-from reelrank.sources.user_buckets import buckets_of, write_by_user
 
-MAX_PARTS = 16
-# How long readers can go on with a part after it was replaced.
-KEEP_REPLACED_SECONDS = 6 * 3600
-
-# The parts that this process wrote, by table set, each with the time it was replaced, if it was.
-_own_parts: dict[str, dict[str, float | None]] = {}
-
-
-@dataclass(frozen=True)
-class Addition:
-    """Rows to append, how to ``merge`` them with earlier ones, and if they are filed by user."""
-
-    rows: DataFrame
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    by_user: bool = False
+# The current one, and the one before it for readers that are still at work.
+GENERATIONS = 2
 
 
 class TableSet:
-    """A folder of Parquet tables and a ``metadata.json`` that names their current parts.
+    """A folder of Parquet tables, and a ``metadata.json`` that names their current parts.
 
-    A commit writes new parts, each in a folder of its own, and the metadata last. So a reader, or a
-    job restarted after a crash, sees all of a change or none of it, and no file changes under a
-    reader. A process removes the parts that it wrote itself, ``KEEP_REPLACED_SECONDS`` after it
-    replaced them; those of earlier runs stay. There must be one writer at a time.
+    A commit writes beside what is current, and the metadata last. So a reader, or a job restarted
+    after a crash, sees all of a change or none of it. Each table has a fixed number of folders, its
+    ``generations``, which replacements overwrite in turn. Space thus stays bounded whichever
+    process writes, and a reader can go on until its own generation's turn comes again. There must
+    be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, replacing: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        replacing: bool = False,
+        generations: int = GENERATIONS,
+    ):
         """Unreadable metadata is an error, unless the caller is ``replacing`` everything anyway."""
-        self.spark = spark
-        self.path = path
+        if generations < 2:
+            raise ValueError("A replacement needs a generation beside the current one")
+        self.spark, self.path, self._generations = spark, path, generations
         try:
             self.metadata = files.read_json(spark, f"{path}/metadata.json") or {}
         except ValueError:
@@ -56,11 +47,9 @@ class TableSet:
 
     def read(self, table: str, schema: str) -> DataFrame:
         """All rows of a table's current parts; none if it was never written."""
-        return self._read(table, self.parts(table), StructType.fromDDL(schema))
-
-    def read_users(self, table: str, schema: str, users: DataFrame) -> DataFrame:
-        """Of a table that is filed by user, only the folders that hold ``users``."""
-        return buckets_of(self.read(table, f"{schema}, bucket int"), users)
+        if not (folders := self._folders({table: self.parts(table)})):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def verify(self) -> None:
         """Raise an ``OSError`` if files were lost, cut short or swapped since the last commit."""
@@ -71,7 +60,7 @@ class TableSet:
     def commit(
         self,
         replace: dict[str, DataFrame] | None = None,
-        append: dict[str, Addition] | None = None,
+        append: dict[str, DataFrame] | None = None,
         **facts,
     ) -> None:
         """Replace some tables, append to others and record ``facts``, all in one step."""
@@ -81,57 +70,37 @@ class TableSet:
         """Make these the only tables and facts, in one step."""
         self._write(tables, {}, facts)
 
-    def remove_replaced(self, after_seconds: float = 0) -> None:
-        """Remove the parts that this process wrote, and replaced at least that long ago."""
-        own, now = _own_parts.get(self.path, {}), time.monotonic()
-        for folder in own.keys() - self._folders(self.metadata["tables"]):
-            own[folder] = own[folder] or now
-            if now - own[folder] >= after_seconds:
-                filesystem, path = files.resolve(self.spark, folder)
-                filesystem.delete(path, True)
-                del own[folder]
-
     def _write(self, replace: dict, append: dict, metadata: dict) -> None:
-        writes = [partial(self._new_part, *change) for change in replace.items()]
-        writes += [partial(self._append, *change) for change in append.items()]
-        written = zip([*replace, *append], concurrently(self.spark, writes))
-        tables = {**metadata.get("tables", {}), **dict(written)}
-        metadata = {**metadata, "tables": tables, "size_bytes": self._size_bytes(tables)}
+        replace = replace | {table: rows for table, rows in append.items() if not self.parts(table)}
+        turns = self.metadata.get("generation", {})
+        turns = turns | {table: (turns.get(table, 0) + 1) % self._generations for table in replace}
+        changes = append | replace
+        writes = [
+            partial(self._replace if table in replace else self._append, table, turns, rows)
+            for table, rows in changes.items()
+        ]
+        tables = metadata.get("tables", {}) | dict(zip(changes, concurrently(self.spark, writes)))
+        metadata = metadata | {
+            "tables": tables,
+            "generation": turns,
+            "size_bytes": self._size_bytes(tables),
+            "commit_id": uuid.uuid4().hex,
+        }
         files.write_json(self.spark, f"{self.path}/metadata.json", metadata)
         self.metadata = metadata
-        self.remove_replaced(KEEP_REPLACED_SECONDS)
-
-    def _append(self, table: str, addition: Addition) -> list[str]:
-        """Once parts pile up, the newest are merged, as far back as they are of a similar size.
-
-        A row is thus rewritten only a logarithmic number of times, and a large table not until the
-        additions are about as large.
-        """
-        parts, rows = self.parts(table), addition.rows
-        kept = len(parts)
-        if kept >= MAX_PARTS:
-            sizes, kept = [self._size_bytes({table: [part]}) for part in parts], kept - 1
-            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
-                kept -= 1
-            rows = addition.merge(rows.union(self._read(table, parts[kept:], rows.schema)))
-        return parts[:kept] + self._new_part(table, rows, addition.by_user)
-
-    def _new_part(self, table: str, rows: DataFrame, by_user: bool = False) -> list[str]:
-        part = uuid.uuid4().hex[:16]
-        (folder,) = self._folders({table: [part]})
-        if by_user:
-            write_by_user(rows, folder)
-        else:
-            rows.write.parquet(folder)
-        _own_parts.setdefault(self.path, {})[folder] = None
+
+    def _replace(self, table: str, turns: dict[str, int], rows: DataFrame) -> list[str]:
+        writer = rows.withColumn("part", F.lit(0)).write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{table}/{turns[table]}", "overwrite", "part")
+        part = f"{turns[table]}/part=0"
+        # Spark makes no folder for a partition without rows.
+        files.make_folder(self.spark, f"{self.path}/{table}/{part}")
         return [part]
 
-    def _read(self, table: str, parts: list[str], schema: StructType) -> DataFrame:
-        scans = [
-            self.spark.read.schema(schema).parquet(folder).select(*schema.names)
-            for folder in self._folders({table: parts})
-        ]
-        return reduce(DataFrame.union, scans) if scans else empty_table(self.spark, schema.toDDL())
+    def _append(self, table: str, turns: dict[str, int], rows: DataFrame) -> list[str]:
+        part = f"{turns.get(table, 0)}/part={len(self.parts(table))}"
+        rows.write.parquet(f"{self.path}/{table}/{part}", "overwrite")
+        return [*self.parts(table), part]
 
     def _folders(self, tables: dict[str, list[str]]) -> list[str]:
         return [f"{self.path}/{table}/{part}" for table in tables for part in tables[table]]

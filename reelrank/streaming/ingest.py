@@ -13,26 +13,17 @@ from reelrank.operators.events import (
     rejected_messages,
     valid_events,
 )
-from reelrank.operators.interactions import build_interactions, to_history
+from reelrank.operators.interactions import build_interactions
 from reelrank.session import concurrently
 from reelrank.sources.snapshots import SnapshotFolders
-from reelrank.sources.table_set import TableSet
 from reelrank.sources.tables import read_if_present
 from reelrank.sources.topics import Topics
-from reelrank.streaming.runner import KeyedTable, append_batch, start_stream, start_upserts, upsert
+from reelrank.streaming.runner import LiveReport, append_batch, start_stream
 
-RECENT_EVENTS = KeyedTable(
+RECENT_EVENTS = LiveReport(
     "recent_events",
     "event_type string, recency int, arrived_at timestamp, partition_id bigint, msg_offset bigint, "
     "user_id string, item_id string, rating double, ts string",
-    ("event_type", "recency"),
-)
-HISTORY = KeyedTable(
-    "history",
-    "user_id string, item_id string, events bigint, weight double",
-    ("user_id", "item_id"),
-    merge={"events": "sum", "weight": "sum"},
-    by_user=True,
 )
 
 _STREAMED_INTERACTIONS = (
@@ -63,12 +54,9 @@ def start_snapshot_ingest(
 
 
 def start_interaction_ingest(
-    topics: Topics, output_dir: str, interval: str | None = None, keep_history: bool = False
+    topics: Topics, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append events to ``<output_dir>/interactions``, and the rest to ``<output_dir>/rejects``.
-
-    With ``keep_history`` they are also summed and filed by user, for ``ingested_history``.
-    """
+    """Append events to ``<output_dir>/interactions``, and the rest to ``<output_dir>/rejects``."""
 
     def store(decoded: DataFrame, batch_id: int) -> None:
         interactions = build_interactions(valid_events(decoded), "partition_id", "msg_offset")
@@ -76,9 +64,6 @@ def start_interaction_ingest(
             partial(append_batch, interactions, f"{output_dir}/interactions", batch_id),
             partial(append_batch, rejected_messages(decoded), f"{output_dir}/rejects", batch_id),
         ]
-        tables = TableSet(topics.spark, output_dir)
-        if keep_history and batch_id > tables.metadata.get("batch_id", -1):
-            writes.append(partial(upsert, tables, batch_id, {HISTORY: to_history(interactions)}))
         concurrently(topics.spark, writes)
 
     decoded = reject_unreadable_times(event_stream(topics))
@@ -90,11 +75,6 @@ def ingested_interactions(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_if_present(spark, f"{output_dir}/interactions", _STREAMED_INTERACTIONS)
 
 
-def ingested_history(spark: SparkSession, output_dir: str, users: DataFrame) -> DataFrame:
-    """History rows that add up to all that was ingested for ``users``, and some of other users."""
-    return TableSet(spark, output_dir).read_users(HISTORY.name, HISTORY.schema, users)
-
-
 def start_recent_events(
     topics: Topics, output_dir: str, keep: int = 100, interval: str | None = None
 ) -> StreamingQuery:
@@ -103,13 +83,13 @@ def start_recent_events(
         F.desc("arrived_at"), F.desc("partition_id"), F.desc("msg_offset")
     )
 
-    def apply(tables: TableSet, events: DataFrame, batch_id: int) -> None:
+    def latest(events: DataFrame) -> DataFrame:
         shown = RECENT_EVENTS.read(topics.spark, output_dir).drop("recency")
         ranked = shown.unionByName(events).withColumn("recency", F.row_number().over(newest_first))
-        upsert(tables, batch_id, {RECENT_EVENTS: ranked.where(F.col("recency") <= keep)})
+        return ranked.where(F.col("recency") <= keep)
 
     events = valid_events(event_stream(topics)).drop("topic", "snapshot_date")
-    return start_upserts(events, output_dir, apply, interval)
+    return RECENT_EVENTS.start(events, output_dir, latest, interval)
 
 
 def _without_valid_payloads(decoded: DataFrame) -> DataFrame:

@@ -9,17 +9,15 @@ from reelrank.models.item_item import ItemItemModel
 from reelrank.models.popularity import PopularityModel
 from reelrank.models.store import added_history, model_folder, save_increment, save_updated_ranking
 from reelrank.operators.interactions import to_history, total_weight
-from reelrank.scratch import materialize, new_folder
+from reelrank.sources import files
 from reelrank.sources.table_set import TableSet
-from reelrank.sources.user_buckets import buckets_of, write_by_user
-from reelrank.streaming.runner import KeyedTable, running_aggregate, start_upserts, upsert
+from reelrank.streaming.histories import SLICES, running_histories
+from reelrank.streaming.runner import ChangeLog, running_aggregate, start_commits
 
-USER_ACTIVITY = KeyedTable(
+USER_ACTIVITY = ChangeLog(
     "users",
-    "user_id string, event_count bigint, distinct_items bigint, "
-    "last_ts timestamp, last_item string",
+    "user_id string, event_count bigint, new_items bigint, last_ts timestamp, last_item string",
     ("user_id",),
-    merge={"distinct_items": "sum"},
 )
 
 
@@ -39,10 +37,10 @@ def start_popularity_updates(
             .agg(F.sum("score").alias("score"), F.sum("stream_events").alias("stream_events"))
         )
         model = PopularityModel.from_scores(scores)
-        save_updated_ranking(folder, model, **_facts_after(folder, batch, batch_id))
+        save_updated_ranking(folder, model, **_facts_after(folder, batch.count(), batch_id))
 
     weights = interactions.select("item_id", "interaction")
-    return start_upserts(weights, f"{model_dir}/{PopularityModel.name}", apply, interval)
+    return start_commits(weights, f"{model_dir}/{PopularityModel.name}", apply, interval)
 
 
 def streamed_popularity(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -57,28 +55,35 @@ def start_cooccurrence_updates(
     model_dir: str,
     fitted_on: DataFrame | None = None,
     interval: str | None = None,
+    slices: int = SLICES,
 ) -> StreamingQuery:
     """Add a stream of interactions to the saved item-item model, which may start out missing.
 
-    A user's new events pair up with all their earlier ones, including the interactions that the
-    model was ``fitted_on``. Histories are kept in a table rather than in the stream's state, where
-    a busy user's would have to fit one value and be multiplied out by one task. They are filed by
-    user, so a batch reads only the folders of its own users.
+    A user's new events pair up with all their earlier ones, which the stream's state holds in
+    ``slices``; raise them if one user's items outgrow a task. The first start fills that state with
+    what the model has already counted: the interactions it was ``fitted_on``, and later updates.
+    The pairs are then multiplied out across the cluster, with busy users split again.
     """
-    if fitted_on is not None:
-        fitted_history = to_history(fitted_on).drop("weight")
-        fitted_history = write_by_user(fitted_history, new_folder(fitted_on.sparkSession))
-
-    def apply(folder: TableSet, batch: DataFrame, batch_id: int) -> None:
-        new_history = materialize(to_history(batch))
-        history = added_history(folder, new_history)
+    spark = interactions.sparkSession
+    folder = model_folder(spark, model_dir, ItemItemModel.name)
+    initial, record = f"{folder.path}/initial_state", f"{folder.path}/initial_state.json"
+    counted = added_history(folder)
+    if not (started := files.read_json(spark, record)):
         if fitted_on is not None:
-            history = history.unionByName(buckets_of(fitted_history, new_history))
-        increment = ItemItemModel.load(folder).increment(history, new_history)
-        save_increment(folder, increment, new_history, **_facts_after(folder, batch, batch_id))
+            counted = counted.unionByName(to_history(fitted_on).drop("weight"))
+        counted.write.parquet(initial, "overwrite")
+    slices = max(slices, started["slices"] if started else 1)
+    files.write_json(spark, record, {"slices": slices})
+
+    def apply(saved: TableSet, histories: DataFrame, batch_id: int) -> None:
+        new = histories.where("new > 0")
+        new_history = new.groupBy("user_id", "item_id").agg(F.sum("new").alias("events"))
+        increment = ItemItemModel.load(saved).increment_by(histories)
+        save_increment(saved, increment, new_history, **_facts_after(saved, new.count(), batch_id))
 
-    events = interactions.select("user_id", "item_id", "interaction")
-    return start_upserts(events, f"{model_dir}/{ItemItemModel.name}", apply, interval)
+    counted = spark.readStream.schema(counted.schema).parquet(initial)
+    histories = running_histories(interactions, counted, slices)
+    return start_commits(histories, folder.path, apply, interval, "update")
 
 
 def start_user_activity(
@@ -96,25 +101,25 @@ def start_user_activity(
         F.max(F.when(F.col("about").isNull(), F.struct("ts", "item_id"))).alias("latest"),
     )
 
-    def apply(tables: TableSet, changed: DataFrame, batch_id: int) -> None:
+    def by_user(changed: DataFrame) -> DataFrame:
         totals = changed.where("about IS NULL").selectExpr(
             "user_id", "events event_count", "latest.ts last_ts", "latest.item_id last_item"
         )
-        new_items = changed.groupBy("user_id").agg(F.count("about").alias("distinct_items"))
-        upsert(tables, batch_id, {USER_ACTIVITY: totals.join(new_items, "user_id")})
+        new_items = changed.groupBy("user_id").agg(F.count("about").alias("new_items"))
+        return totals.join(new_items, "user_id")
 
     changes = state.where("about IS NULL OR is_new")
-    return start_upserts(changes, output_dir, apply, interval, "update")
+    return USER_ACTIVITY.start(changes, output_dir, interval, by_user)
 
 
 def user_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that ``start_user_activity`` maintains, with each user's activity segment."""
     segment = activity_segment(F.col("event_count")).alias("subpopulation")
-    return USER_ACTIVITY.read(spark, output_dir).select(
+    return USER_ACTIVITY.read(spark, output_dir, distinct_items=F.sum("new_items")).select(
         "user_id", "event_count", "distinct_items", segment, "last_ts", "last_item"
     )
 
 
-def _facts_after(folder: TableSet, batch: DataFrame, batch_id: int) -> dict:
-    interactions = folder.metadata.get("num_interactions", 0) + batch.count()
+def _facts_after(folder: TableSet, events: int, batch_id: int) -> dict:
+    interactions = folder.metadata.get("num_interactions", 0) + events
     return {"num_interactions": interactions, "batch_id": batch_id}

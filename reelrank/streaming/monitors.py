@@ -10,50 +10,35 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.operators.drift import THRESHOLD, profile_labels, total_variation
 from reelrank.operators.experiments import count_by_arm, hit_rates
 from reelrank.operators.kpis import SuccessCriteria, hourly_kpis
-from reelrank.scratch import materialize
-from reelrank.sources.table_set import TableSet
-from reelrank.streaming.runner import KeyedTable, start_upserts, upsert
+from reelrank.streaming.runner import ChangeLog, LiveReport
 
 CLIENT_TIMEOUT_SECONDS = 20
 
-ARM_TOTALS = KeyedTable(
-    "arms", "ab_bucket string, requests bigint, hits bigint, hit_rate double", ("ab_bucket",)
+ARM_TOTALS = LiveReport("arms", "ab_bucket string, requests bigint, hits bigint, hit_rate double")
+DAILY_DRIFT = LiveReport(
+    "drift",
+    "snapshot_date date, watches bigint, statistic double, drift_detected boolean, "
+    "top_items map<string, bigint>",
 )
-HOURLY_KPIS = KeyedTable(
+HOURLY_KPIS = ChangeLog(
     "kpis",
     "hour_start timestamp, model string, responses bigint, proxy_success_rate double, "
     "healthy_response_rate double, personalized_rate double, error_rate double",
     ("hour_start", "model"),
 )
-DAILY_DRIFT = KeyedTable(
-    "drift",
-    "snapshot_date date, watches bigint, statistic double, drift_detected boolean",
-    ("snapshot_date",),
-)
-REQUEST_OUTCOMES = KeyedTable(
+REQUEST_OUTCOMES = ChangeLog(
     "outcomes",
     "request_id string, ts double, user_id string, "
     "responses bigint, answered boolean, wait_seconds double",
     ("request_id",),
 )
 
-_DAILY_ITEMS = KeyedTable(
-    "items",
-    "snapshot_date date, label string, count bigint",
-    ("snapshot_date", "label"),
-    merge={"count": "sum"},
-)
-
 
 def start_arm_counters(
     log: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Maintain ``ARM_TOTALS`` from a stream of the service's calls."""
-
-    def apply(tables: TableSet, counts: DataFrame, batch_id: int) -> None:
-        upsert(tables, batch_id, {ARM_TOTALS: hit_rates(counts)})
-
-    return start_upserts(count_by_arm(log), output_dir, apply, interval, "complete")
+    return ARM_TOTALS.start(count_by_arm(log), output_dir, hit_rates, interval, "complete")
 
 
 def start_hourly_kpis(
@@ -63,11 +48,7 @@ def start_hourly_kpis(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Maintain ``HOURLY_KPIS``. The state is five counters per hour and model."""
-
-    def apply(tables: TableSet, changed: DataFrame, batch_id: int) -> None:
-        upsert(tables, batch_id, {HOURLY_KPIS: changed})
-
-    return start_upserts(hourly_kpis(responses, criteria), output_dir, apply, interval, "update")
+    return HOURLY_KPIS.start(hourly_kpis(responses, criteria), output_dir, interval)
 
 
 def start_drift_monitor(
@@ -77,28 +58,33 @@ def start_drift_monitor(
     threshold: float = THRESHOLD,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Maintain ``DAILY_DRIFT``: each day's most watched items against those of ``interactions``."""
+    """Maintain ``DAILY_DRIFT``: each day's most watched items against those of ``interactions``.
+
+    The state counts each day's watches, by item and in all, and a batch hands over the counts that
+    it changed. Counts only grow, so a day's new top items are among those and its last top items.
+    """
     label, one_item = F.col("item_id").alias("label"), F.lit(1)
     stored = interactions.where("event_type = 'watch'").groupBy("event_type", label).count()
-    baseline = materialize(profile_labels(stored.withColumn("members", one_item), ["event_type"]))
-    no_watches = F.expr("(cast(map() AS map<string, bigint>) AS top, 0L AS total, 0L AS members)")
-    baseline_profile = F.coalesce(baseline.select("profile").scalar(), no_watches)
-
-    def apply(tables: TableSet, batch: DataFrame, batch_id: int) -> None:
-        added = materialize(batch.groupBy("snapshot_date", label).count())
-        days = [day for (day,) in added.select("snapshot_date").distinct().collect()]
-        earlier = _DAILY_ITEMS.changes(tables).where(F.col("snapshot_date").isin(days))
-        counts = _DAILY_ITEMS.merged(earlier.drop("batch").unionByName(added))
-        profiles = profile_labels(counts.withColumn("members", one_item), ["snapshot_date"])
-        drift = (
-            profiles.withColumn("baseline", baseline_profile)
-            .withColumn("statistic", total_variation(F.col("baseline"), F.col("profile")))
-            .selectExpr("snapshot_date", "profile.total AS watches", "statistic")
-            .withColumn("drift_detected", F.col("statistic") > threshold)
+    baseline = profile_labels(stored.withColumn("members", one_item), ["event_type"])
+    top, total = baseline.select("profile.top", "profile.total").first() or ({}, 0)
+    top = F.create_map(*(F.lit(part) for entry in top.items() for part in entry))
+    baseline = F.struct(top.cast("map<string, bigint>").alias("top"), F.lit(total).alias("total"))
+
+    def refreshed(changed: DataFrame) -> DataFrame:
+        days = changed.where("label IS NULL").selectExpr("snapshot_date", "count AS watches")
+        shown = DAILY_DRIFT.read(watches.sparkSession, output_dir)
+        leaders = shown.select("snapshot_date", F.explode("top_items"))
+        counts = changed.where("label IS NOT NULL").union(leaders).groupBy("snapshot_date", "label")
+        counts = counts.agg(F.max("count").alias("count"), one_item.alias("members"))
+        statistic = total_variation(baseline, F.col("profile").withField("total", F.col("watches")))
+        drift = days.join(profile_labels(counts, ["snapshot_date"]), "snapshot_date").select(
+            "snapshot_date", "watches", statistic, statistic > threshold, "profile.top"
         )
-        upsert(tables, batch_id, {_DAILY_ITEMS: added, DAILY_DRIFT: drift})
+        return shown.join(days, "snapshot_date", "anti").union(drift)
 
-    return start_upserts(watches.select("snapshot_date", "item_id"), output_dir, apply, interval)
+    labels = F.explode(F.array(F.lit(None), "item_id")).alias("label")
+    daily_counts = watches.select("snapshot_date", labels).groupBy("snapshot_date", "label").count()
+    return DAILY_DRIFT.start(daily_counts, output_dir, refreshed, interval, "update")
 
 
 def start_request_matching(
@@ -114,10 +100,6 @@ def start_request_matching(
     streams feed one aggregate by request id, whose state is the request and the time of each of its
     responses. A batch touches only the entries of its own ids.
     """
-
-    def apply(tables: TableSet, changed: DataFrame, batch_id: int) -> None:
-        upsert(tables, batch_id, {REQUEST_OUTCOMES: changed})
-
     asked = requests.select("request_id", F.struct("ts", "user_id").alias("request"))
     answers = responses.selectExpr("request_id", "ts AS answered_at").dropna()
     calls = (
@@ -135,4 +117,4 @@ def start_request_matching(
         (F.size(in_time) > 0).alias("answered"),
         F.array_min(in_time).alias("wait_seconds"),
     )
-    return start_upserts(outcomes, output_dir, apply, interval, "update")
+    return REQUEST_OUTCOMES.start(outcomes, output_dir, interval)

@@ -1,18 +1,24 @@
-"""Starting streams, and the two kinds of table they write.
+"""Starting streams, and publishing what they compute.
 
-After a stop, Spark hands over the last batch again with the same number and the same rows. Both
-kinds of table use that number to take each batch exactly once.
+Whatever a stream has to remember is in Spark's state store; the tables here are only its output.
+After a stop, Spark hands over the last batch again with the same number and the same rows, and the
+tables use that number to take each batch exactly once.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.scratch import materialize, temporary_tables
-from reelrank.sources.table_set import Addition, TableSet
+from reelrank.sources.table_set import TableSet
+from reelrank.sources.tables import read_if_present
+
+BATCH_TIME = "_batch_time"
+# A stream replaces its tables often, so their readers are given this many batches to finish.
+LIVE_GENERATIONS = 8
 
 
 def start_stream(
@@ -41,7 +47,7 @@ def start_stream(
     return writer.start(checkpointLocation=f"{output_dir}/_checkpoint")
 
 
-def start_upserts(
+def start_commits(
     stream: DataFrame,
     output_dir: str,
     apply: Callable[[TableSet, DataFrame, int], None],
@@ -51,7 +57,7 @@ def start_upserts(
     """Like ``start_stream``, into a table set. ``apply`` must commit the ``batch_id`` too."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        tables = TableSet(stream.sparkSession, output_dir)
+        tables = TableSet(stream.sparkSession, output_dir, generations=LIVE_GENERATIONS)
         if batch_id > tables.metadata.get("batch_id", -1):
             apply(tables, rows, batch_id)
 
@@ -64,48 +70,57 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "batch")
 
 
-@dataclass(frozen=True, eq=False)
-class KeyedTable:
-    """A table of a stream's table set that has one row per key.
-
-    A batch writes only the rows that it changes, and they are merged on reading and, now and then,
-    on disk. A column takes its newest value, unless ``merge`` names an aggregate function for it.
-    One that is filed ``by_user`` can be read for a few users at little cost.
-    """
+@dataclass(frozen=True)
+class LiveReport:
+    """A small table that a stream publishes whole after each batch."""
 
     name: str
     schema: str
-    keys: tuple[str, ...]
-    merge: dict[str, str] = field(default_factory=dict)
-    by_user: bool = False
+
+    def start(
+        self,
+        stream: DataFrame,
+        output_dir: str,
+        report_of: Callable[[DataFrame], DataFrame],
+        interval: str | None,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        def apply(tables: TableSet, batch: DataFrame, batch_id: int) -> None:
+            tables.reset({self.name: report_of(batch)}, batch_id=batch_id)
+
+        return start_commits(stream, output_dir, apply, interval, output_mode)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """The table as of the last finished batch."""
-        tables = TableSet(spark, output_dir)
-        rows = self.changes(tables)
-        return (self.merged(rows) if len(tables.parts(self.name)) > 1 else rows).drop("batch")
+        """The report as of the last finished batch."""
+        return TableSet(spark, output_dir).read(self.name, self.schema)
+
 
-    def changes(self, tables: TableSet) -> DataFrame:
-        return tables.read(self.name, f"{self.schema}, batch bigint")
+@dataclass(frozen=True)
+class ChangeLog:
+    """A plain Parquet table to which a stream appends the rows that each batch has changed."""
 
-    def merged(self, changes: DataFrame) -> DataFrame:
-        def merged_value(name: str) -> Column:
-            if name in self.merge:
-                return F.call_function(self.merge[name], name).alias(name)
-            return F.max_by(name, "batch").alias(name)
+    name: str
+    schema: str
+    keys: tuple[str, ...]
 
-        values = changes.drop(*self.keys).columns
-        return changes.groupBy(*self.keys).agg(*map(merged_value, values))
+    def start(
+        self,
+        aggregate: DataFrame,
+        output_dir: str,
+        interval: str | None,
+        rows_of: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    ) -> StreamingQuery:
+        def handle(changed: DataFrame, batch_id: int) -> None:
+            append_batch(rows_of(changed), f"{output_dir}/{self.name}", batch_id)
 
+        return start_stream(aggregate, output_dir, handle, interval, "update")
 
-def upsert(tables: TableSet, batch_id: int, changes: dict[KeyedTable, DataFrame]) -> None:
-    """Commit one batch's changed rows, at most one per key, to several tables at once."""
-    batch = F.lit(batch_id).cast("bigint")
-    additions = {
-        table.name: Addition(rows.withColumn("batch", batch), table.merged, table.by_user)
-        for table, rows in changes.items()
-    }
-    tables.commit(append=additions, batch_id=batch_id)
+    def read(self, spark: SparkSession, output_dir: str, **totals: Column) -> DataFrame:
+        """Each key's newest values, except for columns that are given as ``totals``."""
+        log = read_if_present(spark, f"{output_dir}/{self.name}", f"{self.schema}, batch bigint")
+        newest = {name: F.max_by(name, "batch") for name in log.drop(*self.keys, "batch").columns}
+        values = (value.alias(name) for name, value in (newest | totals).items())
+        return log.groupBy(*self.keys).agg(*values)
 
 
 def running_aggregate(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
@@ -113,7 +128,8 @@ def running_aggregate(stream: DataFrame, keys: list[str], *aggregates: Column) -
 
     Unlike ``dropDuplicates``, this combines the copies of a key before the shuffle. It relies on a
     stream's clock, which stands still within a batch and shows the same time when one is replayed.
+    The aggregates may use that time too, as the column ``BATCH_TIME``.
     """
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min(BATCH_TIME) == F.max(BATCH_TIME)).alias("is_new")
+    stamped = stream.withColumn(BATCH_TIME, F.current_timestamp())
     return stamped.groupBy(*keys).agg(*aggregates, is_new)

@@ -1,37 +1,43 @@
-"""Answer a stream of requests, from fixed models or from whichever were registered last."""
+"""Answer a stream of requests, from a model folder or from whichever version was registered last.
 
-from collections.abc import Callable
+Nobody is scored while requests wait. All users' lists are made once per model version, and flow
+into the stream's keyed state. A batch then looks up its own callers there, and reads neither the
+histories, nor the models, nor anybody else's list.
+"""
+
+import hashlib
+import json
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import lru_cache, partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.labels import DEFAULT_ACTIVE_MODEL, MODEL_NAMES
-from reelrank.jobs.training import retrain
-from reelrank.models.store import load_available_models
-from reelrank.operators.interactions import to_history
+from reelrank.jobs.training import retrain, stored_history
+from reelrank.models.popularity import PopularityModel
+from reelrank.models.store import load_available_models, model_folder
 from reelrank.operators.responses import decode_requests
 from reelrank.operators.routing import PROVENANCE, Build, stamp_provenance
-from reelrank.operators.serving import ANSWERS, answer_requests, refused_requests
-from reelrank.scratch import new_folder, temporary_tables
+from reelrank.operators.serving import (
+    ANSWERS,
+    answerable,
+    make_lists,
+    refused_requests,
+    respond,
+)
+from reelrank.scratch import materialize, temporary_tables
 from reelrank.session import concurrently
 from reelrank.sources import files
 from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.tables import read_if_present
 from reelrank.sources.topics import Topics
-from reelrank.sources.user_buckets import buckets_of, write_by_user
-from reelrank.streaming.ingest import (
-    HISTORY,
-    ingested_history,
-    ingested_interactions,
-    start_interaction_ingest,
-)
-from reelrank.streaming.list_memory import with_memory
-from reelrank.streaming.runner import append_batch, running_aggregate, start_stream
+from reelrank.streaming.ingest import ingested_interactions, start_interaction_ingest
+from reelrank.streaming.list_feed import ListFeed
+from reelrank.streaming.runner import BATCH_TIME, append_batch, running_aggregate, start_stream
 
 
 def start_serving(
@@ -45,24 +51,24 @@ def start_serving(
 ) -> StreamingQuery:
     """Append a response per request to ``<output_dir>/responses``, with its arm and build.
 
-    Each batch is answered by the models that are saved at that time. The histories are filed by
-    user once, at the start, and a batch reads only the folders of its own users. It scores only
-    those for whom no earlier batch has left a long enough list from the same model.
+    Each batch is answered by the models that are saved at that time, so the first one after a
+    change waits for new lists; ``LiveService`` makes them ahead. A restart keeps the lists unless a
+    model or the number of ``interactions`` has changed.
 
     A request that is sent again, however late, is not answered again. Refused requests go to
     ``<output_dir>/refused``.
     """
-    spark = requests.sparkSession
-    history = write_by_user(to_history(interactions), new_folder(spark))
-    lists_dir = new_folder(spark)
+    spark, events = requests.sparkSession, interactions.count()
 
-    def answer(batch: DataFrame) -> DataFrame:
-        saved = [name for name in MODEL_NAMES if files.exists(spark, f"{model_dir}/{name}")]
-        models = with_memory(load_available_models(spark, model_dir, saved), lists_dir)
-        responses = answer_requests(batch, buckets_of(history, batch), models)
-        return stamp_provenance(responses, active_model, build)
+    def saved_version() -> str:
+        folders = (model_folder(spark, model_dir, name, replacing=True) for name in MODEL_NAMES)
+        saved = json.dumps([events, *(folder.metadata for folder in folders)])
+        return hashlib.sha256(saved.encode()).hexdigest()[:16]
 
-    return _start_answering(requests, answer, output_dir, interval)
+    feed = ListFeed(
+        spark, f"{output_dir}/lists", saved_version, lambda _: _all_lists(interactions, model_dir)
+    )
+    return _start_answering(requests, feed, output_dir, interval, active_model, build)
 
 
 def served_responses(spark: SparkSession, output_dir: str, schema: str = ANSWERS) -> DataFrame:
@@ -73,8 +79,9 @@ def served_responses(spark: SparkSession, output_dir: str, schema: str = ANSWERS
 class LiveService:
     """Ingest, retraining and serving side by side, none of which waits for another.
 
-    Serving looks up the registry's newest version before each batch. A version's files never change
-    once it is registered, so a batch is answered by one consistent set of models.
+    Serving goes on with the old lists until ``retrain`` has published the new ones, which is also
+    when the events ingested since the last version take effect. A version that another process
+    registers is picked up by the next batch.
     """
 
     topics: Topics
@@ -90,36 +97,21 @@ class LiveService:
         return self.stored_interactions.union(ingested.select(*self.stored_interactions.columns))
 
     def start_ingest(self, interval: str | None = None) -> StreamingQuery:
-        output_dir = f"{self.output_dir}/ingest"
-        return start_interaction_ingest(self.topics, output_dir, interval, keep_history=True)
+        return start_interaction_ingest(self.topics, f"{self.output_dir}/ingest", interval)
 
     def retrain(self, trained_at: datetime | None = None, **run: str) -> str:
-        """Register a new version, fitted on the interactions up to now."""
+        """Register a new version, fitted on the interactions up to now, and publish its lists."""
         trained_at = trained_at or datetime.now(UTC)
-        with temporary_tables(self.topics.spark):
-            return retrain(self.interactions(), self.registry, trained_at, **run)
+        with self._feed.publishing:
+            with temporary_tables(self.topics.spark):
+                version_id = retrain(self.interactions(), self.registry, trained_at, **run)
+            self._feed.refresh()
+        return version_id
 
     def start_serving(self, interval: str | None = None) -> StreamingQuery:
-        spark = self.topics.spark
-        stored = write_by_user(to_history(self.stored_interactions), new_folder(spark))
-        lists_dir = new_folder(spark)
-
-        @lru_cache(maxsize=1)
-        def models_of(version_id: str | None) -> dict:
-            model_dir = self.registry.model_dir(version_id)
-            return load_available_models(spark, model_dir) if version_id else {}
-
-        def answer(requests: DataFrame) -> DataFrame:
-            version_id = self.registry.latest_version()
-            ingested = ingested_history(spark, f"{self.output_dir}/ingest", requests)
-            history = HISTORY.merged(buckets_of(stored, requests).unionByName(ingested))
-            models = with_memory(models_of(version_id), lists_dir)
-            responses = answer_requests(requests, history, models)
-            responses = stamp_provenance(responses, self.active_model, self.build)
-            return responses.withColumn("version_id", F.lit(version_id).cast("string"))
-
         requests = decode_requests(self.topics.stream("reco_requests"))
-        return _start_answering(requests, answer, f"{self.output_dir}/serving", interval)
+        output_dir, stamp = f"{self.output_dir}/serving", (self.active_model, self.build)
+        return _start_answering(requests, self._feed, output_dir, interval, *stamp)
 
     def run(self, interval: str, retrain_after_seconds: int) -> None:
         """Ingest, serve and retrain after each pause, until a stream is stopped or fails."""
@@ -140,21 +132,75 @@ class LiveService:
         schema = f"{ANSWERS}, {PROVENANCE}, version_id string"
         return served_responses(self.topics.spark, f"{self.output_dir}/serving", schema)
 
+    @cached_property
+    def _feed(self) -> ListFeed:
+        def lists_of(version_id: str | None) -> DataFrame:
+            return _all_lists(self.interactions(), self.registry.model_dir(version_id))
+
+        folder = f"{self.output_dir}/serving/lists"
+        return ListFeed(self.topics.spark, folder, self.registry.latest_version, lists_of)
+
+
+def _all_lists(interactions: DataFrame, model_dir: str) -> DataFrame:
+    spark = interactions.sparkSession
+    saved = [name for name in MODEL_NAMES if files.exists(spark, f"{model_dir}/{name}")]
+    models = load_available_models(spark, model_dir, saved)
+    if "popularity" in models:
+        # A stream may replace the ranking many times over before its turn comes.
+        models["popularity"] = PopularityModel(materialize(models["popularity"].ranking))
+    return make_lists(stored_history(interactions)[0], models)
+
 
 def _start_answering(
     requests: DataFrame,
-    answer: Callable[[DataFrame], DataFrame],
+    feed: ListFeed,
     output_dir: str,
     interval: str | None,
+    active_model: str,
+    build: Build,
 ) -> StreamingQuery:
+    held = 0
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        writes = [
-            partial(append_batch, answer(batch), f"{output_dir}/responses", batch_id),
-            partial(append_batch, refused_requests(batch), f"{output_dir}/refused", batch_id),
-        ]
+        nonlocal held
+        feed.release(before=held)
+        lists = batch.where("is_list").selectExpr("id AS user_id", "list.*")
+        held = lists.agg(F.zeroifnull(F.max("edition"))).first()[0] or held
+        if (edition := feed.refresh(wait=False)) > held:
+            # It was published after this batch was cut, and reaches the state with the next.
+            lists = feed.read(edition)
+        asked = batch.where("NOT is_list").selectExpr("id AS request_id", "request.*")
+        responses = respond(answerable(asked), lists.where("model IS NOT NULL").drop("edition"))
+        outputs = {
+            f"{output_dir}/responses": stamp_provenance(responses, active_model, build),
+            f"{output_dir}/refused": refused_requests(asked),
+        }
+        writes = [partial(append_batch, rows, path, batch_id) for path, rows in outputs.items()]
         concurrently(requests.sparkSession, writes)
 
-    request = F.min(F.struct("ts", "user_id", "k")).alias("request")
-    sightings = running_aggregate(requests, ["request_id"], request)
-    new_requests = sightings.where("is_new").select("request_id", "request.*")
-    return start_stream(new_requests, output_dir, handle, interval, "update")
+    feed.refresh()
+    return start_stream(_looked_up(requests, feed.stream()), output_dir, handle, interval, "update")
+
+
+def _looked_up(requests: DataFrame, editions: DataFrame) -> DataFrame:
+    """Per batch: each new ``request``, and the ``list`` of each caller and of newcomers.
+
+    One aggregate holds an entry per request and one per user. A request calls up a list by adding
+    an empty row to its entry. Those rows are combined before the shuffle, so an account that sends
+    a third of all requests costs one lookup.
+    """
+    calls = requests.selectExpr(
+        """stack(3, false, request_id, struct(ts, user_id, k),
+                    true, user_id, NULL,
+                    true, NULL, NULL) AS (is_list, id, request)"""
+    )
+    lists = editions.selectExpr("true is_list", "user_id id", "struct(* EXCEPT (user_id)) list")
+    last_call = F.max(F.when(F.isnull("list"), F.col(BATCH_TIME)))
+    entries = running_aggregate(
+        calls.unionByName(lists, allowMissingColumns=True),
+        ["is_list", "id"],
+        F.min("request").alias("request"),
+        F.max_by("list", "list.edition").alias("list"),
+        (last_call == F.max(BATCH_TIME)).alias("is_called"),
+    )
+    return entries.where("if(is_list, is_called OR id IS NULL, is_new)")

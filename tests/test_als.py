@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from itertools import islice
 from pathlib import Path
@@ -12,7 +13,7 @@ from reelrank.models.als.item_index import ItemIndex
 from reelrank.models.als.iterations import Factorization, objective_of
 from reelrank.models.store import load_model, model_folder, save_model
 from reelrank.scratch import new_folder, temporary_tables
-from reelrank.sources.table_set import TableSet
+from reelrank.sources.table_set import GENERATIONS, TableSet
 from tests.dense import Dense
 from tests.helpers import assert_same_rows, rows_of
 from tests.samples import (
@@ -110,6 +111,20 @@ def test_the_tables_of_earlier_iterations_are_released(spark, history):
     assert files[0] > 0 and files[1:] == files[:-1]
 
 
+def test_iterations_shuffle_no_histories(spark, history, monkeypatch):
+    plans, measured = [], iterations.materialize_measured
+
+    def spy(state, **measures):
+        plans.append(state._jdf.queryExecution().executedPlan().toString())
+        return measured(state, **measures)
+
+    monkeypatch.setattr(iterations, "materialize_measured", spy)
+    with Factorization(history, SETTINGS, pairs_per_shard=100) as problem:
+        next(problem.iterations())
+    assert re.search(r"FlatMapCoGroupsInArrow(.*\n(?!.*Exchange))+.*InMemoryTableScan", plans[0])
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_planted_tastes_are_recovered(spark):
     tastes = {
         f"{genre}{fan}": " ".join(f"{genre}_{film}" for film in range(6) if film != fan % 6)
@@ -207,7 +222,7 @@ def test_a_stopped_fit_resumes_where_it_was(spark, tmp_path, monkeypatch):
     resumed = rows_of(als_upkeep.fit_with_progress(interactions, str(tmp_path / "b"), settings))
 
     assert saved_counts == [1, 2, 3, 4]
-    assert len(list((tmp_path / "b/als_progress/items").iterdir())) == 1
+    assert len(list((tmp_path / "b/als_progress/items").iterdir())) == GENERATIONS
     np.testing.assert_allclose(resumed, unbroken, rtol=1e-5)
     saved = load_model(spark, str(tmp_path / "b"), "als")
     assert resumed[-1][1] == pytest.approx(Dense.of(saved.users, saved.items, ROWS).fit_loss())

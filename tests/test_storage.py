@@ -14,12 +14,12 @@ from pyspark.errors import PySparkException
 
 from reelrank import schemas, scratch
 from reelrank.jobs import prepare
-from reelrank.sources import files, table_set
+from reelrank.sources import files
 from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.snapshots import SnapshotFolders
-from reelrank.sources.table_set import Addition, TableSet
+from reelrank.sources.table_set import TableSet
 from reelrank.sources.tables import small_table
-from tests.helpers import assert_same_rows, at, rows_of
+from tests.helpers import assert_same_rows, at, plan_of, rows_of
 from tests.samples import AWKWARD_IDS, EVENTS, interactions_table
 
 MONDAY, TUESDAY = date(2026, 3, 16), date(2026, 3, 17)
@@ -54,6 +54,14 @@ def test_any_text_survives_two_appends(spark, tmp_path, file_format):
     snapshots.append(small_table(spark, rows[:9] + ROWS, EVENTS))
     assert_same_rows(stored(snapshots), rows + rows[:9] + ROWS)
 
+    # A file of another form makes tasks read the whole folder.
+    folder = tmp_path / f"event_type=rate/snapshot_date={MONDAY}"
+    columns = ["ts", "rating", "user_id", "item_id"]
+    (folder / "other.csv").write_text(",".join(columns))
+    pq.write_table(pa.table(dict.fromkeys(columns, [])), folder / "other.parquet")
+    assert "MapInArrow" in plan_of(stored(snapshots))
+    assert_same_rows(stored(snapshots), rows + rows[:9] + ROWS)
+
 
 def test_an_empty_batch_writes_no_file_and_reads_as_no_rows(spark, tmp_path):
     snapshots = SnapshotFolders(spark, str(tmp_path), "csv")
@@ -82,16 +90,16 @@ def test_replacing_a_day_touches_no_other_folder(spark, tmp_path):
     assert others.items() <= data_files(tmp_path).items()
 
 
-def test_short_layout_is_read_and_foreign_files_are_not(spark, tmp_path):
+def test_short_layout_and_undated_files_are_read_and_foreign_files_are_not(spark, tmp_path):
     day = tmp_path / "watch" / f"date={MONDAY}"
     day.mkdir(parents=True)
     table = pa.table({"user_id": ["u"], "item_id": ["i"], "timestamp": ["12"], "device": ["tv"]})
     pq.write_table(table, day / "snapshot_101500.parquet")
     pq.write_table(table, day.parent / "stray.parquet")
     (day / "notes.txt").write_text("not a snapshot")
-    assert rows_of(stored(SnapshotFolders(spark, str(tmp_path)))) == [
-        ("watch", MONDAY, "u", "i", None, "12")
-    ]
+    snapshots, event = SnapshotFolders(spark, str(tmp_path)), ("u", "i", None, "12")
+    assert_same_rows(stored(snapshots), [("watch", MONDAY, *event), ("watch", None, *event)])
+    assert_same_rows(stored(snapshots, days=[MONDAY]), [("watch", MONDAY, *event)])
 
 
 def test_rebuilding_gives_the_same_time_ordered_tables_every_time(spark, tmp_path):
@@ -130,49 +138,48 @@ def test_a_day_loaded_again_replaces_its_earlier_load(spark, tmp_path):
     )
 
 
-def test_a_failed_commit_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("change", ["replace", "append"])
+def test_a_failed_commit_changes_nothing(spark, tmp_path, change):
     TableSet(spark, str(tmp_path)).commit(
-        {"left": spark.range(2)}, {"right": Addition(spark.range(1))}, step=1
+        {"left": spark.range(2)}, {"right": spark.range(1)}, step=1
     )
-    failing = Addition(spark.range(1).selectExpr("if(id = 0, raise_error('stopped'), id) AS id"))
+    failing = spark.range(1).selectExpr("if(id = 0, raise_error('stopped'), id) AS id")
     with pytest.raises(PySparkException):
-        TableSet(spark, str(tmp_path)).commit({"left": spark.range(5)}, {"right": failing}, step=2)
+        changes = {change: {"left": spark.range(5), "right": failing}}
+        TableSet(spark, str(tmp_path)).commit(**changes, step=2)
     tables = TableSet(spark, str(tmp_path))
     tables.verify()
     assert tables.metadata["step"] == 1
     assert [tables.read(name, "id bigint").count() for name in ("left", "right")] == [2, 1]
 
+    tables.commit(append={"left": spark.range(1)})
+    assert tables.read("left", "id bigint").count() == 3
 
-def test_a_table_can_be_replaced_from_itself_in_bounded_space(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_set, "KEEP_REPLACED_SECONDS", 0)
-    (tmp_path / "numbers" / "from an earlier run").mkdir(parents=True)
-    tables = TableSet(spark, str(tmp_path))
+
+def test_a_table_can_be_replaced_from_itself_in_bounded_space(spark, tmp_path):
+    (tmp_path / "numbers" / "put here by hand").mkdir(parents=True)
     for _ in range(4):
-        tables.commit(append={"numbers": Addition(spark.range(1))})
+        tables = TableSet(spark, str(tmp_path))
+        tables.commit(append={"numbers": spark.range(1)})
         tables.commit({"numbers": tables.read("numbers", "id bigint").selectExpr("id + 1 AS id")})
     assert rows_of(tables.read("numbers", "id bigint")) == [(1,), (2,), (3,), (4,)]
     left = {path.name for path in (tmp_path / "numbers").iterdir()}
-    assert left == {"from an earlier run", *tables.parts("numbers")}
+    assert left == {"put here by hand", "0", "1"}
+    assert len(list(tmp_path.glob("numbers/*/part=*"))) == 3
 
 
-def test_a_reader_outlasts_any_number_of_replacements(spark, tmp_path):
-    tables = TableSet(spark, str(tmp_path))
+@pytest.mark.parametrize("generations", [2, 4])
+def test_a_reader_lasts_until_its_generation_is_overwritten(spark, tmp_path, generations):
+    tables = TableSet(spark, str(tmp_path), generations=generations)
     tables.reset({"numbers": spark.range(1)})
     early = tables.read("numbers", "id bigint")
-    for size in (2, 3, 4):
-        tables.reset({"numbers": spark.range(size)})
-    assert rows_of(early) == [(0,)]
-
-
-def test_small_additions_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_set, "MAX_PARTS", 3)
-    tables = TableSet(spark, str(tmp_path))
-    tables.reset({"numbers": spark.range(100_000)})
-    (large,) = tables.parts("numbers")
-    for _ in range(6):
-        tables.commit(append={"numbers": Addition(spark.range(1))})
-    assert tables.parts("numbers")[0] == large and len(tables.parts("numbers")) <= 3
-    assert tables.read("numbers", "id bigint").count() == 100_006
+    for _ in range(generations - 1):
+        tables.reset({"numbers": spark.range(5)})
+    assert rows_of(early.select("*")) == [(0,)]
+    tables.reset({"numbers": spark.range(0)})
+    assert tables.read("numbers", "id bigint").isEmpty()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        early.select("*").collect()
 
 
 def test_a_document_survives_a_stop_in_the_middle_of_its_rename(spark, tmp_path):

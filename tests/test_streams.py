@@ -1,29 +1,40 @@
 """Streams give the same result whatever the batches, and across restarts and replays."""
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.jobs.training import train_models
+from reelrank.models import store
 from reelrank.models.item_item import ItemItemModel
 from reelrank.models.store import load_model
-from reelrank.operators.interactions import to_history
 from reelrank.operators.routing import Build
-from reelrank.operators.serving import refused_requests
+from reelrank.operators.serving import make_lists, refused_requests
 from reelrank.plans import experiment_sql, ingest_sql, recommending_sql, streams, streams_sql
-from reelrank.sources import table_set, user_buckets
 from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.snapshots import SnapshotFolders
 from reelrank.sources.tables import read_table, small_table, stream_parquet, table_path
 from reelrank.sources.topics import FolderTopics
-from reelrank.streaming import ingest, live_models, monitors, runner, service
-from reelrank.streaming.list_memory import RememberingModel
-from tests.helpers import assert_matches_sql, assert_same_rows, at
-from tests.samples import brute_similarities, interactions_table, message_rows, watches
-
+from reelrank.streaming import histories, ingest, live_models, monitors, runner, service
+from reelrank.streaming.list_feed import ListFeed
+from tests.helpers import assert_matches_sql, assert_same_rows, at, rows_of
+from tests.samples import (
+    brute_item_item_lists,
+    brute_similarities,
+    history_table,
+    interactions_table,
+    message_rows,
+    watches,
+)
+
+CROWD = watches(**{f"u{number}": f"i{number % 7} i{number % 5}" for number in range(3000)})
 CASES = {
     streams.stream_ingest: (streams_sql.VALID_EVENTS, "topic_messages"),
     streams.stream_interactions: (streams_sql.TOPIC_INTERACTIONS, "topic_messages"),
@@ -90,7 +101,7 @@ def test_shuffled_batches_with_a_replay_and_a_compaction(
 
     monkeypatch.setattr(streams, "new_folder", lambda _: str(output))
     monkeypatch.setattr(streams, "train_models", train_once)
-    monkeypatch.setattr(table_set, "MAX_PARTS", 2)
+    monkeypatch.setattr(store, "MOST_INCREMENTS", 1)
     run_wave(0)
     with pytest.raises(Exception, match="stopped by the test"):
         run_wave(1)
@@ -165,71 +176,147 @@ def test_serving_follows_a_model_that_another_stream_keeps_replacing(spark, tmp_
         updating.stop()
         serving.stop()
     stamp = ("treatment", "als", "v7", "abc1234", "sha256:1")
+    responses = spark.read.parquet(f"{output}/responses")
+    assert responses.select("version_id").distinct().count() == 5
+    assert len(list(Path(output).glob("lists/edition-*"))) <= 3
     assert_same_rows(
-        spark.read.parquet(f"{output}/responses").drop("user_id", "model", "personalized", "batch"),
+        responses.drop("user_id", "model", "personalized", "version_id", "batch"),
         [(f"r{turn}", [(f"i{turn}", float(turn))], *stamp) for turn in range(1, 6)],
     )
 
 
-def folders_read(rows) -> int:
-    """How many partition folders the scans behind some rows select."""
-    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    return sum(scans.apply(n).selectedPartitions().partitionCount() for n in range(scans.size()))
-
+def state_rows(stream) -> tuple[int, int, int]:
+    """Of the last batch: the rows it read, the state entries it wrote, and all entries."""
+    progress = [batch for batch in stream.recentProgress if batch.numInputRows][-1]
+    (state,) = progress.stateOperators
+    return progress.numInputRows, state.numRowsUpdated, state.numRowsTotal
 
-def test_a_small_batch_reads_only_the_histories_of_its_own_users(spark, tmp_path, monkeypatch):
-    crowd = watches(**{f"u{number}": f"i{number % 7} i{number % 5}" for number in range(200)})
-    stored, inbox, read = interactions_table(spark, crowd), str(tmp_path / "inbox"), []
-    increment, answer = ItemItemModel.increment, service.answer_requests
 
-    def spying_on(function):
-        def spy(first, history, last):
-            read.append(folders_read(history))
-            return function(first, history, last)
+def test_a_batch_of_watches_reads_only_the_state_of_its_own_users(spark, tmp_path, monkeypatch):
+    stored, inbox, looked_up = interactions_table(spark, CROWD), str(tmp_path / "inbox"), []
+    increment_by = ItemItemModel.increment_by
 
-        return spy
+    def spy(model, changes):
+        looked_up.append({user for (user,) in rows_of(changes.select("user_id"))})
+        return increment_by(model, changes)
 
-    monkeypatch.setattr(user_buckets, "ROWS_PER_BUCKET", 30)
-    monkeypatch.setattr(ItemItemModel, "increment", spying_on(increment))
-    monkeypatch.setattr(service, "answer_requests", spying_on(answer))
+    monkeypatch.setattr(ItemItemModel, "increment_by", spy)
     train_models(stored, str(tmp_path), ["item_item"])
-    for rows in (crowd, watches(u3="new")):
+    batches = [(watches(u5="i1 i5"), 2), (watches(u3="new", u5="i5"), 5), (watches(u5="new"), 1)]
+    for rows, slices in batches:
         interactions_table(spark, rows).write.parquet(inbox, "append")
         events = stream_parquet(spark, inbox, schemas.INTERACTIONS)
-        live_models.start_cooccurrence_updates(events, str(tmp_path), stored).awaitTermination()
-    small_table(spark, [("r", 1.0, "u3", 1)], schemas.REQUESTS).write.parquet(f"{inbox}-requests")
-    requests = stream_parquet(spark, f"{inbox}-requests", schemas.REQUESTS)
-    service.start_serving(requests, str(tmp_path), stored, f"{inbox}-answers").awaitTermination()
+        stream = live_models.start_cooccurrence_updates(events, str(tmp_path), stored, None, slices)
+        stream.awaitTermination()
 
-    assert read == [16, 2, 1]
-    refit = brute_similarities(crowd * 2 + watches(u3="new"))
+    _, written, entries = state_rows(stream)
+    assert looked_up == [{"u5"}, {"u3", "u5"}, {"u5"}]
+    assert written == 5 and entries > 3000
+    refit = brute_similarities(sum((rows for rows, _ in batches), CROWD))
     similarities = load_model(spark, str(tmp_path), "item_item").similarities()
     assert_same_rows(similarities, [(*pair, value) for pair, value in refit.items()])
 
 
-def test_a_list_is_reused_until_its_history_length_or_model_changes(spark, tmp_path, monkeypatch):
-    events, scored = watches(a="i1", b="i1 i2", c="i1 i2 i3"), []
-    recommend = ItemItemModel.recommend
-
-    def spy(model, history, users):
-        scored.append(sorted(row.user_id for row in users.collect()))
-        return recommend(model, history, users=users)
-
-    def lists(rows, **lengths):
-        model = RememberingModel(load_model(spark, str(tmp_path), "item_item"), f"{tmp_path}/lists")
-        users = small_table(spark, list(lengths.items()), "user_id string, k int")
-        return model.recommend(to_history(interactions_table(spark, rows)), users=users)
-
-    monkeypatch.setattr(ItemItemModel, "recommend", spy)
-    monkeypatch.setattr(table_set, "MAX_PARTS", 1)
-    train_models(interactions_table(spark, events), str(tmp_path), ["item_item"])
-    assert_same_rows(lists(events, a=1, b=1, c=1), [("a", 1, "i2", 2.0), ("b", 1, "i3", 2.0)])
-    later = events + watches(b="i3")
-    assert_same_rows(lists(later, a=2, b=1, c=1), [("a", 1, "i2", 2.0), ("a", 2, "i3", 1.0)])
-    assert_same_rows(lists(later, a=1, b=1, c=1), [("a", 1, "i2", 2.0)])
-    train_models(interactions_table(spark, watches(d="i1 i3")), str(tmp_path), ["item_item"])
-    assert_same_rows(lists(later, a=1), [("a", 1, "i3", 1.0)])
-    assert scored == [["a", "b", "c"], ["a", "b"], ["a"]]
+def busy_histories(spark, folder: Path, slices: int) -> list:
+    """What the state holds of one user with 600 items, and the task that each row came from."""
+    events = spark.range(0, 300_000, 1, 2).selectExpr("'busy' user_id", "string(id % 600) item_id")
+    events.write.parquet(f"{folder}/inbox", "ignore")
+    arriving, found = stream_parquet(spark, f"{folder}/inbox", events.schema), []
+    nothing = arriving.where("user_id = 'nobody'").selectExpr("*", "1L AS events")
+    counts = histories.running_histories(arriving, nothing, slices)
+    counts = counts.selectExpr("*", "spark_partition_id() AS task").where("old > 0")
+    runner.start_stream(
+        counts, str(folder), lambda rows, _: found.extend(rows.collect()), None, "update"
+    ).awaitTermination()
+    return found
+
+
+def test_a_busy_user_is_spread_over_tasks_and_never_counted_roughly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(histories, "ITEMS_PER_SLICE", 100)
+    with pytest.raises(Exception, match="restart with more slices"):
+        busy_histories(spark, tmp_path, slices=2)
+    found = busy_histories(spark, tmp_path, slices=16)
+    assert len(found) == 600 and {row.old for row in found} == {500}
+    assert max(Counter(row.task for row in found).values()) < 300
+
+
+def test_a_batch_of_requests_reads_neither_histories_nor_models_nor_all_lists(
+    spark, tmp_path, monkeypatch
+):
+    stored, output = interactions_table(spark, CROWD), str(tmp_path / "output")
+    train_models(stored, str(tmp_path), ["item_item"])
+
+    def serve(users: range):
+        rows = [(f"r{user}", 1.0, f"u{user}", 2) for user in users]
+        small_table(spark, rows, schemas.REQUESTS).write.parquet(f"{tmp_path}/inbox", "append")
+        requests = stream_parquet(spark, f"{tmp_path}/inbox", schemas.REQUESTS)
+        stream = service.start_serving(requests, str(tmp_path), stored, output)
+        stream.awaitTermination()
+        return stream
+
+    serve(range(1))
+    for holder, name in ((service, "_all_lists"), (ListFeed, "read")):
+        monkeypatch.delattr(holder, name)
+    assert state_rows(serve(range(1, 1001))) == (1000, 1000 + 1001, 1001 + 3001)
+    served = service.served_responses(spark, output)
+    assert_same_rows(
+        served.selectExpr("user_id", "inline(recommendations)"),
+        [
+            (user, item, float(rank))
+            for user, rank, item, _ in brute_item_item_lists(CROWD, 2)
+            if int(user[1:]) <= 1000
+        ],
+    )
+
+
+def test_new_lists_replace_the_old_and_forget_users_without_history(spark, tmp_path):
+    output = tmp_path / "output"
+
+    def serve(turn: int, rows: list[tuple]) -> list[tuple]:
+        stored = interactions_table(spark, rows)
+        train_models(stored, str(tmp_path), ["popularity"])
+        asked = [(f"{user}{turn}", 1.0, user, 1) for user in "ab"]
+        small_table(spark, asked, schemas.REQUESTS).write.parquet(f"{tmp_path}/inbox", "append")
+        requests = stream_parquet(spark, f"{tmp_path}/inbox", schemas.REQUESTS)
+        service.start_serving(requests, str(tmp_path), stored, str(output)).awaitTermination()
+        served = service.served_responses(spark, str(output)).where(f"request_id LIKE '_{turn}'")
+        return rows_of(served.select("user_id", "recommendations"))
+
+    assert serve(1, watches(a="i1 i1", b="i2")) == [("a", [("i2", 1.0)]), ("b", [("i1", 1.0)])]
+    # What a publication that was stopped just before its end leaves behind.
+    abandoned = spark.read.parquet(f"{output}/lists/edition-1").withColumn("edition", F.expr("2L"))
+    abandoned.write.parquet(f"{output}/lists/edition-2")
+    assert serve(2, watches(b="i3 i3 i3")) == [("a", [("i3", 3.0)]), ("b", [])]
+
+
+def test_serving_does_not_wait_for_lists_that_are_being_made(spark, tmp_path):
+    versions, nobody = ["v1"], make_lists(history_table(spark, []), {})
+    feed = ListFeed(spark, str(tmp_path), lambda: versions[-1], lambda _: nobody)
+    assert feed.refresh() == feed.refresh() == 1
+    versions.append("v2")
+    with feed.publishing, ThreadPoolExecutor() as serving:
+        assert serving.submit(feed.refresh, wait=False).result() == 1
+    assert feed.refresh(wait=False) == 2
+
+    ListFeed(spark, str(tmp_path), lambda: "v2", lambda _: nobody).release(before=2)
+    assert (tmp_path / "edition-1").exists()
+    feed.release(before=2)
+    assert [path.name for path in tmp_path.glob("edition-*")] == ["edition-2"]
+
+
+def test_an_item_can_climb_into_a_days_top_from_far_below(spark, tmp_path):
+    day, schema = date(2026, 3, 16), "item_id string, snapshot_date date"
+    stored, output = interactions_table(spark, watches(a="z")), str(tmp_path / "output")
+    for items in ([*map(str, range(20))] * 3 + ["z"] * 2, ["z"] * 2):
+        rows = small_table(spark, [(item, day) for item in items], schema)
+        rows.write.parquet(f"{tmp_path}/inbox", "append")
+        arriving = stream_parquet(spark, f"{tmp_path}/inbox", schema)
+        stream = monitors.start_drift_monitor(arriving, stored, output)
+        stream.awaitTermination()
+    (drift,) = monitors.DAILY_DRIFT.read(spark, output).collect()
+    assert state_rows(stream) == (2, 2, 22)
+    assert (drift.watches, len(drift.top_items), drift.top_items["z"]) == (64, 20, 4)
+    assert drift.statistic == pytest.approx((19 * 3 + 60) / 64 / 2)
 
 
 def test_serving_picks_up_a_new_version_without_a_stop(spark, tmp_path):

@@ -1,19 +1,25 @@
 """Saving, updating and registering models, and the commands that do so."""
 
 import json
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from reelrank import schemas
 from reelrank.jobs import training
+from reelrank.jobs.reporting import report_batch_speed
 from reelrank.models.als import AlsModel
 from reelrank.models.store import load_model
+from reelrank.sources.listing import list_model_files
 from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.tables import small_table
 from tests.helpers import assert_same_rows, at, read_report
 from tests.samples import EVENTS, START, brute_similarities, interactions_table, watches
 
+ROOT = Path(__file__).parents[1]
 STORED = watches(a="i1 i1 i2", b="i1 i3")
 MONDAY = [
     ("watch", date(2026, 3, 16), "a", "new", None, "2026-03-16"),
@@ -42,6 +48,25 @@ def test_training_again_replaces_the_model(spark, tmp_path):
     assert saved["train_seconds"] > 0
 
 
+def test_retraining_in_separate_processes_keeps_two_generations(spark, tmp_path, monkeypatch):
+    shared = ("spark.hadoop.fs.file.impl", "spark.checkpoint.dir", "spark.sql.shuffle.partitions")
+    options = " ".join(f"--conf {name}={spark.conf.get(name)}" for name in shared)
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", f"{options} pyspark-shell")
+    stored, models = str(tmp_path / "interactions"), tmp_path / "models"
+    interactions_table(spark, STORED).coalesce(1).write.parquet(stored)
+    command = ["train", f"--interactions={stored}", f"--model-dir={models}", "--models=popularity"]
+    sizes, readers = [], []
+    for _ in range(3):
+        subprocess.run([sys.executable, "-m", "reelrank", *command], cwd=ROOT, check=True)
+        readers.append(load_model(spark, str(models), "popularity").ranking)
+        report = report_batch_speed(spark.read.parquet(stored), str(models), f"{tmp_path}/reports")
+        listed = list_model_files(spark, str(models)).where("file_path LIKE '%.parquet'")
+        sizes.append((report.first().model_size_mb, listed.count()))
+    assert sizes[0] == sizes[1] == sizes[2] and min(sizes[0]) > 0
+    assert len(list(models.glob("popularity/ranking/*/*/*.parquet"))) == 2
+    assert_same_rows(readers[1], readers[2])
+
+
 def test_training_repairs_a_damaged_model_folder(spark, tmp_path):
     (tmp_path / "popularity").mkdir()
     # Metadata that is cut short on purpose.
