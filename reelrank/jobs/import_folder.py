@@ -1,18 +1,15 @@
 """Taking over a data folder that was written on a single machine, in files of mixed form."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank import schemas
-from reelrank.functions.times import parse_time, time_text
-from reelrank.jobs.prepare import processed_path, read_interactions
+from reelrank.functions.times import parse_time
+from reelrank.jobs.prepare import processed_path, read_interactions, read_mixed_interactions
 from reelrank.session import concurrently
 from reelrank.sources import files
-from reelrank.sources.mixed_files import SameForm, read_by_form
 from reelrank.sources.snapshots import SnapshotFolders
-from reelrank.sources.tables import empty_table
 
 
 def import_data_folder(spark: SparkSession, source: str, target: str) -> None:
@@ -24,10 +21,7 @@ def import_data_folder(spark: SparkSession, source: str, target: str) -> None:
     if files.qualified(spark, source) == files.qualified(spark, target):
         raise ValueError("The converted folder must not be the source")
     events = SnapshotFolders(spark, f"{source}/snapshots").read()
-    blank = empty_table(spark, schemas.INTERACTIONS)
-    stored = {"interactions": files.matching(spark, processed_path(source))}
-    forms = read_by_form(spark, stored, [*blank.columns, "timestamp"])
-    interactions = reduce(DataFrame.unionByName, map(_interactions_in, forms), blank)
+    interactions = read_mixed_interactions(spark, processed_path(source))
     in_order = interactions.orderBy("ts", "user_id", "item_id")
     writes = [
         partial(SnapshotFolders(spark, f"{target}/snapshots").replace_days, events),
@@ -53,16 +47,3 @@ def folder_contents(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_time(F.col("ts")).alias("ts"),
     )
     return events.unionByName(interactions.drop("interaction"), allowMissingColumns=True)
-
-
-def _interactions_in(stored: SameForm) -> DataFrame:
-    time = stored.column(*schemas.TIME_NAMES)
-    kind = dict(stored.rows.dtypes)[time]
-    instant = F.col(time) if kind == "timestamp" else parse_time(time_text(F.col(time), kind))
-    unreadable = F.raise_error(F.concat(F.lit("An interaction has no readable time in "), "file"))
-    texts = ("user_id", "item_id", "event_type")
-    return stored.rows.select(
-        *(F.col(stored.column(name)).cast("string") for name in texts),
-        F.col(stored.column("interaction")).cast("double"),
-        F.coalesce(instant, unreadable).alias("ts"),
-    )

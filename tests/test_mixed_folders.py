@@ -6,11 +6,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from reelrank import cli
 from reelrank.jobs import prepare
 from reelrank.jobs.import_folder import folder_contents, import_data_folder
-from tests.helpers import assert_same_rows, at
+from reelrank.jobs.reconcile import reconcile_data_folder
+from reelrank.models.store import load_model
+from reelrank.sources.snapshots import SnapshotFolders
+from tests.helpers import assert_same_rows, at, read_report
 
 DAY, NOON = date(2026, 3, 16), at("2026-03-16 12:00")
 EPOCH = int(NOON.timestamp())
@@ -108,3 +112,78 @@ def test_an_interactions_table_may_call_its_time_timestamp(spark, tmp_path):
     assert_same_rows(table, [("old", "i", NOON, 1.0, "watch")])
     with pytest.raises(ValueError, match="lacks a timestamp column"):
         prepare.read_interactions(spark, str(tmp_path / "timeless.parquet"))
+
+
+def test_nanosecond_times_are_trained_on_without_an_import(spark, tmp_path):
+    path, settings = tmp_path / "interactions.parquet", spark.conf.getAll
+    times = pa.array([EPOCH * 10**9 + 999, -1] * 3, pa.timestamp("ns", "Asia/Tokyo"))
+    columns = {name: values * 6 for name, values in INTERACTION.items()}
+    pq.write_table(pa.table({**columns, "timestamp": times}), path, row_group_size=4)
+    assert_same_rows(
+        prepare.read_interactions(spark, str(path)).select("ts"),
+        [(NOON,), (at("1969-12-31 23:59:59.999999"),)] * 3,
+    )
+    options = [f"--interactions={path}", f"--model-dir={tmp_path}", "--models=popularity"]
+    cli.main(["train", *options], spark)
+    assert_same_rows(load_model(spark, str(tmp_path), "popularity").ranking, [("i", 6.0, 1)])
+    assert spark.conf.getAll == settings
+
+
+def test_undated_files_survive_an_import(spark, tmp_path):
+    source, target = tmp_path / f"date={DAY}" / "a source", tmp_path / "target"
+    for name in ("b.parquet", "old/a.parquet", f"old/date={DAY}/deep/c.parquet"):
+        write(source / "snapshots/watch" / name, FILES["watch/text.parquet"])
+    for _ in range(2):
+        import_data_folder(spark, str(source), str(target))
+    days = folder_contents(spark, str(target)).select("snapshot_date")
+    assert_same_rows(days, [(None,), (None,), (DAY,)])
+
+
+def test_only_folders_and_forms_are_collected_however_many_files(spark, tmp_path, monkeypatch):
+    for number in range(120):
+        form = "integer" if number % 12 == 0 else "text"
+        path = tmp_path / f"watch/date=2026-03-1{number % 3}/batch={number}/rows.parquet"
+        write(path, FILES[f"watch/{form}.parquet"])
+    frame_type, fetched, paths = type(spark.range(0)), [], []
+    collect, load = frame_type.collect, DataFrameReader.load
+
+    def noting(calls: list, value: list) -> list:
+        calls.append(len(value))
+        return value
+
+    with monkeypatch.context() as spies:
+        spies.delattr(frame_type, "toArrow")
+        spies.setattr(frame_type, "collect", lambda rows: noting(fetched, collect(rows)))
+        spies.setattr(DataFrameReader, "load", lambda r, p, *more: load(r, noting(paths, p), *more))
+        events = SnapshotFolders(spark, str(tmp_path)).read()
+    assert (fetched, paths) == ([4], [1, 2])
+    assert_same_rows(events.groupBy("user_id").count(), [("a", 110), ("b", 10)])
+
+
+def test_reconciling_matches_copies_one_to_one_and_changes_nothing(spark, source, tmp_path):
+    kept = [EXPECTED[0]] * 3 + EXPECTED[2:] + [("old", "i", at("2025-01-01"), None, "rate")]
+    names = "user_id item_id timestamp interaction event_type".split()
+    table = dict(zip(names, map(list, zip(*kept))))
+    table["timestamp"] = pa.array(table["timestamp"], pa.timestamp("ns", "UTC"))
+    write(Path(prepare.processed_path(str(source))), table)
+    write(source / "snapshots/watch/again.parquet", FILES["watch/integer.parquet"])
+    before, reports = contents_of(source), tmp_path / "reports"
+
+    cli.main(["reconcile", f"--data-dir={source}", f"--report-dir={reports}"], spark)
+    assert sorted(tuple(row.values()) for row in read_report(reports / "reconciliation.csv")) == [
+        ("2025-01-01", "rate", "0", "1", "0"),
+        (str(DAY), "rate", "3", "0", "0"),
+        (str(DAY), "watch", "4", "2", "2"),
+    ]
+    assert_same_rows(
+        spark.read.parquet(f"{reports}/unmatched_events.parquet"),
+        [
+            (*EXPECTED[0], "only_stored", 2),
+            (*EXPECTED[1], "only_snapshots", 2),
+            (*kept[-1], "only_stored", 1),
+        ],
+    )
+    assert contents_of(source) == before
+    with pytest.raises(ValueError, match="outside the folder"):
+        reconcile_data_folder(spark, str(source), str(source / "reports"))
+    assert reconcile_data_folder(spark, str(tmp_path / "missing"), str(reports)).isEmpty()
