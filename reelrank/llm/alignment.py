@@ -9,13 +9,12 @@ An alignment is stored as a ``path`` of one byte per link, in text order, that s
 with that link. Where both do, a group ends.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import (
@@ -39,6 +38,7 @@ COUNTS, PACKED = ("n_a", "n_b", "n_groups", "n_links"), ("a_ids", "b_ids", "path
 ALIGNED = pa.schema(
     {**dict.fromkeys(("doc_id", *COUNTS), pa.int64()), **dict.fromkeys(PACKED, pa.binary())}
 )
+SPELLED = ALIGNED.append(pa.field("groups", pa.string()))
 LINKS = pa.schema(dict.fromkeys(("doc_id", "group", "a_index", "b_index", "a_id", "b_id"), "int64"))
 PAIR_COUNTS = pa.schema({"pair": pa.int64(), "links": pa.int64()})
 LINKS_PER_SLICE = 1 << 20
@@ -47,19 +47,26 @@ PAIRS_PER_TASK = 1 << 21
 MOST_SHIPPED_PAIRS = 1 << 21
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def align_tokens(docs: DataFrame, a_path: str, b_path: str, spell: bool = False) -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, n_links, a_ids, b_ids, path`` for every row.
 
     The paths name tokenizer files, as ``ByteTokenizer.from_file`` takes them. Both encode a space
     followed by the whole text, however long. Ids are packed as unsigned numbers of two bytes, or
-    four in a vocabulary that needs them; ``token_links`` and ``spelled_groups`` unpack them.
+    four in a vocabulary that needs them; ``token_links`` unpacks them. ``spell`` adds the column
+    ``groups``, which has them as text: ``a1,a2|b1;a3|b2,b3``.
 
     A text has no tokens if it is null or empty, or if either side does not spell its exact bytes.
     Rows are aligned where they are read and each on its own, so null ids, repeated rows and other
     columns play no part. An empty table gives no rows.
     """
     sides = ByteTokenizer.from_file(a_path), ByteTokenizer.from_file(b_path)
-    return map_batches(id_and_text(docs), partial(_align, sides=sides), ALIGNED)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        speller = _Speller()
+        for rows in (rows for batch in text_slices(batches) for rows in _align(batch, sides)):
+            yield [*rows.columns, speller(rows)] if spell else rows.columns
+
+    return map_batches(id_and_text(docs), align, SPELLED if spell else ALIGNED)
 
 
 def token_links(aligned: DataFrame) -> DataFrame:
@@ -77,23 +84,6 @@ def token_links(aligned: DataFrame) -> DataFrame:
     return map_batches(aligned.select(*ALIGNED.names), unpack, LINKS)
 
 
-def spelled_groups() -> Column:
-    """An aligned row's groups as ``a1,a2|b1;a3|b2,b3``, in decimal ids; empty without tokens."""
-
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        endings, written = ",|;", pa.array([], pa.large_binary())
-        for rows in _link_slices(map(pa.RecordBatch.from_struct_array, batches)):
-            ids, marks = _Links(rows).by_group()
-            if len(endings) * (highest := ids.max(initial=0)) >= len(written):
-                numbers = range(1 << int(highest).bit_length())
-                written = pa.array([f"{n}{end}" for n in numbers for end in endings], written.type)
-            data, ends = joined_bytes(written.take(len(endings) * ids + marks))
-            bounds = bounds_of(rows["n_a"].to_numpy() + rows["n_b"].to_numpy())
-            yield pc.ascii_rtrim(cut_bytes(data, ends[bounds]).cast(pa.string()), ";")
-
-    return F.arrow_udf(spell, "string")(F.struct(*COUNTS, *PACKED))
-
-
 def count_links(aligned: DataFrame) -> DataFrame:
     """``a_id, b_id, links, is_best`` for every pair of ids that is linked anywhere.
 
@@ -148,34 +138,27 @@ def link_support(
     )
 
 
-def _align(
-    batches: Iterator[pa.RecordBatch], sides: tuple[ByteTokenizer, ByteTokenizer]
-) -> Iterator[tuple]:
-    for batch in text_slices(batches, 2 << 20):
-        texts = SpacedTexts(batch["text"])
-        (a_ids, a_faithful), (b_ids, b_faithful) = (side.encode(texts) for side in sides)
-        usable = a_faithful & b_faithful & (pc.binary_length(batch["text"]).to_numpy() > 0)
-        n_a, n_b = (ids.value_lengths().to_numpy() * usable for ids in (a_ids, b_ids))
-        for rows, a_is_shorter in ((n_a <= n_b, True), (n_a > n_b, False)):
-            a, b = (
-                ids.values.to_numpy()[ranges(ids.offsets.to_numpy()[:-1][rows], sizes[rows])]
-                for ids, sizes in ((a_ids, n_a), (b_ids, n_b))
-            )
-            a_ends, b_ends = sides[0].byte_ends(a), sides[1].byte_ends(b)
-            a_bounds, b_bounds = bounds_of(n_a[rows]), bounds_of(n_b[rows])
-            if a_is_shorter:
-                path, bounds = _path(a_ends, a_bounds, b_ends, A_ENDS)
-            else:
-                path, bounds = _path(b_ends, b_bounds, a_ends, B_ENDS)
-            packed = zip((a, b, path), (a_bounds, b_bounds, bounds))
-            yield (
-                batch["doc_id"].filter(rows),
-                n_a[rows],
-                n_b[rows],
-                segment_sums(path == BOTH_END, bounds),
-                np.diff(bounds),
-                *(cut_bytes(values, cuts * values.itemsize) for values, cuts in packed),
-            )
+def _align(batch: pa.RecordBatch, sides: Sequence[ByteTokenizer]) -> Iterator[pa.RecordBatch]:
+    """The ``ALIGNED`` rows of a slice: those in which A has fewer tokens, and then the others."""
+    texts = SpacedTexts(batch["text"])
+    (a_ids, a_faithful), (b_ids, b_faithful) = (side.encode(texts) for side in sides)
+    usable = a_faithful & b_faithful & (pc.binary_length(batch["text"]).to_numpy() > 0)
+    n_a, n_b = (ids.value_lengths().to_numpy() * usable for ids in (a_ids, b_ids))
+    for rows, a_is_shorter in ((n_a < n_b, True), (n_a >= n_b, False)):
+        a, b = (
+            ids.values.to_numpy()[ranges(ids.offsets.to_numpy()[:-1][rows], sizes[rows])]
+            for ids, sizes in ((a_ids, n_a), (b_ids, n_b))
+        )
+        a_ends, b_ends = sides[0].byte_ends(a), sides[1].byte_ends(b)
+        a_bounds, b_bounds = bounds_of(n_a[rows]), bounds_of(n_b[rows])
+        if a_is_shorter:
+            path, bounds = _path(a_ends, a_bounds, b_ends, A_ENDS)
+        else:
+            path, bounds = _path(b_ends, b_bounds, a_ends, B_ENDS)
+        counts = n_a[rows], n_b[rows], segment_sums(path == BOTH_END, bounds), np.diff(bounds)
+        parts = zip((a, b, path), (a_bounds, b_bounds, bounds))
+        packed = (cut_bytes(values, cuts * values.itemsize) for values, cuts in parts)
+        yield pa.record_batch([batch["doc_id"].filter(rows), *counts, *packed], schema=ALIGNED)
 
 
 def _path(
@@ -228,6 +211,22 @@ class _Links:
         return np.frombuffer(data, np.uint16 if len(data) == 2 * tokens else np.uint32)
 
 
+class _Speller:
+    """Writes out groups, from a table of every id with each mark that can follow it."""
+
+    def __init__(self):
+        self._table = pa.array([], pa.large_binary())
+
+    def __call__(self, rows: pa.RecordBatch) -> pa.Array:
+        (ids, marks), endings = _Links(rows).by_group(), ",|;"
+        if len(endings) * (highest := int(ids.max(initial=0))) >= len(self._table):
+            entries = (f"{n}{end}" for n in range(1 << highest.bit_length()) for end in endings)
+            self._table = pa.array(entries, pa.large_binary())
+        data, ends = joined_bytes(self._table.take(len(endings) * ids + marks))
+        bounds = bounds_of(rows["n_a"].to_numpy() + rows["n_b"].to_numpy())
+        return pc.ascii_rtrim(cut_bytes(data, ends[bounds]).cast(pa.string()), ";")
+
+
 def _link_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end in runs(batch["n_links"].to_numpy(), LINKS_PER_SLICE):

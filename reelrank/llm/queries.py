@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import warc
-from reelrank.llm.alignment import COUNTS, align_tokens, count_links, link_support, spelled_groups
+from reelrank.llm.alignment import COUNTS, align_tokens, count_links, link_support
 from reelrank.llm.batches import whole_text
 from reelrank.llm.decontamination import find_contamination
 from reelrank.llm.labelled import held_out
@@ -142,9 +142,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers line up on each document, and how usual its links are in the corpus."""
     docs = corpus_table(spark, data_dir, "documents")
-    aligned = align_tokens(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS))
-    digest = F.when(F.col("n_groups") > 0, F.sha2(spelled_groups(), 256)).otherwise("")
-    aligned = materialize(aligned.withColumn("groups_sha256", digest))
+    aligned = align_tokens(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS), spell=True)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
     supported = link_support(aligned, count_links(aligned))
     return supported.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
 

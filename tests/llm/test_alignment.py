@@ -93,7 +93,7 @@ def brute_summaries(rows: list[tuple]) -> list[tuple]:
 
 def aligned_rows(spark, rows):
     files = map(tokenizer_file, ALIGNED_TOKENIZERS)
-    return materialize(alignment.align_tokens(documents(spark, rows), *files))
+    return materialize(alignment.align_tokens(documents(spark, rows), *files, spell=True))
 
 
 @pytest.fixture(scope="module")
@@ -127,7 +127,7 @@ def test_links_are_the_token_pairs_that_share_a_byte(aligned):
 
 @pytest.mark.parametrize("most_shipped", [1, 3000, 10**9])
 def test_support_is_the_same_however_many_pairs_are_broadcast(aligned, most_shipped):
-    spelled = aligned.withColumn("row", alignment.spelled_groups())
+    spelled = aligned.withColumnRenamed("groups", "row")
     supported = alignment.link_support(spelled, alignment.count_links(aligned), most_shipped)
     columns = ["doc_id", *alignment.COUNTS, "n_best", "count_sum", "row"]
     assert_same_rows(supported.select(*columns), brute_summaries(ROWS))
@@ -135,7 +135,7 @@ def test_support_is_the_same_however_many_pairs_are_broadcast(aligned, most_ship
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_tokens(spark, rows):
-    empty = aligned_rows(spark, rows).withColumn("groups", alignment.spelled_groups())
+    empty = aligned_rows(spark, rows)
     supported = alignment.link_support(empty, alignment.count_links(empty))
     assert_same_rows(supported, [(doc_id, 0, 0, 0, 0, "", 0, 0) for doc_id, _ in rows])
     assert alignment.token_links(empty).count() == 0
@@ -146,9 +146,10 @@ def test_a_vocabulary_beyond_two_bytes_keeps_its_ids(spark, tmp_path):
     definition = json.loads(Path(a_path).read_text())
     definition["model"]["vocab"]["Ġthe"] = 70_000
     (tmp_path / "wide.json").write_text(json.dumps(definition))
-    wide = alignment.align_tokens(documents(spark, [(1, "the")]), b_path, f"{tmp_path}/wide.json")
+    docs = documents(spark, [(1, "the")])
+    wide = alignment.align_tokens(docs, b_path, f"{tmp_path}/wide.json", spell=True)
     (piece,) = libraries()[1].encode("the")
-    assert rows_of(wide.select(alignment.spelled_groups())) == [(f"{piece}|70000",)]
+    assert rows_of(wide.select("groups")) == [(f"{piece}|70000",)]
 
 
 def test_the_named_query_aligns_every_document(spark, data_dir):
