@@ -1,15 +1,13 @@
 """Approximate nearest neighbours by inner product, from a permutation index.
 
-A vector is described by its nearest pivots, in order, and posted in the inverted file of each
-(Amato and Savino, 2008). A query reads the files of its own pivots, ranks the vectors by Spearman's
-footrule between the two orders, and scores the best share of them exactly.
-
-The index is a table of shards of bounded size. Queries meet every shard in blocks, and only each
-shard's best ``k`` per query leave the task.
+The vectors are divided into ``regions``, and each region into shards of bounded size that have the
+inverted files of ``permutations``. A query is sent only to its most promising regions, and only
+each shard's best ``k`` leave the task. How many regions, and what share of each is scored exactly,
+is measured against brute force on a sample of the queries.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,224 +16,203 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import bounds_of, map_batches, map_groups, ranges, run_bounds
+from reelrank.llm.batches import map_batches, map_groups
+from reelrank.llm.permutations import Shard
+from reelrank.llm.regions import Regions, by_dimension
 from reelrank.llm.tables import bounded_sample
 from reelrank.models.arrays import to_matrix
-from reelrank.scratch import materialize, materialize_counted
+from reelrank.scratch import materialize, materialize_measured
 from reelrank.session import shard_count
 
 PIVOTS, PREFIX = 1024, 64
-# Shards and blocks of queries are copied for each other, which costs least when they are alike in
-# size. Long vectors make both shorter.
+MOST_NEIGHBOURS = 100
+# A region's shards and its blocks of queries are copied for each other, which costs least when they
+# are alike in size. Long vectors make both shorter.
 SHARD_ROWS = BLOCK_ROWS = 8192
 MOST_VALUES = 1 << 21
 CALIBRATION_QUERIES = 200
-# Pivot ``p`` has the ``postings`` (rows of the shard) from ``bounds[p]``, each with its closeness:
-# the prefix length less the pivot's place in that row's order. ``copy`` counts earlier equal rows.
-SHARDS = pa.schema(
+SHARDS = pa.schema({"region": pa.int64(), "shard": pa.int64(), "index": pa.binary()})
+BLOCKS = pa.schema(
     {
-        "shard": pa.int64(),
-        "ids": pa.list_(pa.int64()),
-        "vectors": pa.binary(),
-        "copy": pa.list_(pa.int32()),
-        "bounds": pa.list_(pa.int64()),
-        "postings": pa.binary(),
-        "closeness": pa.binary(),
+        **dict.fromkeys(("region", "block"), pa.int64()),
+        **dict.fromkeys(("query_ids", "turns"), pa.list_(pa.int64())),
+        "queries": pa.binary(),
     }
 )
-BLOCKS = pa.schema({"block": pa.int64(), "query_ids": pa.list_(pa.int64()), "queries": pa.binary()})
 FOUND = pa.schema(
-    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "depth": pa.float64()}
+    {
+        **dict.fromkeys(("query_id", "turn", "vec_id"), pa.int64()),
+        **dict.fromkeys(("score", "depth"), pa.float64()),
+    }
 )
 
 
 @dataclass(frozen=True)
-class Pivots:
-    """Unit vectors, of which the ``prefix`` nearest describe a vector."""
+class Effort:
+    """How many ``regions`` a query visits, and the ``share`` of each that it scores exactly."""
 
-    directions: np.ndarray
-    prefix: int
+    regions: int
+    share: float
 
-    @property
-    def width(self) -> int:
-        return self.directions.shape[1]
 
-    def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, the numbers of its nearest pivots, nearest first."""
-        parts = np.array_split(vectors, 1 + len(vectors) // 1024)
-        return np.concatenate([self._nearest(part) for part in parts])
-
-    def _nearest(self, vectors: np.ndarray) -> np.ndarray:
-        remoteness = _unit(vectors) @ -self.directions.T
-        chosen = np.argpartition(remoteness, self.prefix - 1, axis=1)[:, : self.prefix]
-        order = np.argsort(np.take_along_axis(remoteness, chosen, 1), axis=1)
-        return np.take_along_axis(chosen, order, 1).astype(np.uint16)
+BRUTE_FORCE = Effort(1 << 62, 1.0)
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
     """An index of ``vec_id, embedding`` rows; other columns are ignored.
 
-    A row takes no part, as a query or otherwise, if its id or vector is null, or the vector is
-    zero, holds a null or non-finite component, or has not the most common length. Repeated rows
+    A row takes no part, as a query or otherwise, if its id or vector is null, or the vector is zero
+    or holds a null or non-finite component. Each dimension is searched on its own. Repeated rows
     count once. An empty index or an empty set of queries gives no rows.
     """
 
-    pivots: Pivots
+    regions: Regions
     shards: DataFrame
-    shard_count: int
+    sizes: DataFrame
+    most_neighbours: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
+        most_neighbours: int = MOST_NEIGHBOURS,
         pivots: int = PIVOTS,
         prefix: int = PREFIX,
         shard_rows: int = SHARD_ROWS,
     ) -> "PermutationIndex":
-        """Index every row. Only the ``pivots`` come from a sample, of that many rows."""
+        """Index every row, for searches of up to ``most_neighbours``.
+
+        Only the regions' centres come from a sample, which ``regions`` bounds. Equal vectors are
+        represented by those of least id, one more than a search can return; others lose every tie.
+        """
         if not 1 <= prefix < 1 << 8 or not 1 <= pivots <= 1 << 16:
             raise ValueError("An index has 1 to 65,536 pivots and a prefix of 1 to 255")
-        widths = _usable(vectors).groupBy(F.size("embedding").alias("width")).count()
-        width, count = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
-        rows = _usable(vectors, width)
-        sample = to_matrix(bounded_sample(rows, "vec_id", pivots).toArrow()["embedding"], width)
-        directions = np.unique(_unit(sample), axis=0)
-        if not len(directions):
-            directions = np.eye(1, width, dtype=np.float32)
-        chosen = Pivots(directions, min(prefix, len(directions)))
-        shards = _part_count(count, width, shard_rows)
-        posted = map_groups(_dealt(rows, shards), ["part"], partial(_post, pivots=chosen), SHARDS)
-        return cls(chosen, materialize(posted), shards)
-
-    def search(self, queries: DataFrame, k: int, share: float) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        rows = _usable(vectors).withColumn("copy", copy).where(F.col("copy") <= most_neighbours + 1)
+        rows = materialize(rows.drop("copy"))
+        regions = Regions.fit(rows, -(-shard_rows // 2))
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for points, own in (part for batch in batches for part in by_dimension(batch)):
+                yield own.append_column("region", pa.array(regions.homes(points)))
+
+        def post(own: pa.RecordBatch) -> tuple:
+            points = to_matrix(own["embedding"], len(own["embedding"][0]))
+            shard = Shard.of(own["vec_id"].to_numpy(), points, pivots, prefix)
+            return own["region"][:1], own["part"][:1], [shard.packed()]
+
+        placed = rows.mapInArrow(place, rows.selectExpr("*", "bigint(NULL) AS region").schema)
+        return cls(regions, *_packed(placed, shard_rows, post, SHARDS), most_neighbours)
+
+    def search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         """``query_id, rank, vec_id, score``: each query's ``k`` best, never the row of its own id.
 
-        The best ``share`` of each shard by footrule is scored, in double precision. Ties go to the
-        smaller id. A share of 1 is a brute-force search.
+        Scores are exact, in double precision, and ties go to the smaller id. A query visits more
+        regions than ``effort`` says if it would otherwise get fewer than ``k`` rows.
         """
-        return self._ranked(queries, k, share).select("query_id", "rank", "vec_id", "score")
+        return self._ranked(queries, k, effort).select("query_id", "rank", "vec_id", "score")
 
-    def share_for_recall(
+    def effort_for_recall(
         self,
         queries: DataFrame,
         k: int,
         recall: float = 0.97,
         most_queries: int = CALIBRATION_QUERIES,
-    ) -> float:
-        """The share at which ``most_queries`` sampled ones reach ``recall`` of brute force."""
-        sample = bounded_sample(_usable(queries, self.pivots.width), "vec_id", most_queries)
-        depths = self._ranked(sample, k, 1.0).select("depth").toArrow()["depth"].to_numpy()
-        return float(np.quantile(depths, recall, method="higher")) if len(depths) else 1.0
-
-    def _ranked(self, queries: DataFrame, k: int, share: float) -> DataFrame:
-        """The result, and for each row its ``depth``: the least share that would have found it."""
-        queries, count = materialize_counted(_usable(queries, self.pivots.width))
-        block_count = _part_count(count, self.pivots.width, BLOCK_ROWS)
-        blocks = materialize(map_groups(_dealt(queries, block_count), ["part"], _block, BLOCKS))
-        numbers = F.sequence(F.lit(0).cast("long"), F.lit(block_count - 1))
-        shards = self.shards.withColumn("block", F.explode(numbers))
-        numbers = F.sequence(F.lit(0).cast("long"), F.lit(self.shard_count - 1))
-        blocks = blocks.withColumn("shard", F.explode(numbers))
-        tasks = shard_count(queries.sparkSession, block_count * self.shard_count, 1, 8)
-        cell = ["shard", "block"]
-        cells = shards.repartition(tasks, *cell).join(blocks.repartition(tasks, *cell), cell)
-        found = map_batches(cells, partial(_search, pivots=self.pivots, k=k, share=share), FOUND)
+    ) -> Effort:
+        """The effort at which ``most_queries`` sampled ones reach ``recall`` of brute force.
+
+        Up to half of the misses are spent on regions that are passed by.
+        """
+        sample = bounded_sample(_usable(queries), "vec_id", most_queries)
+        found = self._ranked(sample, k, BRUTE_FORCE).select("turn", "depth").toArrow()
+        if not found:
+            return BRUTE_FORCE
+        turns, depths = (column.to_numpy() for column in found.columns)
+        regions = np.quantile(turns, (1 + recall) / 2, method="higher")
+        share = np.quantile(np.where(turns <= regions, depths, 1.0), recall, method="higher")
+        return Effort(int(regions), float(share))
+
+    def _ranked(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        """The result, with the ``turn`` and ``depth`` that an effort must reach to find a row."""
+        if k > self.most_neighbours:
+            raise ValueError(f"The index was built for at most {self.most_neighbours} neighbours")
+        blocks, asked = _packed(self._visits(queries, k, effort), BLOCK_ROWS, _block, BLOCKS)
+        shards = _copied_for(self.shards, asked, "block")
+        blocks = _copied_for(blocks, self.sizes, "shard")
+        pairs = asked.withColumnRenamed("parts", "blocks").join(self.sizes, "region")
+        count = pairs.agg(F.zeroifnull(F.sum(F.col("blocks") * F.col("parts")))).first()[0]
+        tasks, cell = shard_count(queries.sparkSession, count, 1, 2), ["region", "shard", "block"]
+        cells = shards.repartition(tasks, *cell).hint("merge")
+        cells = cells.join(blocks.repartition(tasks, *cell), cell)
+        found = map_batches(cells, partial(_search, k=k, share=effort.share), FOUND)
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
+    def _visits(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        """Each query once for every ``region`` that it visits, with its ``turn`` there."""
+        regions, queries = self.regions, _usable(queries)
+        sizes = np.zeros(sum(map(len, regions.centres.values())), np.int64)
+        for region, rows in self.sizes.select("region", "rows").collect():
+            sizes[region] = rows
 
-def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return rows.where(usable if width is None else usable & (F.size("embedding") == width))
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for points, own in (part for batch in batches for part in by_dimension(batch)):
+                for visits in regions.visits(points, sizes, effort.regions, k + 1):
+                    parts = 1 + len(visits[0]) * points.shape[1] // MOST_VALUES
+                    for owners, region, turn in np.array_split(np.array(visits), parts, axis=1):
+                        copies = own.take(owners).append_column("region", pa.array(region))
+                        yield copies.append_column("turn", pa.array(turn))
 
+        routed = queries.selectExpr("*", "bigint(NULL) AS region", "bigint(NULL) AS turn")
+        return queries.mapInArrow(route, routed.schema)
 
-def _part_count(rows: int, width: int, most_rows: int) -> int:
-    return max(1, math.ceil(rows / most_rows), math.ceil(rows * width / MOST_VALUES))
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    """One row per id, of those that take part."""
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+    return rows.where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
-def _dealt(rows: DataFrame, parts: int) -> DataFrame:
-    """One row per id, in ``parts`` groups of about equal size."""
-    single = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-    return single.withColumn("part", part).repartition(parts, "part")
 
+def _packed(
+    rows: DataFrame, most_rows: int, pack: Callable, schema: pa.Schema
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each ``region`` into bounded parts, and ``pack`` each part into one row.
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+    Also returns the ``rows`` and ``parts`` of each region. However many vectors crowd into one,
+    they are spread over tasks by their ids.
+    """
+    rows = materialize(rows)
+    room = F.greatest(F.count("*") / most_rows, F.sum(F.size("embedding")) / MOST_VALUES)
+    sizes, found = materialize_measured(
+        rows.groupBy("region").agg(F.count("*").alias("rows"), F.ceil(room).alias("parts")),
+        parts=F.zeroifnull(F.sum("parts")),
+    )
+    part = F.pmod(F.xxhash64("vec_id", "region"), F.col("parts"))
+    dealt = rows.join(F.broadcast(sizes), "region").select(*rows.columns, part.alias("part"))
+    tasks, keys = shard_count(rows.sparkSession, found["parts"], 1, 8), ["region", "part"]
+    return materialize(map_groups(dealt.repartition(tasks, *keys), keys, pack, schema)), sizes
 
 
-def _post(rows: pa.RecordBatch, pivots: Pivots) -> list:
-    rows = rows.sort_by("vec_id")
-    vectors = to_matrix(rows["embedding"], pivots.width)
-    orders = pivots.nearest(vectors).ravel()
-    postings, places = np.divmod(np.argsort(orders, kind="stable"), pivots.prefix)
-    kinds = np.unique(vectors.view(f"V{8 * pivots.width}").ravel(), return_inverse=True)[1]
-    copy = np.empty(len(rows), np.int32)
-    copy[np.argsort(kinds, kind="stable")] = ranges(0, np.diff(run_bounds(np.sort(kinds))))
-    shard = (
-        rows["part"][0].as_py(),
-        rows["vec_id"].to_numpy(),
-        vectors.tobytes(),
-        copy,
-        bounds_of(np.bincount(orders, minlength=len(pivots.directions))),
-        postings.astype(np.int32).tobytes(),
-        (pivots.prefix - places).astype(np.uint8).tobytes(),
-    )
-    return [[value] for value in shard]
+def _copied_for(rows: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
+    """Each row once for every part that ``sizes`` gives its region, numbered as ``name``."""
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias(name)
+    return rows.join(F.broadcast(sizes), "region").select(*rows.columns, numbers)
 
 
 def _block(rows: pa.RecordBatch) -> tuple:
+    listed = ([rows[name].to_numpy()] for name in ("vec_id", "turn"))
     values = to_matrix(rows["embedding"], 1).tobytes()
-    return rows["part"][:1], [rows["vec_id"].to_numpy()], [values]
+    return rows["region"][:1], rows["part"][:1], *listed, [values]
 
 
-class _Shard:
-    def __init__(self, cell: pa.RecordBatch, pivots: Pivots):
-        self.ids, self.copy, self.bounds = (
-            cell[name].flatten().to_numpy() for name in ("ids", "copy", "bounds")
-        )
-        self.vectors = np.frombuffer(cell["vectors"][0].as_py()).reshape(-1, pivots.width)
-        self.postings = np.frombuffer(cell["postings"][0].as_py(), np.int32)
-        self.closeness = np.frombuffer(cell["closeness"][0].as_py(), np.uint8)
-
-    def footrule(self, order: np.ndarray) -> np.ndarray:
-        """Each row's distance from a pivot order. A pivot outside a prefix counts as just after it.
-
-        That is the distance of two orders with nothing in common, less twice the smaller closeness
-        for each pivot that they share. So only the inverted files of ``order`` are read.
-        """
-        prefix, lengths = len(order), self.bounds[1:][order] - self.bounds[order]
-        entries = ranges(self.bounds[order], lengths)
-        own = np.repeat(np.arange(prefix, 0, -1, dtype=np.uint8), lengths)
-        shared = np.minimum(own, self.closeness[entries])
-        overlap = np.bincount(self.postings[entries], shared, len(self.ids))
-        return prefix * (prefix + 1) - 2 * overlap.astype(np.int64)
-
-    def best(self, query_id: int, query: np.ndarray, order: np.ndarray, k: int, share: float):
-        """The ids, scores and depths of the ``k`` best among the ``share`` nearest by footrule."""
-        size = len(self.ids)
-        # Of equal vectors, all but the first k + 1 lose every tie, and would only crowd others out.
-        rows = np.flatnonzero((self.copy <= k) & (self.ids != query_id))
-        keys = self.footrule(order)[rows] * size + rows
-        if (scored := max(4 * k, math.ceil(share * size))) < len(keys):
-            keys = np.partition(keys, scored)[:scored]
-        rows = np.sort(keys) % size
-        scores = np.einsum("rd,d->r", self.vectors[rows], query)
-        top = np.lexsort((rows, -scores))[:k]
-        return self.ids[rows[top]], scores[top], (top + 1) / size
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch], pivots: Pivots, k: int, share: float
-) -> Iterator[tuple]:
+def _search(batches: Iterator[pa.RecordBatch], k: int, share: float) -> Iterator[tuple]:
     for cell in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        shard, query_ids = _Shard(cell, pivots), cell["query_ids"].flatten().to_numpy()
-        queries = np.frombuffer(cell["queries"][0].as_py()).reshape(-1, pivots.width)
-        asked = zip(query_ids, queries, pivots.nearest(queries))
-        ids, scores, depths = zip(*(shard.best(*query, k, share) for query in asked))
-        owners = np.repeat(query_ids, [len(found) for found in ids])
-        yield owners, *map(np.concatenate, (ids, scores, depths))
+        query_ids, turns = (cell[name].flatten().to_numpy() for name in ("query_ids", "turns"))
+        queries = np.frombuffer(cell["queries"][0].as_py()).reshape(len(query_ids), -1)
+        shard = Shard.unpacked(cell["index"][0].as_py())
+        ids, scores, depths = zip(*shard.search(query_ids, queries, k, share))
+        owners = np.repeat(np.arange(len(ids)), [len(found) for found in ids])
+        yield query_ids[owners], turns[owners], *map(np.concatenate, (ids, scores, depths))

@@ -105,7 +105,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors of largest inner product for every vector whose id is a multiple of 20."""
     vectors = corpus_table(spark, data_dir, "embeddings")
     index, queries = PermutationIndex.build(vectors), vectors.where(F.col("vec_id") % 20 == 0)
-    return index.search(queries, k=20, share=index.share_for_recall(queries, k=20))
+    return index.search(queries, k=20, effort=index.effort_for_recall(queries, k=20))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 import math
 
 import numpy as np
-import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm import neighbours
-from reelrank.llm.neighbours import PermutationIndex, Pivots
+from reelrank.llm.neighbours import BRUTE_FORCE, Effort, PermutationIndex
+from reelrank.llm.permutations import Pivots, Shard
 from reelrank.sources.tables import small_table
 from tests.helpers import assert_same_rows, rows_of
 
@@ -29,12 +30,12 @@ def brute_force(vectors: dict, query_ids, k: int) -> list[tuple]:
 
 def test_the_inverted_files_give_the_footrule_distance():
     draw = np.random.default_rng(0)
-    vectors, pivots = draw.normal(size=(50, 4)), Pivots(np.float32(draw.normal(size=(12, 4))), 5)
-    rows = pa.record_batch({"vec_id": range(50), "embedding": list(vectors), "part": [0] * 50})
-    cell = pa.record_batch(neighbours._post(rows, pivots), schema=neighbours.SHARDS)
-    orders, places = pivots.nearest(vectors), np.full((50, 12), 5)
+    vectors = draw.normal(size=(50, 4))
+    shard, places = Shard.of(np.arange(50), vectors, 12, 5), np.full((50, 12), 5)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    orders = Pivots(shard.directions, 5).nearest(units - units.mean(axis=0))
     np.put_along_axis(places, orders.astype(int), np.arange(5), axis=1)
-    distances = neighbours._Shard(cell, pivots).footrule(orders[0])
+    distances = Shard.unpacked(shard.packed()).footrule(orders[0])
     assert distances.tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
 
 
@@ -46,10 +47,10 @@ def test_calibrated_recall_with_uneven_lengths_and_a_hot_vector(spark, monkeypat
     vectors = dict(enumerate(matrix.tolist()))
     table = vector_table(spark, list(vectors.items()))
     index, queries = PermutationIndex.build(table, shard_rows=2500), table.where("vec_id % 20 = 0")
-    share = index.share_for_recall(queries, k=10, most_queries=60)
-    found = {(row[0], row[2]): row[3] for row in rows_of(index.search(queries, 10, share))}
+    effort = index.effort_for_recall(queries, k=10, most_queries=60)
+    found = {(row[0], row[2]): row[3] for row in rows_of(index.search(queries, 10, effort))}
     exact = {(row[0], row[2]): row[3] for row in brute_force(vectors, range(0, 6000, 20), 10)}
-    assert share < 0.15 and len(found) == len(exact)
+    assert effort.share < 0.15 and len(found) == len(exact)
     assert len(found.keys() & exact.keys()) >= 0.93 * len(exact)
     assert all(math.isclose(found[pair], exact[pair]) for pair in found.keys() & exact.keys())
 
@@ -60,12 +61,40 @@ def test_ties_few_candidates_and_rows_that_take_no_part(spark):
     table = vector_table(spark, rows)
     expected = brute_force(vectors, vectors, 20)
     assert [row[2] for row in expected[:4]] == [3, 4, 5, 9]
-    assert_same_rows(PermutationIndex.build(table, shard_rows=3).search(table, 20, 0.01), expected)
+    index = PermutationIndex.build(table, shard_rows=3)
+    assert_same_rows(index.search(table, 20, Effort(1, 0.01)), expected)
+
+
+def test_clustered_vectors_of_very_unequal_length_are_found_in_a_few_regions(spark):
+    draw = np.random.default_rng(2)
+    matrix = draw.normal(draw.normal(size=(40, 24))[draw.integers(40, size=12_000)], 0.5)
+    matrix *= draw.lognormal(0, 0.5, (len(matrix), 1))
+    vectors = dict(enumerate(matrix.tolist()))
+    table = vector_table(spark, list(vectors.items()))
+    index, queries = PermutationIndex.build(table, shard_rows=1000), table.where("vec_id % 20 = 0")
+    effort = index.effort_for_recall(queries, k=10)
+    found = {row[::2] for row in rows_of(index.search(queries, 10, effort))}
+    exact = {row[::2] for row in brute_force(vectors, range(0, len(matrix), 20), 10)}
+    assert effort.regions <= index.sizes.count() / 4 and effort.share < 0.25
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+
+
+def test_every_dimension_is_searched_and_a_small_region_is_not_the_last(spark):
+    draw = np.random.default_rng(3)
+    rare = {1000: [1.0, 2.0], 1001: [3.0, 4.0]}
+    common = dict(enumerate(draw.normal(size=(200, 3)).tolist()))
+    table = vector_table(spark, [*common.items(), *rare.items()])
+    index = PermutationIndex.build(table, most_neighbours=50, shard_rows=20)
+    found = rows_of(index.search(table, 50, Effort(1, 0.0)))
+    assert [row for row in found if row[0] in rare] == brute_force(rare, rare, 50)
+    assert len(found) == 200 * 50 + 2
+    with pytest.raises(ValueError, match="at most 50 neighbours"):
+        index.search(table, 51, BRUTE_FORCE)
 
 
 def test_empty_tables_and_a_single_vector(spark):
     nothing, one = vector_table(spark, []), vector_table(spark, [(0, [1.0])])
-    assert PermutationIndex.build(nothing).search(one, 5, 0.1).isEmpty()
+    assert PermutationIndex.build(nothing).search(one, 5, Effort(1, 0.1)).isEmpty()
     index = PermutationIndex.build(one)
-    assert index.share_for_recall(nothing, 5) == 1.0
-    assert index.search(one, 5, 0.1).isEmpty()
+    assert index.effort_for_recall(nothing, 5) == BRUTE_FORCE
+    assert index.search(one, 5, Effort(1, 0.1)).isEmpty()
