@@ -1,136 +1,54 @@
-"""Item vectors cut into blocks that a search can skip.
+"""Item vectors in blocks and cells that a search can skip.
 
-The *head*, block 0, holds the longest vectors, overall and of each direction, so every user gets
-a good list to beat. The others are clustered by direction, and each cluster is cut by length.
-A block thus lies in a cone of limited length, which bounds the score of all its items for any user
-(Ram and Gray, "Maximum Inner-Product Search using Cone Trees", 2012).
+The catalog is sorted by length and cut into *blocks*, each as much as a task can hold, and every
+block into the cells of ``cells``. The *head*, block 0, has the longest vectors. It goes to all
+tasks together with the hulls of the other blocks, so a user's vector is shuffled again only for a
+whole block that could still change their list.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.models.arrays import to_matrix
-from reelrank.operators.ordering import with_position, with_running_sum
+from reelrank.models.als.cells import CELLS, cut_block
+from reelrank.operators.ordering import with_position
 from reelrank.scratch import materialize
 
-NARROWEST_BLOCK = 2048
-SAMPLE_PER_CLUSTER = 64
-CLUSTERING_STEPS = 8
-# Covers the rounding of an angle that is taken from a cosine near 1.
-_ANGLE_SLACK = 1e-6
-
-
-@dataclass(frozen=True)
-class Cones:
-    """For blocks 1, 2 and so on: an axis, the widest angle from it and the greatest length."""
-
-    axes: np.ndarray
-    angles: np.ndarray
-    lengths: np.ndarray
-
-    def bounds(self, users: np.ndarray) -> np.ndarray:
-        """For each user and block, a score that none of its items exceeds."""
-        apart = np.arccos(self._cosines(users).clip(-1, 1)) - self.angles - _ANGLE_SLACK
-        reach = np.cos(apart.clip(0, np.pi / 2)) * self.lengths
-        return reach * np.linalg.norm(users, axis=1, keepdims=True)
-
-    def turns(self, users: np.ndarray) -> np.ndarray:
-        """For each user, every block's place from 1 when the most promising come first."""
-        return np.argsort(np.argsort(-self._cosines(users) * self.lengths, kind="stable")) + 1
-
-    def _cosines(self, users: np.ndarray) -> np.ndarray:
-        return _unit(users) @ self.axes.reshape(-1, users.shape[1]).T
-
-
-NO_CONES = Cones(np.empty(0), np.empty(0), np.empty(0))
+# Bounds what is broadcast: 16 MiB of vectors at 32 factors, and 8 KiB for each further block.
+BLOCK_WIDTH = 1 << 17
 
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """A ``catalog`` of ``block, item_id, factors``, and the cones of the blocks after the head."""
+    """A ``catalog`` of ``block, item_id``, and the ``tail``, the cells of the later blocks.
+
+    ``head`` holds the cells of block 0, and the hulls of blocks 1, 2 and so on.
+    """
 
     catalog: DataFrame
-    cones: Cones
+    head: Broadcast[tuple[pa.Table, pa.ChunkedArray]]
+    tail: DataFrame
 
     @classmethod
-    def of(cls, items: DataFrame, block_width: int | None = None) -> ItemIndex:
-        """By default, both the blocks' width and their number follow the root of the catalog."""
-        norm = "sqrt(aggregate(factors, 0D, (total, value) -> total + double(value) * value)) norm"
-        longest_first = [F.desc("norm"), "item_id"]
-        measured = items.selectExpr("item_id", "factors", norm)
-        ranked, size = with_position(measured, longest_first, "position", start=0)
-        width = block_width or max(NARROWEST_BLOCK, 8 * math.isqrt(size))
-        head = ranked.where(F.col("position") < width).selectExpr("0 block", "item_id", "factors")
-        if size <= width:
-            return cls(head, NO_CONES)
-
-        tail = ranked.where(F.col("position") >= width)
-        axes = _cluster_axes(tail, 2 * math.ceil((size - width) / width))
-        tail = materialize(tail.select("*", _nearest_axis(axes).alias("near")))
-        tail = tail.select("item_id", "factors", "norm", "near.*")
-        tail = with_running_sum(tail, ["cluster"], longest_first, F.lit(1))
-        beyond = f"(running_sum - {math.ceil(width / len(axes))} - 1)"
-        part = f"if({beyond} >= 0, int({beyond} div {width}), NULL) AS part"
-        tail = materialize(tail.selectExpr("*", part))
-        head = head.union(tail.where("part IS NULL").selectExpr("0", "item_id", "factors"))
-        tail = tail.where("part IS NOT NULL")
-        blocks = tail.groupBy("cluster", "part").agg(F.max("angle"), F.max("norm")).collect()
-        if not blocks:
-            return cls(head, NO_CONES)
-        clusters, _, angles, lengths = map(np.array, zip(*sorted(blocks)))
-        firsts = ", ".join(map(str, 1 + np.searchsorted(clusters, np.arange(len(axes)))))
-        tail = tail.selectExpr(f"array({firsts})[cluster] + part", "item_id", "factors")
-        return cls(head.union(tail), Cones(axes[clusters], angles, lengths))
-
-    def turn_of_block(self) -> Column:
-        """For rows of a user's ``factors`` and a ``block``: that block's turn; 0 for the head."""
-        cones = self.cones
-
-        def turn(factors: pa.Array, blocks: pa.Array) -> pa.Array:
-            turns = np.pad(cones.turns(to_matrix(factors, len(factors[0]))), ((0, 0), (1, 0)))
-            return pa.array(turns[np.arange(len(blocks)), blocks.to_numpy()])
-
-        return F.arrow_udf(turn, "bigint")("factors", "block")
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(norms > 0, norms, 1)
-
-
-def _cluster_axes(items: DataFrame, clusters: int) -> np.ndarray:
-    """Spherical k-means on a sample, started from directions that lie far from each other."""
-    sample = items.orderBy(F.xxhash64("item_id"), "item_id").limit(SAMPLE_PER_CLUSTER * clusters)
-    factors = sample.select("factors").toArrow()["factors"]
-    points = _unit(to_matrix(factors, len(factors[0])))
-    axes, nearness = [], np.where(points.any(axis=1), -1.0, 1.0)
-    for _ in range(clusters):
-        axes.append(points[nearness.argmin()])
-        nearness = np.maximum(nearness, points @ axes[-1])
-    axes = np.array(axes)
-    for _ in range(CLUSTERING_STEPS):
-        sums = np.zeros_like(axes)
-        for part in np.array_split(points, clusters):
-            np.add.at(sums, (part @ axes.T).argmax(axis=1), part)
-        axes = _unit(sums)
-    return axes
-
-
-def _nearest_axis(axes: np.ndarray) -> Column:
-    """``cluster, angle`` of the ``factors``. A vector of 0 scores 0, and so widens no cone."""
-
-    def nearest(factors: pa.Array) -> pa.Array:
-        points = _unit(to_matrix(factors, axes.shape[1]))
-        cosines = points @ axes.T
-        angles = np.arccos(cosines.max(axis=1).clip(-1, 1)) * points.any(axis=1)
-        clusters = cosines.argmax(axis=1).astype(np.int32)
-        return pa.StructArray.from_arrays([clusters, angles], ["cluster", "angle"])
-
-    return F.arrow_udf(nearest, "cluster int, angle double")("factors")
+    def of(cls, items: DataFrame, block_width: int = BLOCK_WIDTH) -> ItemIndex:
+        squares = "aggregate(factors, 0D, (total, value) -> total + double(value) * value) squares"
+        measured = items.selectExpr("item_id", "factors", squares)
+        ranked, size = with_position(measured, [F.desc("squares"), "item_id"], "position", start=0)
+        catalog = ranked.selectExpr(f"int(position div {block_width}) block", "item_id", "factors")
+        blocks = catalog.repartitionById(1 + size // block_width, "block").groupBy("block")
+        cells = materialize(blocks.applyInArrow(cut_block, CELLS))
+
+        shared = cells.where("(block = 0) = (size(item_ids) > 0)").toArrow().sort_by("block")
+        in_head = pc.field("block") == 0
+        head = shared.filter(in_head), shared.filter(~in_head)["hull"]
+        return cls(
+            catalog.drop("factors"),
+            items.sparkSession.sparkContext.broadcast(head),
+            cells.where("block > 0 AND size(item_ids) > 0"),
+        )

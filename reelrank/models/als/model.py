@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.models.als.fitting import fit_factors, with_entity_index
-from reelrank.models.als.item_index import ItemIndex
+from reelrank.models.als.item_index import BLOCK_WIDTH, ItemIndex
 from reelrank.models.als.iterations import ITEM_FACTORS, USER_FACTORS, Factorization
-from reelrank.models.als.scoring import best_items
+from reelrank.models.als.scoring import best_items, least_reach
 from reelrank.models.als.settings import AlsSettings
 from reelrank.models.base import DEFAULT_K, audience
 from reelrank.scratch import materialize
 from reelrank.sources.table_set import TableSet
 
-# The probed blocks hold this share of the exact lists of so many users. Their share of everybody's
+# Approximate lists hold this share of the exact lists of so many users. Their share of everybody's
 # lists then has a standard error under 1%, and is more than six of them above 90%.
-PROBE_RECALL = 0.96
+SAMPLE_RECALL = 0.96
 CALIBRATION_USERS = 500
 
 
@@ -96,20 +96,14 @@ class AlsModel:
         return best_items(vectors, index, materialize(seen.join(vectors, "user_id", "semi")))
 
     def recommend_approximately(
-        self, k: int = DEFAULT_K, recall: float = PROBE_RECALL, block_width: int | None = None
+        self, k: int = DEFAULT_K, recall: float = SAMPLE_RECALL, block_width: int = BLOCK_WIDTH
     ) -> DataFrame:
-        """Near-best lists for all known users, from the head and their most promising blocks.
+        """Near-best lists for all known users, from a search that skips the less promising cells.
 
-        How many blocks that takes is measured on the exact lists of a random sample of users.
+        How far it may go in that is measured on the exact lists of a random sample of users.
         """
         vectors = self.users.select("user_id", "factors", F.lit(k).alias("k"))
         seen, index = self.seen.select("user_id", "item_id"), ItemIndex.of(self.items, block_width)
-        probes = 0
-        if len(index.cones.lengths):
-            drawn = vectors.orderBy(F.xxhash64("user_id"), "user_id").limit(CALIBRATION_USERS)
-            sample = F.broadcast(materialize(drawn))
-            exact = best_items(sample, index, materialize(seen.join(sample, "user_id", "semi")))
-            placed = exact.join(index.catalog.drop("factors"), "item_id").join(sample, "user_id")
-            turns = placed.select(index.turn_of_block().alias("turn"))
-            probes = turns.agg(F.ceil(F.percentile("turn", recall))).first()[0]
-        return best_items(vectors, index, seen, probes)
+        sample = vectors.orderBy(F.xxhash64("user_id"), "user_id").limit(CALIBRATION_USERS)
+        reach = least_reach(sample, index, seen, recall)
+        return best_items(vectors.withColumn("reach", F.lit(reach)), index, seen)

@@ -1,34 +1,43 @@
-"""Top-k lists from factors, searching only the blocks of an index that can change a list."""
+"""Top-k lists from factors, searching only the parts of an index that can change a list."""
 
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.models import search
-from reelrank.models.als.item_index import NO_CONES, Cones, ItemIndex
-from reelrank.models.arrays import to_matrix
-from reelrank.models.search import pick_best
+from reelrank.models.als.cells import Block, BlockSearch, Hull
+from reelrank.models.als.item_index import ItemIndex
+from reelrank.models.arrays import no_rows, to_matrix
+from reelrank.models.search import block_lists
+from reelrank.scratch import materialize
 from reelrank.session import shard_count
 
 ROWS_PER_TILE = 1_000_000
 FEWEST_ROWS_PER_TILE = 4_000
+# Calibration tries reaches from 0 to 1 in so many steps.
+REACH_STEPS = 16
 
-_SCORES_PER_STEP = 500_000
+_USERS_PER_STEP = 8192
 
 
-def best_items(
-    users: DataFrame, index: ItemIndex, seen: DataFrame, probes: int | None = None
-) -> DataFrame:
+def best_items(users: DataFrame, index: ItemIndex, seen: DataFrame) -> DataFrame:
     """Ranked rows for ``user_id, k, factors``, leaving out their ``seen`` pairs.
 
-    The lists are exact, unless ``probes`` limits each user to that many blocks beyond the head. A
-    user whom the head leaves short of ``k`` items is never limited.
+    The lists are exact, unless ``users`` has a ``reach`` below 1 that scales the bounds down. Such
+    a list may miss items that come close to their cell's bound, but is never short.
     """
-    catalog = index.catalog
-    seen_by_block = seen.join(catalog.drop("factors"), "item_id")
+    if "reach" not in users.columns:
+        users = users.withColumn("reach", F.lit(1.0))
+    seen_by_block = seen.join(index.catalog, "item_id")
+    head, empty = index.head, no_rows(search.BLOCK_LISTS)
+
+    def score_head(rows: pa.Table) -> pa.Table:
+        cells, later_hulls = head.value
+        return _score_tile(rows, cells, Hull.unpacked(later_hulls)) if cells else empty
 
     def search_tail(lists: DataFrame) -> DataFrame:
         open_blocks = lists.selectExpr("user_id", "explode(open_tiers) AS tier")
@@ -37,42 +46,59 @@ def best_items(
             seen_by_block.join(open_blocks, ["user_id", "block"], "semi"), allowMissingColumns=True
         )
         tiles = search.Tiles.of_blocks(rows, ROWS_PER_TILE)
-        return tiles.score(tiles.copies_of(catalog), _score_tile)
+        return tiles.score(tiles.copies_of(index.tail), _score_tile)
 
     shards = shard_count(seen.sparkSession, seen.count(), FEWEST_ROWS_PER_TILE, ROWS_PER_TILE)
     rows = users.unionByName(seen_by_block.where("block = 0"), allowMissingColumns=True)
-    head = search.Tiles.of_head(rows, shards)
-    kernel = partial(_score_tile, cones=index.cones, probes=probes)
-    head_lists = head.score(head.copies_of(catalog), kernel)
-    return search.complete_lists(head_lists, search_tail, seen, catalog)
+    head_lists = search.Tiles.of_head(rows, shards).score_alone(score_head)
+    return search.complete_lists(head_lists, search_tail, seen, index.catalog)
+
+
+def least_reach(sample: DataFrame, index: ItemIndex, seen: DataFrame, recall: float) -> float:
+    """The least reach at which the lists of a small ``sample`` hold ``recall`` of the exact ones.
+
+    Each sampled user is searched once per step, all in one pass.
+    """
+    sample = F.broadcast(materialize(sample))
+
+    def per_step(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(REACH_STEPS))))
+        return rows.withColumn("user_id", F.concat_ws(":", "step", "user_id"))
 
+    trials = per_step(sample).withColumn("reach", F.col("step") / REACH_STEPS).drop("step")
+    seen = per_step(materialize(seen.join(sample, "user_id", "semi"))).drop("step")
+    found = best_items(trials, index, seen).withColumn("trial", F.split("user_id", ":", 2))
+    steps = F.collect_list(F.col("trial")[0].cast("int")).alias("steps")
+    entries = found.groupBy(F.col("trial")[1], "item_id").agg(steps)
+    exact = entries.where(F.array_contains("steps", REACH_STEPS))
+    hits = dict(exact.select(F.explode("steps")).groupBy("col").count().collect())
+    enough = (step for step, count in hits.items() if count >= recall * hits[REACH_STEPS])
+    return min(enough, default=REACH_STEPS) / REACH_STEPS
 
-def _score_tile(
-    rows: pa.Table, items: pa.Table, cones: Cones = NO_CONES, probes: int | None = None
-) -> pa.Table:
-    """Inside a task: score a block of items for the users in ``rows``, which also has seen pairs.
 
-    Each block with a cone is a tier of its own. A user whose vector is 0 scores 0 everywhere, and
-    needs no search beyond the head.
+def _score_tile(rows: pa.Table, cells: pa.Table, later_blocks: Sequence[Hull] = ()) -> pa.Table:
+    """Inside a task: search a block for the users in ``rows``, which also has their seen pairs.
+
+    Each later block is a tier of its own. A user whose vector is 0 scores 0 everywhere, and needs
+    no search beyond the head.
     """
-    users = rows.filter(rows["k"].is_valid()).combine_chunks()
-    seen = rows.filter(rows["k"].is_null())
-    items, rank = items.sort_by("item_id"), len(items["factors"][0])
-    item_ids, item_factors = items["item_id"].combine_chunks(), to_matrix(items["factors"], rank)
-    seen_row = pc.index_in(seen["user_id"], users["user_id"]).to_numpy().astype(np.int64)
-    seen_cells = np.sort(seen_row * len(items) + pc.index_in(seen["item_id"], item_ids).to_numpy())
-
-    step, lists = max(1, _SCORES_PER_STEP // len(items)), []
-    for first in range(0, len(users), step):
-        batch = users.slice(first, step)
-        factors = to_matrix(batch["factors"], rank)
-        scores, bounds = factors @ item_factors.T, cones.bounds(factors)
-        all_tied = ~factors.any(axis=1) & bool(bounds.size)
-        scores[all_tied] = bounds[all_tied] = -np.inf
-        low, high = np.searchsorted(seen_cells, np.array([first, first + step]) * len(items))
-        scores.reshape(-1)[seen_cells[low:high] - first * len(items)] = -np.inf
-        if probes is not None:
-            is_full = np.isfinite(scores).sum(axis=1) >= batch["k"].to_numpy()
-            bounds[is_full[:, None] & (cones.turns(factors) > probes)] = -np.inf
-        lists.append(pick_best(batch, item_ids, scores, bounds, all_tied))
+    block, users = Block(cells), rows.filter(rows["k"].is_valid()).combine_chunks()
+    pairs = rows.filter(rows["k"].is_null())
+    known = {"user_id": users["user_id"], "item_id": block.item_ids}
+    seen = np.array([pc.index_in(pairs[side], ids) for side, ids in known.items()], np.int64)
+    lists = []
+    for first in range(0, len(users), _USERS_PER_STEP):
+        batch = users.slice(first, _USERS_PER_STEP)
+        factors = to_matrix(batch["factors"], block.factors.shape[1])
+        k, reach = batch["k"].to_numpy(), batch["reach"].to_numpy()
+        own_seen = seen[:, (seen[0] >= first) & (seen[0] < first + len(k))] - [[first], [0]]
+        found = BlockSearch(block, factors, k, reach, own_seen).lists()
+
+        norms = np.linalg.norm(factors, axis=1)
+        bounds = [hull.bound(factors, norms, reach) for hull in later_blocks]
+        bounds, all_tied = np.reshape(bounds, (-1, len(k))).T, (norms == 0) & bool(later_blocks)
+        bounds[all_tied] = -np.inf
+        owners, items, scores = (column[~all_tied[found[0]]] for column in found)
+        item_ids = block.item_ids.take(items)
+        lists.append(block_lists(batch, owners, item_ids, scores, bounds, all_tied))
     return pa.concat_tables(lists).combine_chunks()

@@ -85,6 +85,10 @@ class Tiles:
         tiles = self._grouped(self.rows).cogroup(self._grouped(model))
         return tiles.applyInArrow(score_if_filled, BLOCK_LISTS)
 
+    def score_alone(self, kernel: Callable) -> DataFrame:
+        """Like ``score``, for a ``kernel`` that brings its model along."""
+        return self._grouped(self.rows).applyInArrow(kernel, BLOCK_LISTS)
+
     def _grouped(self, rows: DataFrame) -> GroupedData:
         # Arrow's writer takes quadratic time over a stretch of null arrays, so send empty ones.
         arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
@@ -116,9 +120,21 @@ def pick_best(
     best_first = np.lexsort((-scores[rows, columns], rows))
     kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k[rows]]
     rows, columns = rows[kept], columns[kept]
-    listed = scores[rows, columns]
-    lengths = np.bincount(rows, minlength=len(k))
+    listed = item_ids.take(columns), scores[rows, columns]
+    return block_lists(users, rows, *listed, tier_bounds, zeros_left_out)
+
 
+def block_lists(
+    users: pa.Table,
+    rows: np.ndarray,
+    item_ids: pa.Array,
+    listed: np.ndarray,
+    tier_bounds: np.ndarray,
+    zeros_left_out: np.ndarray | bool,
+) -> pa.Table:
+    """``BLOCK_LISTS`` from the user row, id and score of each entry, by user and best first."""
+    k = users["k"].to_numpy()
+    lengths = np.bincount(rows, minlength=len(k))
     threshold = np.full(len(k), -np.inf)
     threshold[lengths == k] = listed[np.cumsum(lengths)[lengths == k] - 1]
     is_open = (tier_bounds * BOUND_SLACK >= threshold[:, None]) & (tier_bounds > -np.inf)
@@ -127,7 +143,7 @@ def pick_best(
         {
             "user_id": users["user_id"],
             "k": users["k"],
-            "item_ids": pack(lengths, item_ids.take(columns)),
+            "item_ids": pack(lengths, item_ids),
             "scores": pack(lengths, listed),
             "threshold": threshold,
             "open_tiers": pack(is_open.sum(axis=1), np.nonzero(is_open)[1].astype(np.int32)),
