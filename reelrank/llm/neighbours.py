@@ -49,7 +49,7 @@ FOUND = pa.schema(
 
 @dataclass(frozen=True)
 class Effort:
-    """How many ``regions`` a query visits, and the ``share`` of each that it scores exactly."""
+    """How many ``regions`` a query visits per layer, and the ``share`` of each that it scores."""
 
     regions: int
     share: float
@@ -152,7 +152,7 @@ class PermutationIndex:
     def _visits(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         """Each query once for every ``region`` that it visits, with its ``turn`` there."""
         regions, queries = self.regions, _usable(queries)
-        sizes = np.zeros(sum(map(len, regions.centres.values())), np.int64)
+        sizes = np.zeros(regions.count, np.int64)
         for region, rows in self.sizes.select("region", "rows").collect():
             sizes[region] = rows
 

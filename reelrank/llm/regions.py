@@ -1,5 +1,11 @@
-"""Dividing vectors into *regions* of similar direction, so that a query can pass most by."""
+"""Dividing vectors into *regions* of similar direction, so that a query can pass most by.
 
+An unusually long vector has a large inner product with queries of quite other directions. Where
+lengths differ much, the longest vectors therefore form a *layer* of their own, with wider regions.
+"""
+
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,18 +20,29 @@ from reelrank.models.arrays import to_matrix
 from reelrank.sources.tables import small_table
 
 SAMPLE_PER_REGION = 128
-# The most numbers in the sample of all dimensions together. The centres have an eighth at most.
+# About the most numbers in the sample of all dimensions together. The centres are an eighth.
 MOST_SAMPLED_VALUES = 1 << 24
 CLUSTERING_STEPS = 8
+# This share of the vectors is set apart, if they are so many times as long as the median.
+LONG_SHARE, LONG_RATIO = 1 / 16, 1.5
 _PRODUCTS_PER_STEP = 1 << 20
 
 
+@dataclass(frozen=True)
+class Layer:
+    """Regions for the vectors from ``least_length`` on, numbered from ``first``."""
+
+    least_length: float
+    first: int
+    centres: np.ndarray
+
+
 @dataclass(frozen=True)
 class Regions:
-    """For each dimension, the ``centres`` of its regions and the number of the first of them."""
+    """The ``layers`` of each dimension, shortest first, and the ``count`` of all their regions."""
 
-    centres: dict[int, np.ndarray]
-    firsts: dict[int, int]
+    layers: dict[int, list[Layer]]
+    count: int
 
     @classmethod
     def fit(cls, rows: DataFrame, region_rows: int) -> "Regions":
@@ -39,35 +56,44 @@ class Regions:
         rates = small_table(rows.sparkSession, rates, "width int, rate double")
         drawn = rows.join(F.broadcast(rates), "width").withColumn("draw", F.xxhash64("vec_id"))
         sample = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= F.col("rate"))
-        centres, firsts = {}, {}
+        layers, count = defaultdict(list), 0
         for points, _ in by_dimension(sample.toArrow().sort_by("draw")):
-            width = points.shape[1]
-            firsts[width] = sum(map(len, centres.values()))
-            wanted = min(-(-counts[width] // region_rows), 1 + len(points) // 8)
-            centres[width] = _means(points, wanted)
-        return cls(centres, firsts)
+            width, lengths = points.shape[1], np.linalg.norm(points, axis=1)
+            usual, long = np.quantile(lengths, [0.5, 1 - LONG_SHARE], method="higher")
+            edges = [0.0, long] if long > LONG_RATIO * usual else [0.0]
+            for number, least in enumerate(edges, 1):
+                own = points[np.searchsorted(edges, lengths, side="right") == number]
+                wanted = math.ceil(counts[width] * len(own) / len(points) / region_rows)
+                centres = _means(unit_vectors(own), min(wanted, 1 + len(own) // 8))
+                layers[width].append(Layer(least, count, centres))
+                count += len(centres)
+        return cls(dict(layers), count)
 
     def homes(self, vectors: np.ndarray) -> np.ndarray:
-        """The region whose centre is nearest in direction."""
-        width = vectors.shape[1]
-        return self.firsts[width] + _nearest(vectors, self.centres[width])
+        """For each vector, the region of its layer whose centre is nearest."""
+        lengths, homes = np.linalg.norm(vectors, axis=1), np.empty(len(vectors), np.int64)
+        for layer in self.layers[vectors.shape[1]]:
+            own = lengths >= layer.least_length
+            homes[own] = layer.first + _nearest(unit_vectors(vectors[own]), layer.centres)
+        return homes
 
     def visits(
         self, queries: np.ndarray, sizes: np.ndarray, turns: int, least_rows: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query numbers, regions and turns from 1, by falling inner product with the centre.
+        """Query numbers, regions and turns from 1, nearest centre first.
 
-        A query takes ``turns`` regions, and more until their ``sizes`` add up to ``least_rows``.
+        In each layer a query takes ``turns`` regions, and more until their ``sizes`` add up to
+        ``least_rows``.
         """
-        if (centres := self.centres.get(queries.shape[1])) is None:
-            return
-        regions = self.firsts[queries.shape[1]] + np.arange(len(centres))
-        regions, centres = regions[sizes[regions] > 0], centres[sizes[regions] > 0]
-        for part in _steps(len(queries), len(centres)):
-            ranked = regions[np.argsort(queries[part] @ -centres.T, kind="stable")]
-            passed = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-            owners, places = np.nonzero((np.arange(len(regions)) < turns) | (passed < least_rows))
-            yield part[owners], ranked[owners, places], places + 1
+        for layer in self.layers.get(queries.shape[1], ()):
+            regions = layer.first + np.arange(len(layer.centres))
+            regions, centres = regions[sizes[regions] > 0], layer.centres[sizes[regions] > 0]
+            for part in _steps(len(queries), len(centres)):
+                remoteness = unit_vectors(queries[part]) @ -centres.T
+                ranked = regions[np.argsort(remoteness, kind="stable")]
+                is_short = np.cumsum(sizes[ranked], axis=1) - sizes[ranked] < least_rows
+                owners, places = np.nonzero((np.arange(len(regions)) < turns) | is_short)
+                yield part[owners], ranked[owners, places], places + 1
 
 
 def by_dimension(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
@@ -84,13 +110,13 @@ def _means(points: np.ndarray, count: int) -> np.ndarray:
         owners = np.unique(_nearest(points, centres), return_inverse=True)[1]
         sums = np.zeros((owners.max() + 1, points.shape[1]))
         np.add.at(sums, owners, points)
-        centres = sums / np.bincount(owners)[:, None]
+        centres = unit_vectors(sums)
     return centres
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    directions, parts = unit_vectors(centres).T, _steps(len(points), len(centres))
-    return np.concatenate([(points[part] @ directions).argmax(axis=1) for part in parts])
+    parts = _steps(len(points), len(centres))
+    return np.concatenate([(points[part] @ centres.T).argmax(axis=1) for part in parts])
 
 
 def _steps(rows: int, centres: int) -> list[np.ndarray]:
