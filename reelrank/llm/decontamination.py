@@ -51,7 +51,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed. Repeated rows each get the same result, and rows without an id are searched like any
-    other. An empty benchmark hits nothing, and an empty ``docs`` gives no rows.
+    other. An empty benchmark hits nothing, and an empty ``docs`` gives no rows. A very long text is
+    indexed and searched whole.
     """
     return _hits_by_row(docs, benchmark, search).select("row.doc_id", "*").drop("row")
 

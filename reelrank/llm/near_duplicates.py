@@ -42,7 +42,7 @@ def near_duplicates(
     A text shorter than a shingle is one shingle. A text without words, null included, has none and
     is linked with nothing. Repeated rows each get the same result, and rows that share only their
     id are each judged by their own text. A row without an id is linked with nothing, has a null
-    component and is kept. An empty table gives no rows.
+    component and is kept. Very long texts are compared whole. An empty table gives no rows.
     """
     return _grouped(docs, similarity, scheme, block_rows).drop("digest")
 

@@ -65,7 +65,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, packing: Packing = Packing()) ->
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file, and ``ids`` are unsigned 32-bit
     little-endian numbers. A null or empty text is the end id alone. Every row gives its own
-    pieces, repeated or without an id.
+    pieces, repeated or without an id. An empty table gives none, and packs into no sequence.
     """
     cut = partial(_cut, encode=IdEncoder(tokenizer), packing=packing)
     return map_batches(id_and_text(docs), cut, PIECES)

@@ -62,7 +62,8 @@ def count_tokens(
     ``n_crossing`` counts the tokens that the section shares with another.
 
     A null section text is empty, and an empty section has no tokens. A document without sections
-    gets one unnamed empty section. Rows are counted one by one, repeated or without an id.
+    gets one unnamed empty section. Rows are counted one by one, repeated or without an id. An
+    empty table gives no rows.
     """
     if rule not in RULES:
         raise ValueError(f"Unknown rule {rule!r}; choose from {', '.join(RULES)}")

@@ -62,6 +62,7 @@ def write_archives(
     Of equal payloads of ``revisit_from_bytes`` or more, the page of largest id is stored and the
     others revisit it. A null html is an empty payload and a null url is ``about:blank``. Repeated
     rows each get a record, and rows without an id are always stored. Other columns are ignored.
+    A very long page is one record like any other.
 
     Returns ``path, records`` for the archives; an empty table gives none. Read only those listed,
     since a task that was lost may have left others.
