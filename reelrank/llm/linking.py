@@ -6,7 +6,8 @@ rows that have a candidate there, and only links that connect something new come
 A *crowded* bucket, too large for one task, is handled in two passes and without listing its pairs.
 The first cuts it into overlapping blocks and links within each, which connects a group of near
 copies at linear cost. The second compares what is not yet connected to the main component with all
-the rest. Near copies crowd a bucket for every key, so those are first merged into one *pool*.
+the rest. Near copies crowd a bucket for every key, so those are first merged into one *pool*. A
+pool with many unconnected rows, as pages of one template give, is split by ``prefix_filter`` first.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ from reelrank.llm import tiles
 from reelrank.llm.batches import map_batches
 from reelrank.llm.components import connected_components
 from reelrank.llm.minhash import KEY_NUMBER_MASK, SYMBOL, KeyScheme, Similarity
+from reelrank.llm.prefix_filter import rare_shingle_groups
 from reelrank.llm.tables import without_lone_keys
 from reelrank.llm.words import joined_bytes
 from reelrank.models.arrays import unpack
@@ -32,6 +34,8 @@ BLOCK_ROWS = 256
 WORDS_PER_ROW = 2048
 # One in so many rows of a crowded bucket also joins a second block.
 OVERLAP = 8
+# Up to so many blocks of unconnected rows, comparing all costs less than ordering their shingles.
+MOST_OPEN_BLOCKS = 2
 MEMBERS = pa.schema({"key": pa.int64(), "id": pa.int64(), "room": pa.int32()})
 SHARES = pa.schema(dict.fromkeys(("key", "cell", "label", "rows"), pa.int64()))
 LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
@@ -75,6 +79,7 @@ def link_similar(
     pooled = _pools(crowd.withColumn("label", F.coalesce("component", "id")))
     if pooled is None:
         return components
+    pooled = _split_large_pools(pooled, verifier, block_rows)
     more = verifier.links(_remaining_tiles(pooled, block_rows))
     return connected_components(components.toDF("left", "right").union(more))
 
@@ -130,11 +135,12 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
 
 
 def _pools(crowd: DataFrame) -> DataFrame | None:
-    """``pool, main, id, room, label``, such that every mixed bucket lies within one pool.
+    """``pool, settled, id, room, label``, such that every mixed bucket lies within one pool.
 
     A *cell* is the rows of one component that agree on their first symbol, which keeps it local
     even where a component is a long chain. A bucket goes to the pool of its largest cell, with all
-    its cells. There are no pools if each bucket is already within one component.
+    its cells. There are no pools if each bucket is already within one component. Two ``settled``
+    rows of a pool need no comparing; here those are the rows of its main component.
     """
     cell = F.xxhash64("label", F.substring("signature", 1, SYMBOL.itemsize)).alias("cell")
     crowd = materialize(crowd.select("id", "room", "label", cell, "crowded_keys"))
@@ -147,7 +153,39 @@ def _pools(crowd: DataFrame) -> DataFrame | None:
     if not any_mixed:
         return None
     cells = materialize(shares.join(buckets, "key").select("pool", "main", "cell").distinct())
-    return materialize(crowd.join(cells, "cell").select("pool", "main", "id", "room", "label"))
+    settled = (F.col("label") == F.col("main")).alias("settled")
+    return materialize(crowd.join(cells, "cell").select("pool", settled, "id", "room", "label"))
+
+
+def _split_large_pools(pooled: DataFrame, verifier: _Verifier, block_rows: int) -> DataFrame:
+    """Replace each pool that would need more than a few tiles per block by smaller ones.
+
+    In each of those the guests are settled, or else the largest component, whichever is more.
+    """
+    sizes = pooled.groupBy("pool").agg(_blocks(~F.col("settled"), block_rows).alias("blocks"))
+    large, any_large = materialize_counted(sizes.where(F.col("blocks") > MOST_OPEN_BLOCKS))
+    if not any_large:
+        return pooled
+    members = pooled.join(large, "pool", "semi")
+    texts = verifier.items.join(members, "id", "semi").select("id", "text")
+    groups = materialize(rare_shingle_groups(texts, verifier.similarity))
+    hosts = materialize(groups.groupBy("group").agg(F.count_if(~F.col("is_guest")).alias("hosts")))
+    # A row can be in many pools. They only still matter where they divide a large group.
+    pool = F.xxhash64("group", F.when(F.col("hosts") > block_rows, F.col("pool"))).alias("pool")
+    split = members.join(materialize(groups.join(hosts, "group")), "id")
+    split = materialize(split.select(pool, "id", "room", "label", "is_guest").distinct())
+    labels = split.groupBy("pool", "label").agg(
+        F.count("*").alias("rows"), F.count_if("is_guest").alias("guests")
+    )
+    mixed = labels.groupBy("pool").agg(
+        F.max(F.struct("rows", "label")).alias("main"),
+        F.sum("guests").alias("guests"),
+        F.count("*").alias("labels"),
+    )
+    settled = F.expr("if(guests > main.rows, is_guest, label = main.label)")
+    mixed = materialize(mixed.where("labels > 1"))
+    split = split.join(mixed, "pool").withColumn("settled", settled)
+    return materialize(pooled.join(large, "pool", "anti").union(split.select(*pooled.columns)))
 
 
 def _cell_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -161,8 +199,8 @@ def _cell_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _remaining_tiles(pooled: DataFrame, block_rows: int) -> DataFrame:
-    """A tile for every two blocks of a pool, unless both belong to its main component."""
-    in_main = F.col("label") == F.col("main")
+    """A tile for every two blocks of a pool, unless both are of settled rows."""
+    in_main = F.col("settled")
     sizes = pooled.groupBy("pool").agg(
         _blocks(in_main, block_rows).alias("main_blocks"),
         _blocks(~in_main, block_rows).alias("rest_blocks"),

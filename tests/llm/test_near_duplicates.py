@@ -1,10 +1,14 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
+from reelrank.llm import linking
 from reelrank.llm.components import connected_components
+from reelrank.llm.minhash import Similarity
 from reelrank.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from reelrank.llm.prefix_filter import rare_shingle_groups
 from reelrank.sources.tables import small_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import (
@@ -53,6 +57,43 @@ def test_thresholds_chains_short_texts_and_odd_rows(spark):
     assert_same_rows(near_duplicates(documents(spark, rows)), expected)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    template, tiled, remaining_tiles = words(7, 150), [], linking._remaining_tiles
+
+    def page(seed: int, own: int) -> str:
+        return " ".join([*template, *(f"{word}{seed}" for word in words(seed, own))])
+
+    def spy(pooled, block_rows):
+        tiled.append(remaining_tiles(pooled, block_rows).count())
+        return remaining_tiles(pooled, block_rows)
+
+    monkeypatch.setattr(linking, "_remaining_tiles", spy)
+    rows = [(seed, page(seed, 40 + seed % 5)) for seed in range(400)]
+    rows += [(1000 + seed, page(seed, 20) + f" {prose(-seed, 20)}") for seed in range(0, 400, 9)]
+    rows += [(2000, page(2000, 8))]
+    expected = brute_force(rows)
+    assert 100 < sum(not kept for *_, kept in expected) < 200
+    assert_same_rows(near_duplicates(documents(spark, rows), block_rows=8), expected)
+    assert 0 < tiled[0] < 4 * len(rows)
+
+
+def test_the_prefix_filter_parts_no_alike_texts(spark):
+    draw, line = random.Random(0), words(9, 60)
+    spans = ((draw.randrange(12), draw.randrange(30, 60)) for _ in range(150))
+    rows = [(n, edited(" ".join(line[slice(*span)]), n, n % 2)) for n, span in enumerate(spans)]
+    texts, places = small_table(spark, rows, "id bigint, text string"), defaultdict(dict)
+    for group, row, is_guest in rare_shingle_groups(texts, Similarity()).collect():
+        places[row][group] = is_guest
+    sets = {row: shingle_set(text) for row, text in rows}
+    alike = [
+        (places[one], places[other])
+        for one, other in combinations(sets, 2)
+        if 4 * len(sets[one] & sets[other]) >= 3 * len(sets[one] | sets[other])
+    ]
+    assert len(alike) > 500
+    assert all(any(not (a[group] and b[group]) for group in a.keys() & b) for a, b in alike)
+
+
 def test_crowded_buckets_lose_no_link(spark, like_a_cluster, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
     base = prose(5, 150)
