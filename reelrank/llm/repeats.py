@@ -1,8 +1,9 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs.
 
-A paragraph is a line. Paragraphs whose bands collide are compared on their full shingle sets, and
-the components of the confirmed links are the clusters of which only the first document keeps its
-copy. Lines of every length take part, and the least length applies to a run of matched ones. One
+A paragraph is a line, or a block of short lines, which stays the same however it is wrapped.
+Paragraphs whose bands collide are compared on their full shingle sets, and the components of the
+confirmed links are the clusters of which only the first document keeps its copy. Lines of every
+length take part, and the least length applies to a run of them that follows one earlier text. One
 edit is enough to make a short line unlike, so a run with gaps is also compared as a whole.
 
 A passage pasted into the middle of a paragraph, or spread over short ones, leaves no paragraph
@@ -72,14 +73,16 @@ class RepeatRule:
     """Which repeats count.
 
     Alike paragraphs are found with a probability of at least ``recall``, and count where a run of
-    them has ``min_words`` or more. Every exact repeat of that length is found wherever it stands,
-    from its first word to its last. No shorter span counts: ``window_words`` only sets the cost.
+    them from one text has ``min_words`` or more. Every exact repeat of that length is found
+    wherever it stands, from its first word to its last. No shorter span counts: ``window_words``
+    only sets the cost. Lines of one shingle up to ``wrap_words`` may be the result of wrapping.
     """
 
     min_words: int = 50
     window_words: int = 35
     similarity: Similarity = Similarity()
     recall: float = 0.997
+    wrap_words: int = 25
 
     def __post_init__(self):
         shortest = max(self.similarity.shingle_words, self.min_words / 2)
@@ -93,7 +96,8 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     ``removed`` is false in the cluster's document of least id. Words lie between ASCII white space,
     with A-Z lower-cased. Repeats under one id do not count, so neither do repeated rows. Texts that
     share an id each get their own spans, told apart by ``text_hash``, their ``xxhash64``.
-    Null, empty and short texts, rows without an id, and empty tables give no spans.
+    Null, empty and short texts, rows without an id, and empty tables give no spans. Very long
+    texts are searched whole.
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull()).select("*", _text_hash())
     scheme = tuned_bands(rule.similarity, rule.recall)
@@ -123,9 +127,10 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         clusters = clustered.groupBy("component").agg(*reach)
         clusters = materialize(clusters.where("source.doc_id < last"))
         lines = clustered.join(clusters, "component").withColumn("first", F.col("source.doc_id"))
-        passages = _edited_passages(lines, texts, rule)
+        passages = _followed_passages(lines, texts, rule)
         exact = _exact_repeats(groups.where("original IS NULL AND first < last"), texts, rule)
-    runs = _long_runs(_shared(lines).union(passages).union(exact), rule.min_words)
+    long_lines = _shared(lines.where(F.col("n_words") >= rule.min_words))
+    runs = _merge_runs(long_lines.union(passages).union(exact).repartition(*TEXT_KEY), "removed")
     return runs.select(*TEXT_KEY, "removed", "start", "end")
 
 
@@ -181,16 +186,19 @@ def _merge_runs(spans: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _long_runs(spans: DataFrame, min_words: int) -> DataFrame:
-    """The runs of ``min_words``. A copy too short to remove may be part of a run that is kept."""
-    long = F.col("n_words") >= min_words
-    runs = _merge_runs(spans.repartition(*TEXT_KEY), "removed")
-    return _merge_runs(runs.withColumn("removed", F.col("removed") & long), "removed").where(long)
+def _followed_passages(lines: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Both spans of the passages whose lines follow one earlier text in order.
 
-
-def _edited_passages(lines: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Both spans of the passages that are alike as a whole, though some of their lines are not."""
-    pairs = materialize(_runs_with_gaps(lines, rule.min_words))
+    One with unmatched lines in it must also be alike as a whole. A common line that some other text
+    had first counts as unmatched. A gap of ``min_words`` is a passage of its own, and ends the run.
+    """
+    later = lines.where("doc_id > first").repartition(*TEXT_KEY)
+    later = later.dropDuplicates([*TEXT_KEY, "word", "n_words"]).select(
+        *TEXT_KEY, F.struct(*PLACE).alias("copy"), "source", F.col("n_words").alias("matched")
+    )
+    unbroken, length = materialize(_joined_up(later, 1, rule.min_words)), F.col("copy.n_words")
+    runs = _joined_up(unbroken, rule.min_words, rule.min_words).where(length > F.col("matched"))
+    pairs = materialize(runs.where(length >= rule.min_words).select("copy", "source"))
     sides = pairs.select("copy", "source", F.inline(F.array("copy", "source")))
     both = _with_text(sides, texts).groupBy("copy", "source")
     both = both.agg(F.collect_set("text").alias("texts"))
@@ -200,20 +208,16 @@ def _edited_passages(lines: DataFrame, texts: DataFrame, rule: RepeatRule) -> Da
             alike = [_alike(pair.as_py(), rule.similarity) for pair in batch["texts"]]
             yield batch.select(["copy", "source"]).filter(pa.array(alike, pa.bool_()))
 
+    sure = unbroken.where(length >= rule.min_words).select("copy", "source")
     roles = F.posexplode(F.array("source", "copy"))
-    spans = both.mapInArrow(confirm, pairs.schema).select(roles)
+    spans = both.mapInArrow(confirm, pairs.schema).union(sure).select(roles)
     return materialize(spans.selectExpr("col.*", "pos = 1 AS removed").distinct())
 
 
-def _runs_with_gaps(lines: DataFrame, min_words: int) -> DataFrame:
-    """``copy, source``: runs of lines that follow one earlier text, with unmatched ones between.
-
-    A gap of ``min_words`` is a passage of its own, and ends the run.
-    """
-    pair = [*TEXT_KEY, "first", "source_hash"]
-    later = lines.where("doc_id > first").withColumn("source_hash", F.col("source.text_hash"))
-    later = later.repartition(*TEXT_KEY).dropDuplicates([*TEXT_KEY, "word"])
-    in_order = Window.partitionBy(*pair).orderBy("word")
+def _joined_up(matches: DataFrame, copy_gap: int, source_gap: int) -> DataFrame:
+    """Join ``copy, source`` spans of the same two texts that lie less than so many words apart."""
+    pair = [*TEXT_KEY, "source_id", "source_hash"]
+    in_order = Window.partitionBy(*pair).orderBy("copy.word", F.desc("copy.n_words"))
 
     def gap(side: str) -> Column:
         return F.col(f"{side}.word") - F.lag(F.expr(f"{side}.word + {side}.n_words")).over(in_order)
@@ -223,12 +227,12 @@ def _runs_with_gaps(lines: DataFrame, min_words: int) -> DataFrame:
         place["n_words"] = F.max(F.expr(f"{side}.word + {side}.n_words")) - place["word"]
         return F.struct(*(value.alias(name) for name, value in place.items())).alias(side)
 
-    follows = (gap("copy") < min_words) & gap("source").between(0, min_words - 1)
-    marked = later.withColumn("copy", F.struct(*PLACE)).withColumn("opens", ~follows)
+    follows = gap("copy").between(0, copy_gap - 1) & gap("source").between(0, source_gap - 1)
+    marked = matches.selectExpr("*", "source.doc_id source_id", "source.text_hash source_hash")
+    marked = marked.withColumn("opens", ~follows)
     runs = marked.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*pair, "run")
-    runs = runs.agg(extent("copy"), extent("source"), F.sum("n_words").alias("matched"))
-    length = F.col("copy.n_words")
-    return runs.where((length >= min_words) & (length > F.col("matched"))).select("copy", "source")
+    runs = runs.agg(extent("copy"), extent("source"), F.sum("matched").alias("matched"))
+    return runs.select(*matches.columns)
 
 
 def _alike(texts: list[str], similarity: Similarity) -> bool:
@@ -296,7 +300,7 @@ def _cut_units(
         words = Words(batch["text"])
         digest, check = _hashers(words)
 
-        firsts, counts = _paragraphs(words)
+        firsts, counts = _paragraphs(words, rule)
         *shingles, bounds = shingles_of(firsts, counts, rule.similarity.shingle_words)
         signatures = signature_column(scheme.sign(digest(*shingles), bounds))
         windows = _window_starts(words, digest, rule)
@@ -349,12 +353,18 @@ def _hashers(words: Words) -> tuple[RunHasher, RunHasher]:
     return RunHasher(hashes), RunHasher(mix(hashes), FIRST_MIXER)
 
 
-def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of every line that is not blank."""
+def _paragraphs(words: Words, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of every filled line, and of every wrapped block."""
     breaks = np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n"))
-    bounds = np.sort(np.append(np.searchsorted(words.starts, breaks), words.bounds))
+    # A text's bound counts twice, which puts a blank line there.
+    bounds = np.sort(np.append(np.searchsorted(words.starts, breaks), np.tile(words.bounds, 2)))
     counts = np.diff(bounds)
-    return bounds[:-1][counts > 0], counts[counts > 0]
+    wrapped = (counts >= rule.similarity.shingle_words) & (counts <= rule.wrap_words)
+    opens, closes = np.flatnonzero(np.diff(wrapped, prepend=False, append=False)).reshape(-1, 2).T
+    sizes = bounds[closes] - bounds[opens]
+    is_block = (sizes >= rule.min_words) & (closes - opens > 1)
+    firsts = np.append(bounds[:-1][counts > 0], bounds[opens[is_block]])
+    return firsts, np.append(counts[counts > 0], sizes[is_block])
 
 
 def _window_starts(words: Words, digest: RunHasher, rule: RepeatRule) -> np.ndarray:
