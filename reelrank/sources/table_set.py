@@ -51,6 +51,12 @@ class TableSet:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def current_bytes(self) -> int:
+        """The size of the folder, less the generations that are only kept for their readers."""
+        folders = (f"{self.path}/{table}" for table in self.metadata["tables"])
+        tables = sum(files.size_bytes(self.spark, folder) for folder in folders)
+        return files.size_bytes(self.spark, self.path) - tables + self.metadata["size_bytes"]
+
     def verify(self) -> None:
         """Raise an ``OSError`` if files were lost, cut short or swapped since the last commit."""
         found = self._size_bytes(self.metadata["tables"])

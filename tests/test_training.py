@@ -61,8 +61,10 @@ def test_retraining_in_separate_processes_keeps_two_generations(spark, tmp_path,
         readers.append(load_model(spark, str(models), "popularity").ranking)
         report = report_batch_speed(spark.read.parquet(stored), str(models), f"{tmp_path}/reports")
         listed = list_model_files(spark, str(models)).where("file_path LIKE '%.parquet'")
-        sizes.append((report.first().model_size_mb, listed.count()))
-    assert sizes[0] == sizes[1] == sizes[2] and min(sizes[0]) > 0
+        assert listed.count() == 1
+        sizes.append(report.first().model_size_mb * 2**20)
+    # Only the digits of the recorded training time can differ.
+    assert min(sizes) > 1000 and max(sizes) - min(sizes) < 8
     assert len(list(models.glob("popularity/ranking/*/*/*.parquet"))) == 2
     assert_same_rows(readers[1], readers[2])
 
