@@ -5,6 +5,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``,
 ``labels`` and ``benchmark``. Its result is written to the shared folder and read by the next one.
 All but the last return the columns they were given, and an empty table passes through them all.
+Other columns are carried along whatever their names, up to the packing, which ignores them. A very
+long text is judged whole by every stage, and only the packing cuts it.
 """
 
 import argparse
