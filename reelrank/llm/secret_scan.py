@@ -5,11 +5,8 @@ tokens as long as a labelled one are scored by how much likelier a format makes
 filler does.
 """
 
-import heapq
 import re
 import string
-import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -18,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.automata import (
@@ -31,7 +28,7 @@ from reelrank.llm.automata import (
 )
 from reelrank.llm.batches import bounds_of, map_batches, per_text, text_slices, whole_text
 from reelrank.llm.words import Words, word_rule
-from reelrank.scratch import materialize
+from reelrank.scratch import materialize, materialize_measured
 
 # Each kind's pattern, and the least length of the value that its last group holds.
 RULES = {
@@ -47,7 +44,7 @@ TOKEN_CHARACTERS = (string.ascii_letters + string.digits + "+/_.-").encode()
 TOKENS = word_rule(set(range(256)) - set(TOKEN_CHARACTERS), fold_case=False)
 # A token of this length is scored even if every labelled value is longer.
 LONG_TOKEN = 16
-FEWEST_EXAMPLES, MOST_EXAMPLES, LONGEST_EXAMPLE = 8, 2000, 256
+FEWEST_EXAMPLES, MOST_EXAMPLES, MOST_EXAMPLE_BYTES = 8, 2000, 500_000
 MOST_KINDS = 100
 # A task remembers about so many ordinary tokens, to pass each on only once.
 REMEMBERED_TOKENS = 500_000
@@ -90,6 +87,7 @@ class SecretScanner:
     formats: dict[str, Format] = field(default_factory=dict)
     ordinary: Automaton = field(default_factory=lambda: character_pairs([]))
     shortest: int = LONG_TOKEN
+    skipped: tuple[str, ...] = ()
 
     def findings(self, column: str = "text") -> Column:
         """A whole text's ``kind, start, end, value_start, log_odds``, by start and then by rule.
@@ -140,49 +138,66 @@ class SecretScanner:
 
 
 def fit_scanner(
-    examples: DataFrame, most_examples: int = MOST_EXAMPLES, margin: float = 10.0
+    examples: DataFrame,
+    most_examples: int = MOST_EXAMPLES,
+    margin: float = 10.0,
+    fewest_examples: int = FEWEST_EXAMPLES,
+    most_bytes: int = MOST_EXAMPLE_BYTES,
 ) -> SecretScanner:
     """Infer a format for each kind of ``kind, value`` rows. Those of null kind are ordinary.
 
-    Each kind learns from at most ``most_examples`` distinct values of up to 256 bytes, and
-    needs 8. Tokens are scored from the length of the shortest labelled value on, and always from 16
+    Each kind learns from a sample of its distinct values, whatever their length: at most
+    ``most_examples`` of them, with ``most_bytes`` together. A kind that has fewer than
+    ``fewest_examples``, or none that fits, is named in the scanner's ``skipped``. An empty table
+    leaves only the rules.
+
+    Tokens are scored from the length of the shortest labelled value on, and always from 16
     characters. Only plain words and numbers count as ordinary, since any other token might be a
-    credential that nobody labelled. Every distinct one from that length to 256 bytes is used. A
-    format's threshold is ``margin`` above even odds and above all of them, so labelled passwords
-    that are words cannot make it flag prose.
+    credential that nobody labelled, and every distinct one of that length is used. A format's
+    threshold is ``margin`` above even odds and above all of them, so labelled passwords that are
+    words cannot make it flag prose.
     """
-    usable = examples.where(F.octet_length("value").between(1, LONGEST_EXAMPLE))
-    usable = materialize(usable.select("kind", "value").distinct())
-
-    def values_of(kind: str) -> list[bytes]:
-        own = usable.where(F.col("kind") == kind).orderBy(F.crc32("value"), "value")
-        return [row.value.encode().rstrip(b".=") for row in own.limit(most_examples).collect()]
-
-    length = F.nullif(F.octet_length(F.rtrim("value", F.lit(".="))), F.lit(0))
-    kinds = usable.groupBy("kind").agg(F.count("*").alias("count"), F.min(length).alias("shortest"))
-    kinds = kinds.where(F.col("count") >= FEWEST_EXAMPLES).dropna().take(MOST_KINDS + 1)
-    shortest = min([LONG_TOKEN, *(row.shortest for row in kinds)])
-    kinds = sorted(row.kind for row in kinds)
+    value = F.rtrim("value", F.lit(".=")).alias("value")
+    usable = materialize(examples.select("kind", value).where("value != ''").distinct())
+    size = F.octet_length("value")
+
+    def sample_of(kind: str) -> list[bytes]:
+        order = [F.crc32("value"), "value"]
+        own = usable.where((F.col("kind") == kind) & (size <= most_bytes))
+        so_far = F.sum(size).over(Window.partitionBy("kind").orderBy(*order))
+        drawn = own.orderBy(*order).limit(most_examples).withColumn("bytes", so_far)
+        return [row.value.encode() for row in drawn.where(F.col("bytes") <= most_bytes).collect()]
+
+    kinds = usable.dropna().groupBy("kind").agg(F.count("*"), F.min(size)).take(MOST_KINDS + 1)
     if len(kinds) > MOST_KINDS:
         raise ValueError(f"A scanner takes at most {MOST_KINDS} kinds of credential")
-    if not kinds:
-        return SecretScanner()
-    plain = usable.where(F.isnull("kind") & (F.octet_length("value") >= shortest))
+    automata, skipped, shortest = {}, (), LONG_TOKEN
+    for kind, count, least_size in sorted(kinds):
+        if count >= fewest_examples and (sample := sample_of(kind)):
+            automata[kind], shortest = infer_format(sample), min(shortest, least_size)
+        else:
+            skipped += (kind,)
+    if not automata:
+        return SecretScanner(skipped=skipped)
+    plain = usable.where(F.isnull("kind") & (size >= shortest))
     ordinary = _ordinary_model(plain)
-    automata = {kind: infer_format(values_of(kind)) for kind in kinds}
     odds = _highest_odds(plain, automata, ordinary)
-    formats = {kind: Format(automata[kind], margin + odds.get(kind, 0.0)) for kind in kinds}
-    return SecretScanner(formats, ordinary, shortest)
+    formats = {kind: Format(automata[kind], margin + odds.get(kind, 0.0)) for kind in automata}
+    return SecretScanner(formats, ordinary, shortest, skipped)
 
 
-def harvest_examples(docs: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
+def harvest_examples(docs: DataFrame) -> DataFrame:
     """Examples for ``fit_scanner`` from a corpus, in which the rules serve as labels.
 
-    Each task passes on its ``most_examples`` values of least checksum per kind, which include all
-    that it would choose from the whole corpus, and its shortest. Ordinary tokens are all passed on.
+    The labels are found first, since they say how short an ordinary token can matter. The bulk of
+    the vocabulary is shorter, and never leaves its task.
     """
     texts = docs.select(whole_text().alias("text"))
-    return map_batches(texts, partial(_harvest, most_examples=most_examples), EXAMPLES)
+    labelled, found = materialize_measured(
+        map_batches(texts, _labelled_values, EXAMPLES),
+        shortest=F.least(F.min(F.octet_length("value")), F.lit(LONG_TOKEN)),
+    )
+    return labelled.union(map_batches(texts, partial(_ordinary_tokens, **found), EXAMPLES))
 
 
 def _ordinary_model(tokens: DataFrame) -> Automaton:
@@ -214,32 +229,23 @@ def _plain_values(batch: pa.RecordBatch) -> list[bytes]:
     return list(filter(_is_plain, batch["value"].cast(pa.binary()).to_pylist()))
 
 
-def _harvest(batches: Iterator[pa.RecordBatch], most_examples: int) -> Iterator[tuple]:
-    def least(values: set[bytes]) -> set[bytes]:
-        drawn = heapq.nsmallest(most_examples, values, lambda value: (zlib.crc32(value), value))
-        sized = [(size, value) for value in values if (size := len(value.rstrip(b".=")))]
-        return {*drawn, *(value for _, value in heapq.nsmallest(1, sized))}
+def _labelled_values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in text_slices(batches):
+        found = {(token.kind, token.value.rstrip(b".=")) for token in _matches(batch["text"])}
+        if examples := [(kind, value.decode()) for kind, value in found if value]:
+            yield zip(*examples)
+
 
-    kept, passed = defaultdict(set), set()
+def _ordinary_tokens(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[tuple]:
+    passed = set()
     for batch in text_slices(batches):
-        matches = list(_matches(batch["text"]))
-        for token in matches:
-            if len(token.value) <= LONGEST_EXAMPLE:
-                kept[token.kind].add(token.value)
-            if len(kept[token.kind]) > 4 * most_examples:
-                kept[token.kind] = least(kept[token.kind])
-
-        # How short a scored token can be is only known once all labels are in.
-        *_, values = _candidates(batch["text"], matches, shortest=1)
+        *_, values = _candidates(batch["text"], list(_matches(batch["text"])), shortest)
         new = set(values.unique().to_numpy(zero_copy_only=False)) - passed
-        plain = [one.decode() for one in new if _is_plain(one) and len(one) <= LONGEST_EXAMPLE]
+        plain = [token.decode() for token in new if _is_plain(token)]
         yield [None] * len(plain), plain
         if len(passed) > REMEMBERED_TOKENS:
             passed.clear()
         passed |= new
-    for kind, values in kept.items():
-        chosen = [value.decode() for value in least(values)]
-        yield [kind] * len(chosen), chosen
 
 
 def _is_plain(token: bytes) -> bool:

@@ -90,6 +90,16 @@ def test_a_credential_as_short_as_the_labelled_ones_is_found_alone(spark):
     assert redacted.first().text == f"{prose(1000, 30)} [REDACTED]."
 
 
+@pytest.mark.parametrize("length", [300, 1000])
+def test_a_very_long_credential_teaches_its_format_and_is_masked_alone(spark, length):
+    rows = [(n, f"{prose(n, 30)} token=eyJ{drawn(n, length)}") for n in range(60)]
+    docs = documents(spark, [*rows, (1000, f"{prose(1000, 30)} eyJ{drawn(1000, length)} end")])
+    examples = harvest_examples(docs)
+    assert examples.where("length(value) < 16").isEmpty()
+    redacted = fit_scanner(examples, most_bytes=40 * length).redact(docs).where("doc_id = 1000")
+    assert redacted.first().text == f"{prose(1000, 30)} [REDACTED] end"
+
+
 def test_every_ordinary_token_shapes_the_model_and_the_thresholds(spark):
     # The credentials are made up for the test.
     plain = [drawn(seed, 20, string.ascii_letters).encode() for seed in range(2500)]
@@ -105,7 +115,7 @@ def test_every_ordinary_token_shapes_the_model_and_the_thresholds(spark):
 def test_given_examples_teach_a_format_and_too_few_do_not(spark):
     examples = [("demo", key(seed)) for seed in range(20)] + [("rare", "x" * 20), ("demo", None)]
     scanner = fit_scanner(small_table(spark, examples, "kind string, value string"))
-    assert list(scanner.formats) == ["demo"]
+    assert (list(scanner.formats), scanner.skipped) == (["demo"], ("rare",))
 
 
 def test_redaction_masks_values_once_and_changes_nothing_else(spark):
