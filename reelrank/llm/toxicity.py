@@ -1,5 +1,6 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick once disguises are undone."""
 
+import re
 import unicodedata
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
@@ -69,11 +70,12 @@ LOOKALIKES = {
     "y": "уУΥ",
     "z": "Ζ",
 }
-# Signs that stand for a letter when they come singly and the word goes on after them.
-SIGNS = {"@": "a", "$": "s", "!": "i"}
+# Signs that can stand for a letter.
+SIGNS = str.maketrans({"@": "a", "$": "s", "!": "i"})
+SIGN_RUNS = re.compile("[@$!]+")
 BLANK, DROPPED, UNSEEN = ord(" "), 0, 0xFFFFFFFF
 
-MOST_TERMS = 20_000
+MOST_LEXICON_BYTES = 16 << 20
 # An entry that ends in this is a stem, and matches every word that begins with it.
 STEM = "*"
 STEM_LENGTHS = range(3, 10)
@@ -95,15 +97,13 @@ class Folding:
 
     def __call__(self, texts: list[str]) -> list[str]:
         """Each text with a blank before and after every word."""
-        plain = [unicodedata.normalize("NFKC", text).replace("\n", " ") for text in texts]
-        codes = np.frombuffer(f" {' \n '.join(plain)} ".encode("utf-32-le"), np.uint32)
+        plain = [unicodedata.normalize("NFKD", text).replace("\n", " ") for text in texts]
+        joined = SIGN_RUNS.sub(self._unsigned, f" {' \n '.join(plain)} ")
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         folded = self._table[codes]
         if len(unseen := np.unique(codes[folded == UNSEEN])):
             self._table[unseen] = [self._fold(chr(code)) for code in unseen]
             folded = self._table[codes]
-        for sign, letter in SIGNS.items():
-            at = np.flatnonzero(codes == ord(sign))
-            folded[at[(folded[at + 1] != BLANK) & (codes[at - 1] != ord(sign))]] = ord(letter)
         folded = folded[folded != DROPPED]
         blank = folded == BLANK
         folded = folded[np.append(True, ~(blank[1:] & blank[:-1]))]
@@ -114,6 +114,14 @@ class Folding:
         pairs = zip(self(entries), entries)
         return [folded.strip() + STEM * entry.endswith(STEM) for folded, entry in pairs]
 
+    @classmethod
+    def _unsigned(cls, run: re.Match) -> str:
+        """Signs are letters if the word goes on after them, or ends in a vowel and ``$$``."""
+        text, end = run.string, run.end()
+        goes_on = cls._fold(text[end]) != BLANK and "!!" not in run[0]
+        ends_in_ss = run[0].endswith("$$") and text[end - 3].lower() in "aeiou@430"
+        return run[0].translate(SIGNS) if goes_on or ends_in_ss else run[0]
+
     @staticmethod
     def _fold(character: str) -> int:
         category = unicodedata.category(character)
@@ -144,7 +152,8 @@ class ToxicityModel:
     def score(self, column: str = "text") -> Column:
         """The probability that a whole text is toxic. One without words, or null, scores 0.
 
-        Rows are scored one by one, so ids, repeats and other columns play no part.
+        Rows are scored one by one, so ids, repeats and other columns play no part, and an empty
+        table gives no rows.
         """
         return per_text(_Matcher(self).scores, pa.float64(), column)
 
@@ -154,13 +163,14 @@ def fit_toxicity(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     most_examples: int = MOST_EXAMPLES,
-    most_terms: int = MOST_TERMS,
+    most_bytes: int = MOST_LEXICON_BYTES,
 ) -> ToxicityModel:
     """``start``, improved by the column ``toxic`` of at most ``most_examples`` documents.
 
-    Up to ``most_terms`` words and stems join the lexicon, weighted by how surely and purely they
-    are toxic. The curve is fitted on a spare quarter of the examples, under the lexicon that the
-    others give. Copies of a text count once. Without labels the model stays as it is.
+    Every word and stem that is likely enough to be toxic joins the lexicon, weighted by how surely
+    and purely it is. The lexicon travels with the tasks, so one of over ``most_bytes`` is an error.
+    The curve is fitted on a spare quarter of the examples, under the lexicon that the others give.
+    Copies of a text count once. Without labels the model stays as it is.
     """
     examples = labelled_texts(docs, labels, "toxic", most_examples).distinct()
     spare = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
@@ -177,7 +187,7 @@ def fit_toxicity(
 
     def learned_from(*parts: str) -> ToxicityModel:
         clean, toxic = ([part + name for part in parts] for name in ("clean", "toxic"))
-        learned = _learn_terms(terms, totals, clean, toxic, given, most_terms)
+        learned = _learn_terms(terms, totals, clean, toxic, given, most_bytes)
         return replace(start, lexicon=given | learned)
 
     trial = examples.where("spare").select("label", learned_from("").matches().alias("found"))
@@ -244,7 +254,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _learn_terms(
-    terms: DataFrame, totals: dict, clean: list[str], toxic: list[str], given: dict, most_terms: int
+    terms: DataFrame, totals: dict, clean: list[str], toxic: list[str], given: dict, most_bytes: int
 ) -> dict[str, float]:
     """The likeliest toxic terms and the ``given`` ones, by Bayes' rule on the named counts.
 
@@ -259,14 +269,18 @@ def _learn_terms(
     in_clean, in_toxic = sum(map(F.col, clean)), sum(map(F.col, toxic))
     evidence = in_clean * per_clean + in_toxic * per_toxic
     expected = (in_clean + in_toxic) * share * np.exp(per_toxic)
-    purity = F.least(F.try_divide(in_toxic, expected), F.lit(1.0))
+    purity = F.least(F.try_divide(in_toxic, expected), F.lit(1.0)).alias("purity")
     is_given = F.col("term").isin(*given)
     log_odds = evidence + F.when(is_given, 2.0).otherwise(np.log(TOXIC_WORD_PRIOR))
-    ranked = terms.where(is_given | (log_odds > -3)).where(F.length("term") <= 100)
-    ranked = ranked.orderBy(is_given.desc(), log_odds.desc(), "term").limit(most_terms + len(given))
+    kept, measured = materialize_measured(
+        terms.where(is_given | (log_odds > -3)).select("term", log_odds.alias("odds"), purity),
+        size=F.zeroifnull(F.sum(F.octet_length("term"))),
+    )
+    if measured["size"] > most_bytes:
+        raise ValueError(f"The lexicon has {measured['size']} bytes; allow more, or label less")
     return {
         term: round(float(_logistic(odds)) * pure**2, 4) * max(given.get(term, 1.0), 1.0)
-        for term, odds, pure in ranked.select("term", log_odds, purity).collect()
+        for term, odds, pure in sorted(kept.collect())
     }
 
 

@@ -1,11 +1,14 @@
 """The quality and toxicity classifiers. The junk and the insults here are made up for the tests."""
 
+import random
 import zlib
+from fnmatch import fnmatchcase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelrank.llm import quality
 from reelrank.llm.labelled import held_out, labelled_texts
 from reelrank.llm.quality import (
     STATISTICS,
@@ -93,12 +96,27 @@ def test_quality_with_no_label_or_one(spark, labels, score):
     assert model.keep(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize(("partitions", "rows_per_task"), [(1, 10_000), (7, 9)])
+def test_summed_equations_give_the_dense_ridge_fit(spark, monkeypatch, partitions, rows_per_task):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", rows_per_task)
+    good = np.arange(150) % 4 > 0
+    texts = [prose(n, 40 + n) if label else junk(3 * n) for n, label in enumerate(good)]
+    labels = small_table(spark, [(n, int(label), 0) for n, label in enumerate(good)], LABELS)
+    docs = documents(spark, list(enumerate(texts))).repartition(partitions)
+    model = fit_quality(docs, labels, feature_count=40, ridge=0.1)
+    design = model.features(text_statistics(pa.array(texts)))
+    dense = np.linalg.solve(design.T @ design + np.diag([0.1] * 40 + [0.0]), design.T @ good)
+    np.testing.assert_allclose(model.weights, dense, atol=1e-7)
+
+
 def test_disguises_are_undone_and_exceptions_excuse_only_themselves(spark):
-    model = ToxicityModel({"idiot": 1.0, "trash": 0.5, "shut up": 2.0, "loser": 4.0, "los*": 3.0})
+    lexicon = {"idiot": 1.0, "trash": 0.5, "shut up": 2.0, "loser": 4.0, "los*": 3.0}
+    model = ToxicityModel(lexicon | {"asshole": 10.0, "dumbass": 10.0})
     cases = {
         "You IDIOT!!": (1.0, 2),
         "1d10t, іdіоt and ｉｄｉｏｔ, id\u200biot": (4.0, 5),
         "tra$h trash$$$ 1oser !diot": (6.0, 4),
+        "ídiot a$$hole dumba$$ @$$hole idiot$$ idiot!!you": (33.0, 7),
         "shut\n  up": (2.0, 2),
         "idiotic trashy closer": (0.0, 3),
         "a trash can, idiot-proof; take out the trash, trash": (0.5, 10),
@@ -109,6 +127,33 @@ def test_disguises_are_undone_and_exceptions_excuse_only_themselves(spark):
     assert dict(rows_of(docs.select("text", model.matches()))) == cases
 
 
+def test_matched_weights_equal_a_scan_of_every_entry_at_every_word(spark):
+    lexicon = {"an": 1.0, "an be": 3.0, "be co an": 5.0, "co*": 0.5, "codi": 2.0, "be": 0.25}
+    exceptions, draw = ("be an", "co an be co"), random.Random(0)
+
+    def covers(entry: str, found: list[str], at: int) -> range:
+        parts = entry.split()
+        fits = len(found) - at >= len(parts) and all(map(fnmatchcase, found[at:], parts))
+        return range(at, at + len(parts) * fits)
+
+    def weight(found: list[str]) -> float:
+        excused = [set(covers(one, found, at)) for one in exceptions for at in range(len(found))]
+        total = 0.0
+        for at in range(len(found)):
+            spans = {entry: set(covers(entry, found, at)) for entry in lexicon}
+            counted = [e for e, span in spans.items() if not any(span <= part for part in excused)]
+            total += max((lexicon[entry] for entry in counted), default=0.0)
+        return total
+
+    texts = [draw.choices(["an", "be", "co", "codi", "anbe"], k=n % 40) for n in range(300)]
+    docs = documents(spark, [(n, " ".join(found)) for n, found in enumerate(texts)])
+    assert_same_rows(
+        docs.select("doc_id", ToxicityModel(lexicon, exceptions).matches()),
+        [(n, (weight(found), len(found))) for n, found in enumerate(texts)],
+    )
+    assert docs.limit(0).select(ToxicityModel().score()).count() == 0
+
+
 def test_the_same_insults_weigh_less_in_a_longer_text(spark):
     texts = [f"{prose(0, length)} stupid idiot moron" for length in (10, 300, 5000)]
     short, medium, long = scores_of(spark, ToxicityModel(), texts)
@@ -118,7 +163,10 @@ def test_the_same_insults_weigh_less_in_a_longer_text(spark):
 def test_toxic_words_are_learned_and_odd_rows_are_scored(spark):
     rows = [(n, prose(n, 50 + n) if n % 6 else abusive(n)) for n in range(300)]
     labels = [(n, None, int(n % 6 == 0)) for n in range(300)] + [(-1, 0, 1), (-6, 0, 0)]
-    model = fit_toxicity(documents(spark, rows + ODD_ROWS), small_table(spark, labels, LABELS))
+    examples = documents(spark, rows + ODD_ROWS), small_table(spark, labels, LABELS)
+    with pytest.raises(ValueError, match="The lexicon has"):
+        fit_toxicity(*examples, most_bytes=10)
+    model = fit_toxicity(*examples)
     assert model.lexicon["grobnik"] > 0.99 and model.lexicon["idiot"] > 0.5
     unseen = [*(prose(n, n - 900) for n in range(1000, 1040)), *map(abusive, range(1000, 1040))]
     scores = scores_of(spark, model, unseen)

@@ -59,6 +59,15 @@ def test_held_out_labels_are_predicted_and_never_learned(
     assert_same_rows(query(spark, str(tmp_path)), scored)
 
 
+def test_nine_in_ten_toxic_documents_are_found_given_more_labels(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.1"))
+    labels = column_by_id(larger, "labels", "toxic")
+    scored = rows_of(queries.toxicity_scores(spark, larger).where("held_out"))
+    for label, least_recall in ((0, 0.99), (1, 0.9)):
+        predicted = [row[3] for row in scored if labels.get(row[0]) == label]
+        assert np.mean(np.equal(predicted, label)) >= least_recall
+
+
 def test_secret_findings(spark, data_dir, texts):
     expected = []
     for doc_id, text in texts.items():
