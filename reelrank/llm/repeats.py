@@ -23,17 +23,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.batches import (
-    id_and_text,
     map_batches,
     owners_of,
     ranges,
     run_bounds,
     text_slices,
+    whole_text,
 )
 from reelrank.llm.linking import link_similar, signature_column
 from reelrank.llm.minhash import KeyScheme, Similarity, tuned_bands
 from reelrank.llm.spans import merge_spans, replace_spans
-from reelrank.llm.tables import releasing_shuffles
+from reelrank.llm.tables import bucketed, releasing_shuffles
 from reelrank.llm.words import FIRST_MIXER, RunHasher, Words, mix, shingles_of
 from reelrank.models.arrays import pack
 from reelrank.scratch import TableGroup, materialize
@@ -99,39 +99,7 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     Null, empty and short texts, rows without an id, and empty tables give no spans. Very long
     texts are searched whole.
     """
-    texts = id_and_text(docs).where(F.col("doc_id").isNotNull()).select("*", _text_hash())
-    scheme = tuned_bands(rule.similarity, rule.recall)
-    spark, with_text = docs.sparkSession, partial(_with_text, texts=texts)
-
-    with releasing_shuffles(spark):
-        cutting, linking = TableGroup(spark), TableGroup(spark)
-        units = map_batches(texts, partial(_cut_units, rule=rule, scheme=scheme), UNITS)
-        number = F.when(F.isnotnull("signature"), F.monotonically_increasing_id())
-        with cutting.collecting():
-            units = materialize(units.withColumn("id", number))
-        groups = _exact_copies(units)
-        equal = groups.where(F.isnotnull("original")).select("original", F.inline("copies"))
-        later = equal.where(F.col("id") != F.col("original"))
-        paragraphs = units.where(F.isnotnull("id")).select("id", *PLACE, "signature")
-        with linking.collecting():
-            paragraphs = materialize(paragraphs.join(later, "id", "left_anti"))
-            cutting.remove()
-            components = link_similar(paragraphs, with_text, scheme, rule.similarity)
-
-        alike = paragraphs.join(components, "id").select(*PLACE, "component")
-        equal = equal.join(components.withColumnRenamed("id", "original"), "original", "left")
-        equal = equal.select(*PLACE, F.coalesce("component", "original"))
-        clustered = materialize(alike.union(equal))
-        linking.remove()
-        reach = F.min(F.struct(*PLACE)).alias("source"), F.max("doc_id").alias("last")
-        clusters = clustered.groupBy("component").agg(*reach)
-        clusters = materialize(clusters.where("source.doc_id < last"))
-        lines = clustered.join(clusters, "component").withColumn("first", F.col("source.doc_id"))
-        passages = _followed_passages(lines, texts, rule)
-        exact = _exact_repeats(groups.where("original IS NULL AND first < last"), texts, rule)
-    long_lines = _shared(lines.where(F.col("n_words") >= rule.min_words))
-    runs = _merge_runs(long_lines.union(passages).union(exact).repartition(*TEXT_KEY), "removed")
-    return runs.select(*TEXT_KEY, "removed", "start", "end")
+    return _search(docs, rule)[0]
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -140,16 +108,15 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     ``text`` lacks the spans that ``repeated_spans`` marks as removed; a null text stays null.
     ``has_repeats`` is also true for a document that keeps the only remaining copy of a passage.
     """
+    spans, texts = _search(docs, rule)
     removed = F.when(F.col("removed"), F.struct("start", "end"))
-    found = repeated_spans(docs, rule).groupBy(*TEXT_KEY)
-    found = found.agg(
+    found = spans.groupBy(*TEXT_KEY).agg(
         F.sort_array(F.collect_list(removed)).alias("spans"),
         F.sum(removed["end"] - removed["start"]).alias("chars"),
     )
-    # The spans are dealt by text already, so only the texts move. Those without an id need not.
-    texts, named = docs.select(F.col("doc_id").cast("long"), "text"), F.isnotnull("doc_id")
-    joined = texts.where(named).select("*", _text_hash()).join(found, TEXT_KEY, "left")
-    return joined.unionByName(texts.where(~named), allowMissingColumns=True).select(
+    unnamed = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnull("doc_id"))
+    joined = texts.join(found, TEXT_KEY, "left")
+    return joined.unionByName(unnamed, allowMissingColumns=True).select(
         "doc_id",
         F.col("spans").isNotNull().alias("has_repeats"),
         F.coalesce("chars", F.lit(0)).alias("n_removed_chars"),
@@ -158,8 +125,51 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     )
 
 
-def _text_hash() -> Column:
-    return F.xxhash64("text").alias("text_hash")
+def _search(docs: DataFrame, rule: RepeatRule) -> tuple[DataFrame, DataFrame]:
+    """``repeated_spans``, and the texts that have an id. Both are dealt by ``TEXT_KEY``.
+
+    The texts are shuffled once, into buckets, and every later step sends its spans there.
+    """
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
+    texts = texts.where(F.isnotnull("doc_id"))
+    spark, scheme = docs.sparkSession, tuned_bands(rule.similarity, rule.recall)
+
+    with releasing_shuffles(spark):
+        cutting, linking = TableGroup(spark), TableGroup(spark)
+        cut = partial(_cut_units, rule=rule, scheme=scheme)
+        units = map_batches(texts.withColumn("text", whole_text()), cut, UNITS)
+        number = F.when(F.isnotnull("signature"), F.monotonically_increasing_id())
+        with cutting.collecting():
+            units = materialize(units.withColumn("id", number))
+        groups = _exact_copies(units)
+        equal = groups.where(F.isnotnull("original")).select("original", F.inline("copies"))
+        later = equal.where(F.col("id") != F.col("original"))
+        paragraphs = units.where(F.isnotnull("id")).select("id", *PLACE, "signature")
+        with linking.collecting():
+            paragraphs = bucketed(paragraphs.join(later, "id", "left_anti"), "id")
+        cutting.remove()
+
+        texts = bucketed(texts, *TEXT_KEY)
+        with_text = partial(_with_text, texts=texts)
+        with linking.collecting():
+            components = link_similar(paragraphs, with_text, scheme, rule.similarity)
+        lines = _clustered_lines(paragraphs, equal, components)
+        linking.remove()
+        passages = _followed_passages(lines, texts, rule)
+        exact = _exact_repeats(groups.where("original IS NULL AND first < last"), texts, rule)
+    long_lines = _shared(lines.where(F.col("n_words") >= rule.min_words))
+    runs = _merge_runs(long_lines.union(passages).union(exact).repartition(*TEXT_KEY), "removed")
+    return runs.select(*TEXT_KEY, "removed", "start", "end"), texts
+
+
+def _clustered_lines(paragraphs: DataFrame, equal: DataFrame, components: DataFrame) -> DataFrame:
+    """The paragraphs whose cluster spans documents ``first`` to ``last``, with its ``source``."""
+    alike = paragraphs.join(components, "id").select(*PLACE, "component")
+    equal = equal.join(components.withColumnRenamed("id", "original"), "original", "left")
+    clustered = materialize(alike.union(equal.select(*PLACE, F.coalesce("component", "original"))))
+    reach = F.min(F.struct(*PLACE)).alias("source"), F.max("doc_id").alias("last")
+    clusters = materialize(clustered.groupBy("component").agg(*reach).where("source.doc_id < last"))
+    return clustered.join(clusters, "component").withColumn("first", F.col("source.doc_id"))
 
 
 def _with_text(spans: DataFrame, texts: DataFrame) -> DataFrame:

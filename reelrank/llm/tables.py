@@ -1,5 +1,6 @@
 """Table steps that several corpus operators share."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.scratch import new_folder
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,6 +25,23 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Write ``rows`` with a bucket per shuffle partition, and return a scan of them.
+
+    A join on ``keys`` then shuffles only its other side. The scan holds on to the layout and the
+    files, so the table's name is taken out of the catalog at once.
+    """
+    spark, name = rows.sparkSession, f"reelrank_{uuid.uuid4().hex}"
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = partitions or spark.conf.get("spark.sql.shuffle.partitions")
+    buckets = min(int(partitions), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def with_own_columns(wrapped: DataFrame, /, **added: Column) -> DataFrame:
     """The fields of the struct ``row``, and ``added`` in place of any that have their names."""
     own = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
