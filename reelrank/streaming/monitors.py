@@ -3,7 +3,7 @@
 No stream here has a watermark: a row counts however late it comes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,8 @@ from reelrank.operators.kpis import SuccessCriteria, hourly_kpis
 from reelrank.streaming.runner import ChangeLog, LiveReport
 
 CLIENT_TIMEOUT_SECONDS = 20
+# With so many bins a histogram never merges two, and is an exact count of each value.
+_UNLIMITED_BINS = (1 << 31) - 1
 
 ARM_TOTALS = LiveReport("arms", "ab_bucket string, requests bigint, hits bigint, hit_rate double")
 DAILY_DRIFT = LiveReport(
@@ -97,24 +99,35 @@ def start_request_matching(
     """Maintain ``REQUEST_OUTCOMES``: whether each request was answered within the timeout.
 
     Spark's outer join of two streams needs a watermark, and would drop rows behind it. So both
-    streams feed one aggregate by request id, whose state is the request and the time of each of its
-    responses. A batch touches only the entries of its own ids.
+    streams feed one aggregate by request id and time slot, whose state is the request and how many
+    responses came at each time. A response goes to the one or two slots in which its request can
+    lie. So an id that is answered over and over is spread over entries and tasks, and copies of a
+    response are counted before the shuffle. A batch touches only the entries of its own rows.
     """
-    asked = requests.select("request_id", F.struct("ts", "user_id").alias("request"))
-    answers = responses.selectExpr("request_id", "ts AS answered_at").dropna()
+    # The extra second covers rounding.
+    reach, ts, asked_at = timeout_seconds + 1, F.col("ts"), F.col("request.ts")
+
+    def slot(seconds: Column) -> Column:
+        return F.rint(seconds / (8 * reach)).alias("slot")
+
+    asked = requests.select("request_id", slot(ts), F.struct("ts", "user_id").alias("request"))
+    slots = F.when(slot(ts - reach) < slot(ts), F.array(slot(ts - reach), slot(ts)))
+    slots = F.explode(slots.otherwise(F.array(slot(ts)))).alias("slot")
+    answers = responses.select("request_id", slots, ts).dropna()
+    times = F.coalesce(F.histogram_numeric(ts, F.lit(_UNLIMITED_BINS)), F.array())
+    in_time = F.filter("times", lambda time: (time.x - asked_at).between(0, timeout_seconds))
     calls = (
         asked.unionByName(answers, allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(F.min("request").alias("request"), F.collect_list("answered_at").alias("times"))
+        .groupBy("request_id", "slot")
+        .agg(F.min("request").alias("request"), times.alias("times"))
         .where("request IS NOT NULL")
+        .withColumn("times", in_time)
     )
-    waits = F.transform("times", lambda time: time - F.col("request.ts"))
-    in_time = F.filter(waits, lambda wait: wait.between(0, timeout_seconds))
     outcomes = calls.select(
         "request_id",
         "request.*",
-        F.size(in_time).cast("bigint").alias("responses"),
-        (F.size(in_time) > 0).alias("answered"),
-        F.array_min(in_time).alias("wait_seconds"),
+        F.expr("aggregate(times.y, 0L, (total, count) -> total + bigint(count)) AS responses"),
+        (F.size("times") > 0).alias("answered"),
+        (F.array_min("times.x") - asked_at).alias("wait_seconds"),
     )
     return REQUEST_OUTCOMES.start(outcomes, output_dir, interval)

@@ -145,6 +145,25 @@ def test_a_response_from_before_its_request_does_not_undo_a_match(spark, tmp_pat
     assert_same_rows(outcomes, [("r", 100.0, None, 1, True, 20.0)])
 
 
+def test_an_id_that_is_answered_over_and_over_is_spread_and_counted_exactly(spark, tmp_path):
+    asked = [("busy", 5000.0, "u", 1), *((f"r{n}", n - 200.0, "u", 1) for n in range(400))]
+    small_table(spark, asked, schemas.REQUESTS).write.parquet(f"{tmp_path}/requests")
+    steady = spark.range(100_000).selectExpr("'busy' request_id", "double(id) ts")
+    copies = spark.range(200_000).selectExpr("'busy'", "5000.5D")
+    at_the_limit = spark.range(400).selectExpr("'r' || id", "explode(array(id - 180D, id - 179.5D))")
+    steady.union(copies).union(at_the_limit).write.parquet(f"{tmp_path}/responses")
+
+    requests = stream_parquet(spark, f"{tmp_path}/requests", schemas.REQUESTS)
+    responses = stream_parquet(spark, f"{tmp_path}/responses", steady.schema)
+    stream = monitors.start_request_matching(requests, responses, f"{tmp_path}/output")
+    stream.awaitTermination()
+    assert_same_rows(
+        monitors.REQUEST_OUTCOMES.read(spark, f"{tmp_path}/output").drop("ts", "user_id"),
+        [("busy", 200_021, True, 0.0), *((f"r{n}", 1, True, 20.0) for n in range(400))],
+    )
+    assert state_rows(stream)[2] > 400 + 500
+
+
 def test_streamed_events_pair_with_those_a_model_was_fitted_on(spark, tmp_path):
     stored, inbox = interactions_table(spark, watches(a="i1 i1")), str(tmp_path / "inbox")
     train_models(stored, str(tmp_path), ["item_item"])
