@@ -11,6 +11,7 @@ alike. So texts are also cut into *windows* at places chosen by their least shin
 a passage are cut at the same places, and their equal windows form clusters in the same way. A
 window is only a seed, and stands for the words around it. Where its copies differ in those, every
 stretch of the least length among them is matched on its own, which gives the repeat's exact ends.
+Of the copies that agree in those words, only the first and the last document need that.
 """
 
 from collections.abc import Iterator
@@ -58,7 +59,8 @@ UNITS = pa.schema(
 TEXT_KEY = ["doc_id", "text_hash"]
 # ``start`` and ``end`` count characters, and ``word`` counts the words before the span.
 PLACE = (*TEXT_KEY, "start", "end", "word", "n_words")
-COPY = pa.struct([*map(UNITS.field, PLACE), ("id", pa.int64())])
+# A copy ``is_between`` if an earlier and a later document have it with the same words around it.
+COPY = pa.struct([*map(UNITS.field, PLACE), ("id", pa.int64()), ("is_between", pa.bool_())])
 # Equal units: their least paragraph id (null for windows), their least and greatest document, and
 # their least and greatest ``around``.
 SUMMARY = {"original": F.min, "first": F.min, "last": F.max, "low": F.min, "high": F.max}
@@ -142,7 +144,7 @@ def _search(docs: DataFrame, rule: RepeatRule) -> tuple[DataFrame, DataFrame]:
         with cutting.collecting():
             units = materialize(units.withColumn("id", number))
         groups = _exact_copies(units)
-        equal = groups.where(F.isnotnull("original")).select("original", F.inline("copies"))
+        equal = _copies(groups.where(F.isnotnull("original")))
         later = equal.where(F.col("id") != F.col("original"))
         paragraphs = units.where(F.isnotnull("id")).select("id", *PLACE, "signature")
         with linking.collecting():
@@ -178,7 +180,7 @@ def _with_text(spans: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _copies(groups: DataFrame) -> DataFrame:
-    return groups.select("first", "last", F.inline("copies"))
+    return groups.select(*SUMMARY, F.inline("copies"))
 
 
 def _shared(spans: DataFrame) -> DataFrame:
@@ -255,8 +257,9 @@ def _alike(texts: list[str], similarity: Similarity) -> bool:
 
 def _exact_repeats(seeds: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
     """Spans that cover every shared stretch of ``min_words``, given groups of equal windows."""
-    whole = _copies(seeds.where("low = high")).where(F.col("n_words") >= rule.min_words)
-    unsure = _merge_runs(_copies(seeds.where("low < high")))
+    copies, is_sure = _copies(seeds), F.expr("low = high OR is_between")
+    whole = copies.where(is_sure & (F.col("n_words") >= rule.min_words))
+    unsure = _merge_runs(copies.where(~is_sure))
     cut = partial(_cut_stretches, length=rule.min_words)
     cutting = TableGroup(texts.sparkSession)
     with cutting.collecting():
@@ -272,8 +275,8 @@ def _exact_copies(units: DataFrame) -> DataFrame:
     Sorting across the cluster spreads a hot digest over many tasks. Most groups still lie within
     one batch and are settled there; only the two at its ends, which it may have cut, are mended.
     """
-    ordered = units.select("key", "check", "around", "id", *PLACE)
-    ordered = ordered.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "check")
+    dealt = units.select("key", "check", "around", "id", *PLACE).repartitionByRange("key", "doc_id")
+    ordered = dealt.sortWithinPartitions("key", "check", "around")
     grouped = materialize(map_batches(ordered, _group_copies, GROUPS))
     cut = grouped.where(F.isnotnull("key"))
     whole = cut.groupBy("key", "check").agg(*(of(name).alias(name) for name, of in SUMMARY.items()))
@@ -291,18 +294,30 @@ def _group_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         first, last = np.minimum.reduceat(doc_ids, starts), np.maximum.reduceat(doc_ids, starts)
         settled = (starts > 0) & (bounds[1:] < len(batch))
         wanted = ~settled | (first < last) | (sizes > 1) & (original >= 0)
-        copies = batch.select([*PLACE, "id"]).take(ranges(starts[wanted], sizes[wanted]))
+        around = batch["around"].to_numpy()
+        between = _strictly_inside(doc_ids, np.union1d(bounds, run_bounds(around)))
+        copies = batch.select([*PLACE, "id"]).append_column("is_between", pa.array(between))
+        copies = copies.take(ranges(starts[wanted], sizes[wanted]))
         yield (
             *(pa.array(part[starts[wanted]], mask=settled[wanted]) for part in digest),
             pack(sizes[wanted], pa.StructArray.from_arrays(copies.columns, fields=list(COPY))),
             pa.array(original[wanted], mask=original[wanted] < 0),
             first[wanted],
             last[wanted],
-            np.minimum.reduceat(batch["around"].to_numpy(), starts)[wanted],
-            np.maximum.reduceat(batch["around"].to_numpy(), starts)[wanted],
+            np.minimum.reduceat(around, starts)[wanted],
+            np.maximum.reduceat(around, starts)[wanted],
         )
 
 
+def _strictly_inside(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each value has both a lesser and a greater one in its segment."""
+    least, greatest = (
+        np.repeat(extreme.reduceat(values, bounds[:-1]), np.diff(bounds))
+        for extreme in (np.minimum, np.maximum)
+    )
+    return (least < values) & (values < greatest)
+
+
 def _cut_units(
     batches: Iterator[pa.RecordBatch], rule: RepeatRule, scheme: KeyScheme
 ) -> Iterator[tuple]:
