@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm import tiles
-from reelrank.llm.batches import map_batches
+from reelrank.llm.batches import map_batches, map_groups, run_bounds
 from reelrank.llm.components import connected_components
 from reelrank.llm.minhash import KEY_NUMBER_MASK, SYMBOL, KeyScheme, Similarity
 from reelrank.llm.prefix_filter import rare_shingle_groups
-from reelrank.llm.tables import without_lone_keys
-from reelrank.llm.words import joined_bytes
+from reelrank.llm.words import joined_bytes, mix
 from reelrank.models.arrays import unpack
 from reelrank.scratch import materialize, materialize_counted
+from reelrank.session import shard_count
 
 BLOCK_ROWS = 256
 # A longer text takes up the room of several rows in a block.
@@ -36,6 +36,10 @@ WORDS_PER_ROW = 2048
 OVERLAP = 8
 # Up to so many blocks of unconnected rows, comparing all costs less than ordering their shingles.
 MOST_OPEN_BLOCKS = 2
+KEYS_PER_PART = 500_000
+FEWEST_KEYS_PER_PART = 1_000
+MEMBER = np.dtype([("key", "<i8"), ("id", "<i8"), ("room", "<i4"), ("is_shared", "?")])
+PACKETS = pa.schema({"part": pa.int32(), "members": pa.binary()})
 MEMBERS = pa.schema({"key": pa.int64(), "id": pa.int64(), "room": pa.int32()})
 SHARES = pa.schema(dict.fromkeys(("key", "cell", "label", "rows"), pa.int64()))
 LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
@@ -60,9 +64,7 @@ def link_similar(
     ``items`` is a written table of ``id, n_words, signature``. ``texts_of`` is given some of its
     rows and adds the column ``text``; it may repeat them.
     """
-    signed = items.select("id", "n_words", "signature")
-    members = map_batches(signed, partial(_memberships, scheme=scheme), MEMBERS)
-    members = materialize(without_lone_keys(members, "id"))
+    members = _shared_buckets(items, scheme)
     buckets = members.groupBy("key").agg(_blocks(F.lit(True), block_rows).alias("blocks"))
     crowded, any_crowded = materialize_counted(buckets.where("blocks > 1"))
     members = members.join(crowded, "key", "left")
@@ -103,12 +105,47 @@ class _Verifier:
         return rows.repartition("tile").sortWithinPartitions("tile")
 
 
-def _memberships(batches: Iterator[pa.RecordBatch], scheme: KeyScheme) -> Iterator[tuple]:
+def _shared_buckets(items: DataFrame, scheme: KeyScheme) -> DataFrame:
+    """The ``MEMBERS`` of every bucket that has more than one.
+
+    Nearly all keys are alone, so they travel in packets, and only the others ever become rows.
+    """
+    keys = items.count() * len(scheme.keys)
+    parts = shard_count(items.sparkSession, keys, FEWEST_KEYS_PER_PART, KEYS_PER_PART)
+    deal = partial(_deal_keys, scheme=scheme, parts=parts)
+    packets = map_batches(items.select("id", "n_words", "signature"), deal, PACKETS)
+    dealt = packets.repartitionById(parts, "part")
+    return materialize(map_groups(dealt, ["part"], _repeated_keys, MEMBERS))
+
+
+def _deal_keys(batches: Iterator[pa.RecordBatch], scheme: KeyScheme, parts: int) -> Iterator[tuple]:
+    """A batch sends one member per key to that key's part, and spreads the rest by their ids."""
     for batch in batches:
         signatures = np.frombuffer(joined_bytes(batch["signature"])[0], SYMBOL)
-        keys = scheme.bucket_keys(signatures.reshape(-1, scheme.symbols))
-        room = (1 + batch["n_words"].to_numpy() // WORDS_PER_ROW).astype(np.int32)
-        yield keys.ravel(), *(np.repeat(column, keys.shape[1]) for column in (batch["id"], room))
+        keys = scheme.bucket_keys(signatures.reshape(-1, scheme.symbols)).ravel()
+        order = np.argsort(keys)
+        owners, members = order // len(scheme.keys), np.empty(len(keys), MEMBER)
+        members["key"], members["id"] = keys[order], batch["id"].to_numpy()[owners]
+        members["room"] = 1 + batch["n_words"].to_numpy()[owners] // WORDS_PER_ROW
+        follows, members["is_shared"] = _equal_neighbours(members["key"])
+        targets = mix(np.where(follows, members["id"], members["key"]).view(np.uint64)) % parts
+        order = np.argsort(targets)
+        bounds = run_bounds(targets := targets[order].astype(np.int32))
+        packets = [members.take(some).tobytes() for some in np.split(order, bounds[1:-1])]
+        yield targets[bounds[:-1]], packets
+
+
+def _repeated_keys(packets: pa.RecordBatch) -> list[np.ndarray]:
+    members = np.frombuffer(joined_bytes(packets["members"])[0], MEMBER)
+    order = np.argsort(members["key"])
+    kept = order[_equal_neighbours(members["key"][order])[1] | members["is_shared"][order]]
+    return [members[name][kept] for name in MEMBERS.names]
+
+
+def _equal_neighbours(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key equals the one before it, and whether it equals either neighbour."""
+    same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
+    return same[:-1], same[:-1] | same[1:]
 
 
 def _blocks(counted: Column, block_rows: int) -> Column:

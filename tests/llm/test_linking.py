@@ -1,0 +1,28 @@
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+
+from reelrank.llm.linking import _deal_keys, _shared_buckets, signature_column
+from reelrank.llm.minhash import SYMBOL, Similarity, tuned_bands
+
+SCHEME = tuned_bands(Similarity())
+# Few symbols make chance collisions, and a third of the signatures are the same.
+SIGNATURES = np.random.default_rng(0).integers(12, size=(3000, SCHEME.symbols)).astype(SYMBOL)
+SIGNATURES[::3] = SIGNATURES[0]
+ITEMS = pa.table(
+    {"id": np.arange(3000), "n_words": np.full(3000, 9), "signature": signature_column(SIGNATURES)}
+)
+
+
+def test_exactly_the_members_of_shared_buckets_are_kept(spark):
+    keys = SCHEME.bucket_keys(SIGNATURES).tolist()
+    sizes = Counter(key for own in keys for key in own)
+    expected = [(key, item, 1) for item, own in enumerate(keys) for key in own if sizes[key] > 1]
+    found = _shared_buckets(spark.createDataFrame(ITEMS).repartition(5), SCHEME)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_hot_keys_are_spread_over_all_parts():
+    ((parts, packets),) = _deal_keys(iter(ITEMS.to_batches()), SCHEME, parts=100)
+    assert len(parts) == 100 and max(map(len, packets)) < 1.5 * np.mean([*map(len, packets)])
