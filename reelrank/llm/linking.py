@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import tiles
 from reelrank.llm.batches import map_batches
+from reelrank.llm.collisions import colliding_records
 from reelrank.llm.components import connected_components
 from reelrank.llm.minhash import KEY_NUMBER_MASK, SYMBOL, KeyScheme, Similarity
 from reelrank.llm.prefix_filter import rare_shingle_groups
-from reelrank.llm.tables import without_lone_keys
 from reelrank.llm.words import joined_bytes
 from reelrank.models.arrays import unpack
 from reelrank.scratch import materialize, materialize_counted
@@ -60,9 +60,8 @@ def link_similar(
     ``items`` is a written table of ``id, n_words, signature``. ``texts_of`` is given some of its
     rows and adds the column ``text``; it may repeat them.
     """
-    signed = items.select("id", "n_words", "signature")
-    members = map_batches(signed, partial(_memberships, scheme=scheme), MEMBERS)
-    members = materialize(without_lone_keys(members, "id"))
+    signed, keys = items.select("id", "n_words", "signature"), items.count() * len(scheme.keys)
+    members = colliding_records(signed, partial(_memberships, scheme=scheme), MEMBERS, keys)
     buckets = members.groupBy("key").agg(_blocks(F.lit(True), block_rows).alias("blocks"))
     crowded, any_crowded = materialize_counted(buckets.where("blocks > 1"))
     members = members.join(crowded, "key", "left")

@@ -31,15 +31,16 @@ from reelrank.llm.batches import (
     text_slices,
     whole_text,
 )
+from reelrank.llm.collisions import colliding_records
 from reelrank.llm.linking import link_similar, signature_column
 from reelrank.llm.minhash import KeyScheme, Similarity, tuned_bands
 from reelrank.llm.spans import merge_spans, replace_spans
 from reelrank.llm.tables import bucketed, releasing_shuffles
 from reelrank.llm.words import FIRST_MIXER, RunHasher, Words, mix, shingles_of
 from reelrank.models.arrays import pack
-from reelrank.scratch import TableGroup, materialize
+from reelrank.scratch import TableGroup, materialize, materialize_measured
 
-# ``key`` and ``check`` are a 96-bit digest of the unit's words. Only paragraphs have a signature.
+# ``key`` and ``check`` are a 96-bit digest of the unit's words.
 # A window's span takes in the words around it, and ``around`` is the digest of that span.
 UNITS = pa.schema(
     {
@@ -52,9 +53,9 @@ UNITS = pa.schema(
         "key": pa.int64(),
         "check": pa.int32(),
         "around": pa.int64(),
-        "signature": pa.binary(),
     }
 )
+PARAGRAPHS = UNITS.append(pa.field("signature", pa.binary()))
 # A span belongs to one text, and an id may come with several.
 TEXT_KEY = ["doc_id", "text_hash"]
 # ``start`` and ``end`` count characters, and ``word`` counts the words before the span.
@@ -138,15 +139,12 @@ def _search(docs: DataFrame, rule: RepeatRule) -> tuple[DataFrame, DataFrame]:
 
     with releasing_shuffles(spark):
         cutting, linking = TableGroup(spark), TableGroup(spark)
-        cut = partial(_cut_units, rule=rule, scheme=scheme)
-        units = map_batches(texts.withColumn("text", whole_text()), cut, UNITS)
-        number = F.when(F.isnotnull("signature"), F.monotonically_increasing_id())
         with cutting.collecting():
-            units = materialize(units.withColumn("id", number))
-        groups = _exact_copies(units)
+            paragraphs, windows = _cut(texts.withColumn("text", whole_text()), rule, scheme)
+        groups = _exact_copies(paragraphs.unionByName(windows, allowMissingColumns=True))
         equal = _copies(groups.where(F.isnotnull("original")))
         later = equal.where(F.col("id") != F.col("original"))
-        paragraphs = units.where(F.isnotnull("id")).select("id", *PLACE, "signature")
+        paragraphs = paragraphs.select("id", *PLACE, "signature")
         with linking.collecting():
             paragraphs = bucketed(paragraphs.join(later, "id", "left_anti"), "id")
         cutting.remove()
@@ -164,6 +162,15 @@ def _search(docs: DataFrame, rule: RepeatRule) -> tuple[DataFrame, DataFrame]:
     return runs.select(*TEXT_KEY, "removed", "start", "end"), texts
 
 
+def _cut(texts: DataFrame, rule: RepeatRule, scheme: KeyScheme) -> tuple[DataFrame, DataFrame]:
+    """Written tables of all paragraphs, each with an ``id``, and of the windows that repeat."""
+    paragraphs = map_batches(texts, partial(_cut_paragraphs, rule=rule, scheme=scheme), PARAGRAPHS)
+    paragraphs = paragraphs.withColumn("id", F.monotonically_increasing_id())
+    paragraphs, size = materialize_measured(paragraphs, words=F.zeroifnull(F.sum("n_words")))
+    windows = 2 * size["words"] // (1 + rule.min_words - rule.window_words)
+    return paragraphs, colliding_records(texts, partial(_cut_windows, rule=rule), UNITS, windows)
+
+
 def _clustered_lines(paragraphs: DataFrame, equal: DataFrame, components: DataFrame) -> DataFrame:
     """The paragraphs whose cluster spans documents ``first`` to ``last``, with its ``source``."""
     alike = paragraphs.join(components, "id").select(*PLACE, "component")
@@ -318,38 +325,50 @@ def _strictly_inside(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (least < values) & (values < greatest)
 
 
-def _cut_units(
+def _cut_paragraphs(
     batches: Iterator[pa.RecordBatch], rule: RepeatRule, scheme: KeyScheme
 ) -> Iterator[tuple]:
     for batch in text_slices(batches):
         words = Words(batch["text"])
-        digest, check = _hashers(words)
-
-        firsts, counts = _paragraphs(words, rule)
+        hashers, (firsts, counts) = _hashers(words), _paragraphs(words, rule)
         *shingles, bounds = shingles_of(firsts, counts, rule.similarity.shingle_words)
-        signatures = signature_column(scheme.sign(digest(*shingles), bounds))
-        windows = _window_starts(words, digest, rule)
-        # A window must not pass for a line of the same words.
-        is_window = np.repeat([False, True], [len(firsts), len(windows)])
-        firsts = np.append(firsts, windows)
-        counts = np.append(counts, np.full(len(windows), rule.window_words))
-        keys = digest(firsts, firsts + counts).view(np.int64) ^ is_window
-        checks = check(firsts, firsts + counts).astype(np.int32)
-
-        owners = owners_of(words.bounds, firsts)
-        reach = is_window * (rule.min_words - rule.window_words)
-        lefts = np.maximum(firsts - reach, words.bounds[owners])
-        rights = np.minimum(firsts + counts + reach, words.bounds[owners + 1])
-        yield (
-            *batch.select(TEXT_KEY).take(owners).columns,
-            *words.spans(lefts, rights)[1:],
-            lefts - words.bounds[owners],
-            rights - lefts,
-            keys,
-            checks,
-            digest(lefts, rights).view(np.int64) * is_window,
-            pa.concat_arrays([signatures, pa.nulls(len(windows), pa.binary())]),
-        )
+        signatures = signature_column(scheme.sign(hashers[0](*shingles), bounds))
+        yield *_units(batch, words, hashers, firsts, firsts + counts, reach=0), signatures
+
+
+def _cut_windows(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[tuple]:
+    reach = rule.min_words - rule.window_words
+    for batch in text_slices(batches):
+        words = Words(batch["text"])
+        hashers = _hashers(words)
+        firsts = _window_starts(words, hashers[0], rule)
+        yield _units(batch, words, hashers, firsts, firsts + rule.window_words, reach)
+
+
+def _units(
+    batch: pa.RecordBatch,
+    words: Words,
+    hashers: tuple[RunHasher, RunHasher],
+    firsts: np.ndarray,
+    ends: np.ndarray,
+    reach: int,
+) -> tuple:
+    """The ``UNITS`` of some runs of words, whose spans ``reach`` so many words to either side.
+
+    The reach is part of the key, so that a window cannot pass for a line of the same words.
+    """
+    (digest, check), owners = hashers, owners_of(words.bounds, firsts)
+    lefts = np.maximum(firsts - reach, words.bounds[owners])
+    rights = np.minimum(ends + reach, words.bounds[owners + 1])
+    return (
+        *batch.select(TEXT_KEY).take(owners).columns,
+        *words.spans(lefts, rights)[1:],
+        lefts - words.bounds[owners],
+        rights - lefts,
+        digest(firsts, ends).view(np.int64) ^ reach,
+        check(firsts, ends).astype(np.int32),
+        digest(lefts, rights).view(np.int64) * (reach > 0),
+    )
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
@@ -369,7 +388,6 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[t
             digest(firsts, firsts + length).view(np.int64),
             check(firsts, firsts + length).astype(np.int32),
             np.zeros(len(firsts), np.int64),
-            pa.nulls(len(firsts), pa.binary()),
         )
 
 

@@ -4,8 +4,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,20 +52,3 @@ def bounded_sample(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
     draw = F.xxhash64(key, F.lit("sample"))
     thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * most_rows + 32)
     return thinned.orderBy(draw, *rows.columns).limit(most_rows)
-
-
-def without_lone_keys(rows: DataFrame, tie_breaker: str) -> DataFrame:
-    """Every row whose ``key`` occurs more than once, and a few of the others.
-
-    Sorting across the cluster puts equal keys side by side and spreads a hot key over many tasks.
-    The rows at both ends of a batch stay, since their neighbours are out of sight.
-    """
-
-    def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["key"].to_numpy()
-            same = np.concatenate([[True], keys[1:] == keys[:-1], [True]])
-            yield batch.filter(same[1:] | same[:-1])
-
-    ordered = rows.repartitionByRange("key", tie_breaker).sortWithinPartitions("key")
-    return ordered.mapInArrow(keep_repeated, rows.schema)
