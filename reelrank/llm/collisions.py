@@ -23,7 +23,7 @@ PACKETS = pa.schema({"part": pa.int32(), "records": pa.binary()})
 BYTES_PER_PART = 16 << 20
 FEWEST_BYTES_PER_PART = 1 << 18
 # A task gathers so many bytes of records before it deals them into packets.
-BYTES_PER_DEAL = 8 << 20
+BYTES_PER_DEAL = 4 << 20
 
 
 def colliding_records(

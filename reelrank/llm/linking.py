@@ -36,6 +36,8 @@ WORDS_PER_ROW = 2048
 OVERLAP = 8
 # Up to so many blocks of unconnected rows, comparing all costs less than ordering their shingles.
 MOST_OPEN_BLOCKS = 2
+# A signature has dozens of keys, so those of a whole batch would take too much memory.
+SIGNATURES_PER_STEP = 1024
 MEMBERS = pa.schema({"key": pa.int64(), "id": pa.int64(), "room": pa.int32()})
 SHARES = pa.schema(dict.fromkeys(("key", "cell", "label", "rows"), pa.int64()))
 LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
@@ -103,7 +105,8 @@ class _Verifier:
 
 
 def _memberships(batches: Iterator[pa.RecordBatch], scheme: KeyScheme) -> Iterator[tuple]:
-    for batch in batches:
+    step = SIGNATURES_PER_STEP
+    for batch in (rows[at : at + step] for rows in batches for at in range(0, len(rows), step)):
         signatures = np.frombuffer(joined_bytes(batch["signature"])[0], SYMBOL)
         keys = scheme.bucket_keys(signatures.reshape(-1, scheme.symbols))
         room = (1 + batch["n_words"].to_numpy() // WORDS_PER_ROW).astype(np.int32)
