@@ -4,11 +4,13 @@ from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.jobs import als_upkeep
-from reelrank.models.als import AlsModel, AlsSettings, iterations, scoring
+from reelrank.models.als import AlsModel, AlsSettings, iterations, least_squares, scoring
 from reelrank.models.als.item_index import ItemIndex
 from reelrank.models.als.iterations import Factorization, objective_of
 from reelrank.models.store import load_model, model_folder, save_model
@@ -245,3 +247,43 @@ def test_data_without_any_positive_weight(spark, rows):
     history = history_table(spark, rows)
     model = AlsModel.fit(history, replace(SETTINGS, iterations=1))
     assert_same_rows(model.recommend(history), brute_lists(rows, lambda user, item: 0.0, 10))
+
+
+def test_rare_items_cost_a_vector_per_user_and_not_per_pair(spark, monkeypatch):
+    tastes = {f"u{n}": " ".join(f"i{(n * 31 + i) % 900}" for i in range(60)) for n in range(50)}
+    rows, sent, meet = watches(**tastes), [], Factorization._meet
+
+    def spy(*arguments):
+        sent.append(meet(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(Factorization, "_meet", spy)
+    problem = Factorization(history_table(spark, rows), AlsSettings(), pairs_per_shard=1000)
+    step = next(problem.iterations())
+    assert sent[0].toArrow().nbytes < len(rows) * 32 * 4 / 8
+    dense = Dense.of(step.users(), step.items, rows)
+    best_items = Dense(dense.items, dense.users, dense.weights.T).best_users()
+    np.testing.assert_allclose(dense.y, best_items, atol=1e-5)
+
+
+def test_packets_and_partial_equations_give_the_same_items(monkeypatch):
+    monkeypatch.setattr(least_squares, "_VECTORS_PER_PACKET", 7)
+    draw, ids = np.random.default_rng(0), [f"i{number:02}" for number in range(20)]
+    user, item = np.nonzero(draw.random((90, 20)) < 0.4)
+    weights, start = draw.integers(0, 4, len(user)).astype(float), draw.normal(size=(20, 4))
+    known = pa.table({"id": [*ids, None], "factors": [*start, start.ravel()]})
+
+    def solved(solver: np.ndarray) -> np.ndarray:
+        columns = {"user_id": user.astype(str), "item_id": np.take(ids, item), "weight": weights}
+        pairs = pa.table({**columns, "shard": np.int32(user % 3), "solver": np.int32(solver)})
+        shards = [least_squares.lay_out(pairs.filter(user % 3 == shard)) for shard in (2, 0, 1)]
+        users = [shard.filter(shard["user_id"].is_valid())[::-1] for shard in shards]
+        sent = pa.concat_tables(least_squares.item_terms(own, known, 4, 0.05) for own in users)
+        viewers = pa.concat_tables(shards).filter(pc.field("solver") == 0)
+        viewers = viewers.rename_columns({"item_id": "id", "shard": "source"})
+        items = least_squares.solve_items(viewers, sent[::-1], 4, 0.05).sort_by("id")[: len(ids)]
+        return np.column_stack([items[name].to_pylist() for name in ("factors", "fit_loss")])
+
+    expected = solved(np.full(len(item), least_squares.NO_SOLVER))
+    mixed = solved(np.where(item < 5, least_squares.NO_SOLVER, 0))
+    np.testing.assert_allclose(mixed, expected, atol=1e-4)
