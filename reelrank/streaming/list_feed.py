@@ -6,11 +6,12 @@ from threading import RLock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.models.lists import CODES, with_codes
 from reelrank.operators.serving import LISTS
 from reelrank.scratch import temporary_tables
 from reelrank.sources import files
 
-EDITIONS = f"{LISTS}, version_id string, edition bigint"
+EDITIONS = f"{LISTS}, {CODES}, version_id string, edition bigint"
 
 
 class ListFeed:
@@ -19,6 +20,8 @@ class ListFeed:
     ``version_in_force`` must be cheap, since every batch asks it. ``lists_of`` makes that version's
     ``operators.serving.LISTS``. An edition also has a row without a model for each user who was in
     the one before and has no history any more. There must be one feed per folder.
+
+    The stream holds all lists in its state, so they are published ``with_codes``.
     """
 
     def __init__(
@@ -64,7 +67,7 @@ class ListFeed:
         """A number is never used twice, since the stream may have read a stopped attempt."""
         last = self._published().get("edition", 0)
         with temporary_tables(self._spark):
-            lists = self._lists_of(version_id)
+            lists = with_codes(self._lists_of(version_id))
             if earlier := [number for number in self._editions() if number >= last]:
                 former = self.read(*earlier).select("user_id", "model").dropna().drop("model")
                 gone = former.join(lists, "user_id", "anti").distinct()

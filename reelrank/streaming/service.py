@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.labels import DEFAULT_ACTIVE_MODEL, MODEL_NAMES
 from reelrank.jobs.training import retrain, stored_history
+from reelrank.models.lists import without_codes
 from reelrank.models.popularity import PopularityModel
 from reelrank.models.store import load_available_models, model_folder
 from reelrank.operators.responses import decode_requests
@@ -165,12 +166,15 @@ def _start_answering(
         nonlocal held
         feed.release(before=held)
         lists = batch.where("is_list").selectExpr("id AS user_id", "list.*")
-        held = lists.agg(F.zeroifnull(F.max("edition"))).first()[0] or held
-        if (edition := feed.refresh(wait=False)) > held:
-            # It was published after this batch was cut, and reaches the state with the next.
-            lists = feed.read(edition)
+        editions = set(lists.where("model IS NOT NULL").agg(F.collect_set("edition")).first()[0])
+        published = feed.refresh(wait=False)
+        held = min(published, min(editions, default=held))
+        if editions - {published}:
+            # This batch was cut before all of it had arrived, and codes hold within one edition.
+            lists = feed.read(published)
+        lists = without_codes(lists.where("model IS NOT NULL").drop("edition"))
         asked = batch.where("NOT is_list").selectExpr("id AS request_id", "request.*")
-        responses = respond(answerable(asked), lists.where("model IS NOT NULL").drop("edition"))
+        responses = respond(answerable(asked), lists)
         outputs = {
             f"{output_dir}/responses": stamp_provenance(responses, active_model, build),
             f"{output_dir}/refused": refused_requests(asked),
