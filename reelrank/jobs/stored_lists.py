@@ -7,6 +7,7 @@ from reelrank.jobs.prepare import read_interactions
 from reelrank.jobs.training import stored_history
 from reelrank.models.base import DEFAULT_K
 from reelrank.models.item_item import ItemItemModel
+from reelrank.models.lists import to_stretches, whole_list
 from reelrank.operators.interactions import build_interactions
 from reelrank.scratch import materialize_measured
 from reelrank.sources.snapshots import SnapshotFolders
@@ -63,8 +64,6 @@ def refresh_lists(
 
 def _lists_of(interactions: DataFrame, k: int) -> DataFrame:
     history, _ = stored_history(interactions)
-    ranked = ItemItemModel.fit(history).recommend(history, k)
-    entries = ranked.select("user_id", F.struct("rank", "item_id").alias("entry"))
-    everyone = entries.unionByName(history.select("user_id").distinct(), allowMissingColumns=True)
-    in_order = F.sort_array(F.collect_list("entry"))["item_id"]
-    return everyone.groupBy("user_id").agg(in_order.alias("items"))
+    stretches = to_stretches(ItemItemModel.fit(history).recommend(history, k), "user_id")
+    everyone = stretches.unionByName(history.select("user_id").distinct(), allowMissingColumns=True)
+    return everyone.repartition("user_id").groupBy("user_id").agg(whole_list().alias("items"))
