@@ -221,3 +221,21 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_replaced_table_is_written_without_sorting_it_by_part(spark, tmp_path, monkeypatch):
+    rows, tables, partitioned = spark.range(5), TableSet(spark, str(tmp_path)), []
+    parquet = type(rows.write).parquet
+
+    def spy(writer, path, mode=None, partitions=None):
+        if partitions:
+            partitioned.extend(writer._df.collect())
+        parquet(writer, path, mode, partitions)
+
+    monkeypatch.setattr(type(rows.write), "parquet", spy)
+    tables.reset({"numbers": rows})
+    tables.commit(append={"numbers": rows})
+    for count in (3, 2):
+        tables.reset({"numbers": spark.range(count)})
+    assert not partitioned and tables.read("numbers", "id bigint").count() == 2
+    assert not list(tmp_path.glob("numbers/*/part=1"))
