@@ -12,7 +12,8 @@ from reelrank.models.als.scoring import best_items
 from reelrank.models.item_item import ItemItemModel
 from reelrank.models.popularity import PopularityModel
 from reelrank.operators.backtest import backtest_popularity
-from reelrank.operators.holdout import last_events
+from reelrank.operators.evaluation import rank_targets
+from reelrank.operators.holdout import Holdout, last_events
 from reelrank.operators.routing import route_requests
 from reelrank.operators.serving import answer_requests
 from reelrank.plans import ingest, service
@@ -105,3 +106,12 @@ def test_one_accounts_requests_are_split_over_tasks(spark, splitting_hot_keys):
     responses = answer_requests(requests, history, {"popularity": PopularityModel.fit(history)})
     assert len(responses.toArrow()) == 60_000
     assert "skew=true" in plan_of(responses)
+
+
+def test_lists_meet_their_targets_as_arrays(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    history = history_table(spark, watches(a="i1", b="i1 i2 i3 i4 i5 i6"))
+    targets = spark.range(1).selectExpr("'a' AS user_id", "'i5' AS target_item")
+    ranked = rank_targets(Holdout(history, targets), {"popularity": PopularityModel.fit(history)})
+    assert [row.target_rank for row in ranked.collect()] == [4]
+    assert "MapInArrow" in plan_of(ranked)
