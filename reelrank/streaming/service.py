@@ -172,9 +172,9 @@ def _start_answering(
         if editions - {published}:
             # This batch was cut before all of it had arrived, and codes hold within one edition.
             lists = feed.read(published)
-        lists = without_codes(lists.where("model IS NOT NULL").drop("edition"))
+        lists = lists.where("model IS NOT NULL").drop("edition")
         asked = batch.where("NOT is_list").selectExpr("id AS request_id", "request.*")
-        responses = respond(answerable(asked), lists)
+        responses = respond(answerable(asked), lists.drop("titles"), partial(_first_k, lists))
         outputs = {
             f"{output_dir}/responses": stamp_provenance(responses, active_model, build),
             f"{output_dir}/refused": refused_requests(asked),
@@ -186,6 +186,11 @@ def _start_answering(
     return start_stream(_looked_up(requests, feed.stream()), output_dir, handle, interval, "update")
 
 
+def _first_k(lists: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Decode as much of each chosen list as its request asks for."""
+    return without_codes(chosen.withColumn("codes", F.slice("codes", 1, F.col("k"))), lists)
+
+
 def _looked_up(requests: DataFrame, editions: DataFrame) -> DataFrame:
     """Per batch: each new ``request``, and the ``list`` of each caller and of newcomers.
 
