@@ -1,10 +1,11 @@
 """What an ALS fit shuffles must not grow with its number of shards."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank import session
-from reelrank.models.als import AlsSettings, iterations
+from reelrank.models.als import AlsSettings, iterations, least_squares
 from reelrank.models.als.iterations import Factorization
 from tests.dense import Dense
 from tests.samples import history_table, watches
@@ -41,3 +42,34 @@ def test_item_factors_are_not_copied_for_every_shard(spark, monkeypatch):
     assert size < size_with_copies / 4
     np.testing.assert_allclose(factors.x, expected.x, atol=1e-6)
     np.testing.assert_allclose(factors.y, expected.y, atol=1e-6)
+
+
+def test_more_solving_tasks_need_no_more_copies_of_user_vectors(spark, monkeypatch):
+    rows = tastes(users=600, items=100, each=12) + watches(**{f"u{n}": "hit" for n in range(600)})
+    monkeypatch.setattr(iterations, "SUMMED_VIEWERS", 1)
+    size_with_two_tasks, expected = first_iteration(spark, rows, shards=6)
+    monkeypatch.setattr(iterations, "SHARDS_PER_SOLVER", 1)
+    size, factors = first_iteration(spark, rows, shards=6)
+    assert size < 1.05 * size_with_two_tasks
+    np.testing.assert_allclose(factors.y, expected.y, atol=1e-6)
+
+
+def test_solving_in_turns_changes_neither_items_nor_their_gram_matrix(monkeypatch):
+    draw, ids = np.random.default_rng(0), [f"i{number:02}" for number in range(20)]
+    (user, item), start = np.nonzero(draw.random((90, 20)) < 0.4), draw.normal(size=(20, 4))
+    known = pa.table({"id": [*ids, None], "factors": [*start, start.ravel()]})
+    pairs = {"user_id": user.astype(str), "item_id": np.take(ids, item), "weight": 1.0 + item % 3}
+    zeros = np.zeros(len(user), np.int32)
+    layout = least_squares.lay_out(pa.table({**pairs, "shard": zeros, "solver": zeros}))
+    sent = least_squares.item_terms(layout.filter(layout["user_id"].is_valid()), known, 4, 0.05)
+    viewers = layout.filter(layout["item_id"].is_valid())
+    viewers = viewers.rename_columns({"item_id": "id", "shard": "source"})
+
+    whole = least_squares.solve_items(viewers, sent, 4, 0.05).sort_by("id")
+    monkeypatch.setattr(least_squares, "_PAIRS_PER_TURN", 100)
+    in_turns = least_squares.solve_items(viewers, sent, 4, 0.05).sort_by("id")
+    factors = np.array(whole["factors"][:20].to_pylist())
+    roots = np.reshape(in_turns["factors"][20:].to_pylist(), (-1, 4))
+    assert len(in_turns) > len(whole)
+    np.testing.assert_allclose(in_turns["factors"][:20].to_pylist(), factors, atol=1e-6)
+    np.testing.assert_allclose(roots.T @ roots, factors.T @ factors, atol=1e-4)
