@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 
 
-def shuffled_bytes(table: DataFrame) -> int:
-    """Run a table's plan, and add up what its exchanges wrote. A reused one counts once."""
+def shuffled_bytes(table: DataFrame, metric: str = "shuffleBytesWritten") -> int:
+    """Run a table's plan, and add up what its exchanges wrote. A reused one counts once.
+
+    The ``metric`` "dataSize" gives the bytes before compression.
+    """
 
     def written(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -15,7 +18,7 @@ def shuffled_bytes(table: DataFrame) -> int:
         below = sum(written(children.apply(number)) for number in range(children.size()))
         if node.nodeName() != "Exchange":
             return below
-        return below + node.metrics().apply("shuffleBytesWritten").value()
+        return below + node.metrics().apply(metric).value()
 
     table.toArrow()
     return written(table._jdf.queryExecution().executedPlan())

@@ -6,7 +6,7 @@ import pytest
 
 from reelrank import session
 from reelrank.models.als import AlsSettings, iterations, least_squares
-from reelrank.models.als.iterations import Factorization
+from reelrank.models.als.iterations import Factorization, objective_of
 from tests.dense import Dense
 from tests.samples import history_table, watches
 from tests.shuffles import shuffled_bytes
@@ -73,3 +73,21 @@ def test_solving_in_turns_changes_neither_items_nor_their_gram_matrix(monkeypatc
     assert len(in_turns) > len(whole)
     np.testing.assert_allclose(in_turns["factors"][:20].to_pylist(), factors, atol=1e-6)
     np.testing.assert_allclose(roots.T @ roots, factors.T @ factors, atol=1e-4)
+
+
+def test_the_objective_shuffles_no_vector_per_pair(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    pairs = "string(id div 100) AS user_id", "string(id % 100) AS item_id", "1D AS weight"
+    history, sizes = spark.range(20_000).selectExpr(*pairs), []
+    factors = "transform(sequence(1, 32), factor -> float(hash(id, factor) / 1e10)) AS factors"
+    users = spark.range(200).selectExpr("string(id) AS user_id", factors)
+    items = spark.range(100).selectExpr("string(id) AS item_id", factors)
+    first = type(history).first
+
+    def spy(table):
+        sizes.append(shuffled_bytes(table, "dataSize"))
+        return first(table)
+
+    monkeypatch.setattr(type(history), "first", spy)
+    assert objective_of(users, items, history, AlsSettings()) > 0
+    assert sum(sizes) < 20_000 * 32 * 4
