@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from reelrank.jobs.training import train_models
+from reelrank.jobs.training import stored_history, train_models
 from reelrank.models.store import model_folder
 from reelrank.scratch import new_folder, temporary_tables
 from tests.helpers import assert_same_rows
@@ -21,3 +21,14 @@ def test_saved_similarities_are_written_only_to_their_folder(spark, tmp_path):
     expected = [(*pair, value) for pair, value in brute_similarities(rows).items()]
     assert_same_rows(models["item_item"].similarities(), expected)
     assert model_folder(spark, str(tmp_path), "item_item").metadata["train_seconds"] > 0
+
+
+def assert_in_item_runs(history):
+    assert history.inputFiles()
+    for file in history.inputFiles():
+        items = pq.read_table(file)["item_id"].to_pylist()
+        assert items == sorted(items)
+
+
+def test_a_stored_history_keeps_an_items_rows_together(spark):
+    assert_in_item_runs(stored_history(interactions_table(spark, random_interactions(2)))[0])
