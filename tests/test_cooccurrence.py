@@ -22,3 +22,13 @@ def test_only_a_much_watched_title_shuffles_its_sums(spark, monkeypatch, per_tas
     assert shuffled == shuffled_items
     expected = [(*pair, value) for pair, value in brute_similarities(rows).items()]
     assert_same_rows(model.similarities(), expected)
+
+
+def test_more_work_does_not_send_histories_to_more_tasks(spark, monkeypatch):
+    tastes = {f"u{n}": " ".join(f"i{(n * 7 + i) % 120}" for i in range(50)) for n in range(30)}
+    rows, cores = watches(**tastes), max(spark.sparkContext.defaultParallelism, 2)
+    monkeypatch.setattr(cooccurrence, "shard_count", lambda *sizes: 3 * cores)
+    model = ItemItemModel.fit(history_table(spark, rows), 8)
+    assert len(model.stripes.inputFiles()) <= cores
+    expected = [(*pair, value) for pair, value in brute_similarities(rows).items()]
+    assert_same_rows(model.similarities(), expected)
