@@ -3,8 +3,10 @@
 import pytest
 
 from reelrank.models.item_item import ItemItemModel, cooccurrence
+from reelrank.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of
 from tests.samples import brute_similarities, history_table, watches
+from tests.shuffles import shuffled_bytes
 
 
 @pytest.mark.parametrize(("per_task", "shuffled_items"), [(1_000_000, set()), (1_000, {(0,)})])
@@ -32,3 +34,16 @@ def test_more_work_does_not_send_histories_to_more_tasks(spark, monkeypatch):
     assert len(model.stripes.inputFiles()) <= cores
     expected = [(*pair, value) for pair, value in brute_similarities(rows).items()]
     assert_same_rows(model.similarities(), expected)
+
+
+def test_histories_are_not_shuffled_to_number_their_items(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    history, sizes = materialize(history_table(spark, watches(a="i1 i2", b="i1 i3"))), []
+
+    def spy(entries, *shape):
+        sizes.append(shuffled_bytes(entries))
+        return cooccurrence.sum_of_products(entries, *shape)
+
+    monkeypatch.setattr("reelrank.models.item_item.model.sum_of_products", spy)
+    assert ItemItemModel.fit(history).similarities().count() == 4
+    assert sizes == [0]
