@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from reelrank.jobs.training import stored_history, train_models
 from reelrank.models.store import model_folder
+from reelrank.operators.holdout import leave_last_out
 from reelrank.scratch import new_folder, temporary_tables
 from tests.helpers import assert_same_rows
 from tests.samples import brute_similarities, interactions_table, random_interactions
@@ -32,3 +33,7 @@ def assert_in_item_runs(history):
 
 def test_a_stored_history_keeps_an_items_rows_together(spark):
     assert_in_item_runs(stored_history(interactions_table(spark, random_interactions(2)))[0])
+
+
+def test_a_training_history_keeps_an_items_rows_together(spark):
+    assert_in_item_runs(leave_last_out(interactions_table(spark, random_interactions(2))).history)
