@@ -91,3 +91,18 @@ def test_the_objective_shuffles_no_vector_per_pair(spark, configure, monkeypatch
     monkeypatch.setattr(type(history), "first", spy)
     assert objective_of(users, items, history, AlsSettings()) > 0
     assert sum(sizes) < 20_000 * 32 * 4
+
+
+def test_titles_with_a_small_share_of_the_audience_send_no_equations(spark, monkeypatch):
+    title = "explode(array('hit', string(id % 200))) AS item_id"
+    history = spark.range(6_000).selectExpr("string(id) AS user_id", title, "1D AS weight")
+    sent, meet = [], Factorization._meet
+
+    def spy(*arguments):
+        sent.append(meet(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(Factorization, "_meet", spy)
+    step = next(Factorization(history, AlsSettings(num_factors=2)).iterations())
+    assert {row.id for row in sent[0].select("id").dropna().collect()} == {"hit"}
+    assert step.items.count() == 201
