@@ -1,6 +1,20 @@
 """Measuring what a DataFrame shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from reelrank.scratch import materialize
+
+
+def events_with_long_ids(spark: SparkSession) -> DataFrame:
+    """Made-up events whose item ids, of 128 characters, are most of a row. Some ids are null."""
+    events = spark.range(3_000).selectExpr(
+        "string(id div 30) AS user_id",
+        "sha2(string(nullif(pmod(hash(id), 51), 50)), 512) AS item_id",
+        "timestamp_seconds(id) AS ts",
+        "double(nullif(id % 4, 3)) AS interaction",
+        "'rate' AS event_type",
+    )
+    return materialize(events)
 
 
 def shuffled_bytes(table: DataFrame, metric: str = "shuffleBytesWritten") -> int:
